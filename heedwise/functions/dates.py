@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from heedwise.functions.text import SPACE
 
-_YEAR = r"(?!0000)\d{4}"
-_PLAIN_DATE = rf"\A{_YEAR}-\d\d-\d\d\z"
+_YEAR = r"(?!0000)\d\d\d\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_TIME = rf"[ T]{_CLOCK}(?::[0-5]\d(?:\.\d{{1,6}})?)?"
+_ZONE = rf"(?:Z|[+-]{_CLOCK})?"
+_PLAIN_DATE = rf"{_YEAR}-\d\d-\d\d"
 _SHORTEST_DATE = len("1/1/2025")
 
-# A date is day first only if its first number cannot be a month.
+# Year first (groups 1 to 4), month first (5 to 7) and day first (8 to 10), then the time (11). A date is
+# day first only if its first number cannot be a month.
 _DATE_FORMS = (
-    rf"(?<y1>{_YEAR})(?<mark>[-/])(?<m1>\d\d?)\k<mark>(?<d1>\d\d?)",
-    rf"(?<m2>0?[1-9]|1[0-2])/(?<d2>\d\d?)/(?<y2>{_YEAR})",
-    rf"(?<d3>\d\d)/(?<m3>\d\d?)/(?<y3>{_YEAR})",
+    rf"({_YEAR})([-/])(\d\d?)\2(\d\d?)",
+    rf"(0?[1-9]|1[0-2])/(\d\d?)/({_YEAR})",
+    rf"(\d\d)/(\d\d?)/({_YEAR})",
 )
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_TIME = rf"(?<time>[ T]{_CLOCK}(?::[0-5]\d(?:\.\d{{1,6}})?)?)(?:Z|[+-]{_CLOCK})?"
-_ANY_TEXT = rf"(?s)\A(?:{SPACE}*+(?:{'|'.join(_DATE_FORMS)})(?:{_TIME})?{SPACE}*+\z|.*)"
+_ANY_TEXT = rf"(?s)\A(?:{SPACE}*+(?:{'|'.join(_DATE_FORMS)})(?:({_TIME}){_ZONE})?{SPACE}*+\z|.*)"
 
 # Groups that took no part in the match are empty, so one replacement serves every form.
-_AS_ISO = "${y1}${y2}${y3}-${m1}${m2}${m3}-${d1}${d2}${d3}${time}"
+_AS_ISO = "$1$7$10-$3$5$9-$4$6$8$11"
 
 PERIOD_DASH = " – "
 
@@ -37,7 +39,7 @@ def parse_timestamp(name: str) -> Column:
     text = F.col(name)
     iso = (
         F.when(F.octet_length(text) < _SHORTEST_DATE, None)
-        .when(text.rlike(_PLAIN_DATE), text)
+        .when(text.rlike(rf"\A{_PLAIN_DATE}(?:\z|{_TIME}\z)"), text)
         .otherwise(F.regexp_replace(text, _ANY_TEXT, _AS_ISO))
     )
     return iso.try_cast("timestamp_ntz")
@@ -45,7 +47,7 @@ def parse_timestamp(name: str) -> Column:
 
 def parse_plain_date(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd``; anything else gives null."""
-    return F.when(text.rlike(_PLAIN_DATE), text).try_cast("date")
+    return F.when(text.rlike(rf"\A{_PLAIN_DATE}\z"), text).try_cast("date")
 
 
 def month_of(moment: Column | str) -> Column:

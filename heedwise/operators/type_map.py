@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from heedwise.config import Cleaning
 from heedwise.errors import InputError
-from heedwise.functions.text import strip
+from heedwise.functions.text import empty_to_null, strip
 
 
 def first_entries(entries: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Each stripped key's first entry, so that a lookup can never multiply suggestions."""
     key = cleaning.map_key
     return (
-        entries.groupBy(strip(key).alias(key))
+        entries.groupBy(empty_to_null(strip(key)).alias(key))
         .agg(
             F.expr("min_by(suggestion_type, line_no) AS suggestion_type"),
             F.expr("min(line_no) AS line_no"),
             F.expr("count(*) - 1 AS ignored_rows"),
         )
-        .where(F.col(key) != "")
+        .where(F.isnotnull(key))
     )
 
 

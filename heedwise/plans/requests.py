@@ -1,5 +1,7 @@
 """Serving all requests of the report form in one job."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from heedwise.operators.periods import request_kpis
@@ -8,8 +10,12 @@ from heedwise.sources.inputs import Inputs
 
 
 def serve_requests(inputs: Inputs, output: Output) -> DataFrame:
-    """Write one result per request, and separately the requests that got no measures, with the reason."""
-    answered = request_kpis(inputs.requests, inputs.snapshots, inputs.type_map, inputs.config.cleaning)
+    """Write one result per request, and separately the requests that got no measures, with the reason.
+
+    Each request brings its own period, so the configured one does not apply.
+    """
+    snapshots = Inputs(inputs.spark, replace(inputs.config, period=None)).snapshots
+    answered = request_kpis(inputs.requests, snapshots, inputs.type_map, inputs.config.cleaning)
     saved = output.parquet("requested_reports", answered.sortWithinPartitions("request_id"))
     rejected = saved.where("status != 'ok'").selectExpr("request_id", "market", "status AS reason")
     output.csv("rejected_requests", rejected)

@@ -8,10 +8,11 @@ from heedwise.filesystem import Location, literal_path
 from heedwise.session import concurrently
 from heedwise.workspace import checkpoint
 
-# Plain RFC 4180 files that read back exactly: padding, line breaks and empty text all survive. Spark
-# would read "" as null, so it is given a null marker that no field holds; unquoted gaps stay null.
-CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-CSV_READ = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\uffff"}
+# Plain RFC 4180 files that read back exactly: padding, line breaks, microseconds and empty text survive.
+# Spark would read "" as null, so it is given a null marker that no field holds; unquoted gaps stay null.
+_CSV = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+CSV_WRITE = _CSV | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ = _CSV | {"multiLine": True, "nullValue": "￿"}
 
 
 class Output:

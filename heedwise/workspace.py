@@ -12,34 +12,43 @@ from heedwise.filesystem import Location, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"heedwise-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise ConfigError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="heedwise-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not context.master.startswith("local"):
+            raise ConfigError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="heedwise-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path within this run's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder that is removed again when the block ends."""
+    """A :func:`new_folder` that is removed again when the block ends."""
     folder = new_folder(spark, purpose)
     try:
         yield folder
     finally:
-        made = Location(spark, folder)
-        made.file_system.delete(made.hadoop_path, True)
+        _remove_own(spark, folder)
+
+
+def end_run(spark: SparkSession) -> None:
+    """Remove every :func:`new_folder` of this run. DataFrames that read from them become unusable."""
+    _remove_own(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    made = Location(spark, folder)
+    made.file_system.delete(made.hadoop_path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
