@@ -1,7 +1,5 @@
 """Reading dates in the mixed formats of the exports, and naming months and periods."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,14 +27,12 @@ _AS_ISO = "$1$7$10-$3$5$9-$4$6$8$11"
 PERIOD_DASH = " – "
 
 
-@cache
-def parse_timestamp(name: str) -> Column:
-    """Read a text column as wall-clock time: a zone is dropped, and anything unreadable gives null.
+def parse_timestamp(text: Column) -> Column:
+    """Read text as wall-clock time: a zone is dropped, and anything unreadable gives null.
 
     The forms are ``yyyy-M-d``, ``yyyy/M/d``, ``M/d/yyyy`` and ``d/M/yyyy``, each with an optional time.
     Most values are too short to be a date or already in ISO form, and skip the rewriting.
     """
-    text = F.col(name)
     iso = (
         F.when(F.octet_length(text) < _SHORTEST_DATE, None)
         .when(text.rlike(rf"\A{_PLAIN_DATE}(?:\z|{_TIME}\z)"), text)

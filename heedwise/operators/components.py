@@ -52,12 +52,26 @@ def linked_groups(pairs: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Dat
 
 
 def smallest_connected(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Point every other node of a component, as ``child``, at its smallest node, the ``parent``."""
-    while True:
-        edges = spill(_collapse_within_tasks(edges, edges_per_task))
-        if _are_stars(edges):
-            return edges
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+    """Point every other node of a component, as ``child``, at its smallest node, the ``parent``.
+
+    A child with a single edge is a leaf: it just follows its parent. Leaves are set aside, so each
+    iteration works only on the part of the graph that is still tangled.
+    """
+    stars = spill(_collapse_within_tasks(edges, edges_per_task))
+    ends = stars.selectExpr("stack(2, child, parent, parent, NULL) AS (child, parent)")
+    degrees = ends.groupBy("child").agg(F.count("*").alias("edges"), F.min("parent").alias("parent"))
+    tangled = spill(degrees.where("edges > 1 AND parent IS NOT NULL").select("child"))
+    if tangled.isEmpty():
+        return stars
+
+    core = checkpoint(stars.join(tangled, "child", "left_semi"))
+    resolved = smallest_connected(checkpoint(_small_star(checkpoint(_large_star(core)))), edges_per_task)
+    leaves = (
+        stars.join(tangled, "child", "left_anti")
+        .join(resolved.toDF("parent", "root"), "parent", "left")
+        .selectExpr("child", "coalesce(root, parent) AS parent")
+    )
+    return spill(resolved.union(leaves))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -73,13 +87,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return below.selectExpr("if(parent = least, child, parent) AS child", "least AS parent").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every child has one parent and no children of its own."""
-    ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS is_tangled"))
-    return nodes.where("is_tangled").isEmpty()
-
-
 def _collapse_within_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Replace each task's edges by stars over the same nodes. Sorting keeps neighbours together."""
 

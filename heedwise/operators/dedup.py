@@ -5,6 +5,7 @@ is read from columns, so neither partitioning nor the order of arrival can chang
 """
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ def parsed_dates(snapshots: DataFrame, cleaning: Cleaning = Cleaning()) -> dict[
     return {name: _as_timestamp(name, types[name]) for name in cleaning.dates if name in types}
 
 
+@cache
 def _as_timestamp(name: str, data_type: str) -> Column:
     if data_type == "string":
-        return parse_timestamp(name)
+        return parse_timestamp(F.col(name))
     # Some writers store a column that holds only nulls as numbers.
     is_temporal = data_type.startswith(("date", "timestamp"))
     return (F.col(name) if is_temporal else F.lit(None)).cast("timestamp_ntz")
@@ -78,21 +80,21 @@ def latest_snapshots(snapshots: DataFrame, cleaning: Cleaning = Cleaning()) -> D
 
 def last_seen(snapshots: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Each suggestion's last row in input order, its number of snapshots, and whether another wins."""
-    key, order = cleaning.key, input_order(snapshots, cleaning)
+    order = input_order(snapshots, cleaning)
+    # A null-safe join would shuffle both sides again. Keys that are never null keep their partitioning.
+    key = F.col(cleaning.key)
+    keys = {"_key": F.ifnull(key.cast("string"), F.lit("")), "_has_key": key.isNotNull()}
+    keyed = snapshots.withColumns(keys)
     position = F.struct(*order)
     winning_position = F.max_by(position, F.struct(LAST_STATUS, *order))
     histories = (
-        with_last_status(snapshots, cleaning)
-        .select(key, *order, LAST_STATUS)
+        with_last_status(keyed, cleaning)
+        .select(*keys, *order, LAST_STATUS)
         .distinct()
-        .groupBy(F.col(key).alias("_key"))
-        .agg(
-            F.count("*").alias("snapshots"),
-            (winning_position != F.max(position)).alias("differs_from_latest"),
-        )
+        .groupBy(*keys)
+        .agg(F.count("*").alias("snapshots"), (winning_position != F.max(position)).alias("differs_from_latest"))
     )
-    last_rows = greatest_rows(snapshots, [key], order)
-    return last_rows.join(histories, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    return greatest_rows(keyed, list(keys), order).join(histories, list(keys)).drop(*keys)
 
 
 def winning_spans(dated: DataFrame, seen_on: Column, cleaning: Cleaning = Cleaning()) -> DataFrame:

@@ -33,10 +33,9 @@ def analyze(inputs: Inputs, output: Output, country: str | None = None) -> dict[
 def _analyze_all(inputs: Inputs, output: Output) -> dict[str, DataFrame]:
     clean = ingest(inputs, output)
     results = Results(clean, inputs.config)
-    tables = results.all_tables()
-    if not _log_summary(results, ALL_MARKETS):
-        tables = {name: table.limit(0) for name, table in tables.items()}
-    return {CLEAN_TABLE: clean} | output.results(tables)
+    has_rows = _log_summary(results, ALL_MARKETS) > 0
+    written = results.save(lambda name, table: output.result(name, table if has_rows else table.limit(0)))
+    return {CLEAN_TABLE: clean} | written
 
 
 def _analyze_one(inputs: Inputs, output: Output, market: str) -> dict[str, DataFrame]:
@@ -47,8 +46,7 @@ def _analyze_one(inputs: Inputs, output: Output, market: str) -> dict[str, DataF
     folder = MarketFolders(output, market)
     clean = folder.start(CLEAN_TABLE, rows)
     results = Results(clean, inputs.config)
-    tables = results.all_tables()
-    folder.add(tables)
+    tables = results.save(folder.add)
     _log_summary(results, market)
     return {CLEAN_TABLE: clean} | {name: folder.read(name, table) for name, table in tables.items()}
 
@@ -67,17 +65,15 @@ def analyze_each_market(inputs: Inputs, output: Output) -> DataFrame:
     folders = MarketFolders(output)
     clean = folders.start(CLEAN_TABLE, with_market(clean_rows(inputs)).where("market != ''"))
     results = Results(clean, inputs.config, PER_MARKET)
-    folders.add(results.all_tables())
+    results.save(folders.add)
     return kpis.run_summary(kpis.with_zero_row(results.counts).fillna({"market": ALL_MARKETS}), PER_MARKET)
 
 
 def row_counts(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """The number of records in each output of :func:`analyze`."""
-    counts = (
-        table.select(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
-        for name, table in outputs.items()
-    )
-    return reduce(DataFrame.union, counts)
+    records = (table.selectExpr(f"'{name}' AS output_name", "1L AS rows") for name, table in outputs.items())
+    names = outputs[CLEAN_TABLE].sparkSession.range(1).select(F.explode(F.lit(list(outputs))), F.lit(0))
+    return reduce(DataFrame.union, [*records, names]).groupBy("output_name").agg(F.sum("rows").alias("row_count"))
 
 
 def stacked_groupings(outputs: Mapping[str, DataFrame]) -> DataFrame:

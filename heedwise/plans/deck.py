@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from heedwise.config import Config
 from heedwise.operators import anomalies, callouts, dismissals, kpis, reach, scorecards, usecases
 from heedwise.operators.markets import PER_MARKET, with_market, with_market_names
-from heedwise.plans.results import Results
+from heedwise.plans.results import summarize
 from heedwise.session import concurrently
 from heedwise.sinks.output import Output
 from heedwise.workspace import checkpoint
@@ -35,9 +35,10 @@ def save_deck_datasets(
 
     ``clean`` is read three times, so it should be the saved clean table.
     """
-    layout, results = config.layout, Results(clean, config)
-    per_market = with_market(results.counts)
-    by_usecase = checkpoint(usecases.usecase_kpis(results.counts))
+    layout = config.layout
+    counts, answered = summarize(clean, config)
+    per_market = with_market(counts)
+    by_usecase = checkpoint(usecases.usecase_kpis(counts))
 
     def covers() -> DataFrame:
         return with_market_names(kpis.kpi_table(per_market, "market"), names).withColumn("period", period)
@@ -51,14 +52,13 @@ def save_deck_datasets(
         "team_coverage": lambda: reach.busiest_teams(clean, layout),
         "top_anomalies": top_anomalies,
         "covers": covers,
-        "brand_ranking": lambda: scorecards.brand_ranking(results.counts),
-        "top_reasons": lambda: dismissals.charted_reasons(with_market(results.dismissals), PER_MARKET, layout),
+        "brand_ranking": lambda: scorecards.brand_ranking(counts),
+        "top_reasons": lambda: dismissals.charted_reasons(with_market(answered), PER_MARKET, layout),
         "heatmap": lambda: scorecards.heatmap(by_usecase, layout),
         "scorecard": lambda: scorecards.scorecard(by_usecase, layout),
         "callouts": lambda: callouts.callouts(by_usecase, config.usecases, layout).where("shown"),
     }
-    written = concurrently(output.spark, lambda name: output.parquet(f"deck/{name}", datasets[name]()), datasets)
-    saved = dict(zip(datasets, written))
+    saved = concurrently(output.spark, lambda name: output.parquet(f"deck/{name}", datasets[name]()), datasets)
     output.parquet("deck/heatmap_matrix", scorecards.heatmap_matrix(saved["heatmap"], layout))
     return outline(saved)
 

@@ -1,13 +1,15 @@
 """The standard result tables of a run, all derived from one pass over the clean table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.config import Config
 from heedwise.operators import anomalies, dismissals, kpis
+from heedwise.session import concurrently
 from heedwise.sinks.output import Output
 from heedwise.workspace import checkpoint
 
@@ -16,41 +18,43 @@ log = logging.getLogger(__name__)
 ANOMALIES = "kpi_anomalies"
 
 
+def summarize(clean: DataFrame, config: Config = Config(), scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Read the clean table once, into stored counts by all dimensions and stored dismissals by reason."""
+    counts = dismissals.with_reason(kpis.outcome_counts(clean, config.usecases))
+    by_reason = checkpoint(kpis.roll_up(counts, *scope, *kpis.DIMENSIONS, "reason"))
+    by_dimensions = checkpoint(kpis.roll_up(by_reason, *scope, *kpis.DIMENSIONS))
+    return by_dimensions, dismissals.answered(by_reason, *scope, "country")
+
+
 class Results:
     """The KPI tables and anomalies of a clean table; with a ``scope``, of each of its groups."""
 
     def __init__(self, clean: DataFrame, config: Config = Config(), scope: Sequence[str] = ()) -> None:
         self.config = config
         self.scope = scope
-        counts = dismissals.with_reason(kpis.outcome_counts(clean, config.usecases))
-        by_reason = checkpoint(kpis.roll_up(counts, *scope, *kpis.DIMENSIONS, "reason"))
-        self.dismissals = dismissals.answered(by_reason, *scope, "country")
-        self.counts = checkpoint(kpis.roll_up(by_reason, *scope, *kpis.DIMENSIONS))
-
-    def groupings(self) -> DataFrame:
-        """The eight KPI groupings as one sorted table. Without a scope there is always an overall row."""
-        counts = self.counts if self.scope else kpis.with_zero_row(self.counts)
-        return checkpoint(kpis.kpi_groupings(counts, self.scope).orderBy(*self.scope, *kpis.DIMENSIONS))
-
-    def kpi_tables(self, groupings: DataFrame) -> dict[str, DataFrame]:
-        """The eleven KPI tables under their output names: the :meth:`groupings`, reasons and funnel."""
-        scope = self.scope
-        tables = {
-            f"kpi_{name}": groupings.where(f"kpi_table = '{name}'").selectExpr(*scope, *keys, *kpis.MEASURES)
-            for name, keys in kpis.GROUPINGS.items()
-        }
-        by_country = dismissals.shares(self.dismissals, *scope, "country")
-        return tables | {
-            "kpi_dismissal_reasons": dismissals.pareto(self.dismissals, scope, self.config.layout.pareto_reasons),
-            "kpi_dismissal_by_country": by_country.orderBy(*scope, "country", F.desc("dismissals"), "reason_clean"),
-            "kpi_funnel": kpis.funnel(self.counts, scope),
+        self.counts, self.dismissals = summarize(clean, config, scope)
+        groupings = kpis.kpi_groupings(self.counts if scope else kpis.with_zero_row(self.counts), scope)
+        self.groupings = checkpoint(groupings.orderBy(*scope, *kpis.DIMENSIONS))
+
+    def save(self, write: Callable[[str, DataFrame], DataFrame], with_anomalies: bool = True) -> dict[str, DataFrame]:
+        """Derive the tables and hand each to ``write``, side by side; return what that gives, by name."""
+        scope, config = self.scope, self.config
+        tables = {ANOMALIES: lambda: find_anomalies(self.counts, config, scope)} if with_anomalies else {}
+        tables |= {
+            "kpi_dismissal_by_country": self._reasons_by_country,
+            "kpi_dismissal_reasons": lambda: dismissals.pareto(self.dismissals, scope, config.layout.pareto_reasons),
+            "kpi_funnel": lambda: kpis.funnel(self.counts, scope),
         }
+        tables |= {f"kpi_{name}": partial(self._grouping, name) for name in kpis.GROUPINGS}
+        return concurrently(self.counts.sparkSession, lambda name: write(name, tables[name]()), tables)
 
-    def anomalies(self) -> DataFrame:
-        return find_anomalies(self.counts, self.config, self.scope)
+    def _grouping(self, name: str) -> DataFrame:
+        rows = self.groupings.where(f"kpi_table = '{name}'")
+        return rows.selectExpr(*self.scope, *kpis.GROUPINGS[name], *kpis.MEASURES)
 
-    def all_tables(self) -> dict[str, DataFrame]:
-        return self.kpi_tables(self.groupings()) | {ANOMALIES: self.anomalies()}
+    def _reasons_by_country(self) -> DataFrame:
+        keys = (*self.scope, "country")
+        return checkpoint(dismissals.shares(self.dismissals, *keys).orderBy(*keys, F.desc("dismissals"), "reason_clean"))
 
 
 def find_anomalies(counts: DataFrame, config: Config = Config(), scope: Sequence[str] = ()) -> DataFrame:
@@ -61,11 +65,10 @@ def find_anomalies(counts: DataFrame, config: Config = Config(), scope: Sequence
 
 
 def save_kpis(clean: DataFrame, output: Output, config: Config = Config()) -> DataFrame:
-    """Write the eleven KPI tables that are not empty, and return the eight groupings as one table."""
+    """Write those of the eleven KPI tables that are not empty, and return the eight groupings as one."""
     results = Results(clean, config)
-    groupings = results.groupings()
-    output.results(results.kpi_tables(groupings))
-    return groupings
+    results.save(output.result, with_anomalies=False)
+    return results.groupings
 
 
 def save_anomalies(counts: DataFrame, output: Output, config: Config = Config()) -> DataFrame:

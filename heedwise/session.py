@@ -28,8 +28,8 @@ def build_session(name: str = "heedwise", settings: dict[str, str] | None = None
 
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item], threads: int = 8
-) -> list[Outcome]:
+) -> dict[Item, Outcome]:
     """Run a Spark action for each item at the same time, so that small jobs do not wait for each other."""
     with ThreadPoolExecutor(threads) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in started]
+        started = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        return {item: future.result() for item, future in started.items()}

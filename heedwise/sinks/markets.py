@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from heedwise.filesystem import literal_path
-from heedwise.session import concurrently
 from heedwise.sinks.output import CSV_READ, CSV_WRITE, Output
 
 
@@ -44,13 +43,10 @@ class MarketFolders:
         whole_table(self._writer(name, balanced)).parquet(self.root)
         return self._read_back(name, rows, "parquet", {})
 
-    def add(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write further tables side by side, as headed CSV."""
-
-        def write(name: str) -> None:
-            only_written_folders(self._writer(name, tables[name])).options(**CSV_WRITE).csv(self.root)
-
-        concurrently(self.spark, write, tables)
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a further table as headed CSV, and return it. Several may be added at the same time."""
+        only_written_folders(self._writer(name, rows)).options(**CSV_WRITE).csv(self.root)
+        return rows
 
     def read(self, name: str, like: DataFrame) -> DataFrame:
         """Read an added table back, with the columns and types of ``like``."""

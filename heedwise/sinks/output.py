@@ -1,12 +1,8 @@
 """A job's output folder, in which every table has a fixed name."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from heedwise.filesystem import Location, literal_path
-from heedwise.session import concurrently
-from heedwise.workspace import checkpoint
 
 # Plain RFC 4180 files that read back exactly: padding, line breaks, microseconds and empty text survive.
 # Spark would read "" as null, so it is given a null marker that no field holds; unquoted gaps stay null.
@@ -44,13 +40,11 @@ class Output:
         rows.write.mode("overwrite").json(path)
         return self.spark.read.schema(rows.schema).json(literal_path(path))
 
-    def results(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several tables side by side, each as by :meth:`result`."""
-        return dict(zip(tables, concurrently(self.spark, lambda name: self.result(name, tables[name]), tables)))
-
     def result(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table as CSV unless it is empty. An empty one only blanks what an earlier run left."""
-        rows = checkpoint(rows)
+        """Write a table as CSV unless it is empty. An empty one only blanks what an earlier run left.
+
+        ``rows`` is read twice.
+        """
         if rows.isEmpty() and not Location(self.spark, self.path(f"{name}.csv")).exists():
             return rows
         return self.csv(name, rows)

@@ -133,11 +133,10 @@ class TextExtracts:
         columns = list(columns or self.column_names())
         places = F.transform(F.lit(columns), lambda name: F.array_position("header", name).cast("int") - 1)
         loaded = self._judged(self._blocks.withColumn("places", places)).where("verdict IN ('whole', 'padded')")
-        tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-        fields = (f"get(fields, places[{index}])" for index in range(len(columns)))
-        values = (F.expr(f"if({field} IN ({tokens}), NULL, {field})") for field in fields)
+        cells = F.transform("fields", lambda field: F.when(~field.isin(*NULL_TOKENS), field))
+        values = (F.expr(f"get(cells, get(places, {index}))").alias(name) for index, name in enumerate(columns))
         origin = ("source_file", "source_folder", "row_no") if with_folder else ("source_file", "row_no")
-        return loaded.select(*(value.alias(name) for value, name in zip(values, columns)), *origin)
+        return loaded.withColumn("cells", cells).select(*values, *origin)
 
     def skipped(self) -> DataFrame:
         """The lines with more fields than their header, as they were written."""

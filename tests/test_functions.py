@@ -27,14 +27,14 @@ def test_dates_are_month_first_unless_impossible_and_keep_their_clock(spark):
         "2025-01-31T23:30:00-08:00": datetime(2025, 1, 31, 23, 30),
         "2025-03-09 02:30:00.25Z": datetime(2025, 3, 9, 2, 30, 0, 250_000),
     }
-    assert_gives(spark, dates.parse_timestamp("value"), expected)
+    assert_gives(spark, dates.parse_timestamp(F.col("value")), expected)
 
 
 def test_anything_else_is_no_date(spark):
     impossible = ["2025-02-29", "31/31/2025", "00/00/0000", "0000-01-01", "2025-01-01 24:00", "2025-01-01 10:00:60"]
     malformed = ["2025", "2025-01", "2025-01/02", "2025-01-01Z", "2025-01-01 1:00", "2025-01-01 10:00:00.1234567"]
     words = [None, "", "nan", "None", "tomorrow", "x 2025-01-01", "2025-01-01\nx", "٢٠٢٥-01-01"]
-    assert_gives(spark, dates.parse_timestamp("value"), dict.fromkeys(impossible + malformed + words))
+    assert_gives(spark, dates.parse_timestamp(F.col("value")), dict.fromkeys(impossible + malformed + words))
 
 
 @FEW_LARGE_EXAMPLES
@@ -43,7 +43,7 @@ def test_written_dates_read_back(spark, moments):
     forms = ["{0:%Y-%m-%dT%H:%M:%S.%f}+09:00", " {0.month}/{0.day}/{0:%Y %H:%M:%S.%f}", "{0:%Y/%m/%d %H:%M:%S.%f}Z"]
     expected = {form.format(moment): moment for form in forms for moment in moments}
     expected |= {f"{moment:%d/%m/%Y %H:%M:%S.%f}": moment for moment in moments if moment.day > 12}
-    assert_gives(spark, dates.parse_timestamp("value"), expected)
+    assert_gives(spark, dates.parse_timestamp(F.col("value")), expected)
 
 
 def test_flags_are_cut_toward_zero_and_words_are_unset(spark):
