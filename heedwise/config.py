@@ -56,7 +56,8 @@ class Source:
 class Dialect:
     """The format of text extracts, and what to do with lines longer than their header.
 
-    ``columns`` names those to read; by default, all that occur in any header.
+    ``columns`` names those to read; by default, all that occur in any header. With ``multiline``, a quoted
+    field may hold line breaks; every quote must then be paired.
     """
 
     separator: str = "|"
@@ -64,6 +65,7 @@ class Dialect:
     encoding: str = "latin-1"
     on_bad_lines: Literal["skip", "warn", "error"] = "skip"
     columns: tuple[str, ...] = ()
+    multiline: bool = False
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:

@@ -14,7 +14,7 @@ class InputError(HeedwiseError):
 
 
 class NoFilesError(InputError):
-    """A source holds no files to read."""
+    """A source exists, but holds no files to read."""
 
 
 class ReplyError(HeedwiseError):

@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from heedwise.errors import InputError
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would otherwise expand its wildcards."""
@@ -20,6 +22,11 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def require(self) -> None:
+        """Fail clearly if this input does not exist."""
+        if not self.exists():
+            raise InputError(f"{self.hadoop_path} does not exist")
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme and host."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
@@ -30,6 +37,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
 
+    def matches(self) -> list[str]:
+        """The existing paths that this one stands for, if it is read as a pattern with wildcards."""
+        return [entry.getPath().toString() for entry in self.file_system.globStatus(self.hadoop_path) or ()]
+
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self.file_system.getFileStatus(self.hadoop_path).getLen()
+
     def touch(self) -> None:
         """Create this file, empty, unless it exists."""
         self.file_system.createNewFile(self.hadoop_path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from heedwise.errors import ConvergenceError
 from heedwise.operators.kpis import summed
+from heedwise.operators.lookups import as_lookup
 from heedwise.workspace import spill
 
 PENALTY = 50.0
@@ -24,7 +25,7 @@ def adjusted_rates(counts: DataFrame, penalty: float = PENALTY, tolerance: float
     cells = spill(counts.dropna(subset=keys).groupBy(*keys).agg(*summed("total", "accepted")))
     mean = cells.selectExpr("zeroifnull(sum(accepted) / sum(total))").first()[0]
     centred = cells.withColumn("excess", F.col("accepted") - F.col("total") * mean)
-    fitted = centred.join(_usecase_effects(centred, penalty, tolerance), "usecase")
+    fitted = centred.join(as_lookup(_usecase_effects(centred, penalty, tolerance)), "usecase")
 
     def rates(level: str, key: str, effect: Column) -> DataFrame:
         return fitted.groupBy(F.lit(level).alias("level"), F.col(key).alias("dimension")).agg(
@@ -60,13 +61,15 @@ def _usecase_effects(cells: DataFrame, penalty: float, tolerance: float) -> Data
         previous_norm = float("inf")
         for _ in range(MAX_ITERATIONS):
             # The matrix is diagonally dominant, so residuals over row sums bound every effect's error.
-            norm, error = state.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual) / row_sum)").first()
+            norm, error = state.selectExpr(
+                "sum(residual * residual / diagonal)", "max(abs(residual) / row_sum)"
+            ).first()
             if not error or error <= tolerance:
                 return state.select("usecase", "effect")
             direction = F.expr("residual / diagonal") + F.col("direction") * (norm / previous_norm)
             state = state.withColumn("direction", direction)
             response = (
-                weighted.join(state.select("usecase", "direction"), "usecase")
+                weighted.join(as_lookup(state.select("usecase", "direction")), "usecase")
                 .withColumn("moved", unexplained(F.expr("total * direction")))
                 .groupBy("usecase")
                 .agg((F.sum("moved") + F.max("direction") * penalty).alias("response"))

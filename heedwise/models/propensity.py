@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heedwise.functions.fields import customer_type
+from heedwise.operators.lookups import as_lookup
 from heedwise.schemas import POSTED
 from heedwise.sinks.output import Output
 from heedwise.sources.parquet import read_parquet
@@ -64,7 +65,7 @@ def fit(training: DataFrame, output: Output) -> None:
 def score(suggestions: DataFrame, output: Output) -> DataFrame:
     """Add ``probability`` by the model saved in the output folder. Null and unseen values add nothing."""
     regression = PipelineModel.load(output.path(f"{MODEL}/regression"))
-    offsets = read_parquet(output.spark, [output.path(f"{MODEL}/rep_offsets.parquet")])
+    offsets = as_lookup(read_parquet(output.spark, [output.path(f"{MODEL}/rep_offsets.parquet")]))
     rows = _with_appeal(suggestions.withColumn("customer_type", customer_type()), regression)
     favour = F.expr("appeal * exp(zeroifnull(offset))")
     probability = favour / (favour + 1 - F.col("appeal"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heedwise.operators.groups import top_rows
+from heedwise.operators.lookups import as_lookup
 from heedwise.workspace import checkpoint, spill
 
 Cues = Mapping[str, Sequence[str]]
@@ -66,7 +67,7 @@ def assign_themes(reasons: DataFrame, cues: Cues = CUES) -> DataFrame:
         .agg(F.expr("max_by(theme, count) AS vote"), F.max("count").alias("agreeing"), F.sum("count").alias("uses"))
         .where((F.col("agreeing") >= MIN_EXAMPLES) & (F.col("agreeing") >= F.col("uses") * MIN_AGREEMENT))
     )
-    votes = uses.where("theme IS NULL").join(telling_words, "word").groupBy("reason_id", "vote")
+    votes = uses.where("theme IS NULL").join(as_lookup(telling_words), "word").groupBy("reason_id", "vote")
     tallies = votes.agg(F.sum("agreeing").alias("support"))
     learned = top_rows(tallies, ["reason_id"], [F.desc("support"), "vote"], 1, "place")
     themed = cued.withColumn("reason_id", F.xxhash64("reason")).join(learned, "reason_id", "left")

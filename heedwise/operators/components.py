@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.operators.groups import with_group_totals
+from heedwise.operators.lookups import as_lookup
 from heedwise.workspace import checkpoint, spill
 
 EDGES_PER_TASK = 500_000
@@ -64,11 +65,12 @@ def smallest_connected(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -
     if tangled.isEmpty():
         return stars
 
+    tangled = as_lookup(tangled)
     core = checkpoint(stars.join(tangled, "child", "left_semi"))
     resolved = smallest_connected(checkpoint(_small_star(checkpoint(_large_star(core)))), edges_per_task)
     leaves = (
         stars.join(tangled, "child", "left_anti")
-        .join(resolved.toDF("parent", "root"), "parent", "left")
+        .join(as_lookup(resolved.toDF("parent", "root")), "parent", "left")
         .selectExpr("child", "coalesce(root, parent) AS parent")
     )
     return spill(resolved.union(leaves))

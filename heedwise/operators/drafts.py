@@ -38,10 +38,11 @@ def narrative() -> Column:
 def email_body(rules: UsecaseRules = UsecaseRules()) -> Column:
     """A market's briefing record in the labelled sections of an email; empty sections are left out."""
     strong, to_review, early = _examples(rules)
-    issues = F.transform(to_review, lambda item: fill("{name}: flagged for {rule}.", name=_name(item), rule=item["metric"]))
     sections = {
         WORKING: F.transform(strong, lambda item: fill("{name}: well accepted on solid volume.", name=_name(item))),
-        REVIEW: issues,
+        REVIEW: F.transform(
+            to_review, lambda item: fill("{name}: flagged for {rule}.", name=_name(item), rule=item["metric"])
+        ),
         EARLY_SIGNALS: F.array_compact(F.array(_listed("{names}: too few suggestions to judge yet.", early))),
     }
     bulleted = (

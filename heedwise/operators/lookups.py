@@ -1,0 +1,27 @@
+"""Preparing the smaller side of a join, when the other side may have very frequent keys."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from heedwise.filesystem import Location
+from heedwise.workspace import checkpoint
+
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+MAX_MEASURED_FILES = 256
+
+
+def as_lookup(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast a table if the files that it is drawn from are small. It must not outgrow those files.
+
+    A larger table is computed beforehand instead. Spark can split the overloaded partitions of a join,
+    but only if no aggregation lies between the join and the shuffle of either side.
+    """
+    files = table.inputFiles()
+    if not files:
+        return table
+    if len(files) <= MAX_MEASURED_FILES:
+        if sum(Location(table.sparkSession, unquote(uri)).size() for uri in files) <= max_bytes:
+            return F.broadcast(table)
+    return checkpoint(table)

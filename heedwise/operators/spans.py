@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heedwise.operators.lookups import as_lookup
 from heedwise.workspace import spill
 
 
 def export_days(snapshots: DataFrame, day: Column) -> DataFrame:
-    """The distinct values of ``day``, stored so that Spark sees how few they are."""
+    """The distinct values of ``day``, stored so that their size is known."""
     return spill(snapshots.select(day.alias("day")).distinct())
 
 
@@ -23,7 +24,7 @@ def with_days_between(spans: DataFrame, days: DataFrame, first: Column, last: Co
     return (
         bounded.where("_first <= _last")
         .withColumn("_month", F.explode(months))
-        .join(days.withColumn("_month", F.trunc("day", "month")), "_month")
+        .join(as_lookup(days.withColumn("_month", F.trunc("day", "month"))), "_month")
         .where("day BETWEEN _first AND _last")
         .drop("_first", "_last", "_month")
     )

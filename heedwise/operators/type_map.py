@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from heedwise.config import Cleaning
 from heedwise.errors import InputError
 from heedwise.functions.text import empty_to_null, strip
+from heedwise.operators.lookups import as_lookup
 
 
 def first_entries(entries: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
@@ -26,7 +27,7 @@ def with_suggestion_type(rows: DataFrame, entries: DataFrame, cleaning: Cleaning
     """Strip the rows' type key and add the map's key and ``suggestion_type``, null if unmapped."""
     if cleaning.type_key not in rows.columns:
         raise InputError(f"Snapshots need the column {cleaning.type_key} to be looked up in the type map")
-    lookup = first_entries(entries, cleaning).select(cleaning.map_key, "suggestion_type")
+    lookup = as_lookup(first_entries(entries, cleaning).select(cleaning.map_key, "suggestion_type"))
     stripped = rows.drop("suggestion_type").withColumn(cleaning.type_key, strip(cleaning.type_key))
     if cleaning.type_key == cleaning.map_key:
         return stripped.join(lookup, cleaning.map_key, "left")

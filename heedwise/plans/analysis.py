@@ -44,11 +44,10 @@ def _analyze_one(inputs: Inputs, output: Output, market: str) -> dict[str, DataF
     if rows.isEmpty():
         raise InputError(f"There are no actionable suggestions for the country {market}")
     folder = MarketFolders(output, market)
-    clean = folder.start(CLEAN_TABLE, rows)
+    clean = folder.parquet(CLEAN_TABLE, rows)
     results = Results(clean, inputs.config)
-    tables = results.save(folder.add)
     _log_summary(results, market)
-    return {CLEAN_TABLE: clean} | {name: folder.read(name, table) for name, table in tables.items()}
+    return {CLEAN_TABLE: clean} | results.save(folder.csv)
 
 
 def _log_summary(results: Results, market: str) -> int:
@@ -63,9 +62,9 @@ def analyze_each_market(inputs: Inputs, output: Output) -> DataFrame:
     The market is one more grouping key, so the number of Spark jobs does not depend on how many there are.
     """
     folders = MarketFolders(output)
-    clean = folders.start(CLEAN_TABLE, with_market(clean_rows(inputs)).where("market != ''"))
+    clean = folders.parquet(CLEAN_TABLE, with_market(clean_rows(inputs)).where("market != ''"))
     results = Results(clean, inputs.config, PER_MARKET)
-    results.save(folders.add)
+    results.save(folders.csv)
     return kpis.run_summary(kpis.with_zero_row(results.counts).fillna({"market": ALL_MARKETS}), PER_MARKET)
 
 

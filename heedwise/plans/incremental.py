@@ -31,7 +31,7 @@ def merge_snapshots(snapshots: DataFrame, output: Output, cleaning: Cleaning = C
 
 def kpi_counts(spark: SparkSession, root: str, cleaning: Cleaning = Cleaning()) -> RunningTotals:
     """A stored counts table by country, medicine and month, to be fed with :func:`count_entries`."""
-    return RunningTotals(winners_table(spark, f"{root}/winners", cleaning), f"{root}/counts", COUNT_KEYS, COUNTS)
+    return RunningTotals(spark, root, cleaning.key, [LAST_STATUS, *cleaning.input_order], COUNT_KEYS, COUNTS)
 
 
 def count_entries(snapshots: DataFrame, type_map: DataFrame | None, cleaning: Cleaning = Cleaning()) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from heedwise.filesystem import literal_path
 from heedwise.operators.cleaning import clean_suggestions
-from heedwise.sinks.markets import by_folder, only_written_folders, whole_table
+from heedwise.sinks.markets import by_folder
 from heedwise.sinks.output import Output
 from heedwise.sources.inputs import Inputs
 from heedwise.sources.parquet import read_parquet
@@ -33,13 +33,12 @@ def saved_clean_table(output: Output) -> DataFrame:
 
 def publish(clean: DataFrame, output: Output) -> None:
     """Write the clean table in one folder per country. Rows without a country are not published."""
-    whole_table(by_folder(clean.where("country != ''"), "country")).parquet(output.path(PUBLISHED_TABLE))
+    by_folder(clean.where("country != ''"), "country", keep_others=False).parquet(output.path(PUBLISHED_TABLE))
 
 
 def republish(clean: DataFrame, output: Output, country: str) -> None:
     """Replace one country's published folder, unless it has no rows. No other folder is touched."""
-    fresh = by_folder(clean.where(F.col("country") == country), "country")
-    only_written_folders(fresh).parquet(output.path(PUBLISHED_TABLE))
+    by_folder(clean.where(F.col("country") == country), "country").parquet(output.path(PUBLISHED_TABLE))
 
 
 def published_summary(output: Output) -> DataFrame:

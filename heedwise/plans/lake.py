@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from heedwise.config import Period
 from heedwise.errors import NoFilesError
-from heedwise.filesystem import Location, literal_path
+from heedwise.filesystem import literal_path
 from heedwise.schemas import SNAPSHOTS
-from heedwise.sinks.markets import by_folder, only_written_folders
+from heedwise.sinks.markets import by_folder
 from heedwise.sinks.output import Output
 from heedwise.sources.lake import read_lake
 
@@ -26,7 +26,7 @@ def compact(lake: str, output: Output, period: Period | None = None) -> DataFram
     Dates outside the period stay as an earlier run left them. Returns what each compacted folder holds.
     """
     snapshots, target = _snapshots_if_any(output.spark, lake, period), output.path(COMPACTED_LAKE)
-    only_written_folders(by_folder(snapshots, "generated_date")).parquet(target)
+    by_folder(snapshots, "generated_date").parquet(target)
 
     written = output.spark.read.schema(snapshots.schema).parquet(literal_path(target))
     per_file = written.groupBy("generated_date", "source_file", F.col("_metadata.file_name").alias("file")).agg(
@@ -50,6 +50,4 @@ def _snapshots_if_any(spark: SparkSession, lake: str, period: Period | None) ->
     try:
         return read_lake(spark, lake, period)
     except NoFilesError:
-        if not Location(spark, lake).exists():
-            raise
         return spark.createDataFrame([], SNAPSHOTS)

@@ -54,7 +54,8 @@ class Results:
 
     def _reasons_by_country(self) -> DataFrame:
         keys = (*self.scope, "country")
-        return checkpoint(dismissals.shares(self.dismissals, *keys).orderBy(*keys, F.desc("dismissals"), "reason_clean"))
+        shares = dismissals.shares(self.dismissals, *keys)
+        return checkpoint(shares.orderBy(*keys, F.desc("dismissals"), "reason_clean"))
 
 
 def find_anomalies(counts: DataFrame, config: Config = Config(), scope: Sequence[str] = ()) -> DataFrame:

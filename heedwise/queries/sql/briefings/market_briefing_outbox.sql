@@ -24,7 +24,8 @@ gathered AS (
 ),
 drafts AS (
     SELECT market, owner_email AS recipient, cc, subject,
-        concat_ws(chr(10), 'Hello ' || owner_name || ',', '', clean_text, '', 'Best regards,', 'Field Analytics') AS body,
+        concat_ws(chr(10), 'Hello ' || owner_name || ',', '', clean_text, '', 'Best regards,', 'Field Analytics')
+            AS body,
         trim(regexp_replace(subject, '[^A-Za-z0-9._-]+', '_', 'g')[:60], '_') AS slug
     FROM gathered
     WHERE status = 'ready'

@@ -15,6 +15,7 @@ dates AS (SELECT count(COLUMNS('^(sugg_.*|dismissal|response)_date')) FROM loade
 SELECT 'file_rows' AS check_name, generated_date || '/' || source_file AS item, count(*) AS row_count
 FROM loaded GROUP BY ALL
 UNION ALL SELECT 'dates_parsed', * FROM (UNPIVOT dates ON COLUMNS(*))
-UNION ALL SELECT 'suggestion_type', suggestion_type, count(*) FROM winners WHERE suggestion_type IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'suggestion_type', suggestion_type, count(*)
+    FROM winners WHERE suggestion_type IS NOT NULL GROUP BY ALL
 UNION ALL SELECT 'country', country, count(*) FROM kept WHERE country IS NOT NULL GROUP BY ALL
 UNION ALL SELECT 'rows', * FROM (UNPIVOT steps ON COLUMNS(*))

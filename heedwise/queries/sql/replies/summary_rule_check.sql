@@ -7,7 +7,8 @@ labelled AS (
     SELECT *,
         list_position(
             ['Overview', 'What''s working', 'Items to review', 'Early signals', 'Recommended next step'], line
-        ) AS label
+        ) AS label,
+        len(regexp_split_to_array(line, '${space}+')) - 1 AS words
     FROM written
 ),
 placed AS (
@@ -19,8 +20,7 @@ checked AS (
         count(*) FILTER (label = 5) > 0 AS has_next_step,
         count(*) FILTER (label <= label_above) = 0 AS order_right,
         (count(*) FILTER (label_above = 3 AND line LIKE '- %'))::INT AS review_bullets,
-        (count(*) FILTER (label_above = 3 AND line LIKE '- %' AND len(regexp_split_to_array(line, '${space}+')) > 26))::INT
-            AS long_bullets,
+        (count(*) FILTER (label_above = 3 AND line LIKE '- %' AND words > 25))::INT AS long_bullets,
         bool_or(regexp_matches(line, '(^|[^A-Za-z])(?i:failure)([^A-Za-z]|\z)')) AS has_verdict
     FROM placed
     GROUP BY reply_id

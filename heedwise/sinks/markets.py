@@ -1,61 +1,69 @@
 """Outputs with one folder per market."""
 
-from collections.abc import Mapping, Sequence
-from urllib.parse import quote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from heedwise.filesystem import literal_path
+from heedwise.filesystem import Location, literal_path
 from heedwise.sinks.output import CSV_READ, CSV_WRITE, Output
 
 
-def by_folder(rows: DataFrame, *keys: str) -> DataFrameWriter:
-    """A writer of one folder per group. Small groups get one file; a large one is split over many tasks."""
-    return rows.hint("rebalance", *keys).write.partitionBy(*keys).mode("overwrite")
+def by_folder(rows: DataFrame, key: str, keep_others: bool = True) -> DataFrameWriter:
+    """A writer of one folder per ``key``. Small groups get one file; a large one is split over many tasks.
 
-
-def only_written_folders(writer: DataFrameWriter) -> DataFrameWriter:
-    """Replace just the folders that receive rows, whatever the session's default is."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    With ``keep_others``, only the folders that receive rows are replaced; otherwise the whole table is.
+    """
+    return _replacing(rows.hint("rebalance", key).write.partitionBy(key), keep_others)
 
 
-def whole_table(writer: DataFrameWriter) -> DataFrameWriter:
-    """Replace all folders of the table, whatever the session's default is."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+def _replacing(writer: DataFrameWriter, keep_others: bool = True) -> DataFrameWriter:
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
 
 
 class MarketFolders:
-    """The folders ``markets/market=<code>/output=<name>``: those of one market, or of all at once.
+    """The tables ``markets/market=<code>/output=<name>`` of one market, or else of all at once.
 
-    Both ways give the same layout, so a single market can be run again after a run for all. An empty
-    table gets no folder.
+    Both ways give the same layout, so a single market can be run again after a run for all. Rows for all
+    markets carry a ``market`` column. A market gets no folder for a table in which it has no rows; one
+    left by an earlier run is blanked. Anything else in a market's folder stays as it is.
     """
 
     def __init__(self, output: Output, market: str | None = None) -> None:
         self.spark = output.spark
-        self.scope: Sequence[str] = () if market else ("market",)
-        self.root = output.path(f"markets/market={quote(market, safe=' ')}" if market else "markets")
-
-    def start(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a run's first table, as Parquet, in place of the whole earlier run; read it back."""
-        balanced = rows.hint("rebalance", *self.scope) if self.scope else rows
-        whole_table(self._writer(name, balanced)).parquet(self.root)
-        return self._read_back(name, rows, "parquet", {})
-
-    def add(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a further table as headed CSV, and return it. Several may be added at the same time."""
-        only_written_folders(self._writer(name, rows)).options(**CSV_WRITE).csv(self.root)
-        return rows
-
-    def read(self, name: str, like: DataFrame) -> DataFrame:
-        """Read an added table back, with the columns and types of ``like``."""
-        return self._read_back(name, like, "csv", CSV_READ)
-
-    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        return rows.withColumn("output", F.lit(name)).write.partitionBy(*self.scope, "output")
-
-    def _read_back(self, name: str, like: DataFrame, file_format: str, options: Mapping) -> DataFrame:
-        reader = self.spark.read.format(file_format).schema(f"{like.schema.toDDL()}, output string")
-        folders = reader.options(**options, pathGlobFilter=f"*.{file_format}").load(literal_path(self.root))
-        return folders.where(F.col("output") == name).drop("output")
+        self.root = output.path("markets")
+        self.market = market
+
+    def parquet(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a large table in evenly sized files, and return it as read back."""
+        self._write(name, rows if self.market else rows.hint("rebalance", "market"), format="parquet")
+        return self._read(name, rows, format="parquet")
+
+    def csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table as headed CSV, and return it as read back. Several may be written at once."""
+        self._write(name, rows, format="csv", **CSV_WRITE)
+        return self._read(name, rows, format="csv", **CSV_READ)
+
+    def _write(self, name: str, rows: DataFrame, **options: str | bool) -> None:
+        if self.market:
+            rows = rows.withColumn("market", F.lit(self.market))
+        earlier = self._folders(name)
+        writer = rows.withColumn("output", F.lit(name)).write.partitionBy("market", "output")
+        _replacing(writer).save(self.root, **options)
+        if earlier:
+            renewed = rows.select("market").where(F.col("market").isin(*earlier)).distinct().collect()
+            for market in earlier.keys() - {row.market for row in renewed}:
+                rows.drop("market").limit(0).write.save(earlier[market], mode="overwrite", **options)
+
+    def _read(self, name: str, written: DataFrame, **options: str | bool) -> DataFrame:
+        folders = [literal_path(folder) for folder in self._folders(name).values()]
+        if not folders:
+            return written.limit(0)
+        reader = self.spark.read.schema(written.schema).option("basePath", self.root)
+        return reader.load(folders, **options).to(written.schema.toNullable())
+
+    def _folders(self, name: str) -> dict[str, str]:
+        """The existing folders of a table, by market."""
+        paths = Location(self.spark, f"{literal_path(self.root)}/market=*/output={name}").matches()
+        folders = {unquote(path.split("/")[-2].removeprefix("market=")): path for path in paths}
+        return {market: path for market, path in folders.items() if self.market in (None, market)}

@@ -8,7 +8,7 @@ from heedwise.filesystem import Location, literal_path
 # Spark would read "" as null, so it is given a null marker that no field holds; unquoted gaps stay null.
 _CSV = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 CSV_WRITE = _CSV | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-CSV_READ = _CSV | {"multiLine": True, "nullValue": "￿"}
+CSV_READ = _CSV | {"multiLine": True, "nullValue": "\uffff"}
 
 
 class Output:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from heedwise.errors import NoFilesError
 from heedwise.filesystem import Location, literal_path
-from heedwise.functions.text import column
 from heedwise.operators.groups import greatest_rows
 from heedwise.operators.kpis import summed
 
+COMPACT_EVERY = 16
+
 
 class VersionedTable:
     """Numbered ``version=<n>`` folders under ``root``, marked as complete in ``_commits``."""
@@ -47,18 +48,25 @@ class VersionedTable:
 class UpsertTable:
     """For each key, the row with the greatest ``precedence`` among all that were ever merged.
 
-    A merge writes only what it changes: the rows ``inserted`` or ``updated``, and those ``superseded`` by
-    them, marked in the column ``change``. Every ``compact_every`` merges the current rows are written
-    out in full, so that readers never go through more than that many changes.
+    A merge reads just the keys and precedence of the stored rows, and writes only the rows that it
+    ``inserted`` or ``updated``, marked in the column ``change``. With ``log_superseded`` it also writes the
+    rows ``superseded`` by them. Every ``compact_every`` merges the current rows are written out in full,
+    so that readers never go through more than that many changes.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, key: str, precedence: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str,
+        precedence: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
+        log_superseded: bool = False,
     ) -> None:
-        self.spark = spark
         self.key = key
         self.precedence = precedence
         self.compact_every = compact_every
+        self.log_superseded = log_superseded
         self._changes = VersionedTable(spark, f"{root}/changes")
         self._compacted = VersionedTable(spark, f"{root}/compacted")
 
@@ -107,29 +115,42 @@ class UpsertTable:
         """The changes that ``rows`` make. Of the stored rows, only those with the same keys take part."""
         touched = rows.select(F.col(self.key).alias("_key")).distinct()
         held = self._stored().join(touched, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi")
+        if not self.log_superseded:
+            held = held.select(self.key, *self._ranked_by(held), "change")
         rivals = rows.unionByName(held.drop("changed_in"), allowMissingColumns=True)
         is_held = F.col("change").isNotNull()
         row, rank = F.struct("*"), F.struct(*self._ranked_by(rivals), is_held)
-        decided = rivals.groupBy(column(self.key)).agg(
-            F.max_by(row, rank).alias("_best"), F.max_by(row, F.when(is_held, rank)).alias("_held")
+        decided = rivals.groupBy(self.key).agg(
+            F.max_by(row, rank).alias("_best"),
+            F.max_by(row, F.when(is_held, rank)).alias("_held"),
+            F.when(F.bool_or(is_held), "updated").otherwise("inserted").alias("_change"),
         )
-        winner = F.col("_best").withField("change", F.expr("if(_held IS NULL, 'inserted', 'updated')"))
-        loser = F.col("_held").withField("change", F.lit("superseded"))
-        changed = decided.where("_best.change IS NULL").select(F.inline(F.array(winner, loser)))
-        return changed.where("change IS NOT NULL")
+        logged = [F.col("_best").withField("change", F.col("_change"))]
+        if self.log_superseded:
+            logged.append(F.col("_held").withField("change", F.lit("superseded")))
+        return decided.where("_best.change IS NULL").select(F.inline(F.array(*logged))).where("change IS NOT NULL")
 
 
 class RunningTotals(VersionedTable):
-    """The sums of ``counts`` by ``keys`` over an :class:`UpsertTable`, kept from its changes alone.
+    """The sums of ``counts`` by ``groups`` over an :class:`UpsertTable`, kept from its changes alone.
 
     Each version carries the number of the last merge that it includes, so no change is counted twice or
     missed, wherever a run stopped. A group is dropped when its first count falls to zero.
     """
 
-    def __init__(self, rows: UpsertTable, root: str, keys: Sequence[str], counts: Sequence[str]) -> None:
-        super().__init__(rows.spark, root)
-        self.rows = rows
-        self.keys = keys
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str,
+        precedence: Sequence[str],
+        groups: Sequence[str],
+        counts: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
+        super().__init__(spark, f"{root}/totals")
+        self.rows = UpsertTable(spark, f"{root}/rows", key, precedence, compact_every, log_superseded=True)
+        self.groups = groups
         self.counts = counts
 
     def merge(self, rows: DataFrame) -> None:
@@ -142,8 +163,8 @@ class RunningTotals(VersionedTable):
         if included == merged:
             return
         signed = (f"if(change = 'superseded', -{name}, {name}) AS {name}" for name in self.counts)
-        entries = self.rows.changes_after(included).selectExpr(*self.keys, *signed)
+        entries = self.rows.changes_after(included).selectExpr(*self.groups, *signed)
         if included:
             entries = entries.unionByName(self.latest())
-        totals = entries.groupBy(*self.keys).agg(*summed(*self.counts))
+        totals = entries.groupBy(*self.groups).agg(*summed(*self.counts))
         self.commit(merged, totals.where(f"{self.counts[0]} != 0"))

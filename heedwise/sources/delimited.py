@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from heedwise.config import Dialect, Source
 from heedwise.errors import ConfigError, InputError
 from heedwise.functions.text import decode_uri, folder_of, is_blank, matches_glob
+from heedwise.operators.groups import with_row_number
+from heedwise.operators.lookups import as_lookup
 from heedwise.schemas import EXTRACT_COLUMNS
 from heedwise.workspace import new_folder, spill
 
@@ -30,6 +32,9 @@ NULL_TOKENS = (
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_BLOCK = 250_000
 
+# A quote that stays open for more lines than this is a fault in the file, and fails the read.
+MAX_LINE_BREAKS = 10_000
+
 
 def scanned_lines(text_scan: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Decode a batch or streaming ``text`` scan, and note the file and block of each line."""
@@ -71,6 +76,12 @@ def split_fields(line: Column, dialect: Dialect = Dialect()) -> Column:
     return F.when(line.contains(dialect.quote), F.transform(written, unquote)).otherwise(F.split(line, separator))
 
 
+def _in_blocks(numbered_lines: DataFrame) -> DataFrame:
+    return numbered_lines.selectExpr(
+        "file", f"line_no DIV {LINES_PER_BLOCK} AS block", "line_no AS position", "line_no", "line_text"
+    )
+
+
 class TextExtracts:
     """The lines of a set of extracts, split and matched with their file's header, its first line."""
 
@@ -103,20 +114,18 @@ class TextExtracts:
         """From :func:`scanned_lines`. Positions are stored once, since another scan may cut other blocks."""
         work_folder = work_folder or new_folder(scanned.sparkSession, "extracts")
         lines = spill(scanned.withColumn("position", F.monotonically_increasing_id()), f"{work_folder}/lines")
-        return cls(lines, dialect, work_folder)
+        extracts = cls(lines, dialect, work_folder)
+        if not dialect.multiline:
+            return extracts
+        return cls(spill(extracts._rejoined(), f"{work_folder}/rejoined/lines"), dialect, f"{work_folder}/rejoined")
 
     @classmethod
     def from_table(
         cls, lines: DataFrame, dialect: Dialect = Dialect(), pattern: str = Source.pattern
     ) -> "TextExtracts":
         """From the matching files in a table of ``file_name``, ``line_no`` and ``line_text``."""
-        placed = lines.where(matches_glob(F.col("file_name"), pattern)).selectExpr(
-            "replace(url_encode(file_name), '+', '%20') AS file",
-            f"line_no DIV {LINES_PER_BLOCK} AS block",
-            "line_no AS position",
-            "line_no",
-            "line_text",
-        )
+        matching = lines.where(matches_glob(F.col("file_name"), pattern))
+        placed = _in_blocks(matching.withColumn("file", F.expr("replace(url_encode(file_name), '+', '%20')")))
         return cls(placed, dialect, new_folder(lines.sparkSession, "extracts"))
 
     def column_names(self) -> list[str]:
@@ -171,6 +180,29 @@ class TextExtracts:
         )
         return tallies.drop("file", "header").withColumnRenamed("source_file", "file_name")
 
+    def _rejoined(self) -> DataFrame:
+        """The lines, with those that a quoted line break separates put together under the first's number.
+
+        Within a file, the lines with an odd number of quotes take turns to open and to close such a record.
+        """
+        lines = self._judged(self._blocks).selectExpr("file", "row_no AS position", "line_text")
+        quotes = F.regexp_count("line_text", F.lit(re.escape(self.dialect.quote)))
+        turns = with_row_number(lines.where(quotes % 2 == 1).drop("line_text"), "turn", ["position"], ["file"])
+        spans = turns.groupBy("file", F.expr("(turn + 1) DIV 2")).agg(
+            F.min("position").alias("opened"), F.max("position").alias("closed")
+        )
+        if stray := spans.where(f"closed - opened NOT BETWEEN 1 AND {MAX_LINE_BREAKS}").first():
+            raise InputError(
+                f"The quote in line {stray.opened} of {stray.file} is not closed within {MAX_LINE_BREAKS} lines"
+            )
+        members = spans.selectExpr("file", "opened", "explode(sequence(opened, closed)) AS position")
+        records = (
+            lines.join(members, ["file", "position"], "left")
+            .groupBy("file", F.coalesce("opened", "position").alias("line_no"))
+            .agg(F.sort_array(F.collect_list(F.struct("position", "line_text"))).alias("parts"))
+        )
+        return _in_blocks(records.withColumn("line_text", F.array_join("parts.line_text", "\n")))
+
     def _judged(self, blocks: DataFrame) -> DataFrame:
         line = F.col("line_text")
         place_in_file = F.col("position") + F.col("offset")
@@ -184,4 +216,4 @@ class TextExtracts:
         )
         row_no = F.col("line_no") if "line_no" in self._lines.columns else place_in_file
         split = self._lines.withColumn("fields", split_fields(line, self.dialect))
-        return split.join(blocks, ["file", "block"]).withColumns({"verdict": verdict, "row_no": row_no})
+        return split.join(as_lookup(blocks), ["file", "block"]).withColumns({"verdict": verdict, "row_no": row_no})

@@ -15,16 +15,14 @@ from heedwise.sources.delimited import TextExtracts, scanned_lines
 
 def read_files(spark: SparkSession, source: Source, dialect: Dialect = Dialect()) -> DataFrame:
     """All matching files as one table: ``.parquet`` files as Parquet, any others as delimited text."""
-    scan = _reader(spark, source.path, source.pattern, source.recursive).text(literal_path(source.path))
-    paths = [unquote(uri) for uri in scan.inputFiles()]
+    paths = [unquote(uri) for uri in _scan(spark, source).inputFiles()]
     if not paths:
         raise NoFilesError(f"No file in {source.path} matches {source.pattern}")
     parquet_paths = sorted(path for path in paths if path.endswith(parquet.SUFFIX))
 
     tables = []
     if len(parquet_paths) < len(paths):
-        text_files = scan.where(~F.col("_metadata.file_name").endswith(parquet.SUFFIX))
-        extracts = TextExtracts.from_scan(scanned_lines(text_files, dialect), dialect)
+        extracts = open_text_files(spark, source, dialect)
         extracts.report_skipped()
         tables.append(extracts.records(dialect.columns, with_folder=source.recursive))
     if parquet_paths:
@@ -33,6 +31,12 @@ def read_files(spark: SparkSession, source: Source, dialect: Dialect = Dialect()
     return parquet.union_by_name(tables)
 
 
+def open_text_files(spark: SparkSession, source: Source, dialect: Dialect = Dialect()) -> TextExtracts:
+    """The matching files that are not Parquet, if there are any."""
+    text_files = _scan(spark, source).where(~F.col("_metadata.file_name").endswith(parquet.SUFFIX))
+    return TextExtracts.from_scan(scanned_lines(text_files, dialect), dialect)
+
+
 def list_objects(spark: SparkSession, root: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
     """The non-empty, visible files under ``root`` as a store listing. No file is opened."""
     files = _reader(spark, root, pattern, recursive).format("binaryFile").load(literal_path(root))
@@ -45,7 +49,10 @@ def list_objects(spark: SparkSession, root: str, pattern: str = "*", recursive:
     )
 
 
+def _scan(spark: SparkSession, source: Source) -> DataFrame:
+    return _reader(spark, source.path, source.pattern, source.recursive).text(literal_path(source.path))
+
+
 def _reader(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrameReader:
-    if not Location(spark, folder).exists():
-        raise NoFilesError(f"The folder {folder} does not exist")
+    Location(spark, folder).require()
     return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=recursive)

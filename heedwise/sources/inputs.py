@@ -29,8 +29,21 @@ class Inputs:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        """The raw snapshots of all chosen sources. The period bounds lakes and dated tables."""
-        return parquet.union_by_name([self._read(source) for source in self.config.chosen_sources()])
+        """The raw snapshots of the chosen sources, of which at least one must have files.
+
+        The period bounds lakes and dated tables.
+        """
+        tables, complaints = [], []
+        for source in self.config.chosen_sources():
+            try:
+                tables.append(self._read(source))
+            except NoFilesError as error:
+                complaints.append(str(error))
+        if not tables:
+            raise NoFilesError("; ".join(complaints))
+        for complaint in complaints:
+            log.warning("%s", complaint)
+        return parquet.union_by_name(tables)
 
     @cached_property
     def type_map(self) -> DataFrame | None:
@@ -94,6 +107,5 @@ class Inputs:
         return read_lookup(self.spark, path, columns)
 
     def _table(self, path: str, schema: str) -> DataFrame:
-        if not Location(self.spark, path).exists():
-            raise NoFilesError(f"The table {path} does not exist")
+        Location(self.spark, path).require()
         return self.spark.read.schema(schema).parquet(literal_path(path))

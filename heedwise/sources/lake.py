@@ -29,6 +29,7 @@ def _folder_day(name: str) -> date | None:
 
 def read_lake(spark: SparkSession, root: str, period: Period | None = None) -> DataFrame:
     """The snapshots of a period, with ``generated_date`` from their folder. No other folder is listed."""
+    Location(spark, root).require()
     folders = date_folders(spark, root, period)
     if not folders:
         raise NoFilesError(f"The lake {root} has no date folders" + (f" from {period}" if period else ""))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heedwise.errors import InputError, NoFilesError
+from heedwise.errors import InputError
 from heedwise.filesystem import Location, literal_path
 from heedwise.sinks.output import CSV_READ
 from heedwise.sources.delimited import BYTE_ORDER_MARK
@@ -17,8 +17,7 @@ def read_lookup(spark: SparkSession, path: str, required: Sequence[str]) -> Data
     Nothing is inferred, so the key ``0042`` keeps its zeros and the country ``NA`` stays a country.
     Entries are numbered from 1 in file order, unless the file numbers them in a ``line_no`` column.
     """
-    if not Location(spark, path).exists():
-        raise NoFilesError(f"The file {path} does not exist")
+    Location(spark, path).require()
     entries = spark.read.options(**CSV_READ).csv(literal_path(path))
     entries = entries.toDF(*(name.strip(f'{BYTE_ORDER_MARK}" ') for name in entries.columns))
     if missing := [name for name in required if name not in entries.columns]:

@@ -1,13 +1,15 @@
 """Parquet tables and extracts, and putting tables of different layouts together."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heedwise.errors import NoFilesError
+from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import literal_path
 from heedwise.functions.text import column, decode_uri
 
@@ -19,9 +21,11 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], **options: str | boo
     try:
         return spark.read.options(**options).parquet(*map(literal_path, paths))
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        raise NoFilesError(f"No Parquet files in {', '.join(paths)}") from error
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise InputError(f"{error.getMessageParameters()['path']} does not exist") from error
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise NoFilesError(f"No Parquet files in {', '.join(paths)}") from error
+        raise
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -33,9 +37,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def read_extracts(spark: SparkSession, paths: Sequence[str], **origin: Column) -> DataFrame:
     """Read the ``.parquet`` files at or under ``paths`` as one table, whatever columns each has.
 
-    Columns are matched by name and keep their types; those that a file lacks are null.
+    Columns are matched by name and keep their types; those that a file lacks are null. If a column's type
+    differs between the paths, they are halved until each part agrees, and that column becomes text.
     """
-    rows = read_parquet(spark, paths, mergeSchema=True, recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+    try:
+        rows = read_parquet(spark, paths, mergeSchema=True, recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+    except Py4JJavaError as error:
+        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        middle, halves = len(paths) // 2, []
+        for half in (paths[:middle], paths[middle:]):
+            with suppress(NoFilesError):
+                halves.append(read_extracts(spark, half, **origin))
+        return union_by_name(halves)
     return with_origin(rows, **origin)
 
 

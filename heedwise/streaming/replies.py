@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heedwise.functions.generated import reply_status
 from heedwise.schemas import REPLIES
 from heedwise.sinks.output import Output
-from heedwise.sinks.upserts import RunningTotals, UpsertTable
+from heedwise.sinks.upserts import RunningTotals
 from heedwise.streaming.watch import Watch
 
 _TALLIES = {
@@ -23,8 +23,9 @@ def follow_reply_health(watch: Watch, output: Output) -> DataFrame:
     The ids seen so far are stored, without their texts, so a repeat is recognised however late it comes.
     """
     root = output.path("reply_health")
-    seen = UpsertTable(output.spark, f"{root}/seen", "reply_id", precedence=["day"])
-    daily = RunningTotals(seen, f"{root}/daily", ["day", "reply_kind"], list(_TALLIES))
+    daily = RunningTotals(
+        output.spark, root, key="reply_id", precedence=["day"], groups=["day", "reply_kind"], counts=list(_TALLIES)
+    )
     screened = watch.parquet(output.spark, REPLIES).withColumn("status", reply_status(F.col("reply_text")))
     entries = screened.selectExpr(
         "reply_id",

@@ -1,8 +1,8 @@
 """The clean table, the monthly KPIs and the alerts, each kept current from a stream of snapshots."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedwise.config import Config
@@ -14,6 +14,7 @@ from heedwise.plans.incremental import count_entries, kpi_counts, winners_table
 from heedwise.schemas import SNAPSHOT_COLUMNS, SNAPSHOTS
 from heedwise.sinks.output import Output
 from heedwise.sinks.upserts import VersionedTable
+from heedwise.sources.parquet import with_origin
 from heedwise.streaming.watch import Watch
 
 _ALERT_KEY = ["level", "dimension", "metric", "reference_value", "severity"]
@@ -33,7 +34,7 @@ def follow_clean_table(
     def upsert(batch: DataFrame, _: int) -> None:
         table.merge(describe(with_parsed_dates(batch, cleaning), type_map, cleaning))
 
-    watch.run(watch.parquet(output.spark, SNAPSHOTS).select(*SNAPSHOT_COLUMNS), f"{root}/progress", upsert)
+    watch.run(_arriving(output.spark, watch, SNAPSHOT_COLUMNS), f"{root}/progress", upsert)
     return table.current().where(is_counted(type_map, cleaning)).drop(LAST_STATUS)
 
 
@@ -63,6 +64,10 @@ def follow_alerts(watch: Watch, type_map: DataFrame | None, output: Output, conf
     return still_on()
 
 
+def _arriving(spark: SparkSession, watch: Watch, columns: Sequence[str]) -> DataFrame:
+    return with_origin(watch.parquet(spark, SNAPSHOTS)).select(*columns)
+
+
 def _alert_states(before: DataFrame, now: DataFrame) -> DataFrame:
     earlier = before.select(*_ALERT_KEY, F.struct("*").alias("before"))
     paired = now.select(*_ALERT_KEY, F.struct("*").alias("now")).join(earlier, _ALERT_KEY, "full")
@@ -89,4 +94,4 @@ def _follow_counts(
     # A batch is handed over with all the stream's columns, so the unused ones are dropped beforehand.
     used = {cleaning.key, cleaning.product, cleaning.type_key, *cleaning.dates, *cleaning.flags}
     columns = [name for name in SNAPSHOT_COLUMNS if name in used or name in cleaning.input_order]
-    watch.run(watch.parquet(spark, SNAPSHOTS).select(*columns), f"{root}/progress", update)
+    watch.run(_arriving(spark, watch, columns), f"{root}/progress", update)

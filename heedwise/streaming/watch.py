@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from heedwise.errors import NoFilesError
 from heedwise.filesystem import Location, literal_path
+from heedwise.sources.lake import FOLDER_PREFIX, date_folders
 
 # By default Spark ignores a file that is a week older than the newest, but late exports must count.
 _ANY_AGE = "36500d"
@@ -22,8 +22,11 @@ class Watch:
     interval: str | None = None
 
     def parquet(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows of the Parquet files. Columns may come from folders like ``generated_date=``."""
-        return self._reader(spark, "*.parquet").schema(schema).parquet(literal_path(self.folder))
+        """The rows of the Parquet files. In a lake, only the date folders are watched."""
+        reader, path = self._reader(spark, "*.parquet").schema(schema), literal_path(self.folder)
+        if date_folders(spark, self.folder):
+            return reader.option("basePath", self.folder).parquet(f"{path}/{FOLDER_PREFIX}????-??-??")
+        return reader.parquet(path)
 
     def text(self, spark: SparkSession, pattern: str) -> DataFrame:
         """The lines of the files whose names match."""
@@ -40,8 +43,7 @@ class Watch:
             query.stop()
 
     def _reader(self, spark: SparkSession, pattern: str) -> DataStreamReader:
-        if not Location(spark, self.folder).exists():
-            raise NoFilesError(f"The folder {self.folder} does not exist")
+        Location(spark, self.folder).require()
         return spark.readStream.options(
             pathGlobFilter=pattern, maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE
         )

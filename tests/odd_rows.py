@@ -36,8 +36,10 @@ _SNAPSHOT_VALUES = {
     "sugg_expiry_date": [None, "2099-12-31", "2025-01-13", "", "1/1/2020"],
     "actioned_vod__c": ["1", "1e0", "+1.", "0.999", "1d", "4294967297", None],
     "dismissed_vod__c": ["1", "\t1 ", "Infinity"],
-    "metric_group_sk": ["ODD", "　ODD", "ODD", "odd"],
-    "prod_name": ["GB_A_B", "_", "_X", "ZZ_", "ZZ", "01_X", "a/b=c:*_X", "ZZ_(+)", "ZZ_Q\nR", "GB_X", None, "", "ZZ _X"],
+    "metric_group_sk": ["ODD", "\u3000ODD", "ODD", "odd"],
+    "prod_name": [
+        "GB_A_B", "_", "_X", "ZZ_", "ZZ", "01_X", "a/b=c:*_X", "ZZ_(+)", "ZZ_Q\nR", "GB_X", None, "", "ZZ _X"
+    ],
     "sugg_name": ["CEI", "CEIx", "", "a.*b", "x x", None],
     "survey_dismissal_answer_1": [
         "٣. Arabic digit.",
@@ -67,7 +69,9 @@ _SUMMARIES = [
     "Overview\nfailures\nRecommended next step",
     "(+) a.*b, (+) a.*bc x(+) a.*b; (+) x x x x. (+) CEI",
 ]
-_ARRAYS = ["] [", "[]", '["a"] x ["b"]', '["a"], ["b"]', '["a"]} ["b"]', "['a']", '["a",]', "[null]", '["true"]', "[-12]"]
+_ARRAYS = [
+    "] [", "[]", '["a"] x ["b"]', '["a"], ["b"]', '["a"]} ["b"]', "['a']", '["a",]', "[null]", '["true"]', "[-12]"
+]
 
 
 def odd_rows() -> dict[str, list[dict]]:
@@ -80,7 +84,9 @@ def odd_rows() -> dict[str, list[dict]]:
         for n, (kind, text) in enumerate(reversed(texts), start=1)
     ]
     lines = ['rep_id|"gu|id"|guid', "1|2|3|", "\xa0", "1", '"a|b"|""|"NA"']
-    keys = ["landing/REPORTING_EXTRACT_.txt", "landing/REPORTING_EXTRACT_1.txt/x", "lake/generated_date=2025-1/a/b.parquet"]
+    keys = [
+        "landing/REPORTING_EXTRACT_.txt", "landing/REPORTING_EXTRACT_1.txt/x", "lake/generated_date=2025-1/a/b.parquet"
+    ]
     periods = [("2025-01-01", "2025-01-01"), ("2025-1-1", "2025-02-01"), ("", "x"), ("2025-01-01", "2026-06-01")]
     return {
         "suggestion_snapshots": snapshots + snapshots[:50],
@@ -95,7 +101,9 @@ def odd_rows() -> dict[str, list[dict]]:
             for n, line in enumerate(lines, start=1)
         ],
         "model_replies": replies * 2,
-        "store_objects": [{"object_key": key, "size_bytes": 0, "modified_at": datetime(2025, 3, 9, 2, 30)} for key in keys],
+        "store_objects": [
+            {"object_key": key, "size_bytes": 0, "modified_at": datetime(2025, 3, 9, 2, 30)} for key in keys
+        ],
         "market_names": [{"country_code": "ZZ", "country_name": "Zédland, the “made-up” one with a long name"}],
         "market_owners": [
             {"line_no": 1001, "country_code": "\tzz", "owner_email": "a@b.example", "cc_emails": ";<TBD>, c ;;"}

@@ -24,7 +24,9 @@ def months(*accepted_of_eight: int):
 
 def test_only_a_latest_value_far_from_a_varied_history_is_an_outlier(spark):
     rows = [(name, week, value) for name, values in SERIES.items() for week, value in enumerate(values)]
-    found = anomalies.outliers(table(spark, "name string, week int, current_value double", rows), ["name"], period="week")
+    found = anomalies.outliers(
+        table(spark, "name string, week int, current_value double", rows), ["name"], period="week"
+    )
     assert tuples(found, "name", "severity", "direction") == [
         ("at the critical bound", "critical", "spike"),
         ("at the warning bound", "warning", "drop"),
@@ -64,7 +66,9 @@ def test_own_rules_replace_the_defaults(spark):
     )
     cells = counts(spark, cell(9, 1, usecase="high"), cell(1, 9, usecase="low"), cell(ignored=5, usecase="undefined"))
     found = anomalies.findings(cells, AnomalyRules(trends=(), bounds=bounds))
-    assert tuples(found, "position", "dimension", "reference_value") == [(1, "overall", 0.1), (2, "high", 0.8), (3, "low", 0.2)]
+    assert tuples(found, "position", "dimension", "reference_value") == [
+        (1, "overall", 0.1), (2, "high", 0.8), (3, "low", 0.2)
+    ]
 
 
 def test_a_rule_on_an_unknown_measure_fails(spark):

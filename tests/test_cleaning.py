@@ -61,7 +61,9 @@ def test_absent_columns_are_skipped_and_unknown_ones_pass_through(spark):
     rows = table(spark, "guid string, row_no bigint, `sales.note` string", [("a", 1, "old"), ("a", 2, "new")])
     assert tuples(clean_suggestions(rows, None)) == [("a", 2, "new", 0, 0, 0, 0, 1)]
     steps = audits.step_counts(rows, None).where("check_name = 'rows' AND row_count > 0")
-    assert dict(tuples(steps, "item", "row_count")) == {"loaded": 2, "duplicates_removed": 1, "deduplicated": 1, "kept": 1}
+    assert dict(tuples(steps, "item", "row_count")) == {
+        "loaded": 2, "duplicates_removed": 1, "deduplicated": 1, "kept": 1
+    }
 
 
 def test_columns_that_already_have_types_are_understood(spark):
@@ -70,7 +72,8 @@ def test_columns_that_already_have_types_are_understood(spark):
         "actioned_vod__c boolean, dismissed_vod__c double"
     )
     rows = table(spark, schema, [(7, 1, date(2025, 1, 2), datetime(2025, 3, 9, 2, 30), None, True, float("nan"))])
-    assert tuples(clean_suggestions(rows, None), "sugg_posted_date", "response_date", "is_accepted", "is_dismissed") == [
+    clean = clean_suggestions(rows, None)
+    assert tuples(clean, "sugg_posted_date", "response_date", "is_accepted", "is_dismissed") == [
         (datetime(2025, 1, 2), datetime(2025, 3, 9, 2, 30), 1, 0)
     ]
 

@@ -42,7 +42,9 @@ class Installation:
         return main([command, "--config", str(self.root / "config.json"), *options])
 
     def lines(self, folder: str) -> list[str]:
-        return sorted(line for path in (self.output / folder).rglob("part-*.csv") for line in path.read_text().split("\n"))
+        """The lines below the headers of all CSV files under a folder."""
+        files = (self.output / folder).rglob("part-*.csv")
+        return sorted(line for path in files for line in path.read_text().splitlines()[1:])
 
 
 @pytest.fixture
@@ -69,11 +71,15 @@ def test_a_rerun_replaces_every_result_of_the_earlier_run(spark, site, caplog):
 def test_one_market_gets_the_same_folder_alone_as_with_all_others(site):
     assert site.run("analyze-each") == 0
     together, british = site.lines("markets/market=FR"), files_under(site.output / "markets/market=GB")
+    assert not (site.output / "markets/market=FR/output=kpi_anomalies").exists()
+    (site.output / "markets/market=FR/deck.pptx").write_text("not the job's own")
+
     assert site.run("analyze", "--country", "fr", "--end", "2025-01-31") == 0
-    assert (site.output / "markets/market=FR/output=kpi_anomalies").exists()
+    assert site.lines("markets/market=FR/output=kpi_anomalies")
     assert site.run("analyze", "--country", "fr") == 0
     assert together and site.lines("markets/market=FR") == together
     assert british and files_under(site.output / "markets/market=GB") == british
+    assert (site.output / "markets/market=FR/deck.pptx").exists()
 
 
 @pytest.mark.parametrize(
@@ -97,7 +103,8 @@ def test_republishing_touches_only_the_chosen_folder(spark, site):
     french = files_under(published / "country=FR")
     for country in ("gb", "gb", "xx"):
         assert site.run("publish", "--country", country) == 0
-    assert tuples(spark.read.parquet(str(published)), "country", "guid", "is_accepted") == [("FR", "b", 0), ("GB", "a", 1)]
+    rows = spark.read.parquet(str(published))
+    assert tuples(rows, "country", "guid", "is_accepted") == [("FR", "b", 0), ("GB", "a", 1)]
     assert files_under(published / "country=FR") == french
 
 
@@ -112,13 +119,16 @@ def test_from_the_clean_table_to_a_drafted_message(spark, site):
         return spark.read.parquet(str(site.output / f"{name}.parquet"))
 
     assert ("All markets", "Jan 2025 – Dec 2025") in tuples(saved("deck/covers"), "market_name", "period")
-    assert set(tuples(saved("callouts_with_reasons"), "status") + tuples(saved("dashboard_cards"), "status")) == {("ok",)}
+    for name in ("callouts_with_reasons", "dashboard_cards"):
+        assert set(tuples(saved(name), "status")) == {("ok",)}
     (draft,) = spark.read.json(str(site.output / "outbox.json")).collect()
     assert draft.body.startswith("Hello Sam,\n\nOverview\nReps in GB accepted 100 percent")
 
 
 def test_requests_are_not_bound_by_the_configured_period(spark, site):
-    entered = [("gb", "2025-01-01", "2025-01-31"), ("gb", "2025-01-01", "2025-02-03"), ("xx", "2025-01-01", "2025-02-03")]
+    entered = [
+        ("gb", "2025-01-01", "2025-01-31"), ("gb", "2025-01-01", "2025-02-03"), ("xx", "2025-01-01", "2025-02-03")
+    ]
     requests = [(number, datetime(2025, 3, 1), *request) for number, request in enumerate([*entered, (None, "", "")])]
     write_parquet(site.root / "requests.parquet", REPORT_REQUESTS, requests)
     assert site.run("requests", "--start", "2025-06-01") == 0
@@ -134,7 +144,7 @@ def test_housekeeping_commands(spark, site):
     for command in (["audit"], ["merge"], ["stage"], ["compact"], ["stream-kpis", "--watch", str(site.root / "lake")]):
         assert site.run(*command) == 0
     assert "rows,duplicates_removed,3" in site.lines("ingest_audit.csv")
-    for table in ("kpi_counts/counts", "live_kpis/counts"):
+    for table in ("kpi_counts/totals", "live_kpis/totals"):
         assert tuples(spark.read.parquet(str(site.output / table)), "country", "total") == [("FR", 3), ("GB", 1)]
     for table in ("staged_extract.parquet", "compacted_lake"):
         assert spark.read.parquet(str(site.output / table)).count() == 7

@@ -125,7 +125,9 @@ def test_sentences_end_only_before_white_space(spark):
 
 
 def test_json_items_become_stripped_text(spark):
-    expected = {'[" a\\u00e9\\n", "true", true, false, null, 42]': ["aé", "true", "True", "False", "None", "42"], "[]": []}
+    expected = {
+        '[" a\\u00e9\\n", "true", true, false, null, 42]': ["aé", "true", "True", "False", "None", "42"], "[]": []
+    }
     assert_gives(spark, generated.json_items(F.col("value")), expected)
 
 

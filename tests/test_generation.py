@@ -43,9 +43,11 @@ def test_only_failed_requests_are_asked_again(requests, output, tmp_path):
         return reply
 
     written = generation.generate(requests, output, Config(text_service=TextService(pause_seconds=0)), client)
-    expected = {"email": ("ok", 2), "narrative": ("error", 3), "panel": ("ok", 1), "reasons": ("ok", 3)}
-    assert tuples(written, "reply_kind", "status", "attempts", "author") == [(k, *v, "model") for k, v in expected.items()]
-    assert {path.stem: path.stat().st_size for path in tmp_path.glob("*.calls")} == {k: v[1] for k, v in expected.items()}
+    calls = {path.stem: path.stat().st_size for path in tmp_path.glob("*.calls")}
+    assert calls == {"email": 2, "narrative": 3, "panel": 1, "reasons": 3}
+    assert dict(tuples(written.where("author = 'model'"), "reply_kind", "attempts")) == calls
+    assert tuples(written.where("status != 'ok'"), "reply_kind", "status") == [("narrative", "error")]
+    assert written.count() == 4
 
 
 def test_a_strict_run_fails_when_the_attempts_are_used_up(requests, output):
@@ -61,7 +63,8 @@ def test_an_unknown_client_is_a_configuration_error(requests, output):
 
 def test_rule_based_texts_pass_every_check_and_name_only_listed_use_cases(spark, data_dir, clean):
     written = generate_market_summaries(spark, str(data_dir))
-    assert set(tuples(written, "reply_kind", "status", "author")) == {(k, "ok", "rules") for k in generation.INSTRUCTIONS}
+    outcomes = set(tuples(written, "reply_kind", "status", "author"))
+    assert outcomes == {(kind, "ok", "rules") for kind in generation.INSTRUCTIONS}
     markets = clean.select("country").dropna().distinct().count() + 1
     assert written.where("reply_kind != 'reasons'").count() == 3 * markets
     mentions = summaries.usecase_mentions(generation.as_log_rows(written), usecases.usecase_kpis(outcome_counts(clean)))

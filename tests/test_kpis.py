@@ -48,7 +48,8 @@ def test_funnel(six):
 
 
 def test_an_answer_that_cleans_to_nothing_is_the_empty_reason(six):
-    assert tuples(dismissals.pareto(dismissals.answered(six))) == [(1, "Planned", 2, 2 / 3, 2 / 3), (2, "", 1, 1 / 3, 1.0)]
+    ranked = dismissals.pareto(dismissals.answered(six))
+    assert tuples(ranked) == [(1, "Planned", 2, 2 / 3, 2 / 3), (2, "", 1, 1 / 3, 1.0)]
 
 
 def test_shares_are_taken_before_the_limit(spark):
@@ -72,7 +73,9 @@ def test_the_previous_month_is_the_calendar_month(spark):
 
 
 def test_a_forecast_keeps_the_distance_of_missing_months_and_stays_a_rate(spark):
-    rising = [cell(1, ignored=9, month="2025-08"), cell(3, ignored=7, month="2025-09"), cell(9, ignored=1, month="2025-12")]
+    rising = [
+        cell(1, ignored=9, month="2025-08"), cell(3, ignored=7, month="2025-09"), cell(9, ignored=1, month="2025-12")
+    ]
     too_short = [cell(1, month=month, country="FR") for month in ("2025-01", "2025-02")]
     forecast = trends.adherence_forecast(counts(spark, *rising, *too_short))
     assert_same_rows(forecast, [("GB", "ALPHA", 3, "2026-01", 0.9, 1.0)])

@@ -12,7 +12,18 @@ from heedwise.operators import components, groups, history, workload
 from heedwise.queries.field_force import rep_coverage_groups
 from heedwise.queries.folder import DataFolder
 from heedwise.queries.history import reissue_clusters
-from tests.support import ACCEPTED, DISMISSED, assert_same_rows, cell, counts, settings, snapshot, snapshots, table, tuples
+from tests.support import (
+    ACCEPTED,
+    DISMISSED,
+    assert_same_rows,
+    cell,
+    counts,
+    settings,
+    snapshot,
+    snapshots,
+    table,
+    tuples,
+)
 
 PAIRS = "member string, link string"
 

@@ -40,7 +40,9 @@ def test_mix_adjustment_with_huge_and_barely_connected_groups(spark):
         for (rep, case), size in sizes.items()
         if size
     ]
-    rows = counts(spark, *cells, cell(1, rep_id="", usecase=""), cell(5, rep_id=None), cell(5, rep_id="1", usecase=None))
+    rows = counts(
+        spark, *cells, cell(1, rep_id="", usecase=""), cell(5, rep_id=None), cell(5, rep_id="1", usecase=None)
+    )
     assert_equals_dense_ridge(mix_adjustment.adjusted_rates(rows), rows)
     assert mix_adjustment.adjusted_rates(counts(spark)).isEmpty()
 
@@ -67,7 +69,9 @@ def test_later_outcomes_never_reach_the_scores(spark, output):
 
     def scores(outcome):
         later = [snapshot("known", rep_id="1", **outcome), snapshot("unseen", **unseen, **outcome)]
-        rows = [*training, *(row | {"sugg_posted_date": "2025-10-01"} for row in later), snapshot("x", sugg_posted_date="")]
+        rows = [
+            *training, *(row | {"sugg_posted_date": "2025-10-01"} for row in later), snapshot("x", sugg_posted_date="")
+        ]
         return tuples(propensity.backtest(cleaned(spark, *rows), output, OCTOBER), "guid", "probability")
 
     if_accepted = scores(ACCEPTED)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from heedwise.operators.lookups import as_lookup
 from heedwise.queries.catalog import QUERIES
+from heedwise.workspace import spill
+from tests.support import settings
 
 
 def plan_of(result, capsys):
@@ -40,6 +43,15 @@ def test_queries_scan_once_and_stay_in_the_jvm(spark, data_dir, capsys, name):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, capsys):
+    lookup = spill(spark.range(100))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        small, large = (spark.range(1000).join(as_lookup(lookup, limit), "id") for limit in (10**6, 10))
+        assert nodes(plan_of(small, capsys), "BroadcastHashJoin")
+        assert not nodes(plan_of(large, capsys), "BroadcastHashJoin")
+        assert small.count() == large.count() == 100
+
+
 def test_the_long_tail_of_reasons_is_cut_before_it_is_shuffled(spark, data_dir, capsys):
     plan = plan_of(QUERIES["dismissal_pareto"](spark, str(data_dir)), capsys)
     assert any("[market" in limit and "Partial" in limit for limit in nodes(plan, "WindowGroupLimit"))

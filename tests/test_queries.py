@@ -1,5 +1,7 @@
 """The ready-made queries against their DuckDB statements."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from heedwise.queries.catalog import QUERIES
@@ -24,24 +26,40 @@ DEFINED_WHEN_EMPTY = [
 ]
 
 
+def compare_all(spark, folder, names) -> dict[str, Future]:
+    """Run the comparisons side by side, since each leaves most cores idle. A result raises its failure."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, str(folder)), duckdb_sql(name), folder)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+def selected(request, test):
+    return [item.callspec.params["name"] for item in request.session.items if item.function is test]
+
+
 @pytest.fixture(scope="module")
-def odd_dir(data_dir, tmp_path_factory):
-    return copy_with_odd_rows(data_dir, tmp_path_factory.mktemp("odd"))
+def with_odd_rows(spark, data_dir, tmp_path_factory, request):
+    folder = copy_with_odd_rows(data_dir, tmp_path_factory.mktemp("odd"))
+    return compare_all(spark, folder, selected(request, test_query_matches_its_sql))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(data_dir, tmp_path_factory):
-    return copy_without_rows(data_dir, tmp_path_factory.mktemp("empty"))
+def without_rows(spark, data_dir, tmp_path_factory, request):
+    folder = copy_without_rows(data_dir, tmp_path_factory.mktemp("empty"))
+    return compare_all(spark, folder, selected(request, test_query_matches_its_sql_without_rows))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(odd_dir)), duckdb_sql(name), odd_dir)
+def test_query_matches_its_sql(with_odd_rows, name):
+    with_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED_WHEN_EMPTY)
-def test_query_matches_its_sql_without_rows(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(empty_dir)), duckdb_sql(name), empty_dir)
+def test_query_matches_its_sql_without_rows(without_rows, name):
+    without_rows[name].result()
 
 
 def test_each_sql_file_lies_beside_its_query():

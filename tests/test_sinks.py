@@ -7,6 +7,7 @@ import pytest
 
 from heedwise.errors import NoFilesError
 from heedwise.filesystem import Location
+from heedwise.sinks.markets import MarketFolders
 from heedwise.sinks.upserts import RunningTotals, UpsertTable
 from tests.support import assert_same_rows, table, tuples
 
@@ -14,14 +15,17 @@ ENTRIES = "id string, rank int, team string, people bigint"
 
 
 def totals_in(spark, folder, compact_every=16):
-    rows = UpsertTable(spark, f"{folder}/rows", "id", ["rank"], compact_every)
-    return RunningTotals(rows, f"{folder}/totals", ["team"], ["people"])
+    return RunningTotals(spark, str(folder), "id", ["rank"], ["team"], ["people"], compact_every)
 
 
 def test_csv_reads_back_exactly(spark, output):
-    texts = [None, "", " padded\t", 'a "b", c', "line\nbreak", "dos\r\nbreak", "lone\rreturn", "back\\", "#hash", "NA", '"']
+    texts = [
+        None, "", " padded\t", 'a "b", c', "line\nbreak", "dos\r\nbreak", "lone\rreturn", "back\\", "#hash", "NA", '"'
+    ]
     rows = [(text, 1 / 3, date(2025, 1, 2), datetime(2025, 3, 9, 2, 30, 0, 123_456)) for text in texts]
-    written = output.csv("odd", table(spark, "text string, rate double, day date, moment timestamp_ntz", rows).coalesce(1))
+    written = output.csv(
+        "odd", table(spark, "text string, rate double, day date, moment timestamp_ntz", rows).coalesce(1)
+    )
     assert Counter(map(tuple, written.collect())) == Counter(rows)
 
 
@@ -33,10 +37,19 @@ def test_an_empty_result_is_not_written_and_leaves_no_stale_rows(spark, output):
     assert spark.read.csv(output.path("numbers.csv"), "id bigint", header=True).isEmpty()
 
 
+def test_a_market_that_lost_its_rows_keeps_no_stale_ones(spark, output):
+    folders, schema = MarketFolders(output), "market string, number int"
+    odd_markets = [("01", 1), ("a/b=%*", 2), (" GB", 3)]
+    for write, name in ((folders.parquet, "large"), (folders.csv, "small")):
+        assert_same_rows(write(name, table(spark, schema, odd_markets)), odd_markets)
+        assert tuples(write(name, table(spark, schema, [("01", 4)]))) == [("01", 4)]
+
+
 def test_merges_across_compactions_equal_a_recount(spark, tmp_path):
     choose = random.Random(2)
     ranks = choose.sample(range(1000), 150)
-    entries = [(choose.choice([None, "", *"abcdefghijklmnop"]), rank, choose.choice([None, "x", "y"]), rank % 2) for rank in ranks]
+    ids, teams = [None, "", *"abcdefghijklmnop"], [None, "x", "y"]
+    entries = [(choose.choice(ids), rank, choose.choice(teams), rank % 2) for rank in ranks]
     totals = totals_in(spark, tmp_path, compact_every=2)
     for end in range(30, 151, 30):
         totals.merge(table(spark, ENTRIES, entries[max(0, end - 40) : end]))

@@ -17,10 +17,8 @@ COLUMNS = ("country", "suggestion_type", "hcp_id", "rep_id", "sugg_posted_date",
 def crowded(spark, clean):
     posted = datetime(2025, 3, 9)
     customers = ["large"] * 20_000 + ["just over"] * 700 + ["small"] * 300 + [f"c{n}" for n in range(45_000)]
-    rows = [
-        ("ZZ", "Call", customer, f"r{n % 5000}", posted, posted + timedelta(seconds=n * 7919 % 60_013, microseconds=5), 1)
-        for n, customer in enumerate(customers)
-    ]
+    delays = [timedelta(seconds=n * 7919 % 60_013, microseconds=5) for n in range(len(customers))]
+    rows = [("ZZ", "Call", one, f"r{n % 5000}", posted, posted + delays[n], 1) for n, one in enumerate(customers)]
     odd = [("NO", "Call", "", None, None, posted, 1), ("NO", "Call", None, "", posted, posted - timedelta(1), 1)]
     return table(spark, clean.select(*COLUMNS).schema.toDDL(), rows + odd).repartition(4).checkpoint()
 

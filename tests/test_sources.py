@@ -47,7 +47,9 @@ def lake_dir(spark, tmp_path):
 
 
 def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a b.txt").write_bytes('guid|rep_id\r\né|"x|""y"""\r\n\r\nshort\r\n1|2|\r\n"NA"| NA\r\n'.encode("latin-1"))
+    (tmp_path / "a b.txt").write_bytes(
+        'guid|rep_id\r\né|"x|""y"""\r\n\r\nshort\r\n1|2|\r\n"NA"| NA\r\n'.encode("latin-1")
+    )
     (tmp_path / "b.txt").write_text("rep_id|note.1|guid\nr|n|g\nrep_id|note.1|guid")
     (tmp_path / "c.txt").write_text("guid\n")
     (tmp_path / "d.txt").write_text("")
@@ -81,6 +83,20 @@ def test_a_file_cut_into_many_blocks_reads_like_the_csv_module(spark, tmp_path):
     assert_same_rows(records, expected)
 
 
+def test_quoted_line_breaks_survive_across_blocks(spark, tmp_path):
+    choose = random.Random(7)
+    rows = [tuple(choose.choices(["plain", "two\nlines", '"\n\n|"', "end\n"], k=2)) for _ in range(2000)]
+    with (tmp_path / "notes.txt").open("w", newline="") as file:
+        csv.writer(file, delimiter="|").writerows([("a", "b"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        records = read_folder(spark, tmp_path, Dialect(multiline=True))
+    assert [record[1:] for record in tuples(records, "row_no", "a", "b")] == rows
+
+    (tmp_path / "notes.txt").write_text('a\n5" disk\n')
+    with pytest.raises(InputError, match="quote in line 2"):
+        read_folder(spark, tmp_path, Dialect(multiline=True))
+
+
 def test_other_encodings_and_compressed_files(spark, tmp_path):
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress("guid\n5 € – café".encode("cp1252")))
     assert tuples(read_folder(spark, tmp_path, Dialect(encoding="cp1252")), "guid") == [("5 € – café",)]
@@ -98,11 +114,22 @@ def test_the_policy_for_over_long_lines(spark, tmp_path, caplog):
         read_folder(spark, tmp_path, Dialect(on_bad_lines="error"))
 
 
-def test_a_source_without_files_fails_clearly(spark, tmp_path):
-    (tmp_path / "notes.md").write_text("nothing to load")
-    for folder in (tmp_path, tmp_path / "missing"):
-        with pytest.raises(NoFilesError):
-            read_folder(spark, folder, pattern="*.txt")
+def test_every_source_must_exist_and_one_must_have_files(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("guid\nloaded")
+    sources = {
+        "filled": Source("files", str(tmp_path), "*.txt"),
+        "empty": Source("files", str(tmp_path), "*.csv"),
+        "mistyped": Source("table", str(tmp_path / "mistyped")),
+    }
+
+    def rows_of(*use):
+        return Inputs(spark, Config(sources=sources, use=use)).snapshots.count()
+
+    assert rows_of("filled", "empty") == 1
+    with pytest.raises(NoFilesError, match="matches"):
+        rows_of("empty")
+    with pytest.raises(InputError, match="mistyped does not exist"):
+        rows_of("mistyped", "filled")
 
 
 def test_text_and_typed_parquet_extracts_are_deduplicated_together(spark, tmp_path):
@@ -110,7 +137,8 @@ def test_text_and_typed_parquet_extracts_are_deduplicated_together(spark, tmp_pa
     typed = [(guid, datetime(2025, 1, 15, 8), True) for guid in (1, 2)]
     write_parquet(tmp_path / "b c.parquet", "guid bigint, response_date timestamp_ntz, actioned_vod__c boolean", typed)
     clean = clean_rows(Inputs(spark, Config(sources={"landing": Source("files", str(tmp_path), "*")})))
-    assert tuples(clean, "guid", "source_file", "row_no", "is_accepted") == [("1", "a.txt", 2, 0), ("2", "b c.parquet", 2, 1)]
+    winners = tuples(clean, "guid", "source_file", "row_no", "is_accepted")
+    assert winners == [("1", "a.txt", 2, 0), ("2", "b c.parquet", 2, 1)]
 
 
 def test_archives_are_read_only_on_request_and_in_folder_order(spark, tmp_path):
@@ -131,6 +159,14 @@ def test_parquet_columns_are_matched_by_name_and_keep_their_types(spark, tmp_pat
     ]
 
 
+def test_a_column_that_changes_its_type_in_the_lake_becomes_text(spark, tmp_path):
+    values = [("string", "01/02/2025"), ("string", "junk"), ("timestamp_ntz", datetime(2025, 1, 3, 4))]
+    for day, (data_type, value) in enumerate(values, start=1):
+        write_parquet(tmp_path / f"generated_date=2025-01-0{day}/a.parquet", f"response_date {data_type}", [(value,)])
+    rows = read_lake(spark, str(tmp_path))
+    assert tuples(rows, "response_date") == [("01/02/2025",), ("2025-01-03 04:00:00",), ("junk",)]
+
+
 def test_the_lake_gives_only_the_data_files_of_the_period(spark, lake_dir):
     assert tuples(read_lake(spark, lake_dir, JANUARY)) == [
         (None, date(2025, 1, 1), "a.parquet", 2),
@@ -147,7 +183,7 @@ def test_a_period_without_files_cannot_be_read_but_stages_no_rows(spark, lake_di
         with pytest.raises(NoFilesError):
             read_lake(spark, lake_dir, period)
         assert lake.stage(lake_dir, output, period).isEmpty()
-    with pytest.raises(NoFilesError):
+    with pytest.raises(InputError, match="does not exist"):
         lake.stage(f"{lake_dir}/mistyped", output)
 
 
@@ -176,7 +212,7 @@ def test_a_missing_lookup_or_column_fails_clearly(spark, tmp_path):
     path = tmp_path / "owners.csv"
     config = Config(paths=Paths(owners=str(path), type_map=str(tmp_path / "absent.csv")))
     assert Inputs(spark, config).type_map is None
-    with pytest.raises(NoFilesError, match="owners.csv"):
+    with pytest.raises(InputError, match="owners.csv does not exist"):
         Inputs(spark, config).owners.collect()
     path.write_text("country_code,owner_name,owner_email,cc_emails\n")
     with pytest.raises(InputError, match="role"):

@@ -56,8 +56,18 @@ def test_a_removed_suggestion_is_not_brought_back_by_a_late_loser(spark, arrival
         assert tuples(follow_clean_table(Watch(str(arrivals)), type_map(spark), output), "row_no") == expected
 
 
+def test_a_lake_is_watched_without_its_backups(spark, arrivals, output):
+    folders = {"generated_date=2025-01-06": ["first", "last"], "backup/generated_date=2025-02-03": ["copy"]}
+    for folder, reps in folders.items():
+        write_parquet(arrivals / folder / "a.parquet", "guid string, rep_id string", [("same", rep) for rep in reps])
+    clean = follow_clean_table(Watch(str(arrivals)), None, output)
+    assert tuples(clean, "rep_id", "generated_date", "row_no") == [("last", date(2025, 1, 6), 2)]
+
+
 def test_alerts_are_raised_kept_and_cleared(spark, arrivals, output):
-    write_parquet(arrivals / "1.parquet", SNAPSHOTS, [snapshot(code, prod_name=code, row_no=1) for code in ("GB", "FR")])
+    write_parquet(
+        arrivals / "1.parquet", SNAPSHOTS, [snapshot(code, prod_name=code, row_no=1) for code in ("GB", "FR")]
+    )
     follow_alerts(Watch(str(arrivals)), type_map(spark), output)
     later = [snapshot("GB", prod_name="GB", row_no=2, **ACCEPTED), snapshot("IT", prod_name="IT", row_no=3)]
     write_parquet(arrivals / "2.parquet", SNAPSHOTS, later)
@@ -78,7 +88,7 @@ def test_each_extract_is_loaded_once_however_old_its_file(spark, arrivals, outpu
     raw = follow_landed_extracts(Watch(str(arrivals)), output)
     assert tuples(raw, "guid", "rep_id", "row_no") == [("a", "1", 2), ("a", "1", 3), ("b", "2", 2)]
     quarantine = spark.read.parquet(output.path("landed_extracts/quarantine"))
-    assert tuples(quarantine, "source_file", "row_no", "line_text") == [("REPORTING_EXTRACT_2.txt", 4, "too|many|fields")]
+    assert tuples(quarantine.drop("version")) == [("REPORTING_EXTRACT_2.txt", 4, "too|many|fields")]
 
 
 def test_a_repeated_reply_counts_once_in_any_batch(spark, arrivals, output):
