@@ -74,7 +74,10 @@ class Dialect:
 
 @dataclass(frozen=True)
 class Cleaning:
-    """The role of each raw column, and the suggestion types that a rep can act on."""
+    """The role of each raw column, and the suggestion types that a rep can act on.
+
+    ``more_date_formats`` are Spark patterns, tried in order on dates that are in none of the usual forms.
+    """
 
     key: str = "guid"
     dates: tuple[str, ...] = (
@@ -84,6 +87,7 @@ class Cleaning:
         "response_date",
         "sugg_completion_date",
     )
+    more_date_formats: tuple[str, ...] = ()
     input_order: tuple[str, ...] = ("generated_date", "source_file", "source_folder", "row_no")
     stripped: tuple[str, ...] = ("suggestion_external_id_vod__c", "record_type_name_vod__c")
     adopted: str = "adopted_vod__c"

@@ -1,9 +1,11 @@
 """Reading dates in the mixed formats of the exports, and naming months and periods."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from heedwise.functions.text import SPACE
+from heedwise.functions.text import SPACE, strip
 
 _YEAR = r"(?!0000)\d\d\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -27,18 +29,20 @@ _AS_ISO = "$1$7$10-$3$5$9-$4$6$8$11"
 PERIOD_DASH = " – "
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: Column, more_formats: Sequence[str] = ()) -> Column:
     """Read text as wall-clock time: a zone is dropped, and anything unreadable gives null.
 
-    The forms are ``yyyy-M-d``, ``yyyy/M/d``, ``M/d/yyyy`` and ``d/M/yyyy``, each with an optional time.
-    Most values are too short to be a date or already in ISO form, and skip the rewriting.
+    The forms are ``yyyy-M-d``, ``yyyy/M/d``, ``M/d/yyyy`` and ``d/M/yyyy``, each with an optional time,
+    and then any ``more_formats``. Most values are too short to be a date or already in ISO form, and skip
+    the rewriting.
     """
     iso = (
         F.when(F.octet_length(text) < _SHORTEST_DATE, None)
         .when(text.rlike(rf"\A{_PLAIN_DATE}(?:\z|{_TIME}\z)"), text)
         .otherwise(F.regexp_replace(text, _ANY_TEXT, _AS_ISO))
     )
-    return iso.try_cast("timestamp_ntz")
+    others = (F.try_to_timestamp(strip(text), F.lit(pattern)).cast("timestamp_ntz") for pattern in more_formats)
+    return F.coalesce(iso.try_cast("timestamp_ntz"), *others)
 
 
 def parse_plain_date(text: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heedwise.errors import ConvergenceError
+from heedwise.operators.joins import as_lookup
 from heedwise.operators.kpis import summed
-from heedwise.operators.lookups import as_lookup
 from heedwise.workspace import spill
 
 PENALTY = 50.0

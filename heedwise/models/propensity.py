@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heedwise.functions.fields import customer_type
-from heedwise.operators.lookups import as_lookup
+from heedwise.operators.joins import as_lookup
 from heedwise.schemas import POSTED
 from heedwise.sinks.output import Output
 from heedwise.sources.parquet import read_parquet

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heedwise.operators.groups import top_rows
-from heedwise.operators.lookups import as_lookup
+from heedwise.operators.joins import as_lookup
 from heedwise.workspace import checkpoint, spill
 
 Cues = Mapping[str, Sequence[str]]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.operators.groups import with_group_totals
-from heedwise.operators.lookups import as_lookup
+from heedwise.operators.joins import as_lookup
 from heedwise.workspace import checkpoint, spill
 
 EDGES_PER_TASK = 500_000

@@ -27,13 +27,15 @@ def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
 def parsed_dates(snapshots: DataFrame, cleaning: Cleaning = Cleaning()) -> dict[str, Column]:
     """Each date column that exists, as wall-clock time."""
     types = dict(snapshots.dtypes)
-    return {name: _as_timestamp(name, types[name]) for name in cleaning.dates if name in types}
+    return {
+        name: _as_timestamp(name, types[name], cleaning.more_date_formats) for name in cleaning.dates if name in types
+    }
 
 
 @cache
-def _as_timestamp(name: str, data_type: str) -> Column:
+def _as_timestamp(name: str, data_type: str, more_formats: tuple[str, ...]) -> Column:
     if data_type == "string":
-        return parse_timestamp(F.col(name))
+        return parse_timestamp(F.col(name), more_formats)
     # Some writers store a column that holds only nulls as numbers.
     is_temporal = data_type.startswith(("date", "timestamp"))
     return (F.col(name) if is_temporal else F.lit(None)).cast("timestamp_ntz")

@@ -7,7 +7,7 @@ from heedwise.config import Cleaning
 from heedwise.operators.cleaning import with_outcomes
 from heedwise.operators.dedup import input_order
 from heedwise.operators.groups import with_row_number
-from heedwise.operators.lookups import as_lookup
+from heedwise.operators.joins import as_lookup
 from heedwise.workspace import checkpoint, spill
 
 # A key with more rows than this, such as a placeholder id, is too large for one task to sort.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heedwise.operators.lookups import as_lookup
+from heedwise.operators.joins import as_lookup
 from heedwise.workspace import spill
 
 

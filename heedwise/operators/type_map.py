@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heedwise.config import Cleaning
 from heedwise.errors import InputError
 from heedwise.functions.text import empty_to_null, strip
-from heedwise.operators.lookups import as_lookup
+from heedwise.operators.joins import as_lookup
 
 
 def first_entries(entries: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:

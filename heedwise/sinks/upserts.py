@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heedwise.errors import NoFilesError
+from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import Location, literal_path
 from heedwise.operators.groups import greatest_rows
 from heedwise.operators.kpis import summed
@@ -77,6 +77,8 @@ class UpsertTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Take in the rows that beat the stored ones. A tie keeps the stored row, so repeats do nothing."""
+        if reserved := sorted({"version", "change", "changed_in"}.intersection(rows.columns)):
+            raise InputError(f"The stored table uses the column names {reserved} itself")
         version = self.version
         changes = self._contest(rows) if version else self._best(rows).withColumn("change", F.lit("inserted"))
         self._changes.commit(version + 1, changes)
@@ -113,8 +115,11 @@ class UpsertTable:
 
     def _contest(self, rows: DataFrame) -> DataFrame:
         """The changes that ``rows`` make. Of the stored rows, only those with the same keys take part."""
+        stored, types = self._stored(), dict(rows.dtypes)
+        if retyped := [name for name, data_type in stored.dtypes if types.get(name, data_type) != data_type]:
+            raise InputError(f"The columns {retyped} have another type than in the stored table")
         touched = rows.select(F.col(self.key).alias("_key")).distinct()
-        held = self._stored().join(touched, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi")
+        held = stored.join(touched, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi")
         if not self.log_superseded:
             held = held.select(self.key, *self._ranked_by(held), "change")
         rivals = rows.unionByName(held.drop("changed_in"), allowMissingColumns=True)

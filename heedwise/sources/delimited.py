@@ -18,7 +18,7 @@ from heedwise.config import Dialect, Source
 from heedwise.errors import ConfigError, InputError
 from heedwise.functions.text import decode_uri, folder_of, is_blank, matches_glob
 from heedwise.operators.groups import with_row_number
-from heedwise.operators.lookups import as_lookup
+from heedwise.operators.joins import as_lookup
 from heedwise.schemas import EXTRACT_COLUMNS
 from heedwise.workspace import new_folder, spill
 

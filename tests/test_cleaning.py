@@ -88,6 +88,14 @@ def test_column_roles_and_actionable_types_are_settings(spark):
     assert tuples(clean_suggestions(rows, support.type_map(spark), cleaning), "id", "is_executed") == [("a", 1)]
 
 
+def test_further_date_formats_are_read_and_no_longer_reported(spark):
+    cleaning = Cleaning(more_date_formats=("d.M.yyyy", "d MMM yyyy"))
+    rows = snapshots(spark, *(snapshot(text, response_date=text) for text in (" 3.2.2025", "3 Feb 2025", "soon")))
+    read = tuples(clean_suggestions(rows, None, cleaning), "response_date")
+    assert read == [(None,), (datetime(2025, 2, 3),), (datetime(2025, 2, 3),)]
+    assert tuples(audits.quality_issues(rows, None, cleaning), "issue", "raw_value") == [("bad_date", "soon")]
+
+
 def test_snapshots_need_a_key_and_an_order(spark):
     for schema in ("guid string", "row_no bigint"):
         with pytest.raises(InputError, match="Snapshots need"):

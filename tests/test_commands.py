@@ -58,7 +58,7 @@ def test_a_rerun_replaces_every_result_of_the_earlier_run(spark, site, caplog):
     assert not (site.output / "kpi_dismissal_reasons.csv").exists()
 
     (site.output / "notes.txt").write_text("not the job's own")
-    with caplog.at_level(logging.INFO):
+    with caplog.at_level(logging.INFO, "heedwise"):
         assert site.run("analyze", "--country", "All", "--source", "lake") == 0
     assert "'countries': 'FR,GB'" in caplog.text and "0 critical, 0 warning" in caplog.text
     assert not any("below the minimum" in line for line in site.lines("kpi_anomalies.csv"))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from heedwise.operators.lookups import as_lookup
+from heedwise.operators.joins import as_lookup
 from heedwise.queries.catalog import QUERIES
 from heedwise.workspace import spill
 from tests.support import settings

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from heedwise.errors import NoFilesError
+from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import Location
 from heedwise.sinks.markets import MarketFolders
 from heedwise.sinks.upserts import RunningTotals, UpsertTable
@@ -88,10 +88,14 @@ def test_a_stop_leaves_the_earlier_state_and_a_restart_completes_it(spark, tmp_p
     assert tuples(restarted.latest()) == [("new", 1), ("old", 1)]
 
 
-def test_a_merge_may_bring_new_columns(spark, tmp_path):
+def test_a_merge_may_add_columns_but_not_change_them(spark, tmp_path):
     rows = UpsertTable(spark, str(tmp_path), "id", ["rank"])
     with pytest.raises(NoFilesError):
         rows.current()
     rows.merge(table(spark, "id string, rank int", [("a", 1), ("b", 1)]))
     rows.merge(table(spark, "note string, id string, rank int", [("new", "b", 2)]))
     assert tuples(rows.current(), "id", "rank", "note") == [("a", 1, None), ("b", 2, "new")]
+    for unfit in ("note int", "version int"):
+        with pytest.raises(InputError, match=unfit.split()[0]):
+            rows.merge(table(spark, f"id string, rank int, {unfit}", [("c", 1, 1)]))
+    assert rows.version == 2
