@@ -1,5 +1 @@
-"""Column expressions, all made of built-in Spark functions.
-
-Those that every job needs take a column's name and are cached, because building an expression costs one
-call into the JVM per node.
-"""
+"""Column expressions, all made of built-in Spark functions."""

@@ -1,17 +1,16 @@
 """What the coded and free-text fields of a suggestion stand for."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from heedwise.functions.reuse import built_once
 from heedwise.functions.text import empty_to_null, strip
 
 ORGANISATION = "HCO"
 PROFESSIONAL = "HCP"
 
 
-@cache
+@built_once
 def product_parts(name: str) -> tuple[Column, Column]:
     """The country and the medicine of ``<country>_<medicine>``; no medicine without an underscore."""
     product = F.col(name)
@@ -19,14 +18,14 @@ def product_parts(name: str) -> tuple[Column, Column]:
     return F.substring_index(product, "_", 1), F.when(underscore > 0, F.substr(product, underscore + 1))
 
 
-@cache
+@built_once
 def dismissal_reason(name: str) -> Column:
     """An answer like ``3. Too soon.`` without its number, which varies by market, and its final dots."""
     unnumbered = strip(F.regexp_replace(name, r"\A\p{Nd}++\.", ""))
     return empty_to_null(F.rtrim(unnumbered, F.lit(".")))
 
 
-@cache
+@built_once
 def usecase(name: str, families: tuple[str, ...]) -> Column:
     """The family that a use case's name starts with, or else the name itself."""
     text = F.col(name)

@@ -1,11 +1,12 @@
 """Reading numbers from text, and rounding, banding and printing rates."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from heedwise.functions.reuse import built_once
+
 _DECIMAL = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 # Means and deviations carry floating-point noise. A value this close to a bound or a half has reached it.
@@ -17,7 +18,7 @@ def parse_number(text: Column) -> Column:
     return F.when(text == "0", 0.0).when(text == "1", 1.0).when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-@cache
+@built_once
 def parse_flag(name: str, is_text: bool = True) -> Column:
     """A flag column as an integer, cut toward zero; 0 for null and for whatever is no such number."""
     number = parse_number(F.col(name)) if is_text else F.col(name)

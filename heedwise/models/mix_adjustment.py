@@ -39,42 +39,19 @@ def adjusted_rates(counts: DataFrame, penalty: float = PENALTY, tolerance: float
 
 
 def _usecase_effects(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """The ``effect`` of each use case. A rep has at most one cell per use case, which bounds the windows."""
-    rep = Window.partitionBy("rep_id")
-    weighted = cells.withColumn("share", F.col("total") / (F.sum("total").over(rep) + penalty)).persist()
-
-    def unexplained(amount: Column) -> Column:
-        """What remains of a cell's amount once its rep's effect has absorbed as much as it may."""
-        return amount - F.col("share") * F.sum(amount).over(rep)
-
+    """The ``effect`` of each use case. The solver's ``state`` is a table with one row for each."""
+    # Cached as partitioned by rep, so that no iteration has to shuffle the cells again.
+    weighted = cells.withColumn("share", F.col("total") / (_per_rep(F.col("total")) + penalty)).persist()
     try:
-        state = spill(
-            weighted.withColumns({"residual": unexplained(F.col("excess"))})
-            .groupBy("usecase")
-            .agg(
-                F.sum("residual").alias("residual"),
-                (F.expr("sum(total * (1 - share))") + penalty).alias("diagonal"),
-                ((F.sum("share") + 1) * penalty).alias("row_sum"),
-            )
-            .withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-        )
-        previous_norm = float("inf")
+        state, previous_norm = spill(_first_state(weighted, penalty)), float("inf")
         for _ in range(MAX_ITERATIONS):
             # The matrix is diagonally dominant, so residuals over row sums bound every effect's error.
-            norm, error = state.selectExpr(
-                "sum(residual * residual / diagonal)", "max(abs(residual) / row_sum)"
-            ).first()
+            progress = state.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual) / row_sum)")
+            norm, error = progress.first()
             if not error or error <= tolerance:
                 return state.select("usecase", "effect")
             direction = F.expr("residual / diagonal") + F.col("direction") * (norm / previous_norm)
-            state = state.withColumn("direction", direction)
-            response = (
-                weighted.join(as_lookup(state.select("usecase", "direction")), "usecase")
-                .withColumn("moved", unexplained(F.expr("total * direction")))
-                .groupBy("usecase")
-                .agg((F.sum("moved") + F.max("direction") * penalty).alias("response"))
-            )
-            state = spill(state.join(response, "usecase"))
+            state = spill(_with_response(state.withColumn("direction", direction), weighted, penalty))
             step = norm / state.selectExpr("sum(direction * response)").first()[0]
             moved = {
                 "effect": F.col("effect") + F.col("direction") * step,
@@ -84,3 +61,36 @@ def _usecase_effects(cells: DataFrame, penalty: float, tolerance: float) -> Data
     finally:
         weighted.unpersist()
     raise ConvergenceError(f"The mix adjustment did not reach {tolerance} in {MAX_ITERATIONS} iterations")
+
+
+def _first_state(cells: DataFrame, penalty: float) -> DataFrame:
+    """All effects zero, so the ``residual`` is the system's right-hand side."""
+    by_usecase = cells.withColumn("residual", _unexplained(F.col("excess"))).groupBy("usecase")
+    return by_usecase.agg(
+        F.sum("residual").alias("residual"),
+        (F.expr("sum(total * (1 - share))") + penalty).alias("diagonal"),
+        ((F.sum("share") + 1) * penalty).alias("row_sum"),
+        F.lit(0.0).alias("effect"),
+        F.lit(0.0).alias("direction"),
+    )
+
+
+def _with_response(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add ``response``, the product of the system's matrix and ``direction``."""
+    response = (
+        cells.join(as_lookup(state.select("usecase", "direction")), "usecase")
+        .withColumn("moved", _unexplained(F.expr("total * direction")))
+        .groupBy("usecase")
+        .agg((F.sum("moved") + F.max("direction") * penalty).alias("response"))
+    )
+    return state.join(response, "usecase")
+
+
+def _unexplained(amount: Column) -> Column:
+    """What remains of a cell's amount once its rep's effect has absorbed as much as it may."""
+    return amount - F.col("share") * _per_rep(amount)
+
+
+def _per_rep(amount: Column) -> Column:
+    """The sum over a rep's cells, of which there is at most one per use case."""
+    return F.sum(amount).over(Window.partitionBy("rep_id"))

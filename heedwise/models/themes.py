@@ -1,7 +1,7 @@
 """Themes of dismissal reasons, so that free text and other languages count beside the standard answers.
 
 A short list of cues names each theme. Reasons with a cue take the theme with the most cues. From those,
-the data teaches which other words go with one theme only, and these words place the remaining reasons.
+the data teaches which other terms go with one theme only, and these terms place the remaining reasons.
 """
 
 import re
@@ -46,42 +46,64 @@ CUES: Cues = {
 OTHER = "other"
 NO_ANSWER = "no answer"
 
-# A word is learned if this many reasons use it, and this share of them has the same theme.
+# A term is learned if this many reasons use it, and this share of them has the same theme.
 MIN_EXAMPLES = 2
 MIN_AGREEMENT = 0.8
 
-_WORD = r"\p{IsHan}{2}|\p{L}{4,}"
+# Terms are pairs of words, long words and pairs of Chinese characters. A short word alone says too little.
+_TERMS = (r"(?<!\p{L})(?=(\p{L}++ \p{L}++))", r"(\p{IsHan}{2}|\p{L}{6,})")
 _SAYS_NOTHING = r"\A\P{L}*+(?:(?:none|nan|n/a|null)\P{L}*+)?\z"
 
 
 def assign_themes(reasons: DataFrame, cues: Cues = CUES) -> DataFrame:
     """The ``theme`` of each distinct ``reason``."""
-    lowered = reasons.select("reason").distinct().withColumn("text", F.lower("reason"))
-    cued = checkpoint(lowered.withColumn("theme", _cued_theme(F.col("text"), cues)))
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), 0))
-    uses = cued.select(F.xxhash64("reason").alias("reason_id"), "theme", F.explode(words).alias("word"))
-
-    examples = uses.where(F.col("theme") != NO_ANSWER).groupBy("word", "theme").count()
-    telling_words = spill(
-        examples.groupBy("word")
-        .agg(F.expr("max_by(theme, count) AS vote"), F.max("count").alias("agreeing"), F.sum("count").alias("uses"))
-        .where((F.col("agreeing") >= MIN_EXAMPLES) & (F.col("agreeing") >= F.col("uses") * MIN_AGREEMENT))
+    text = F.col("text")
+    cued = checkpoint(
+        reasons.select("reason")
+        .distinct()
+        .withColumn("text", F.lower("reason"))
+        .withColumn("candidates", _cued_themes(text, cues))
+        .select(
+            "reason",
+            F.xxhash64("reason").alias("reason_id"),
+            F.when(text.rlike(_SAYS_NOTHING), NO_ANSWER).otherwise(F.get("candidates", 0)).alias("theme"),
+            "candidates",
+            F.array_union(*(F.regexp_extract_all(text, F.lit(pattern)) for pattern in _TERMS)).alias("terms"),
+        )
     )
-    votes = uses.where("theme IS NULL").join(as_lookup(telling_words), "word").groupBy("reason_id", "vote")
+    uses = cued.withColumn("term", F.explode("terms"))
+    telling_terms = as_lookup(spill(_telling_terms(uses)))
+    votes = uses.where("theme IS NULL").join(telling_terms, "term").groupBy("reason_id", "vote")
     tallies = votes.agg(F.sum("agreeing").alias("support"))
     learned = top_rows(tallies, ["reason_id"], [F.desc("support"), "vote"], 1, "place")
-    themed = cued.withColumn("reason_id", F.xxhash64("reason")).join(learned, "reason_id", "left")
-    return themed.select("reason", F.coalesce("theme", "vote", F.lit(OTHER)).alias("theme"))
+    theme = F.coalesce("theme", "vote", F.lit(OTHER))
+    return cued.join(learned, "reason_id", "left").select("reason", theme.alias("theme"))
 
 
-def _cued_theme(text: Column, cues: Cues) -> Column:
-    """The theme with the most cues in the text, or else the one cued first; null without any cue."""
+def _cued_themes(text: Column, cues: Cues) -> Column:
+    """The themes with a cue in the text: most cues first, then the one cued earliest."""
     scores = []
     for theme, phrases in cues.items():
         pattern = F.lit(rf"(?<!\p{{IsLatin}})(?:{'|'.join(map(re.escape, phrases))})")
         hits, first_hit = F.regexp_count(text, pattern), F.regexp_instr(text, pattern)
-        scores.append(F.when(first_hit > 0, F.struct(hits, -first_hit, F.lit(theme).alias("theme"))))
-    return F.when(text.rlike(_SAYS_NOTHING), NO_ANSWER).otherwise(F.array_max(F.array(*scores))["theme"])
+        scores.append(F.when(first_hit > 0, F.struct(-hits, first_hit, F.lit(theme).alias("theme"))))
+    return F.sort_array(F.array_compact(F.array(*scores)))["theme"]
+
+
+def _telling_terms(uses: DataFrame) -> DataFrame:
+    """The terms that point to one theme, their ``vote``, with the number of reasons ``agreeing`` on it.
+
+    A reason that touches several themes agrees with each of them, so long answers do not blur the count.
+    """
+    per_theme = (
+        uses.selectExpr("term", "posexplode(candidates) AS (place, vote)")
+        .groupBy("term", "vote")
+        .agg(F.expr("count(*) AS agreeing"), F.expr("count_if(place = 0) AS reasons"))
+    )
+    term = Window.partitionBy("term")
+    needed = F.greatest(F.sum("reasons").over(term) * MIN_AGREEMENT, F.lit(MIN_EXAMPLES))
+    supported = per_theme.withColumn("needed", needed).where("agreeing >= needed")
+    return supported.select("term", "vote", "agreeing", F.count("*").over(term).alias("themes")).where("themes = 1")
 
 
 def theme_ranking(dismissals: DataFrame, scope: Sequence[str] = (), cues: Cues = CUES) -> DataFrame:

@@ -1,13 +1,12 @@
 """From raw snapshots to the clean table: one row per actionable suggestion, in its latest state."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.config import Cleaning
 from heedwise.functions.fields import dismissal_reason, product_parts
 from heedwise.functions.numbers import parse_flag
+from heedwise.functions.reuse import built_once
 from heedwise.functions.text import strip
 from heedwise.operators.dedup import LAST_STATUS, present, winners, with_parsed_dates
 from heedwise.operators.type_map import is_actionable, with_suggestion_type
@@ -60,7 +59,7 @@ def with_outcomes(rows: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame
     return rows.withColumns(numbers).withColumns(_outcomes(flags, cleaning))
 
 
-@cache
+@built_once
 def _outcomes(flags: tuple[str, ...], cleaning: Cleaning) -> dict[str, Column]:
     executed, completed, dismissed = (
         F.col(name) == 1 if name in flags else F.lit(False)

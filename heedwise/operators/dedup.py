@@ -5,7 +5,6 @@ is read from columns, so neither partitioning nor the order of arrival can chang
 """
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from heedwise.config import Cleaning
 from heedwise.errors import InputError
 from heedwise.functions.dates import parse_timestamp
+from heedwise.functions.reuse import built_once
 from heedwise.operators.groups import greatest_rows
 
 LAST_STATUS = "last_status_ts"
@@ -32,7 +32,7 @@ def parsed_dates(snapshots: DataFrame, cleaning: Cleaning = Cleaning()) -> dict[
     }
 
 
-@cache
+@built_once
 def _as_timestamp(name: str, data_type: str, more_formats: tuple[str, ...]) -> Column:
     if data_type == "string":
         return parse_timestamp(F.col(name), more_formats)

@@ -6,7 +6,6 @@ outputs aggregates the clean table once. Rates always come from summed counts, n
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from heedwise.errors import ConfigError
 from heedwise.functions.dates import month_of
 from heedwise.functions.fields import usecase
 from heedwise.functions.numbers import percent, percent_figure, thousands
+from heedwise.functions.reuse import built_once
 from heedwise.schemas import POSTED
 
 OUTCOMES = ("accepted", "dismissed", "adhered", "executed", "ignored")
@@ -66,13 +66,13 @@ def measure(name: str) -> Column:
     return F.expr(MEASURES[name])
 
 
-@cache
+@built_once
 def measures(*names: str) -> tuple[Column, ...]:
     """The named measures as output columns; all fourteen if none is named."""
     return tuple(measure(name).alias(name) for name in names or MEASURES)
 
 
-@cache
+@built_once
 def summed(*names: str) -> tuple[Column, ...]:
     """Aggregates that add counts up under their own names, giving 0 for no rows."""
     return tuple(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names)

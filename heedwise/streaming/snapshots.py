@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from heedwise.config import Config
 from heedwise.operators.anomalies import latest_month_alerts
-from heedwise.operators.cleaning import describe, is_counted
+from heedwise.operators.cleaning import describe
 from heedwise.operators.dedup import LAST_STATUS, with_parsed_dates
 from heedwise.operators.kpis import kpi_table
+from heedwise.operators.type_map import is_actionable
 from heedwise.plans.incremental import count_entries, kpi_counts, winners_table
 from heedwise.schemas import SNAPSHOT_COLUMNS, SNAPSHOTS
 from heedwise.sinks.output import Output
@@ -17,6 +18,8 @@ from heedwise.sinks.upserts import VersionedTable
 from heedwise.sources.parquet import with_origin
 from heedwise.streaming.watch import Watch
 
+LIVE_SUGGESTIONS = "live_suggestions"
+
 _ALERT_KEY = ["level", "dimension", "metric", "reference_value", "severity"]
 
 
@@ -28,14 +31,20 @@ def follow_clean_table(
     A winner that is not actionable stays stored but hidden, so that a losing snapshot which arrives later
     cannot bring its suggestion back.
     """
-    cleaning, root = config.cleaning, output.path("live_suggestions")
+    cleaning, root = config.cleaning, output.path(LIVE_SUGGESTIONS)
     table = winners_table(output.spark, root, cleaning)
 
     def upsert(batch: DataFrame, _: int) -> None:
         table.merge(describe(with_parsed_dates(batch, cleaning), type_map, cleaning))
 
     watch.run(_arriving(output.spark, watch, SNAPSHOT_COLUMNS), f"{root}/progress", upsert)
-    return table.current().where(is_counted(type_map, cleaning)).drop(LAST_STATUS)
+    return live_clean_table(output, config)
+
+
+def live_clean_table(output: Output, config: Config = Config()) -> DataFrame:
+    """The table of :func:`follow_clean_table` as of its last whole batch. It can be read while that runs."""
+    winners = winners_table(output.spark, output.path(LIVE_SUGGESTIONS), config.cleaning).current().drop(LAST_STATUS)
+    return winners.where(is_actionable(config.cleaning)) if "suggestion_type" in winners.columns else winners
 
 
 def follow_monthly_kpis(

@@ -19,7 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the zone, so the tests use one with an offset and daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from datetime import date
 
 import numpy as np
@@ -150,6 +151,18 @@ def test_themes_spread_from_their_cues_to_held_out_wordings(spark):
     assert tuples(themes.assign_themes(reasons, cues)) == sorted((cued | held_out).items())
 
 
+def test_held_out_reasons_of_the_sample_data_find_their_theme_without_their_cues(spark, clean):
+    themed = tuples(themes.assign_themes(clean.selectExpr("dismissal_reason_clean AS reason").dropna()))
+    cue = re.compile("|".join(rf"{re.escape(one)}\w*" for cues in themes.CUES.values() for one in cues), re.IGNORECASE)
+    labelled = [(reason, theme) for reason, theme in themed if cue.search(reason)]
+    held_out = {cue.sub("?", reason): theme for reason, theme in labelled[::4]}
+    reasons = [(reason,) for index, (reason, _) in enumerate(labelled) if index % 4] + [(one,) for one in held_out]
+    found = dict(tuples(themes.assign_themes(table(spark, "reason string", reasons))))
+    right = sum(found[reason] == theme for reason, theme in held_out.items())
+    assert right >= 0.6 * len(held_out)
+    assert right >= 0.8 * sum(found[reason] != themes.OTHER for reason in held_out)
+
+
 def test_the_default_cues_cover_several_languages(spark):
     expected = {
         "Termin ist schon geplant": "already planned",
