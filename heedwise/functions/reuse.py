@@ -1,16 +1,21 @@
-"""Building an expression costs several calls into the JVM per node, so the common ones are kept."""
+"""Keeping large expressions cheap to build and to compile."""
 
 from collections.abc import Callable, Hashable
 from functools import cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
 
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
-    """Cache a function of plain values that returns expressions. Each Spark context gets its own."""
+    """Cache a function of plain values that returns expressions, separately for each Spark context.
+
+    Building an expression costs several calls into the JVM per node.
+    """
 
     @cache
     def in_context(_: SparkContext, *arguments: Hashable, **named: Hashable) -> Built:
@@ -21,3 +26,12 @@ def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
         return in_context(SparkContext.getOrCreate(), *arguments, **named)
 
     return reuse
+
+
+def in_own_method(value: Column) -> Column:
+    """The same value, but generated as a method of its own rather than inside the stage's loop.
+
+    That is what a projection does with an expression that occurs twice; it is still computed once. The JIT
+    compiles several small methods much sooner than one large one.
+    """
+    return F.greatest(value, value)

@@ -52,6 +52,13 @@ def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, capsys):
         assert small.count() == large.count() == 100
 
 
+def test_each_date_is_parsed_once_and_outside_the_scan_loop(spark, data_dir, capsys):
+    QUERIES["parse_snapshot_dates"](spark, str(data_dir)).explain("codegen")
+    code = capsys.readouterr().out
+    assert code.count("stringToTimestampWithoutTimeZone") == 5
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 2000
+
+
 def test_the_long_tail_of_reasons_is_cut_before_it_is_shuffled(spark, data_dir, capsys):
     plan = plan_of(QUERIES["dismissal_pareto"](spark, str(data_dir)), capsys)
     assert any("[market" in limit and "Partial" in limit for limit in nodes(plan, "WindowGroupLimit"))
