@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heedwise.workspace import checkpoint
+from heedwise.workspace import checkpoint, spill
 
 SLICES_PER_GROUP = 4096
 
@@ -65,3 +65,16 @@ def with_row_number(rows: DataFrame, name: str, order: Order, keys: Sequence[str
         .withColumn(name, F.col("_id") + F.col("_offset"))
         .drop("_slice", "_id", "_offset")
     )
+
+
+def with_running_sum(rows: DataFrame, name: str, value: str, order: Order) -> DataFrame:
+    """Add the sum of ``value`` over all rows before each one. ``order`` must leave no ties."""
+    placed = spill(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    slices = placed.groupBy("_slice").agg(F.sum(value).alias("total"))
+    before_slice = F.sum("total").over(Window.orderBy("_slice")) - F.col("total")
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        placed.join(slices.select("_slice", before_slice.alias("_offset")), "_slice")
+        .withColumn(name, F.col("_offset") + F.sum(value).over(so_far) - F.col(value))
+        .drop("_slice", "_offset")
+    )
