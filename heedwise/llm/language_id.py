@@ -105,7 +105,8 @@ def fit(examples: DataFrame, training: Training = Training(), lang: str = "lang"
     idf = (1 + np.log((1 + texts_with[FEATURES]) / (1 + texts_with[:FEATURES]))).astype(np.float32)
 
     sample = sample_per_label(labelled, training.sample_size).repartition("label").sortWithinPartitions("label", "draw")
-    clusters = per_partition(sample, partial(_cluster_languages, kinds, idf, training), "label string, centroids binary")
+    cluster = partial(_cluster_languages, kinds, idf, training)
+    clusters = per_partition(sample, cluster, "label string, centroids binary")
     found = sorted(clusters.limit(training.max_languages + 1).collect())
     if len(found) > training.max_languages:
         raise ValueError(f"{lang} has more than {training.max_languages} values")
@@ -117,7 +118,10 @@ def fit(examples: DataFrame, training: Training = Training(), lang: str = "lang"
 
 
 def _floors(labelled: DataFrame, model: LanguageModel, training: Training) -> dict[str, np.ndarray]:
-    """Cosines grow with a text's size, so each size class has its own floor, or else that of the next smaller."""
+    """Cosines grow with a text's size, so each size class has its own floor, or else that of the next smaller.
+
+    A text that is smaller than all examples is rejected only if it is hopeless.
+    """
     usual = (
         with_fields(labelled, model.nearest, "nearest string, cosine double, size_class int", "text")
         .withColumn("cosine", F.when(F.col("nearest") == F.col("label"), F.col("cosine")))
@@ -128,7 +132,9 @@ def _floors(labelled: DataFrame, model: LanguageModel, training: Training) -> di
     for language, size_class, texts, mean, deviation in sorted(usual.collect()):
         if language in floors and texts >= training.min_texts_per_size:
             unusual = min(training.rejection_ratio * mean, mean - training.rejection_deviations * deviation)
-            floors[language][size_class:] = round(max(unusual, training.hopeless_ratio * mean), 4)
+            hopeless = round(training.hopeless_ratio * mean, 4)
+            floors[language][floors[language] == 0] = hopeless
+            floors[language][size_class:] = max(round(unusual, 4), hopeless)
     return floors
 
 
@@ -188,7 +194,8 @@ def _spherical_kmeans(vectors: list[Vector], training: Training) -> np.ndarray:
     for _ in range(training.iterations):
         members = np.bincount(cluster)
         sums = np.bincount(cluster[owners] * FEATURES + features, weights, len(members) * FEATURES)
-        sums = sums.reshape(-1, FEATURES)[members >= np.clip(training.min_cluster_share * len(vectors), 1, members.max())]
+        is_kept = members >= np.clip(training.min_cluster_share * len(vectors), 1, members.max())
+        sums = sums.reshape(-1, FEATURES)[is_kept]
         centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
         cluster = np.argmax([np.bincount(owners, weights * centroid[features]) for centroid in centroids], axis=0)
     return centroids
