@@ -170,12 +170,12 @@ def _filter_bits() -> Column:
 def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """A row for each window around a hit that matches well enough, with its ``start`` in the item and ``width``."""
     agrees = F.zip_with("context", "item_context", lambda ours, theirs: F.when(ours == theirs, "1").otherwise("0"))
-    in_window = F.substring("agreement", F.col("shift") + 1, F.col("width"))
+    matching = F.length(F.replace(F.substring("agreement", F.col("shift") + 1, F.col("width")), F.lit("0")))
     return (
         hits.withColumn("agreement", F.array_join(agrees, ""))
         .withColumn("shift", F.explode(F.lit(list(range(seeds.lead + 1)))))
         .withColumn("start", F.col("item_at") - seeds.lead + F.col("shift"))
         .withColumn("width", F.least("item_length", F.lit(seeds.window)))
         .where("start >= 0 AND start + width <= item_length")
-        .where(F.length(F.replace(in_window, F.lit("0"))) >= F.least("width", F.lit(seeds.window - seeds.substitutions)))
+        .where(matching >= F.least("width", F.lit(seeds.window - seeds.substitutions)))
     )

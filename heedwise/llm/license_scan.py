@@ -127,7 +127,8 @@ class LicenseScanner:
             # Long templates save the most bytes; a short notice stands out by the share of itself that it saves.
             shares = saved / [len(template.text) for template in self.templates]
             winners = {index for ranking in (saved, shares) for index in np.argsort(-ranking, kind="stable")[:WINNERS]}
-            confirmed = [self._confirm(index, block, int(saved[index])) for index in sorted(winners) if saved[index] > 0]
+            saving = sorted(index for index in winners if saved[index] > 0)
+            confirmed = [self._confirm(index, block, int(saved[index])) for index in saving]
             best = max(filter(None, confirmed), key=_agreeing_less_differing, default=None)
             if best:
                 yield best._replace(start=start + best.start, end=start + best.end)

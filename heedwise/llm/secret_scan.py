@@ -100,7 +100,9 @@ WEAK_RULES = (
     Rule("random", TOKEN, r"([A-Za-z0-9+/_-]{24,}={0,2})", _looks_random),
     Rule("url", ENDPOINT, r"(?<=://)([\w.-]++(?::\d+)?+)(?![:@\w])", hints=["://"]),
     Rule("url_host", ENDPOINT, r"(?<=@)([\w-]+(?:\.[\w-]+)*+(?::\d+|(?=/)))", hints=["://"]),
-    Rule("host", ENDPOINT, _setting(r"host(?:name)?|server|endpoint", r"[\w.-]{3,}+(?::\d+)?+(?!:)"), _is_literal, ":="),
+    Rule(
+        "host", ENDPOINT, _setting(r"host(?:name)?|server|endpoint", r"[\w.-]{3,}+(?::\d+)?+(?!:)"), _is_literal, ":="
+    ),
 )
 BASE_KINDS = tuple(rule.kind for rule in BASE_RULES)
 

@@ -71,7 +71,9 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str
     return scored.select(F.col("row").withField(f"`{output}`", F.round("prediction", 6)).alias("row")).select("row.*")
 
 
-def fit(examples: DataFrame, training: Training = Training(), toxic: str = "toxic", text: str = "text") -> ToxicityModel:
+def fit(
+    examples: DataFrame, training: Training = Training(), toxic: str = "toxic", text: str = "text"
+) -> ToxicityModel:
     """Learn from the rows whose label is 0 or 1. Calibration weighs the sample back to the shares of all of them."""
     labelled = examples.select(F.col(toxic).try_cast("int").alias("label"), whole_text(text).alias("text"))
     labelled = labelled.where("label IN (0, 1)")
@@ -89,8 +91,8 @@ def fit(examples: DataFrame, training: Training = Training(), toxic: str = "toxi
     described = spill(sample.select("label", "draw", features.alias("values")))
 
     # The sample is bounded and narrow. In one ordered partition, the trees do not depend on the cluster.
-    points = described.coalesce(1).sortWithinPartitions("label", "draw")
-    points = points.select("label", (F.col("draw") % training.folds).alias("fold"), array_to_vector("values").alias("features"))
+    ordered = described.coalesce(1).sortWithinPartitions("label", "draw")
+    points = ordered.withColumns({"fold": F.col("draw") % training.folds, "features": array_to_vector("values")})
     learner = GBTClassifier(
         maxIter=training.trees, maxDepth=training.depth, stepSize=training.learning_rate, maxBins=128, seed=0
     )

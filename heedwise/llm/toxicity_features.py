@@ -100,8 +100,9 @@ class Featurizer:
 
     def _mark(self, word: str) -> int:
         plain = _plain(word)
+        tier = max(filter(None, map(self.lexicon.get, _terms(plain))), default=0)
         return (
-            (STRONG | _INSULT if plain in INSULTS else max(filter(None, map(self.lexicon.get, _terms(plain))), default=0))
+            (STRONG | _INSULT if plain in INSULTS else tier)
             | _PRONOUN * (plain in SECOND_PERSON)
             | _SHOUTED * (len(word) > 1 and word.isupper())
             | _OBFUSCATED * _is_disguised(word)

@@ -1,6 +1,5 @@
 """Web pages as WARC archives: written with revisit records for repeated payloads, and read despite damage."""
 
-import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -59,7 +58,9 @@ def write_archives(
     store.require_unused(folder)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     captures = pages.select(
-        F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").cast("binary").alias("payload")
+        F.col("page_id").cast("long"),
+        whole_text("url").alias("url"),
+        whole_text("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
 
     repeated = (

@@ -94,7 +94,8 @@ def _member_or_record(max_record_bytes: int, read: Source, offset: int) -> tuple
     chunks = iter(kept) if size <= max_record_bytes else (chunk for _, chunk in _inflate(read, offset))
     if not size:
         raise Damage("empty member")
-    inside = _entries(_forward_only(chunks, max_record_bytes + 2 * MAX_HEADER_BYTES), partial(_record, max_record_bytes))
+    content = _forward_only(chunks, max_record_bytes + 2 * MAX_HEADER_BYTES)
+    inside = _entries(content, partial(_record, max_record_bytes))
     return length, (entry._replace(offset=offset, length=length) for entry in inside)
 
 
