@@ -1,4 +1,4 @@
-"""Order MinHash sketches of single texts, and the tests that decide whether two texts are near copies.
+"""Order MinHash sketches of texts, and the tests that decide whether two texts are near copies.
 
 A text is a row of lower-case words, split at white space. Its shingles are labelled with how often each has
 occurred before, so repetition counts. One sketch takes the few shingles with the smallest hashes, in the
@@ -9,14 +9,21 @@ al., "Locality-Sensitive Hashing for the Edit Distance", 2019).
 import math
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from heedwise.llm.alignment import banded_distance
 from heedwise.llm.hashing import GOLDEN, derived_numbers, scramble
+from heedwise.llm.ragged import Ragged
 
+SKETCH = "digest binary, buckets array<long>"
+PROFILE = "words binary, shingles long, parity binary"
 PARITY_BITS_PER_SHINGLE = 4
 
-_HASHES_AT_ONCE = 1 << 22
+# Only so many times the wanted number of minima are expected to pass the cut-off and be sorted.
+_SHORTLIST = 4
 _ROUNDING = 1e-9
 
 
@@ -35,49 +42,59 @@ class OrderMinHash:
         if not 0 < similarity <= 1 or min(shingle_words, sampled, sketches) < 1:
             raise ValueError("The similarity must lie above 0 and up to 1, and the sizes must be positive")
         self.similarity, self.shingle_words, self.sampled = similarity, shingle_words, sampled
-        self._multipliers = derived_numbers("order minhash", sketches) | np.uint64(1)
-
-    def sketch(self, text: str) -> tuple[bytes, np.ndarray]:
-        """A 128-bit digest of the words, and one bucket number for each sketch."""
-        words = text.lower().split()
-        shingles = self.shingles(_hashed(words))
-        parts = -(-len(shingles) * len(self._multipliers) // _HASHES_AT_ONCE)
-        buckets = [self._buckets(shingles, some) for some in np.array_split(self._multipliers, parts) if len(some)]
-        return xxhash.xxh3_128_digest(" ".join(words).encode()), np.concatenate(buckets).view(np.int64)
-
-    def profile(self, text: str) -> tuple[bytes, int, bytes]:
-        """What comparisons need: the hashed words, the number of shingles, and their parity bitmap.
-
-        Each shingle flips one bit, so two bitmaps differ in no more bits than the texts do in shingles. That
-        stays true when both are folded to half their width.
+        self._multipliers = derived_numbers("order minhash", sketches).astype(np.uint32) | 1
+
+    def sketch_all(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``SKETCH``: a 128-bit digest of its words and, if it has shingles, a bucket per sketch."""
+        words, letters = _words(texts)
+        digests = [xxhash.xxh3_128_digest(b"".join(both)) for both in zip(words.rows(), letters.rows())]
+        shingles, bounds = self.shingles(words)
+        filled = Ragged(shingles, np.unique(bounds))
+        buckets = pa.ListArray.from_arrays(
+            (filled.bounds.searchsorted(bounds) * len(self._multipliers)).astype(np.int32),
+            self._buckets(filled).ravel().view(np.int64),
+        )
+        return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), buckets], ["digest", "buckets"])
+
+    def profile_all(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``PROFILE``, which comparisons need: its hashed words, and its shingles' number and parity.
+
+        Each shingle flips one bit of the parity bitmap, so two bitmaps differ in no more bits than the texts do
+        in shingles. That stays true when both are folded to half their width.
         """
-        words = _hashed(text.lower().split())
+        words, _ = _words(texts)
         shingles = self.shingles(words)
-        bits = 64 * _parity_words(len(shingles))
-        flips = np.bincount((shingles % bits).astype(np.intp), minlength=bits)
-        return words.tobytes(), len(shingles), np.packbits(flips & 1).tobytes()
-
-    def shingles(self, words: np.ndarray) -> np.ndarray:
-        """The hashes of the occurrence-labelled shingles, in text order. No two are equal."""
-        count = max(len(words) - self.shingle_words + 1, 1)
-        plain = np.full(count, GOLDEN)
-        for offset in range(min(self.shingle_words, len(words))):
-            plain = (plain + words[offset : offset + count]) * GOLDEN
-        order = plain.argsort(kind="stable")
-        ranked = plain[order]
-        occurrence = np.empty(count, np.uint64)
-        occurrence[order] = np.arange(count) - ranked.searchsorted(ranked)
-        return scramble(plain + occurrence)
+        columns = [
+            pa.array((row.tobytes() for row in words.rows()), pa.binary()),
+            pa.array(shingles.lengths, pa.int64()),
+            pa.array(map(_parity, shingles.rows()), pa.binary()),
+        ]
+        return pa.StructArray.from_arrays(columns, ["words", "shingles", "parity"])
+
+    def shingles(self, words: Ragged) -> Ragged:
+        """The hashes of each row's occurrence-labelled shingles, in text order. No two in a row are equal."""
+        rolling = np.full(max(len(words.values) - self.shingle_words + 1, 0), GOLDEN)
+        for offset in range(self.shingle_words):
+            rolling += words.values[offset : offset + len(rolling)]
+            rolling *= GOLDEN
+        starts = words.bounds[:-1]
+        plain = Ragged.of_slices(rolling, starts, np.maximum(words.bounds[1:] - self.shingle_words + 1, starts))
+
+        in_row = plain.values + plain.owners().astype(np.uint64)
+        repeats = np.flatnonzero(pd.Series(in_row).duplicated())
+        repeats = repeats[in_row[repeats].argsort(kind="stable")]
+        plain.values[repeats] += 1 + _places_among_equals(in_row[repeats])
+        return Ragged(scramble(plain.values), plain.bounds)
 
     def are_near_copies(self, one: bytes, other: bytes) -> bool:
         """The exact test, on the hashed words of two profiles."""
-        words = [np.frombuffer(packed, "<u4") for packed in (one, other)]
-        both = np.sort(np.concatenate([self.shingles(each) for each in words]))
+        words = Ragged(np.frombuffer(one + other, np.uint32), np.cumsum([0, len(one), len(other)]) // 4)
+        both = np.sort(self.shingles(words).values)
         shared = np.count_nonzero(both[1:] == both[:-1])
         if not self.could_resemble(len(both), len(both) - 2 * shared):
             return False
-        edits = int((1 - self.similarity) * max(map(len, words)) + _ROUNDING)
-        return banded_distance(*words, edits) is not None
+        edits = int((1 - self.similarity) * words.lengths.max() + _ROUNDING)
+        return banded_distance(*words.rows(), edits) is not None
 
     def could_resemble(self, shingles: np.ndarray | int, unshared: np.ndarray | int) -> np.ndarray | bool:
         """Whether two texts with so many shingles between them resemble each other if so many are unshared."""
@@ -87,13 +104,26 @@ class OrderMinHash:
         """The 64-bit words in the narrowest bitmap of any text that could resemble one with so many shingles."""
         return _parity_words(math.ceil(self.similarity * shingles - _ROUNDING))
 
-    def _buckets(self, shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-        sampled = min(self.sampled, len(shingles))
-        places = np.argpartition(multipliers[:, None] * shingles, sampled - 1, axis=1)[:, :sampled]
-        buckets = multipliers
-        for shingle in shingles[np.sort(places, axis=1)].T:
-            buckets = (buckets + shingle) * GOLDEN
-        return buckets
+    def _buckets(self, shingles: Ragged) -> np.ndarray:
+        """For each row and sketch, a hash of the row's lowest-ranked shingles in text order."""
+        owners, keys = shingles.owners(), shingles.values.astype(np.uint32)
+        wanted = np.minimum(shingles.lengths, self.sampled)
+        rows = np.arange(len(wanted))
+        shares = np.minimum(_SHORTLIST * self.sampled / shingles.lengths, 1)
+        cut_off = (shares * np.iinfo(np.uint32).max).astype(np.uint32)[owners]
+
+        def sketch(multiplier: np.uint32) -> np.ndarray:
+            ranks = keys * multiplier
+            low = np.flatnonzero(ranks <= cut_off)
+            if (lacking := np.bincount(owners[low], minlength=len(wanted)) < wanted).any():
+                low = np.flatnonzero((ranks <= cut_off) | lacking[owners])
+            ranked = owners[low] << 32 | ranks[low]
+            last_wanted = np.sort(ranked)[owners[low].searchsorted(rows) + wanted - 1]
+            minima = low[ranked <= last_wanted[owners[low]]]
+            placed = scramble(shingles.values[minima] + _places_among_equals(owners[minima]) * GOLDEN + multiplier)
+            return np.add.reduceat(placed, owners[minima].searchsorted(rows))
+
+        return np.column_stack(list(map(sketch, self._multipliers)))
 
 
 def folded(parity: bytes, width: int) -> np.ndarray:
@@ -101,9 +131,32 @@ def folded(parity: bytes, width: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(parity, np.uint64).reshape(-1, width))
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    bits = 64 * _parity_words(len(shingles))
+    return np.packbits(np.bincount((shingles % bits).astype(np.intp), minlength=bits) & 1).tobytes()
+
+
 def _parity_words(shingles: int) -> int:
     return 1 << (max(PARITY_BITS_PER_SHINGLE * shingles - 1, 0) // 64).bit_length()
 
 
-def _hashed(words: list[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, words)), "<u4", len(words))
+def _places_among_equals(ordered: np.ndarray) -> np.ndarray:
+    """Number each run of equal values from 0."""
+    places = np.arange(len(ordered), dtype=np.uint64)
+    return places - np.maximum.accumulate(places * (ordered != np.roll(ordered, 1)))
+
+
+def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The 32-bit hashes of each text's words, and the bytes of those words without the space between them.
+
+    A hash is the sum of a random number for each byte, picked by the byte's value and its place in the word.
+    """
+    # Arrow does not reliably split off white space at the very end of an array.
+    split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
+    pieces, per_text = Ragged.of_bytes(split.values), split.offsets.to_numpy()
+    starts, text_bounds = pieces.bounds[:-1][pieces.lengths > 0], pieces.bounds[per_text]
+    places = np.arange(len(pieces.values), dtype=np.uint16)
+    places -= pieces.bounds[:-1].astype(np.uint16).repeat(pieces.lengths)
+    terms = derived_numbers("words", 1 << 15).view(np.uint32).take(places << 8 | pieces.values)
+    hashes = np.add.reduceat(terms, starts, dtype=np.uint32)
+    return Ragged(hashes, starts.searchsorted(text_bounds)), Ragged(pieces.values, text_bounds)

@@ -1,6 +1,7 @@
 """Many short arrays stored end to end, so that NumPy and Arrow can work on all of them at once."""
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,17 @@ class Ragged(NamedTuple):
         bounds = np.concatenate([[0], np.cumsum(ends - starts)])
         return cls(values[np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1])], bounds)
 
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.bounds)
+
+    def owners(self) -> np.ndarray:
+        """The row of each value."""
+        return np.arange(len(self.bounds) - 1).repeat(self.lengths)
+
+    def rows(self) -> list[np.ndarray]:
+        return [self.values[start:end] for start, end in pairwise(self.bounds.tolist())]
+
     def as_binary(self) -> pa.Array:
         """Rows of bytes as an Arrow array, without a copy."""
         buffers = [None, pa.py_buffer(np.ascontiguousarray(self.bounds)), pa.py_buffer(self.values)]
