@@ -56,9 +56,15 @@ def smallest_connected(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -
     """Point every other node of a component, as ``child``, at its smallest node, the ``parent``.
 
     A child with a single edge is a leaf: it just follows its parent. Leaves are set aside, so each
-    iteration works only on the part of the graph that is still tangled.
+    iteration works only on the part of the graph that is still tangled, until one task's share holds the rest.
     """
-    stars = spill(_collapse_within_tasks(edges, edges_per_task))
+    edges = edges.select("child", "parent")
+    tasks = math.ceil(edges.count() / edges_per_task)
+    if tasks <= 1:
+        return spill(_collapse_within_tasks(edges.repartition(1)))
+
+    # Sorting keeps neighbours together.
+    stars = spill(_collapse_within_tasks(edges.repartitionByRange(tasks, "parent", "child")))
     ends = stars.selectExpr("stack(2, child, parent, parent, NULL) AS (child, parent)")
     degrees = ends.groupBy("child").agg(F.count("*").alias("edges"), F.min("parent").alias("parent"))
     tangled = spill(degrees.where("edges > 1 AND parent IS NOT NULL").select("child"))
@@ -89,8 +95,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return below.selectExpr("if(parent = least, child, parent) AS child", "least AS parent").distinct()
 
 
-def _collapse_within_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Replace each task's edges by stars over the same nodes. Sorting keeps neighbours together."""
+def _collapse_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each task's edges by stars over the same nodes."""
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -108,8 +114,4 @@ def _collapse_within_tasks(edges: DataFrame, edges_per_task: int) -> DataFrame:
         moved = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(moved), nodes.take(root[moved])], schema=share.schema)
 
-    tasks = math.ceil(edges.count() / edges_per_task)
-    if not tasks:
-        return edges
-    shares = edges.select("child", "parent").repartitionByRange(tasks, "parent", "child")
-    return shares.mapInArrow(collapse, shares.schema)
+    return edges.mapInArrow(collapse, edges.schema)
