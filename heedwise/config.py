@@ -103,6 +103,11 @@ class Cleaning:
     def flags(self) -> tuple[str, ...]:
         return (self.adopted, self.actioned, self.dismissed, self.completed)
 
+    @property
+    def counted(self) -> tuple[str, ...]:
+        """The raw columns on which the KPI counts depend."""
+        return (self.key, self.product, self.type_key, *self.dates, *self.flags)
+
 
 @dataclass(frozen=True)
 class TrendRule:
@@ -166,6 +171,34 @@ class UsecaseRules:
     very_good_acceptance: float = 0.80
 
 
+# Words and phrases that point to each theme of dismissal reasons, before any answer has been labelled.
+THEME_CUES = {
+    "already planned": ("booked", "planned", "scheduled"),
+    "already covered": ("covered", "discussed"),
+    "bad timing": ("leave", "holiday", "pause", "soon"),
+    "no access": ("access", "closed"),
+    "channel or consent": ("consent", "channel", "prefers"),
+    "wrong contact data": ("address", "retired"),
+    "not relevant": ("relevant", "fit"),
+    "material not ready": ("material", "translation"),
+    "territory or workload": ("colleague", "territory", "travel", "workload"),
+    "product not available": ("listed", "stock", "budget"),
+    "duplicate": ("duplicate", "twice"),
+}
+
+
+@dataclass(frozen=True)
+class Themes:
+    """How dismissal reasons are grouped. Each cue counts like ``cue_weight`` labelled answers.
+
+    A word that always comes with one theme gives it a vote of nearly 1. A theme needs ``min_evidence``.
+    """
+
+    cues: dict[str, tuple[str, ...]] = field(default_factory=THEME_CUES.copy)
+    cue_weight: int = 10
+    min_evidence: float = 0.5
+
+
 @dataclass(frozen=True)
 class Layout:
     """How much each report table shows, and the cut points of its colour bands."""
@@ -217,6 +250,7 @@ class Paths:
     type_map: str | None = None
     market_names: str | None = None
     owners: str | None = None
+    reason_labels: str | None = None
     replies: str | None = None
     requests: str | None = None
     store: str | None = None
@@ -233,7 +267,8 @@ class Config:
     """All settings.
 
     ``use`` picks among the named ``sources``; by default all are read. A ``period`` of null reads every
-    export.
+    export. Streams must know their columns in advance: ``stream_columns`` gives the Spark type of any that the
+    arriving files add, or do not hold as text.
     """
 
     sources: dict[str, Source] = field(default_factory=dict)
@@ -241,9 +276,11 @@ class Config:
     period: Period | None = Period()
     paths: Paths = Paths()
     dialect: Dialect = Dialect()
+    stream_columns: dict[str, str] = field(default_factory=dict)
     cleaning: Cleaning = Cleaning()
     anomalies: AnomalyRules = AnomalyRules()
     usecases: UsecaseRules = UsecaseRules()
+    themes: Themes = field(default_factory=Themes)
     layout: Layout = Layout()
     mail: Mail = Mail()
     text_service: TextService = TextService()

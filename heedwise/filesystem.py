@@ -1,8 +1,9 @@
-"""Folder listings and marker files, on any store that the cluster's Hadoop client supports."""
+"""Folder listings and small files, on any store that the cluster's Hadoop client supports."""
 
 import re
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from heedwise.errors import InputError
 
@@ -12,6 +13,24 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def count_input_files(scan: DataFrame) -> int:
+    return len(scan._jdf.inputFiles())
+
+
+def with_fixed_blocks(scan: DataFrame) -> DataFrame:
+    """The same rows, in the same partitions for every query. Spark would cut the files anew as executors change."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+
+
 class Location:
     """A file or folder, given as a local path or a URI such as ``hdfs://`` or ``s3a://``."""
 
@@ -22,6 +41,9 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self.file_system.isDirectory(self.hadoop_path)
+
     def require(self) -> None:
         """Fail clearly if this input does not exist."""
         if not self.exists():
@@ -45,6 +67,15 @@ class Location:
         """The length of this file in bytes."""
         return self.file_system.getFileStatus(self.hadoop_path).getLen()
 
+    def read_text(self) -> str:
+        """The whole content of this small file."""
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self.file_system.create(self.hadoop_path, True)) as stream:
+            stream.write(text.encode())
+
     def touch(self) -> None:
         """Create this file, empty, unless it exists."""
         self.file_system.createNewFile(self.hadoop_path)

@@ -27,6 +27,7 @@ _ANY_TEXT = rf"(?s)\A(?:{SPACE}*+(?:{'|'.join(_DATE_FORMS)})(?:({_TIME}){_ZONE})
 _AS_ISO = "$1$7$10-$3$5$9-$4$6$8$11"
 
 PERIOD_DASH = " – "
+LONG_MONTH = "MMMM yyyy"
 
 
 def parse_timestamp(text: Column, more_formats: Sequence[str] = ()) -> Column:
@@ -45,6 +46,11 @@ def parse_timestamp(text: Column, more_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(iso.try_cast("timestamp_ntz"), *others)
 
 
+def utc_clock(moment: Column) -> Column:
+    """What a clock in UTC shows at a moment, whatever the session's zone."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(moment)
+
+
 def parse_plain_date(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd``; anything else gives null."""
     return F.when(text.rlike(rf"\A{_PLAIN_DATE}\z"), text).try_cast("date")

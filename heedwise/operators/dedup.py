@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from heedwise.config import Cleaning
 from heedwise.errors import InputError
-from heedwise.functions.dates import parse_timestamp
+from heedwise.functions.dates import parse_timestamp, utc_clock
 from heedwise.functions.reuse import built_once, in_own_method
 from heedwise.operators.groups import greatest_rows
 
@@ -36,6 +36,8 @@ def parsed_dates(snapshots: DataFrame, cleaning: Cleaning = Cleaning()) -> dict[
 def _as_timestamp(name: str, data_type: str, more_formats: tuple[str, ...]) -> Column:
     if data_type == "string":
         return in_own_method(parse_timestamp(F.col(name), more_formats))
+    if data_type == "timestamp":
+        return utc_clock(F.col(name))
     # Some writers store a column that holds only nulls as numbers.
     is_temporal = data_type.startswith(("date", "timestamp"))
     return (F.col(name) if is_temporal else F.lit(None)).cast("timestamp_ntz")

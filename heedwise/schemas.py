@@ -1,6 +1,6 @@
 """The declared shapes of the input tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 ANSWER = "survey_dismissal_answer_1"
 POSTED = "sugg_posted_date"
@@ -28,16 +28,22 @@ EXTRACT_COLUMNS = (
     "rep_name",
     "salesforce_sk",
 )
-SNAPSHOT_COLUMNS = (*EXTRACT_COLUMNS, "generated_date", "source_file", "row_no")
+ORIGIN_TYPES = {"generated_date": "date", "source_file": "string", "row_no": "bigint"}
+SNAPSHOT_COLUMNS = (*EXTRACT_COLUMNS, *ORIGIN_TYPES)
 OWNER_COLUMNS = ("country_code", "owner_name", "owner_email", "cc_emails", "role")
 NAME_COLUMNS = ("country_code", "country_name")
+LABEL_COLUMNS = ("reason_text", "theme")
+
+
+def typed_columns(types: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
 
 
 def text_columns(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in names)
+    return typed_columns(dict.fromkeys(names, "string"))
 
 
-SNAPSHOTS = f"{text_columns(EXTRACT_COLUMNS)}, generated_date date, source_file string, row_no bigint"
+SNAPSHOTS = f"{text_columns(EXTRACT_COLUMNS)}, {typed_columns(ORIGIN_TYPES)}"
 EXTRACT_LINES = "file_name string, line_no bigint, line_text string"
 REPLIES = (
     "reply_id bigint, received_at timestamp_ntz, reply_kind string, market string, "

@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Room for all the code that one batch of a stream generates, so that the next batch finds it compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # State on disk, saved as its changes, so that a batch costs what its own keys cost.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -28,6 +33,10 @@ def build_session(name: str = "heedwise", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item], threads: int = 8
 ) -> dict[Item, Outcome]:

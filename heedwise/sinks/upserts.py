@@ -4,21 +4,28 @@ Each step writes a new folder and then an empty marker file; readers only see ma
 rewritten in place. One writer at a time is assumed.
 """
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import Location, literal_path
 from heedwise.operators.groups import greatest_rows
 from heedwise.operators.kpis import summed
+from heedwise.session import shuffle_partitions
+from heedwise.workspace import scratch_folder, spill
 
-COMPACT_EVERY = 16
+MIN_BUCKETS = 64
+MAX_PIECES = 16
 
 
 class VersionedTable:
-    """Numbered ``version=<n>`` folders under ``root``, marked as complete in ``_commits``."""
+    """Folders ``version=1``, ``version=2`` and so on under ``root``, each marked as complete in ``_commits``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -26,32 +33,63 @@ class VersionedTable:
 
     @property
     def version(self) -> int:
-        """The latest complete version; 0 if there is none."""
-        return max(map(int, Location(self.spark, f"{self.root}/_commits").children()), default=0)
+        """The latest complete version; 0 if there is none. It is found by halving, so nothing is listed."""
+        beyond = 1
+        while self._marker(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._marker(version).exists())
 
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Write a version, over whatever an interrupted attempt at it has left."""
-        rows.write.mode("overwrite").parquet(f"{self.root}/version={version}")
-        Location(self.spark, f"{self.root}/_commits/{version}").touch()
+    def folder(self, version: int) -> str:
+        return f"{self.root}/version={version}"
+
+    def commit(self, rows: DataFrame) -> None:
+        """Write the next version, over whatever an interrupted attempt at it has left."""
+        version = self.version + 1
+        rows.write.mode("overwrite").parquet(self.folder(version))
+        self.mark_complete(version)
+
+    def mark_complete(self, version: int) -> None:
+        self._marker(version).touch()
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these versions, each with its ``version``."""
         if not versions or 0 in versions:
             raise NoFilesError(f"Nothing has been written to {self.root} yet")
-        folders = (literal_path(f"{self.root}/version={version}") for version in versions)
+        folders = (literal_path(self.folder(version)) for version in versions)
         return self.spark.read.options(basePath=self.root, mergeSchema=len(versions) > 1).parquet(*folders)
 
     def latest(self) -> DataFrame:
         return self.read([self.version]).drop("version")
 
+    def _marker(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_commits/{version}")
+
+
+class _Piece(NamedTuple):
+    """What one merge wrote into one bucket: at most so many ``rows``."""
+
+    version: int
+    bucket: int
+    rows: int
+
+
+class _Contents(NamedTuple):
+    """The stored columns, and each bucket's pieces from the oldest on."""
+
+    schema: StructType
+    buckets: list[list[_Piece]]
+
 
 class UpsertTable:
     """For each key, the row with the greatest ``precedence`` among all that were ever merged.
 
-    A merge reads just the keys and precedence of the stored rows, and writes only the rows that it
-    ``inserted`` or ``updated``, marked in the column ``change``. With ``log_superseded`` it also writes the
-    rows ``superseded`` by them. Every ``compact_every`` merges the current rows are written out in full,
-    so that readers never go through more than that many changes.
+    Keys are hashed into ``buckets``. Their number is fixed by the first merge, by default at the session's shuffle
+    partitions. A merge opens only the buckets of its own keys, and adds to them only the rows that it
+    ``inserted`` or ``updated``, marked in the column ``change``. With ``log_superseded`` it also writes the rows
+    ``superseded`` by them.
+
+    A bucket that has gathered ``max_pieces`` has its small recent ones folded together. An older piece is left
+    alone until as many rows have come after it, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -60,30 +98,48 @@ class UpsertTable:
         root: str,
         key: str,
         precedence: Sequence[str],
-        compact_every: int = COMPACT_EVERY,
         log_superseded: bool = False,
+        buckets: int | None = None,
+        max_pieces: int = MAX_PIECES,
     ) -> None:
+        self.spark = spark
         self.key = key
         self.precedence = precedence
-        self.compact_every = compact_every
         self.log_superseded = log_superseded
+        self.buckets = buckets or max(shuffle_partitions(spark), MIN_BUCKETS)
+        self.max_pieces = max_pieces
         self._changes = VersionedTable(spark, f"{root}/changes")
-        self._compacted = VersionedTable(spark, f"{root}/compacted")
 
     @property
     def version(self) -> int:
         """The number of completed merges."""
         return self._changes.version
 
-    def merge(self, rows: DataFrame) -> None:
-        """Take in the rows that beat the stored ones. A tie keeps the stored row, so repeats do nothing."""
-        if reserved := sorted({"version", "change", "changed_in"}.intersection(rows.columns)):
-            raise InputError(f"The stored table uses the column names {reserved} itself")
-        version = self.version
-        changes = self._contest(rows) if version else self._best(rows).withColumn("change", F.lit("inserted"))
-        self._changes.commit(version + 1, changes)
-        if version + 1 - self._compacted.version >= self.compact_every:
-            self._compacted.commit(version + 1, self.current_with_changes())
+    def merge(self, rows: DataFrame, known_to_win: bool = False) -> None:
+        """Take in the rows that beat the stored ones. A tie keeps the stored row, so repeats do nothing.
+
+        ``rows`` is read once. Rows that are ``known_to_win``, one per key, are ``put`` without any lookup.
+        """
+        version = self.version + 1
+        schema, buckets = self._contents(version - 1)
+        _require_fit(rows, schema)
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(len(buckets))).cast("int")
+
+        with scratch_folder(self.spark, "merge") as work_folder:
+            batch = spill(rows if known_to_win else self._best(rows), work_folder)
+            arriving = dict(batch.groupBy(bucket).count().collect())
+            held = [] if known_to_win else [piece for number in arriving for piece in buckets[number]]
+            if held:
+                changes = self._contest(batch, self._live(schema, held))
+            else:
+                changes = batch.withColumn("change", F.lit("put" if known_to_win else "inserted"))
+
+            folded = self._add_pieces(buckets, arriving, version)
+            written = self._best(self._live(schema, folded)) if folded else self._read(schema, [])
+            written = written.unionByName(changes.withColumn("changed_in", F.lit(version)), allowMissingColumns=True)
+            writer = written.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
+            writer.option("partitionOverwriteMode", "static").parquet(self._changes.folder(version), "overwrite")
+        self._commit(version, _Contents(written.schema, buckets))
 
     def current(self) -> DataFrame:
         """One row per key."""
@@ -91,13 +147,18 @@ class UpsertTable:
 
     def current_with_changes(self) -> DataFrame:
         """One row per key, with the ``change`` that put it there and the merge it was ``changed_in``."""
-        stored = self._stored()
-        return stored if self.version in (1, self._compacted.version) else self._best(stored)
+        if not (version := self.version):
+            raise NoFilesError(f"Nothing has been written to {self._changes.root} yet")
+        schema, buckets = self._contents(version)
+        stored = self._live(schema, [piece for pieces in buckets for piece in pieces])
+        return stored if version == 1 else self._best(stored)
 
-    def changes_after(self, version: int) -> DataFrame:
-        """What the merges after ``version`` changed."""
-        changes = self._changes.read(range(version + 1, self.version + 1))
-        return changes.withColumnRenamed("version", "changed_in")
+    def changes_after(self, version: int, last: int | None = None) -> DataFrame:
+        """What the merges after ``version`` changed, up to the ``last`` or else the latest."""
+        last = last or self.version
+        folders = [self._changes.folder(merge) for merge in range(version + 1, last + 1)]
+        written_in = F.regexp_extract("_metadata.file_path", r".*/version=(\d+)/", 1).cast("int")
+        return self._read(self._contents(last).schema, folders).where(F.col("changed_in") == written_in)
 
     def _ranked_by(self, rows: DataFrame) -> list[str]:
         return [name for name in self.precedence if name in rows.columns]
@@ -105,24 +166,13 @@ class UpsertTable:
     def _best(self, rows: DataFrame) -> DataFrame:
         return greatest_rows(rows, [self.key], self._ranked_by(rows))
 
-    def _stored(self) -> DataFrame:
-        """The last compacted rows and every row that has won since."""
-        compacted = self._compacted.version
-        if compacted and compacted == self.version:
-            return self._compacted.latest()
-        since = self.changes_after(compacted).where("change != 'superseded'")
-        return self._compacted.latest().unionByName(since, allowMissingColumns=True) if compacted else since
-
-    def _contest(self, rows: DataFrame) -> DataFrame:
-        """The changes that ``rows`` make. Of the stored rows, only those with the same keys take part."""
-        stored, types = self._stored(), dict(rows.dtypes)
-        if retyped := [name for name, data_type in stored.dtypes if types.get(name, data_type) != data_type]:
-            raise InputError(f"The columns {retyped} have another type than in the stored table")
-        touched = rows.select(F.col(self.key).alias("_key")).distinct()
-        held = stored.join(touched, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi")
+    def _contest(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        """The changes that a batch makes. Of the stored rows, only those with the same keys take part."""
+        keys = batch.select(F.col(self.key).alias("_key"))
+        held = stored.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi")
         if not self.log_superseded:
             held = held.select(self.key, *self._ranked_by(held), "change")
-        rivals = rows.unionByName(held.drop("changed_in"), allowMissingColumns=True)
+        rivals = batch.unionByName(held.drop("changed_in"), allowMissingColumns=True)
         is_held = F.col("change").isNotNull()
         row, rank = F.struct("*"), F.struct(*self._ranked_by(rivals), is_held)
         decided = rivals.groupBy(self.key).agg(
@@ -135,12 +185,60 @@ class UpsertTable:
             logged.append(F.col("_held").withField("change", F.lit("superseded")))
         return decided.where("_best.change IS NULL").select(F.inline(F.array(*logged))).where("change IS NOT NULL")
 
+    def _add_pieces(self, buckets: list[list[_Piece]], arriving: Mapping[int, int], version: int) -> list[_Piece]:
+        """Note a new piece in each bucket in which rows are arriving, and return the old ones that it replaces."""
+        folded = []
+        for number, rows in arriving.items():
+            pieces = buckets[number]
+            sizes = [piece.rows for piece in pieces] + [rows]
+            outgrown = (place for place in range(len(pieces)) if sizes[place] <= sum(sizes[place + 1 :]))
+            first = next(outgrown, len(pieces)) if len(pieces) >= self.max_pieces else len(pieces)
+            folded += pieces[first:]
+            pieces[first:] = [_Piece(version, number, sum(sizes[first:]))]
+        return folded
+
+    def _live(self, schema: StructType, pieces: Iterable[_Piece]) -> DataFrame:
+        """Every row of these pieces that has won at some time."""
+        folders = [f"{self._changes.folder(piece.version)}/bucket={piece.bucket}" for piece in pieces]
+        return self._read(schema, folders).where("change != 'superseded'")
+
+    def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(literal_path, folders))
+
+    def _contents_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self._changes.folder(version)}/_contents.json")
+
+    def _contents(self, version: int) -> _Contents:
+        if not version:
+            return _Contents(StructType(), [[] for _ in range(self.buckets)])
+        saved = json.loads(self._contents_file(version).read_text())
+        buckets = [[_Piece(*piece) for piece in pieces] for pieces in saved["buckets"]]
+        return _Contents(StructType.fromJson(saved["schema"]), buckets)
+
+    def _commit(self, version: int, contents: _Contents) -> None:
+        """A bucket in which every arriving row lost has got no piece after all."""
+        made = set(Location(self.spark, self._changes.folder(version)).children())
+        buckets = [
+            [piece for piece in pieces if piece.version < version or f"bucket={piece.bucket}" in made]
+            for pieces in contents.buckets
+        ]
+        self._contents_file(version).write_text(json.dumps({"schema": contents.schema.jsonValue(), "buckets": buckets}))
+        self._changes.mark_complete(version)
+
+
+def _require_fit(rows: DataFrame, stored: StructType) -> None:
+    if reserved := sorted({"version", "bucket", "change", "changed_in"}.intersection(rows.columns)):
+        raise InputError(f"The stored table uses the column names {reserved} itself")
+    types = {field.name: field.dataType.simpleString() for field in stored}
+    if retyped := [name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type]:
+        raise InputError(f"The columns {retyped} have another type than in the stored table")
+
 
 class RunningTotals(VersionedTable):
     """The sums of ``counts`` by ``groups`` over an :class:`UpsertTable`, kept from its changes alone.
 
-    Each version carries the number of the last merge that it includes, so no change is counted twice or
-    missed, wherever a run stopped. A group is dropped when its first count falls to zero.
+    Each version includes exactly the merges up to its own number, so no change is counted twice or missed,
+    wherever a run stopped. A group is dropped when its first count falls to zero.
     """
 
     def __init__(
@@ -151,10 +249,10 @@ class RunningTotals(VersionedTable):
         precedence: Sequence[str],
         groups: Sequence[str],
         counts: Sequence[str],
-        compact_every: int = COMPACT_EVERY,
+        **layout: int,
     ) -> None:
         super().__init__(spark, f"{root}/totals")
-        self.rows = UpsertTable(spark, f"{root}/rows", key, precedence, compact_every, log_superseded=True)
+        self.rows = UpsertTable(spark, f"{root}/rows", key, precedence, log_superseded=True, **layout)
         self.groups = groups
         self.counts = counts
 
@@ -164,12 +262,9 @@ class RunningTotals(VersionedTable):
 
     def catch_up(self) -> None:
         """Add what new winners contribute, and take back what the rows they superseded had added."""
-        included, merged = self.version, self.rows.version
-        if included == merged:
-            return
-        signed = (f"if(change = 'superseded', -{name}, {name}) AS {name}" for name in self.counts)
-        entries = self.rows.changes_after(included).selectExpr(*self.groups, *signed)
-        if included:
-            entries = entries.unionByName(self.latest())
-        totals = entries.groupBy(*self.groups).agg(*summed(*self.counts))
-        self.commit(merged, totals.where(f"{self.counts[0]} != 0"))
+        signed = [f"if(change = 'superseded', -{name}, {name}) AS {name}" for name in self.counts]
+        for included in range(self.version, self.rows.version):
+            entries = self.rows.changes_after(included, included + 1).selectExpr(*self.groups, *signed)
+            if included:
+                entries = entries.unionByName(self.latest())
+            self.commit(entries.groupBy(*self.groups).agg(*summed(*self.counts)).where(f"{self.counts[0]} != 0"))

@@ -31,9 +31,9 @@ def follow_landed_extracts(
                 extracts.report_skipped()
             rows = {raw: extracts.records(columns), quarantine: extracts.skipped()}
             behind = [table for table in rows if table.version <= batch_no]
-            concurrently(spark, lambda table: table.commit(batch_no + 1, rows[table]), behind)
+            concurrently(spark, lambda table: table.commit(rows[table]), behind)
 
-    watch.run(scanned_lines(watch.text(spark, pattern), dialect), f"{root}/progress", load)
+    watch.run(scanned_lines(watch.text(spark, pattern)), f"{root}/progress", load)
     if not raw.version:
         return spark.createDataFrame([], f"{text_columns(columns)}, source_file string, row_no bigint")
     return raw.read(range(1, raw.version + 1)).drop("version")

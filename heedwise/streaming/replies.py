@@ -6,32 +6,29 @@ from pyspark.sql import functions as F
 from heedwise.functions.generated import reply_status
 from heedwise.schemas import REPLIES
 from heedwise.sinks.output import Output
-from heedwise.sinks.upserts import RunningTotals
+from heedwise.sinks.upserts import VersionedTable
 from heedwise.streaming.watch import Watch
 
-_TALLIES = {
-    "replies": "1L",
-    "ok_replies": "bigint(status = 'ok')",
-    "missing_replies": "bigint(status = 'missing')",
-    "error_replies": "bigint(status = 'error')",
-}
-
 
 def follow_reply_health(watch: Watch, output: Output) -> DataFrame:
     """Keep the counts of usable, missing and failed replies per day and kind, and return the latest.
 
-    The ids seen so far are stored, without their texts, so a repeat is recognised however late it comes.
+    Spark's state holds the ids seen so far, without their texts, so a repeat is recognised however late it comes.
     """
     root = output.path("reply_health")
-    daily = RunningTotals(
-        output.spark, root, key="reply_id", precedence=["day"], groups=["day", "reply_kind"], counts=list(_TALLIES)
-    )
-    screened = watch.parquet(output.spark, REPLIES).withColumn("status", reply_status(F.col("reply_text")))
-    entries = screened.selectExpr(
+    table = VersionedTable(output.spark, f"{root}/totals")
+    screened = watch.parquet(output.spark, REPLIES).select(
         "reply_id",
-        "date(received_at) AS day",
+        F.to_date("received_at").alias("day"),
         "reply_kind",
-        *(f"{tally} AS {name}" for name, tally in _TALLIES.items()),
+        reply_status(F.col("reply_text")).alias("status"),
+    )
+    tallies = (F.count_if(F.col("status") == name).alias(f"{name}_replies") for name in ("ok", "missing", "error"))
+    per_day = screened.dropDuplicates(["reply_id"]).groupBy("day", "reply_kind")
+    watch.run(
+        per_day.agg(F.count("*").alias("replies"), *tallies),
+        f"{root}/progress",
+        lambda daily, _: table.commit(daily),
+        output_mode="complete",
     )
-    watch.run(entries, f"{root}/progress", lambda batch, _: daily.merge(batch))
-    return daily.latest().withColumn("failure_rate", F.expr("(missing_replies + error_replies) / replies"))
+    return table.latest().withColumn("failure_rate", F.expr("(missing_replies + error_replies) / replies"))

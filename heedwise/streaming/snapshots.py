@@ -1,6 +1,6 @@
 """The clean table, the monthly KPIs and the alerts, each kept current from a stream of snapshots."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from heedwise.config import Config
 from heedwise.operators.anomalies import latest_month_alerts
 from heedwise.operators.cleaning import describe
-from heedwise.operators.dedup import LAST_STATUS, with_parsed_dates
+from heedwise.operators.dedup import LAST_STATUS, input_order, precedence, with_parsed_dates
 from heedwise.operators.kpis import kpi_table
 from heedwise.operators.type_map import is_actionable
 from heedwise.plans.incremental import count_entries, kpi_counts, winners_table
-from heedwise.schemas import SNAPSHOT_COLUMNS, SNAPSHOTS
+from heedwise.schemas import EXTRACT_COLUMNS, ORIGIN_TYPES, typed_columns
 from heedwise.sinks.output import Output
 from heedwise.sinks.upserts import VersionedTable
 from heedwise.sources.parquet import with_origin
@@ -28,16 +28,19 @@ def follow_clean_table(
 ) -> DataFrame:
     """Upsert each batch's cleaned snapshots, and return the clean table as it then stands.
 
-    A winner that is not actionable stays stored but hidden, so that a losing snapshot which arrives later
-    cannot bring its suggestion back.
+    Spark's state holds each suggestion's winner, so a batch only writes to the table and never reads it. A winner
+    that is not actionable stays stored but hidden, and a loser that arrives later cannot bring it back.
     """
     cleaning, root = config.cleaning, output.path(LIVE_SUGGESTIONS)
     table = winners_table(output.spark, root, cleaning)
+    dated = with_parsed_dates(_arriving(output.spark, watch, config), cleaning)
+    best = F.max_by(F.struct("*"), F.struct(*precedence(dated, cleaning)))
+    winners = dated.groupBy(cleaning.key).agg(best.alias("winner")).select("winner.*")
 
     def upsert(batch: DataFrame, _: int) -> None:
-        table.merge(describe(with_parsed_dates(batch, cleaning), type_map, cleaning))
+        table.merge(describe(batch, type_map, cleaning), known_to_win=True)
 
-    watch.run(_arriving(output.spark, watch, SNAPSHOT_COLUMNS), f"{root}/progress", upsert)
+    watch.run(winners, f"{root}/progress", upsert, output_mode="update")
     return live_clean_table(output, config)
 
 
@@ -73,8 +76,11 @@ def follow_alerts(watch: Watch, type_map: DataFrame | None, output: Output, conf
     return still_on()
 
 
-def _arriving(spark: SparkSession, watch: Watch, columns: Sequence[str]) -> DataFrame:
-    return with_origin(watch.parquet(spark, SNAPSHOTS)).select(*columns)
+def _arriving(spark: SparkSession, watch: Watch, config: Config) -> DataFrame:
+    """The usual and the configured columns, as text unless ``stream_columns`` gives them another type."""
+    types = dict.fromkeys([*EXTRACT_COLUMNS, *config.cleaning.counted, *config.cleaning.stripped], "string")
+    types |= ORIGIN_TYPES | config.stream_columns
+    return with_origin(watch.parquet(spark, typed_columns(types)))
 
 
 def _alert_states(before: DataFrame, now: DataFrame) -> DataFrame:
@@ -98,9 +104,8 @@ def _follow_counts(
 
     def update(batch: DataFrame, _: int) -> None:
         counts.merge(count_entries(batch, type_map, cleaning))
-        published.commit(counts.version, derive(counts.latest()))
+        published.commit(derive(counts.latest()))
 
     # A batch is handed over with all the stream's columns, so the unused ones are dropped beforehand.
-    used = {cleaning.key, cleaning.product, cleaning.type_key, *cleaning.dates, *cleaning.flags}
-    columns = [name for name in SNAPSHOT_COLUMNS if name in used or name in cleaning.input_order]
-    watch.run(_arriving(spark, watch, columns), f"{root}/progress", update)
+    arriving = _arriving(spark, watch, config)
+    watch.run(arriving.select(*cleaning.counted, *input_order(arriving, cleaning)), f"{root}/progress", update)

@@ -32,11 +32,17 @@ class Watch:
         """The lines of the files whose names match."""
         return self._reader(spark, pattern).text(literal_path(self.folder))
 
-    def run(self, stream: DataFrame, progress_folder: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+    def run(
+        self,
+        stream: DataFrame,
+        progress_folder: str,
+        on_batch: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+    ) -> None:
         """Hand each batch and its number to ``on_batch``, resuming from the progress saved in the folder."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress_folder)
-        query = writer.trigger(**trigger).start()
+        query = writer.outputMode(output_mode).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -4,9 +4,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from heedwise.config import Cleaning, Config
 from heedwise.operators.kpis import kpi_table, outcome_counts
 from heedwise.queries.folder import DataFolder
-from heedwise.schemas import REPLIES, SNAPSHOTS
+from heedwise.schemas import REPLIES, SNAPSHOTS, typed_columns
 from heedwise.streaming.extracts import follow_landed_extracts
 from heedwise.streaming.replies import follow_reply_health
 from heedwise.streaming.snapshots import follow_alerts, follow_clean_table, follow_monthly_kpis
@@ -17,12 +18,12 @@ from tests.support import ACCEPTED, assert_same_rows, snapshot, tuples, type_map
 class StopsBeforeSavingProgress(Watch):
     """Fails once a batch has been written, so that the next run has to replay it."""
 
-    def run(self, stream, progress_folder, on_batch):
+    def run(self, stream, progress_folder, on_batch, **options):
         def write_and_stop(batch, number):
             on_batch(batch, number)
             raise InterruptedError("stopped by the test")
 
-        super().run(stream, progress_folder, write_and_stop)
+        super().run(stream, progress_folder, write_and_stop, **options)
 
 
 @pytest.fixture
@@ -64,6 +65,18 @@ def test_a_lake_is_watched_without_its_backups(spark, arrivals, output):
     assert tuples(clean, "rep_id", "generated_date", "row_no") == [("last", date(2025, 1, 6), 2)]
 
 
+def test_streams_read_typed_and_further_columns(spark, arrivals, output):
+    types = {"sugg_posted_date": "timestamp", "actioned_vod__c": "double", "channel": "int"}
+    config = Config(stream_columns=types, cleaning=Cleaning(key="own_id"))
+    posted = datetime(2025, 2, 1, 0, 30)
+    schema = f"own_id string, prod_name string, {typed_columns(types)}"
+    write_parquet(arrivals / "1.parquet", schema, [("a", "GB_ALPHA", posted, 1.0, 7)])
+    clean = follow_clean_table(Watch(str(arrivals)), None, output, config)
+    assert tuples(clean, "own_id", "sugg_posted_date", "is_accepted", "channel") == [("a", posted, 1, 7)]
+    monthly = follow_monthly_kpis(Watch(str(arrivals)), None, output, config)
+    assert tuples(monthly, "country", "month", "accept_count") == [("GB", "2025-02", 1)]
+
+
 def test_alerts_are_raised_kept_and_cleared(spark, arrivals, output):
     write_parquet(
         arrivals / "1.parquet", SNAPSHOTS, [snapshot(code, prod_name=code, row_no=1) for code in ("GB", "FR")]
