@@ -5,7 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heedwise.filesystem import Location
+from heedwise.filesystem import Location, count_input_files
 from heedwise.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -18,10 +18,10 @@ def as_lookup(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     A larger table is computed beforehand instead. Spark can split the overloaded partitions of a join,
     but only if no aggregation lies between the join and the shuffle of either side.
     """
-    files = table.inputFiles()
+    files = count_input_files(table)
     if not files:
         return table
-    if len(files) <= MAX_MEASURED_FILES:
-        if sum(Location(table.sparkSession, unquote(uri)).size() for uri in files) <= max_bytes:
+    if files <= MAX_MEASURED_FILES:
+        if sum(Location(table.sparkSession, unquote(uri)).size() for uri in table.inputFiles()) <= max_bytes:
             return F.broadcast(table)
     return checkpoint(table)

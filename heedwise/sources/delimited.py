@@ -3,7 +3,8 @@
 Spark's CSV reader does not fit them: it aligns files by position, so a reordered header would swap
 columns; it cannot tell a surplus empty field from none; and it does not number lines. The files are
 therefore scanned as plain lines and split by column expressions. A large file is still read in parallel
-blocks, and one summary row per block carries the header and the line count to the blocks after it.
+blocks. A first pass counts each block's lines and notes the headers; the second splits the lines, straight
+from the files. No copy of the text is made.
 """
 
 import codecs
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from heedwise.config import Dialect, Source
 from heedwise.errors import ConfigError, InputError
+from heedwise.filesystem import with_fixed_blocks
 from heedwise.functions.text import decode_uri, folder_of, is_blank, matches_glob
 from heedwise.operators.groups import with_row_number
 from heedwise.operators.joins import as_lookup
@@ -31,17 +33,15 @@ NULL_TOKENS = (
 )
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_BLOCK = 250_000
+MAX_COLUMNS = 10_000
 
-# A quote that stays open for more lines than this is a fault in the file, and fails the read.
-MAX_LINE_BREAKS = 10_000
 
-
-def scanned_lines(text_scan: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
-    """Decode a batch or streaming ``text`` scan, and note the file and block of each line."""
+def scanned_lines(text_scan: DataFrame) -> DataFrame:
+    """The bytes of each line of a batch or streaming ``text`` scan, with its file and block."""
     return text_scan.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        _decode(F.col("value"), dialect.encoding).alias("line_text"),
+        F.col("value").cast("binary").alias("line_bytes"),
     )
 
 
@@ -60,13 +60,24 @@ def _decode(raw: Column, encoding: str) -> Column:
     return decoded if wanted == latin_1 else F.translate(decoded, latin_1[128:], wanted[128:])
 
 
-def split_fields(line: Column, dialect: Dialect = Dialect()) -> Column:
-    """A line's fields, empty ones included. A quoted field may hold separators and doubled quotes."""
+def _patterns(dialect: Dialect) -> tuple[str, str]:
+    """A quoted field, and any field together with the separator after it."""
     separator, quote = re.escape(dialect.separator), re.escape(dialect.quote)
     quoted = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
-    written = F.regexp_extract_all(
-        F.concat(line, F.lit(dialect.separator)), F.lit(f"({quoted}|[^{separator}]*+){separator}")
-    )
+    return quoted, f"({quoted}|[^{separator}]*+){separator}"
+
+
+def count_fields(line: Column, dialect: Dialect = Dialect()) -> Column:
+    """The number of :func:`split_fields`, without making them."""
+    matches = F.regexp_count(F.concat(line, F.lit(dialect.separator)), F.lit(_patterns(dialect)[1]))
+    separators = F.length(line) - F.length(F.replace(line, F.lit(dialect.separator)))
+    return F.when(line.contains(dialect.quote), matches).otherwise(separators + 1)
+
+
+def split_fields(line: Column, dialect: Dialect = Dialect()) -> Column:
+    """A line's fields, empty ones included. A quoted field may hold separators and doubled quotes."""
+    separator, (quoted, any_field) = re.escape(dialect.separator), _patterns(dialect)
+    written = F.regexp_extract_all(F.concat(line, F.lit(dialect.separator)), F.lit(any_field))
 
     def unquote(field: Column) -> Column:
         inside = F.substr(field, F.lit(2), F.length(field) - 2)
@@ -82,6 +93,33 @@ def _in_blocks(numbered_lines: DataFrame) -> DataFrame:
     )
 
 
+def _summarize_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each block's ``header``, the ``offset`` from its positions to line numbers, and its over-long lines."""
+    line = F.col("line_text")
+    widths = lines.groupBy("file", "block", F.when(~is_blank(line), count_fields(line, dialect)).alias("width")).agg(
+        F.count("*").alias("lines"),
+        F.min("position").alias("first_position"),
+        F.min_by(line, "position").alias("first_line"),
+        # With an aggregate of this kind present, Spark hashes the lines instead of sorting their text.
+        F.mode("block").alias("start"),
+    )
+    in_file = Window.partitionBy("file").orderBy("start")
+    lines_before = F.zeroifnull(F.sum("lines").over(in_file.rangeBetween(Window.unboundedPreceding, -1)))
+    placed = widths.withColumns(
+        {
+            "header_text": F.first("first_line").over(Window.partitionBy("file").orderBy("start", "first_position")),
+            "offset": lines_before - F.min("first_position").over(in_file.rangeBetween(0, 0)) + 1,
+        }
+    ).withColumn("header", split_fields(F.ltrim("header_text", F.lit(BYTE_ORDER_MARK)), dialect))
+    too_long = F.col("width") > F.size("header")
+    return placed.groupBy("file", "block", "offset", "header").agg(
+        decode_uri(F.substring_index("file", "/", -1)).alias("source_file"),
+        folder_of("file").alias("source_folder"),
+        F.sum(F.when(too_long, F.col("lines"))).alias("skipped"),
+        F.min(F.when(too_long, F.col("first_position") + F.col("offset"))).alias("first_skipped"),
+    )
+
+
 class TextExtracts:
     """The lines of a set of extracts, split and matched with their file's header, its first line."""
 
@@ -89,31 +127,17 @@ class TextExtracts:
         """``lines`` has ``file`` (a URI), ``block``, ``position`` within the block and ``line_text``."""
         self.dialect = dialect
         self._lines = lines
-        blocks = lines.groupBy("file", "block").agg(
-            F.count("*").alias("lines"),
-            F.min("position").alias("first_position"),
-            F.min_by("line_text", "position").alias("first_line"),
-        )
-        so_far = Window.partitionBy("file").orderBy("block")
-        lines_before = F.sum("lines").over(so_far) - F.col("lines")
-        header = F.ltrim(F.first("first_line").over(so_far), F.lit(BYTE_ORDER_MARK))
-        summaries = blocks.withColumn("header_text", header).select(
-            "file",
-            "block",
-            decode_uri(F.substring_index("file", "/", -1)).alias("source_file"),
-            folder_of("file").alias("source_folder"),
-            (lines_before - F.col("first_position") + 1).alias("offset"),
-            split_fields(F.col("header_text"), dialect).alias("header"),
-        )
-        self._blocks = spill(summaries, f"{work_folder}/blocks")
+        self._blocks = spill(_summarize_blocks(lines, dialect), f"{work_folder}/blocks")
 
     @classmethod
     def from_scan(
         cls, scanned: DataFrame, dialect: Dialect = Dialect(), work_folder: str | None = None
     ) -> "TextExtracts":
-        """From :func:`scanned_lines`. Positions are stored once, since another scan may cut other blocks."""
+        """From :func:`scanned_lines`. The files must stay as they are until the records have been used."""
         work_folder = work_folder or new_folder(scanned.sparkSession, "extracts")
-        lines = spill(scanned.withColumn("position", F.monotonically_increasing_id()), f"{work_folder}/lines")
+        lines = with_fixed_blocks(scanned.withColumn("position", F.monotonically_increasing_id())).select(
+            "file", "block", "position", _decode(F.col("line_bytes"), dialect.encoding).alias("line_text")
+        )
         extracts = cls(lines, dialect, work_folder)
         if not dialect.multiline:
             return extracts
@@ -130,7 +154,10 @@ class TextExtracts:
 
     def column_names(self) -> list[str]:
         """Every name that occurs in a header: the usual columns in their order, then any others."""
-        names = {row.name for row in self._blocks.select(F.explode("header").alias("name")).distinct().collect()}
+        found = self._blocks.select(F.explode("header").alias("name")).distinct().limit(MAX_COLUMNS + 1)
+        names = {row.name for row in found.collect()}
+        if len(names) > MAX_COLUMNS:
+            raise InputError(f"The first lines hold over {MAX_COLUMNS} names. Are they headers? See dialect.columns")
         others = names - {*EXTRACT_COLUMNS, "", "source_file", "source_folder", "row_no"}
         return [*(name for name in EXTRACT_COLUMNS if name in names), *sorted(others)]
 
@@ -154,9 +181,9 @@ class TextExtracts:
 
     def report_skipped(self) -> int:
         """Count the :meth:`skipped` lines, and log them or fail as the dialect's policy says."""
-        count = self.skipped().count()
+        tallies = ("zeroifnull(sum(skipped))", "min(struct(source_file, first_skipped AS row_no))")
+        count, first = self._blocks.where("skipped > 0").selectExpr(*tallies).first()
         if count and self.dialect.on_bad_lines == "error":
-            first = self.skipped().orderBy("source_file", "row_no").first()
             raise InputError(
                 f"{count} lines have more fields than their header, "
                 f"starting with line {first.row_no} of {first.source_file}"
@@ -191,10 +218,8 @@ class TextExtracts:
         spans = turns.groupBy("file", F.expr("(turn + 1) DIV 2")).agg(
             F.min("position").alias("opened"), F.max("position").alias("closed")
         )
-        if stray := spans.where(f"closed - opened NOT BETWEEN 1 AND {MAX_LINE_BREAKS}").first():
-            raise InputError(
-                f"The quote in line {stray.opened} of {stray.file} is not closed within {MAX_LINE_BREAKS} lines"
-            )
+        if stray := spans.where("closed = opened").first():
+            raise InputError(f"The quote in line {stray.opened} of {stray.file} is never closed")
         members = spans.selectExpr("file", "opened", "explode(sequence(opened, closed)) AS position")
         records = (
             lines.join(members, ["file", "position"], "left")

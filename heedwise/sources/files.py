@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heedwise.config import Dialect, Source
 from heedwise.errors import NoFilesError
-from heedwise.filesystem import Location, literal_path
+from heedwise.filesystem import Location, input_files, literal_path
 from heedwise.functions.text import decode_uri, folder_of
 from heedwise.sources import parquet
 from heedwise.sources.delimited import TextExtracts, scanned_lines
@@ -15,36 +15,47 @@ from heedwise.sources.delimited import TextExtracts, scanned_lines
 
 def read_files(spark: SparkSession, source: Source, dialect: Dialect = Dialect()) -> DataFrame:
     """All matching files as one table: ``.parquet`` files as Parquet, any others as delimited text."""
-    paths = [unquote(uri) for uri in _scan(spark, source).inputFiles()]
-    if not paths:
-        raise NoFilesError(f"No file in {source.path} matches {source.pattern}")
-    parquet_paths = sorted(path for path in paths if path.endswith(parquet.SUFFIX))
+    files, is_parquet = input_files(_scan(spark, source)), F.col("uri").endswith(parquet.SUFFIX)
+    parquet_files, has_text = files.where(is_parquet), not files.where(~is_parquet).isEmpty()
 
     tables = []
-    if len(parquet_paths) < len(paths):
+    if has_text:
         extracts = open_text_files(spark, source, dialect)
         extracts.report_skipped()
         tables.append(extracts.records(dialect.columns, with_folder=source.recursive))
-    if parquet_paths:
+    if not parquet_files.isEmpty():
+        # Only a pattern that matches both kinds makes it necessary to name the files one by one.
+        paths = [unquote(file.uri) for file in parquet_files.collect()] if has_text else [source.path]
         folder = {"source_folder": folder_of("_metadata.file_path")} if source.recursive else {}
-        tables.append(parquet.read_extracts(spark, parquet_paths, **folder))
+        tables.append(parquet.read_extracts(spark, paths, source.pattern, source.recursive, **folder))
+    if not tables:
+        raise NoFilesError(f"No file in {source.path} matches {source.pattern}")
     return parquet.union_by_name(tables)
 
 
 def open_text_files(spark: SparkSession, source: Source, dialect: Dialect = Dialect()) -> TextExtracts:
     """The matching files that are not Parquet, if there are any."""
     text_files = _scan(spark, source).where(~F.col("_metadata.file_name").endswith(parquet.SUFFIX))
-    return TextExtracts.from_scan(scanned_lines(text_files, dialect), dialect)
+    return TextExtracts.from_scan(scanned_lines(text_files), dialect)
 
 
 def list_objects(spark: SparkSession, root: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
-    """The non-empty, visible files under ``root`` as a store listing. No file is opened."""
+    """The visible files under ``root`` as a store listing. No file is opened.
+
+    Spark lists a file of zero bytes but gives no row for it, so such a file has no ``modified_at``.
+    """
     files = _reader(spark, root, pattern, recursive).format("binaryFile").load(literal_path(root))
-    absolute = decode_uri(F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", ""))
     root_length = len(Location(spark, root).absolute_path().rstrip("/"))
-    return files.select(
-        F.substr(absolute, F.lit(root_length + 2)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
+
+    def keyed(rows: DataFrame, uri: str, *values: str) -> DataFrame:
+        absolute = decode_uri(F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", ""))
+        return rows.select(F.substr(absolute, F.lit(root_length + 2)).alias("object_key"), *values)
+
+    filled = keyed(files, "_metadata.file_path", "length", "modificationTime")
+    listed = keyed(input_files(files), "uri").join(filled, "object_key", "left")
+    return listed.select(
+        "object_key",
+        F.zeroifnull("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
 

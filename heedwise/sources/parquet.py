@@ -1,16 +1,21 @@
 """Parquet tables and extracts, and putting tables of different layouts together."""
 
-from collections.abc import Sequence
-from contextlib import suppress
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedwise.errors import InputError, NoFilesError
-from heedwise.filesystem import literal_path
+from heedwise.filesystem import Location, input_files, literal_path
+from heedwise.functions.dates import utc_clock
 from heedwise.functions.text import column, decode_uri
 
 SUFFIX = ".parquet"
@@ -29,28 +34,54 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], **options: str | boo
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of snapshots. If it does not name each row's origin, that is taken from its files."""
-    rows = read_parquet(spark, [path])
-    return rows if {"source_file", "row_no"} <= set(rows.columns) else with_origin(rows)
+    """Read a table of snapshots, with the columns of all its files, and with each row's origin."""
+    partitioned = {"basePath": path} if Location(spark, path).is_folder() else {}
+    origin, scans = {"source_file", "row_no"}, scan_layouts(spark, [path], **partitioned)
+    return union_by_name([rows if origin <= set(rows.columns) else with_origin(rows) for rows in scans])
 
 
-def read_extracts(spark: SparkSession, paths: Sequence[str], **origin: Column) -> DataFrame:
-    """Read the ``.parquet`` files at or under ``paths`` as one table, whatever columns each has.
+def read_extracts(
+    spark: SparkSession, paths: Sequence[str], pattern: str = f"*{SUFFIX}", recursive: bool = True, **origin: Column
+) -> DataFrame:
+    """Read the matching Parquet files at or under ``paths`` as one table, whatever columns each has.
 
-    Columns are matched by name and keep their types; those that a file lacks are null. If a column's type
-    differs between the paths, they are halved until each part agrees, and that column becomes text.
+    Columns are matched by name and keep their types; those that a file lacks are null. A column whose type
+    differs between files becomes text.
     """
+    scans = scan_layouts(spark, paths, recursiveFileLookup=recursive, pathGlobFilter=pattern)
+    return union_by_name([with_origin(rows, **origin) for rows in scans])
+
+
+def scan_layouts(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> list[DataFrame]:
+    """One scan with the columns of all files, or, if their types disagree, one for the files of each layout."""
     try:
-        rows = read_parquet(spark, paths, mergeSchema=True, recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
+        return [read_parquet(spark, paths, mergeSchema=True, **options)]
     except Py4JJavaError as error:
-        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-        middle, halves = len(paths) // 2, []
-        for half in (paths[:middle], paths[middle:]):
-            with suppress(NoFilesError):
-                halves.append(read_extracts(spark, half, **origin))
-        return union_by_name(halves)
-    return with_origin(rows, **origin)
+    files = input_files(spark.read.options(**options).text(list(map(literal_path, paths))))
+    return [read_parquet(spark, alike, **options) for alike in _by_layout(files)]
+
+
+def _by_layout(files: DataFrame) -> Iterable[list[str]]:
+    """Executors read the footers. Spark then reads one of each kind, and any on a store that Arrow cannot open."""
+
+    def layout(uri: str) -> str:
+        try:
+            store, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            return repr(list(pq.read_metadata(path, filesystem=store).schema))
+        except (OSError, pa.ArrowException):
+            return uri
+
+    @F.arrow_udf("string")
+    def layouts(uris: pa.Array) -> pa.Array:
+        return pa.array(map(layout, uris.to_pylist()), pa.string())
+
+    by_schema = defaultdict(list)
+    for _, uris in sorted(files.groupBy(F.md5(layouts("uri"))).agg(F.collect_list("uri")).collect()):
+        paths = list(map(unquote, uris))
+        by_schema[read_parquet(files.sparkSession, paths[:1]).schema] += paths
+    return by_schema.values()
 
 
 def with_origin(scan: DataFrame, **origin: Column) -> DataFrame:
@@ -65,11 +96,11 @@ def with_origin(scan: DataFrame, **origin: Column) -> DataFrame:
 
 
 def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables by column name. A column whose type differs between them becomes text."""
+    """Stack tables by column name. A column whose type differs between them, other than in width, becomes text."""
     types: dict[str, set[str]] = {}
     for table in tables:
         for name, data_type in table.dtypes:
-            types.setdefault(name, set()).add(data_type)
+            types.setdefault(name, set()).add("bigint" if data_type.endswith("int") else data_type)
 
     def aligned(table: DataFrame) -> DataFrame:
         mixed = {name: _as_text(name, data_type) for name, data_type in table.dtypes if len(types[name]) > 1}
@@ -79,6 +110,6 @@ def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def _as_text(name: str, data_type: str) -> Column:
-    # A true flag must stay set, and the text "true" is not a number.
-    value = column(name).cast("int") if data_type == "boolean" else column(name)
-    return value.cast("string")
+    """A true flag must stay a number, and a moment must not move with the session's zone."""
+    value = column(name)
+    return {"boolean": value.cast("int"), "timestamp": utc_clock(value)}.get(data_type, value).cast("string")

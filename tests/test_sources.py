@@ -16,7 +16,7 @@ from heedwise.sources.files import list_objects, read_files
 from heedwise.sources.inputs import Inputs
 from heedwise.sources.lake import read_lake
 from heedwise.sources.lookups import read_lookup
-from heedwise.sources.parquet import read_extracts
+from heedwise.sources.parquet import read_extracts, read_table
 from tests.support import assert_same_rows, files_under, settings, tuples, write_parquet
 
 JANUARY = Period(date(2025, 1, 1), date(2025, 1, 31))
@@ -97,6 +97,21 @@ def test_quoted_line_breaks_survive_across_blocks(spark, tmp_path):
         read_folder(spark, tmp_path, Dialect(multiline=True))
 
 
+def test_a_quoted_field_may_have_any_number_of_lines(spark, tmp_path):
+    essay = "line\n" * 20_000
+    (tmp_path / "notes.txt").write_text(f'a|b\n"{essay}"|end\nnext|row\n')
+    assert tuples(read_folder(spark, tmp_path, Dialect(multiline=True)), "a", "b") == [(essay, "end"), ("next", "row")]
+
+
+def test_lines_are_split_once_and_not_copied(spark, tmp_path, capsys):
+    (tmp_path / "a.txt").write_text("guid|rep_id\n" + "".join(f"{number}|x\n" for number in range(50_000)) + "1|2|3")
+    records = read_folder(spark, tmp_path)
+    records.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+    assert spark.read.parquet(*records.inputFiles()).count() == 1
+    assert records.count() == 50_000
+
+
 def test_other_encodings_and_compressed_files(spark, tmp_path):
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress("guid\n5 € – café".encode("cp1252")))
     assert tuples(read_folder(spark, tmp_path, Dialect(encoding="cp1252")), "guid") == [("5 € – café",)]
@@ -167,6 +182,30 @@ def test_a_column_that_changes_its_type_in_the_lake_becomes_text(spark, tmp_path
     assert tuples(rows, "response_date") == [("01/02/2025",), ("2025-01-03 04:00:00",), ("junk",)]
 
 
+def test_files_of_one_export_may_disagree_on_types(spark, tmp_path):
+    # In the session's zone, this clock time is skipped by daylight saving.
+    moment = datetime(2025, 3, 9, 2, 30, 0, 123_456)
+    layouts = {"string": ("string", str(moment), "1"), "timestamp": ("double", moment, 1.0)}
+    layouts |= {"timestamp_ntz": ("bigint", moment, 1)}
+    for date_type, (flag_type, *values) in layouts.items():
+        schema = f"guid string, response_date {date_type}, actioned_vod__c {flag_type}"
+        for copy in "ab":
+            path = tmp_path / "generated_date=2025-01-06" / f"{date_type} {copy}.parquet"
+            write_parquet(path, schema, [(date_type, *values)])
+    clean = clean_rows(Inputs(spark, Config(sources={"lake": Source("lake", str(tmp_path))})))
+    assert tuples(clean, "guid", "response_date", "is_accepted", "source_file") == [
+        (name, moment, 1, f"{name} b.parquet") for name in layouts
+    ]
+
+
+@pytest.mark.parametrize(("key_type", "key"), [("string", "2"), ("int", 2)])
+def test_a_table_keeps_a_column_that_only_a_later_file_has(spark, tmp_path, key_type, key):
+    write_parquet(tmp_path / "week=1/a.parquet", "guid string", [("1",)])
+    write_parquet(tmp_path / "week=2/a.parquet", f"guid {key_type}, actioned_vod__c string", [(key, "1")])
+    rows = read_table(spark, str(tmp_path))
+    assert tuples(rows, "guid", "week", "actioned_vod__c") == [("1", 1, None), ("2", 2, "1")]
+
+
 def test_the_lake_gives_only_the_data_files_of_the_period(spark, lake_dir):
     assert tuples(read_lake(spark, lake_dir, JANUARY)) == [
         (None, date(2025, 1, 1), "a.parquet", 2),
@@ -222,4 +261,6 @@ def test_a_missing_lookup_or_column_fails_clearly(spark, tmp_path):
 def test_a_folder_can_be_listed_like_a_store(spark, tmp_path):
     (tmp_path / "reports" / "G B").mkdir(parents=True)
     (tmp_path / "reports" / "G B" / "deck+1.pptx").write_bytes(b"12345")
-    assert tuples(list_objects(spark, f"{tmp_path}/"), "object_key", "size_bytes") == [("reports/G B/deck+1.pptx", 5)]
+    (tmp_path / "empty é.txt").touch()
+    listed = tuples(list_objects(spark, f"{tmp_path}/"), "object_key", "size_bytes")
+    assert listed == [("empty é.txt", 0), ("reports/G B/deck+1.pptx", 5)]
