@@ -4,17 +4,17 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 import heedwise
-from heedwise.commands import COMMANDS
+from heedwise.commands import COMMANDS, FROM_SAVED_RUN
 from heedwise.config import Config, Period, Source, load_config
 from heedwise.errors import ConfigError, HeedwiseError
-from heedwise.queries.catalog import QUERIES
+from heedwise.queries.catalog import QUERIES, Queries
 from heedwise.session import build_session
 from heedwise.sinks.output import Output
 from heedwise.sources.inputs import Inputs
@@ -24,9 +24,9 @@ from heedwise.workspace import end_run, shared_folder
 LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS, queries: Queries = QUERIES) -> int:
     """Run one command and return the exit status. A known failure is one line on standard error."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs, queries).parse_args(argv)
     try:
         arguments.run(arguments)
     except HeedwiseError as error:
@@ -35,15 +35,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable], queries: Queries) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="heedwise", description=heedwise.__doc__)
+    parser.set_defaults(queries=queries)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         _add_job_options(commands.add_parser(name, help=job.__doc__, description=job.__doc__), job)
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=_list_queries)
     query = commands.add_parser("query", help="Run a ready-made query on a folder of input tables.")
-    query.add_argument("name", choices=QUERIES, metavar="name", help="a name shown by the list command")
+    query.add_argument("name", choices=queries, metavar="name", help="a name shown by the list command")
     query.add_argument("--data-dir", required=True, help="the folder of <table>.parquet inputs")
     query.add_argument("--output", help="save the result in this folder, rather than show its first rows")
     query.set_defaults(run=_run_query)
@@ -55,21 +56,21 @@ def _own_options(job: Callable) -> list[str]:
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    parser.set_defaults(run=_run_job)
+    parser.set_defaults(run=_run_job, source=None, start=None, end=None)
     parser.add_argument("--config", required=True, help="a YAML or JSON configuration file")
     parser.add_argument("--output", help="the output folder, instead of paths.output")
     options = _own_options(job)
     if "watch" in options:
-        parser.set_defaults(source=None, start=None, end=None)
         parser.add_argument("--watch", required=True, help="the folder in which files arrive")
         parser.add_argument("--files-per-batch", type=int, default=Watch.files_per_batch)
         parser.add_argument("--interval", help="keep running, with a batch this often, e.g. '5 minutes'")
-    else:
+    elif job not in FROM_SAVED_RUN:
         parser.add_argument("--source", action="append", help="a configured source to read; repeatable")
         parser.add_argument("--start", type=date.fromisoformat, help="the first export day, as yyyy-mm-dd")
         parser.add_argument("--end", type=date.fromisoformat, help="the last export day, as yyyy-mm-dd")
     if "country" in options:
-        parser.add_argument("--country", help="a country code in any case, or 'all' (the default)")
+        default = "that of the latest run" if job in FROM_SAVED_RUN else "all"
+        parser.add_argument("--country", help=f"a country code in any case, or 'all'; by default {default}")
     if "pattern" in options:
         parser.add_argument("--pattern", default=Source.pattern, help="the names of the files to load")
     if "append_to_log" in options:
@@ -104,7 +105,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _run_query(arguments: argparse.Namespace) -> None:
-    query = QUERIES[arguments.name]
+    query = arguments.queries[arguments.name]
     writes_files = "output_dir" in inspect.signature(query).parameters
 
     def work(spark: SparkSession) -> None:
@@ -118,7 +119,7 @@ def _run_query(arguments: argparse.Namespace) -> None:
 
 
 def _list_queries(_: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
+    for name, query in arguments.queries.items():
         print(f"{name}: {query.__doc__}")
 
 

@@ -6,9 +6,11 @@ A command's docstring is its help text, and its keyword arguments are its own op
 from pyspark.sql import DataFrame
 
 from heedwise.errors import ConfigError
-from heedwise.operators import audits, briefings, callouts, dedup, kpis, routing, type_map, usecases
-from heedwise.operators.markets import ALL_MARKETS, chosen_market
+from heedwise.models.themes import theme_ranking
+from heedwise.operators import audits, briefings, callouts, dedup, dismissals, kpis, routing, type_map, usecases
+from heedwise.operators.markets import ALL_MARKETS, PER_MARKET, chosen_market, with_market
 from heedwise.plans import analysis, deck, generation, incremental, ingest, lake, messages, requests
+from heedwise.plans.runs import Run, saved_run
 from heedwise.sinks.output import Output
 from heedwise.sources.inputs import Inputs
 from heedwise.streaming import extracts, replies, snapshots
@@ -48,37 +50,52 @@ def run_requests(inputs: Inputs, output: Output) -> None:
     requests.serve_requests(inputs, output)
 
 
-def run_deck(inputs: Inputs, output: Output) -> None:
-    """Write the datasets of every market's slide deck, from the saved clean table."""
-    clean = ingest.saved_clean_table(output)
-    outline = deck.save_deck_datasets(clean, inputs.market_names, inputs.period_label(), output, inputs.config)
-    output.parquet("deck/outline", outline)
+def run_report(inputs: Inputs, output: Output, *, country: str | None) -> None:
+    """Go from a country and a period to the data of that report: analyze, then deck."""
+    run_analysis(inputs, output, country=country)
+    run_deck(inputs, output, country=chosen_market(country))
 
 
-def run_texts(inputs: Inputs, output: Output, *, append_to_log: bool) -> None:
-    """Have every market's summaries and callout reasons written, from the saved clean table."""
-    config, counts = inputs.config, _saved_counts(inputs, output)
-    asked = generation.text_requests(_contexts(inputs, counts), _callouts(inputs, counts), config.usecases)
-    written = generation.generate(asked, output, config)
+def run_deck(inputs: Inputs, output: Output, *, country: str | None) -> None:
+    """Write the datasets of the slide decks of a saved run."""
+    deck.save_deck_datasets(saved_run(output, country), inputs.market_names, inputs.config)
+
+
+def run_themes(inputs: Inputs, output: Output, *, country: str | None) -> None:
+    """Rank the dismissal reasons of a saved run by theme."""
+    run = saved_run(output, country)
+    answered = dismissals.answered(dismissals.with_reason(kpis.outcome_counts(run.clean)), "country")
+    per_market = run.scope.own_rows(with_market(answered))
+    run.output.csv("reason_themes", theme_ranking(per_market, inputs.reason_labels, PER_MARKET, inputs.config.themes))
+
+
+def run_texts(inputs: Inputs, output: Output, *, country: str | None, append_to_log: bool) -> None:
+    """Have the summaries and callout reasons of a saved run written."""
+    written = generation.write_texts(saved_run(output, country), inputs.market_names, inputs.config)
     if append_to_log:
-        generation.as_log_rows(written).write.mode("append").parquet(config.paths.required("replies"))
+        generation.as_log_rows(written).write.mode("append").parquet(inputs.config.paths.required("replies"))
 
 
-def run_callouts(inputs: Inputs, output: Output) -> None:
-    """Put the logged reasons beside the callouts of the saved clean table."""
-    called_out = _callouts(inputs, _saved_counts(inputs, output))
-    messages.explain_callouts(called_out, inputs.replies, output, inputs.config.text_service)
+def run_callouts(inputs: Inputs, output: Output, *, country: str | None) -> None:
+    """Put the logged reasons beside the callouts of a saved run."""
+    run, config = saved_run(output, country), inputs.config
+    by_usecase = run.scope.own_rows(usecases.usecase_kpis(_counts(inputs, run)))
+    called_out = callouts.callouts(by_usecase, config.usecases, config.layout)
+    messages.explain_callouts(called_out, inputs.replies, run.output, config.text_service)
 
 
-def run_cards(inputs: Inputs, output: Output) -> None:
-    """Build the dashboard cards from the saved clean table and the logged summaries."""
-    messages.build_dashboard_cards(_saved_counts(inputs, output), inputs.replies, output)
+def run_cards(inputs: Inputs, output: Output, *, country: str | None) -> None:
+    """Build the dashboard cards from a saved run and the logged summaries."""
+    run = saved_run(output, country)
+    messages.build_dashboard_cards(run.scope.own_rows(with_market(_counts(inputs, run))), inputs.replies, run.output)
 
 
-def run_outbox(inputs: Inputs, output: Output) -> None:
-    """Draft each market's briefing message from the saved clean table. Nothing is sent."""
-    contexts, owners = _contexts(inputs, _saved_counts(inputs, output)), routing.directory(inputs.owners)
-    messages.prepare_outbox(contexts, owners, inputs.replies, inputs.store_objects, output, inputs.config.mail)
+def run_outbox(inputs: Inputs, output: Output, *, country: str | None) -> None:
+    """Draft the briefing message for each market of a saved run. Nothing is sent."""
+    run, config = saved_run(output, country), inputs.config
+    period, owners = run.scope.label("period_label"), routing.directory(inputs.owners)
+    contexts = briefings.contexts(_counts(inputs, run), inputs.market_names, period, config.usecases)
+    messages.prepare_outbox(contexts, owners, inputs.replies, inputs.store_objects, run.output, config.mail)
 
 
 def run_publish(inputs: Inputs, output: Output, *, country: str | None) -> None:
@@ -137,7 +154,9 @@ COMMANDS = {
     "analyze-each": run_each_market,
     "audit": run_audit,
     "requests": run_requests,
+    "report": run_report,
     "deck": run_deck,
+    "themes": run_themes,
     "texts": run_texts,
     "callouts": run_callouts,
     "cards": run_cards,
@@ -153,18 +172,13 @@ COMMANDS = {
     "stream-replies": stream_replies,
 }
 
+# These take their period from the run that they continue.
+FROM_SAVED_RUN = (run_deck, run_themes, run_texts, run_callouts, run_cards, run_outbox)
 
-def _saved_counts(inputs: Inputs, output: Output) -> DataFrame:
-    counts = kpis.outcome_counts(ingest.saved_clean_table(output), inputs.config.usecases)
-    return checkpoint(kpis.roll_up(counts, "country", "medicine", "usecase"))
 
-
-def _contexts(inputs: Inputs, counts: DataFrame) -> DataFrame:
-    return briefings.contexts(counts, inputs.market_names, inputs.period_label(), inputs.config.usecases)
-
-
-def _callouts(inputs: Inputs, counts: DataFrame) -> DataFrame:
-    return callouts.callouts(usecases.usecase_kpis(counts), inputs.config.usecases, inputs.config.layout)
+def _counts(inputs: Inputs, run: Run) -> DataFrame:
+    counts = kpis.outcome_counts(run.clean, inputs.config.usecases)
+    return checkpoint(kpis.roll_up(counts, "country", "medicine", "usecase"))
 
 
 def _lake(inputs: Inputs) -> str:

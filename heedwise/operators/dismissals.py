@@ -76,13 +76,14 @@ def charted_reasons(dismissals: DataFrame, scope: Sequence[str] = (), layout: La
 
 def shares(dismissals: DataFrame, *keys: str) -> DataFrame:
     """Every reason's count and share within each group of ``keys``; groups with a null key are left out."""
-    counted = checkpoint(
-        dismissals.dropna(subset=list(keys))
-        .groupBy(*keys, F.col("reason").alias("reason_clean"))
-        .agg(F.sum("dismissals").alias("dismissals"))
-    )
-    totalled = with_group_totals(counted, keys, "reason_clean", answered=(F.sum, "dismissals"))
-    return totalled.selectExpr(*keys, "reason_clean", "dismissals", "dismissals / answered AS pct")
+    grouped = dismissals.dropna(subset=list(keys)).groupBy(*keys, "reason")
+    return shares_of_counted(checkpoint(grouped.agg(F.sum("dismissals").alias("dismissals"))), *keys)
+
+
+def shares_of_counted(counted: DataFrame, *keys: str) -> DataFrame:
+    """The :func:`shares` of stored dismissals that already have one row per group and reason."""
+    totalled = with_group_totals(counted, keys, "reason", answered=(F.sum, "dismissals"))
+    return totalled.selectExpr(*keys, "reason AS reason_clean", "dismissals", "dismissals / answered AS pct")
 
 
 def shares_by_each(dismissals: DataFrame, *columns: str) -> DataFrame:

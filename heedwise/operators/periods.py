@@ -5,18 +5,42 @@ with the range of periods that it wins, and the labelled counts are added up bef
 at. The cost in raw rows is the same for one period as for thousands.
 """
 
+import math
+from datetime import date, timedelta
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heedwise.config import Cleaning
-from heedwise.functions.dates import PERIOD_DASH, month_of, parse_plain_date, period_label
+from heedwise.config import Cleaning, Period
+from heedwise.functions.dates import LONG_MONTH, PERIOD_DASH, month_of, parse_plain_date, period_label
 from heedwise.operators.cleaning import describe, is_counted
 from heedwise.operators.dedup import winning_spans, with_parsed_dates
 from heedwise.operators.kpis import measures, outcome_counts, roll_up
 from heedwise.operators.markets import requested_market, with_market, with_market_names
 from heedwise.operators.spans import export_days, with_days_between
 
-_REPORT = ["market", "first_day", "last_day"]
+_REPORT = ["market", "first_interval", "last_interval"]
+_EPOCH = date(1970, 1, 1)
+
+
+class RequestCalendar(NamedTuple):
+    """The days that some request covers, and the numbers of the days on which one starts or has just ended.
+
+    No request can tell apart the days of an interval between two such ``borders``.
+    """
+
+    covered: list[Period]
+    borders: list[int]
+
+    def with_interval(self, rows: DataFrame, name: str, day: Column) -> DataFrame:
+        """Add the number of the interval in which a day lies."""
+        splits = [-math.inf, *(self.borders or [0]), math.inf]
+        intervals = Bucketizer(splits=splits, inputCol="_day", outputCol=name, handleInvalid="keep")
+        numbered = intervals.transform(rows.withColumn("_day", F.unix_date(day.cast("date")))).drop("_day")
+        return numbered.withColumn(name, F.col(name).cast("int"))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -46,22 +70,46 @@ def label_requests(requests: DataFrame, names: DataFrame) -> DataFrame:
         "market_label",
         "status",
         as_entered.otherwise(period_label(*days)).alias("period_label"),
-        as_entered.otherwise(period_label(*days, "MMMM yyyy")).alias("period_long"),
+        as_entered.otherwise(period_label(*days, LONG_MONTH)).alias("period_long"),
     )
 
 
+def request_calendar(requests: DataFrame) -> RequestCalendar:
+    """Reduce the valid requests, however many, to at most one row per calendar day."""
+    ends = "stack(2, unix_date(first_day), 1, unix_date(last_day) + 1, -1) AS (border, change)"
+    per_border = validate_requests(requests).where("status = 'ok'").selectExpr(ends).groupBy("border").sum("change")
+    changes = dict(sorted(per_border.collect()))
+    covered, start = [], None
+    for border, running in zip(changes, accumulate(changes.values())):
+        start = start or _EPOCH + timedelta(border)
+        if not running:
+            covered.append(Period(start, _EPOCH + timedelta(border - 1)))
+            start = None
+    return RequestCalendar(covered, list(changes))
+
+
 def request_kpis(
-    requests: DataFrame, snapshots: DataFrame, type_map: DataFrame | None, cleaning: Cleaning = Cleaning()
+    requests: DataFrame,
+    calendar: RequestCalendar,
+    snapshots: DataFrame,
+    type_map: DataFrame | None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
-    """The measures of each valid request, over its own market and period; nulls for all others."""
-    validated = validate_requests(requests)
-    reports = validated.where("status = 'ok'").select(*_REPORT).distinct()
-    contenders = _contenders(snapshots, type_map, F.col("generated_date"), cleaning)
+    """The measures of each valid request, over its own market and period; nulls for all others.
+
+    Each task cuts a suggestion's snapshots to one per interval of the calendar before they are shuffled.
+    """
+    validated, is_valid = validate_requests(requests), F.col("status") == "ok"
+    for end in ("first", "last"):
+        validated = calendar.with_interval(validated, f"{end}_interval", F.when(is_valid, F.col(f"{end}_day")))
+    reports = validated.where(is_valid).select(*_REPORT).distinct()
+    placed = calendar.with_interval(snapshots, "_interval", F.col("generated_date"))
+    contenders = _contenders(placed, type_map, F.col("_interval"), cleaning)
     spans = roll_up(with_market(contenders), "market", "beaten_before", "seen_on", "beaten_after")
     winning = reports.join(spans, "market").where(
-        "seen_on BETWEEN first_day AND last_day "
-        "AND (beaten_before IS NULL OR beaten_before < first_day) "
-        "AND (beaten_after IS NULL OR beaten_after > last_day)"
+        "seen_on BETWEEN first_interval AND last_interval "
+        "AND (beaten_before IS NULL OR beaten_before < first_interval) "
+        "AND (beaten_after IS NULL OR beaten_after > last_interval)"
     )
     status = F.expr("if(status = 'ok' AND total IS NULL, 'no_data', status) AS status")
     answered = validated.join(roll_up(winning, *_REPORT), _REPORT, "left")

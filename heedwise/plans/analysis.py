@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from heedwise.errors import InputError
 from heedwise.operators import kpis
 from heedwise.operators.markets import ALL_MARKETS, PER_MARKET, chosen_market, with_market
-from heedwise.plans.ingest import CLEAN_TABLE, clean_rows, ingest
+from heedwise.plans.ingest import clean_rows, ingest
 from heedwise.plans.results import Results
-from heedwise.sinks.markets import MarketFolders
+from heedwise.plans.runs import CLEAN_TABLE, Scope, mark_latest, save_scope
+from heedwise.sinks.markets import MarketFolders, MarketOutput
 from heedwise.sinks.output import Output
 from heedwise.sources.inputs import Inputs
-from heedwise.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -33,27 +34,27 @@ def analyze(inputs: Inputs, output: Output, country: str | None = None) -> dict[
 def _analyze_all(inputs: Inputs, output: Output) -> dict[str, DataFrame]:
     clean = ingest(inputs, output)
     results = Results(clean, inputs.config)
-    has_rows = _log_summary(results, ALL_MARKETS) > 0
-    written = results.save(lambda name, table: output.result(name, table if has_rows else table.limit(0)))
-    return {CLEAN_TABLE: clean} | written
+    _log_summary(results, ALL_MARKETS)
+    return {CLEAN_TABLE: clean} | results.save(output)
 
 
 def _analyze_one(inputs: Inputs, output: Output, market: str) -> dict[str, DataFrame]:
-    # The filter follows deduplication, as a suggestion belongs to the market of its winning snapshot.
-    rows = checkpoint(clean_rows(inputs).where(F.col("country") == market))
-    if rows.isEmpty():
+    # A mistyped country is noticed by a look at one column. The real filter follows deduplication, as a
+    # suggestion belongs to the market of its winning snapshot.
+    folder, clean = MarketOutput(output, market), None
+    if not inputs.snapshots.where(F.col(inputs.config.cleaning.product).startswith(market)).isEmpty():
+        clean = folder.parquet_if_any(CLEAN_TABLE, clean_rows(inputs).where(F.col("country") == market))
+    if clean is None:
         raise InputError(f"There are no actionable suggestions for the country {market}")
-    folder = MarketFolders(output, market)
-    clean = folder.parquet(CLEAN_TABLE, rows)
+    save_scope(folder, Scope.of(inputs, market))
+    mark_latest(output, market)
     results = Results(clean, inputs.config)
     _log_summary(results, market)
-    return {CLEAN_TABLE: clean} | results.save(folder.csv)
+    return {CLEAN_TABLE: clean} | results.save(folder)
 
 
-def _log_summary(results: Results, market: str) -> int:
-    summary = kpis.run_summary(results.counts).first()
-    log.info("Run summary for %s: %s", market, summary.asDict())
-    return summary.total_rows
+def _log_summary(results: Results, market: str) -> None:
+    log.info("Run summary for %s: %s", market, kpis.run_summary(results.counts).first().asDict())
 
 
 def analyze_each_market(inputs: Inputs, output: Output) -> DataFrame:
@@ -62,9 +63,13 @@ def analyze_each_market(inputs: Inputs, output: Output) -> DataFrame:
     The market is one more grouping key, so the number of Spark jobs does not depend on how many there are.
     """
     folders = MarketFolders(output)
-    clean = folders.parquet(CLEAN_TABLE, with_market(clean_rows(inputs)).where("market != ''"))
-    results = Results(clean, inputs.config, PER_MARKET)
-    results.save(folders.csv)
+    saved = folders.parquet(CLEAN_TABLE, with_market(clean_rows(inputs)).where("market != ''"))
+    exact_market = F.when(F.col("market") == ALL_MARKETS, ALL_MARKETS).otherwise(F.col("country"))
+    results, scope = Results(saved.withColumn("market", exact_market), inputs.config, PER_MARKET), Scope.of(inputs)
+    for (market,) in results.counts.select("market").distinct().collect():
+        save_scope(MarketOutput(output, market), replace(scope, market=market))
+    mark_latest(output, ALL_MARKETS)
+    results.save_each(folders)
     return kpis.run_summary(kpis.with_zero_row(results.counts).fillna({"market": ALL_MARKETS}), PER_MARKET)
 
 

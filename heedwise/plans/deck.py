@@ -3,15 +3,15 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heedwise.config import Config
 from heedwise.operators import anomalies, callouts, dismissals, kpis, reach, scorecards, usecases
 from heedwise.operators.markets import PER_MARKET, with_market, with_market_names
 from heedwise.plans.results import summarize
+from heedwise.plans.runs import Run
 from heedwise.session import concurrently
-from heedwise.sinks.output import Output
 from heedwise.workspace import checkpoint
 
 # The cover and the objective come before the first slide with data.
@@ -27,21 +27,31 @@ SLIDES = {
     "anomalies": "top_anomalies",
 }
 
+# For each figure of a report: the dataset that holds it, its slide, and its brand, item, detail and value there.
+FIGURES = {
+    "customer_reach": ("customer_reach", "executive_view", None, "customer_type", None, "customers"),
+    "team_coverage": ("team_coverage", "executive_view", "medicine", "salesforce_sk", "customer_type", "reps"),
+    "brand_ranking": ("brand_ranking", "adherence", "medicine", None, None, "adherence_rate"),
+    "top_reasons": ("top_reasons", "dismissal_reasons", None, "reason", None, "pct"),
+    "acceptance_heatmap": ("heatmap", "heatmap", "medicine", "usecase", None, "acceptance_rate_total"),
+    "usecase_scorecard": ("scorecard", "usecases", "medicine", "usecase", None, "total_suggestions"),
+    "threshold_callouts": ("callouts", "usecases", "medicine", "usecase", "label", "total_suggestions"),
+    "top_anomalies": ("top_anomalies", "anomalies", None, "position", "details", None),
+}
+_FIGURE_COLUMNS = {"medicine": "string", "item": "string", "detail": "string", "value": "double"}
+_PAGE = ("brand_rank", "page_no")
 
-def save_deck_datasets(
-    clean: DataFrame, names: DataFrame, period: Column, output: Output, config: Config = Config()
-) -> DataFrame:
-    """Write each dataset for all markets as ``deck/<name>``, and return the decks' :func:`outline`.
 
-    ``clean`` is read three times, so it should be the saved clean table.
-    """
-    layout = config.layout
+def save_deck_datasets(run: Run, names: DataFrame, config: Config = Config()) -> dict[str, DataFrame]:
+    """Write each dataset for the markets of a saved run as ``deck/<name>``, and return them as read back."""
+    output, scope, clean, layout = run.output, run.scope, run.clean, config.layout
     counts, answered = summarize(clean, config)
     per_market = with_market(counts)
     by_usecase = checkpoint(usecases.usecase_kpis(counts))
 
     def covers() -> DataFrame:
-        return with_market_names(kpis.kpi_table(per_market, "market"), names).withColumn("period", period)
+        labels = {"period": scope.label("period_label"), "period_long": scope.label("period_long")}
+        return with_market_names(kpis.kpi_table(per_market, "market"), names).withColumns(labels)
 
     def top_anomalies() -> DataFrame:
         found = anomalies.findings(per_market, config.anomalies, PER_MARKET)
@@ -58,24 +68,44 @@ def save_deck_datasets(
         "scorecard": lambda: scorecards.scorecard(by_usecase, layout),
         "callouts": lambda: callouts.callouts(by_usecase, config.usecases, layout).where("shown"),
     }
-    saved = concurrently(output.spark, lambda name: output.parquet(f"deck/{name}", datasets[name]()), datasets)
-    output.parquet("deck/heatmap_matrix", scorecards.heatmap_matrix(saved["heatmap"], layout))
-    return outline(saved)
+
+    def save(name: str) -> DataFrame:
+        return output.parquet(f"deck/{name}", scope.own_rows(datasets[name]()))
+
+    saved = concurrently(output.spark, save, datasets)
+    derived = {"heatmap_matrix": scorecards.heatmap_matrix(saved["heatmap"], layout), "outline": _outline(saved)}
+    return saved | concurrently(output.spark, lambda name: output.parquet(f"deck/{name}", derived[name]), derived)
+
+
+def figures(saved: Mapping[str, DataFrame]) -> DataFrame:
+    """Every figure of the saved decks in one long table, with the labels of its deck and the number of its slide."""
+    brands = saved["scorecard"].select("market", "medicine", "brand_rank").distinct()
+    saved, parts = {**saved, "callouts": saved["callouts"].join(brands, ["market", "medicine"])}, []
+    for name, (dataset, slide, *shown) in FIGURES.items():
+        page = _PAGE if slide == "usecases" else (f"0 AS {key}" for key in _PAGE)
+        values = (f"{kind}({source or 'NULL'}) AS {to}" for source, (to, kind) in zip(shown, _FIGURE_COLUMNS.items()))
+        parts.append(saved[dataset].selectExpr("market", f"'{slide}' AS slide", *page, f"'{name}' AS dataset", *values))
+    covers = saved["covers"].selectExpr("market", "market_label", "period AS period_label", "period_long")
+    return (
+        reduce(DataFrame.union, parts)
+        .join(saved["outline"].fillna(0, list(_PAGE)), ["market", "slide", *_PAGE])
+        .join(covers, "market")
+        .select("market_label", "period_label", "period_long", "slide_no", "dataset", *_FIGURE_COLUMNS)
+    )
 
 
-def outline(datasets: Mapping[str, DataFrame]) -> DataFrame:
+def _outline(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row per market and data slide, numbered without gaps, with the number of rows that it shows."""
     parts = []
     for place, (slide, name) in enumerate(SLIDES.items()):
         on_slide = ("market", f"{place} AS place", f"'{slide}' AS slide")
         if slide == "usecases":
             label = "if(page_no > 1, medicine || ' (cont.)', medicine) AS label"
-            parts.append(datasets[name].selectExpr(*on_slide, "1L AS rows", "brand_rank", "page_no", label))
+            parts.append(datasets[name].selectExpr(*on_slide, "1L AS rows", *_PAGE, label))
         else:
             parts.append(datasets[name].selectExpr(*on_slide, "1L AS rows"))
             parts.append(datasets["covers"].selectExpr(*on_slide, "0L AS rows"))
     rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-    order = ("place", "brand_rank", "page_no")
-    slide_no = F.row_number().over(Window.partitionBy("market").orderBy(*order)) + TITLE_SLIDES
-    slides = rows.groupBy("market", *order, "slide", "label").agg(F.sum("rows").alias("data_rows"))
-    return slides.select("market", slide_no.alias("slide_no"), "slide", "label", "data_rows")
+    slide_no = F.row_number().over(Window.partitionBy("market").orderBy("place", *_PAGE)) + TITLE_SLIDES
+    slides = rows.groupBy("market", "place", *_PAGE, "slide", "label").agg(F.sum("rows").alias("data_rows"))
+    return slides.select("market", slide_no.alias("slide_no"), "slide", "label", "data_rows", *_PAGE)

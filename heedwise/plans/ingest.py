@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from heedwise.filesystem import literal_path
 from heedwise.operators.cleaning import clean_suggestions
-from heedwise.sinks.markets import by_folder
+from heedwise.plans.runs import CLEAN_TABLE, Scope, mark_latest, save_scope
+from heedwise.sinks.markets import by_folder, folder_names
 from heedwise.sinks.output import Output
 from heedwise.sources.inputs import Inputs
-from heedwise.sources.parquet import read_parquet
 
-CLEAN_TABLE = "actionable_suggestions"
 PUBLISHED_TABLE = "suggestions_by_country"
 
 
@@ -20,25 +19,27 @@ def clean_rows(inputs: Inputs) -> DataFrame:
 
 
 def ingest(inputs: Inputs, output: Output) -> DataFrame:
-    """Save the clean table as Parquet, copy that to CSV, and return the saved rows."""
+    """Save the clean table as Parquet with the period that it covers, copy it to CSV, and return the saved rows."""
     saved = output.parquet(CLEAN_TABLE, clean_rows(inputs))
     output.csv(CLEAN_TABLE, saved)
+    save_scope(output, Scope.of(inputs))
+    mark_latest(output)
     return saved
 
 
-def saved_clean_table(output: Output) -> DataFrame:
-    """The table that :func:`ingest` left in this folder."""
-    return read_parquet(output.spark, [output.path(f"{CLEAN_TABLE}.parquet")])
-
-
 def publish(clean: DataFrame, output: Output) -> None:
     """Write the clean table in one folder per country. Rows without a country are not published."""
-    by_folder(clean.where("country != ''"), "country", keep_others=False).parquet(output.path(PUBLISHED_TABLE))
+    _publish(clean.where("country != ''"), output, keep_others=False)
 
 
 def republish(clean: DataFrame, output: Output, country: str) -> None:
     """Replace one country's published folder, unless it has no rows. No other folder is touched."""
-    by_folder(clean.where(F.col("country") == country), "country").parquet(output.path(PUBLISHED_TABLE))
+    _publish(clean.where(F.col("country") == country), output, keep_others=True)
+
+
+def _publish(rows: DataFrame, output: Output, keep_others: bool) -> None:
+    placed = rows.withColumn("market", folder_names(F.col("country")))
+    by_folder(placed, "market", keep_others).parquet(output.path(PUBLISHED_TABLE))
 
 
 def published_summary(output: Output) -> DataFrame:

@@ -48,6 +48,6 @@ def compact(lake: str, output: Output, period: Period | None = None) -> DataFram
 def _snapshots_if_any(spark: SparkSession, lake: str, period: Period | None) -> DataFrame:
     """A period without exports gives no rows, but a lake that is not there is still an error."""
     try:
-        return read_lake(spark, lake, period)
+        return read_lake(spark, lake, period) if period else read_lake(spark, lake)
     except NoFilesError:
         return spark.createDataFrame([], SNAPSHOTS)

@@ -12,7 +12,7 @@ from heedwise.functions.generated import plain_text, reply_status
 from heedwise.functions.text import empty_to_null, fill, slug
 from heedwise.operators import callouts
 from heedwise.operators.kpis import HEADLINE_MEASURES, kpi_table
-from heedwise.operators.markets import ALL_MARKETS, with_market
+from heedwise.operators.markets import ALL_MARKETS
 from heedwise.operators.replies import latest_replies
 from heedwise.operators.routing import with_owner
 from heedwise.operators.summaries import with_panel_layout
@@ -74,7 +74,10 @@ def prepare_outbox(
 
 
 def build_dashboard_cards(counts: DataFrame, replies: DataFrame, output: Output) -> DataFrame:
-    """Write each market's card, and list those whose summary needs a retry. The numbers are always shown."""
+    """Write a card for each ``market`` of the counts, and list those whose summary needs a retry.
+
+    The numbers are always shown.
+    """
     text = F.col("reply_text")
     latest_panels = latest_replies(replies, "panel", "market").select(
         "market", "reply_id", F.when(reply_status(text) == "ok", plain_text(text)).alias("clean_text")
@@ -84,7 +87,7 @@ def build_dashboard_cards(counts: DataFrame, replies: DataFrame, output: Output)
         .when(F.array_size("lines") > 0, "ok")
         .otherwise("unavailable")
     )
-    markets = kpi_table(with_market(counts), "market")
+    markets = kpi_table(counts, "market")
     cards = markets.join(with_panel_layout(latest_panels), "market", "left").select(
         "market",
         *HEADLINE_MEASURES,

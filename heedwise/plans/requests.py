@@ -1,10 +1,13 @@
 """Serving all requests of the report form in one job."""
 
-from dataclasses import replace
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
-from heedwise.operators.periods import request_kpis
+from heedwise.config import Period
+from heedwise.errors import NoFilesError
+from heedwise.operators.periods import request_calendar, request_kpis
+from heedwise.schemas import ORIGIN_TYPES, typed_columns
 from heedwise.sinks.output import Output
 from heedwise.sources.inputs import Inputs
 
@@ -12,11 +15,21 @@ from heedwise.sources.inputs import Inputs
 def serve_requests(inputs: Inputs, output: Output) -> DataFrame:
     """Write one result per request, and separately the requests that got no measures, with the reason.
 
-    Each request brings its own period, so the configured one does not apply.
+    Each request brings its own period, so the configured one does not apply. Only requested days are read.
     """
-    snapshots = Inputs(inputs.spark, replace(inputs.config, period=None)).snapshots
-    answered = request_kpis(inputs.requests, snapshots, inputs.type_map, inputs.config.cleaning)
+    calendar = request_calendar(inputs.requests)
+    snapshots = _exported_in(inputs, calendar.covered)
+    answered = request_kpis(inputs.requests, calendar, snapshots, inputs.type_map, inputs.config.cleaning)
     saved = output.parquet("requested_reports", answered.sortWithinPartitions("request_id"))
     rejected = saved.where("status != 'ok'").selectExpr("request_id", "market", "status AS reason")
     output.csv("rejected_requests", rejected)
     return saved
+
+
+def _exported_in(inputs: Inputs, periods: list[Period]) -> DataFrame:
+    """Periods without exports are no error here: their requests are answered with ``no_data``."""
+    if periods:
+        with suppress(NoFilesError):
+            return inputs.snapshots_in(periods)
+    columns = dict.fromkeys(inputs.config.cleaning.counted, "string") | ORIGIN_TYPES
+    return inputs.spark.createDataFrame([], typed_columns(columns))

@@ -1,6 +1,7 @@
 """The standard result tables of a run, all derived from one pass over the clean table."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -10,68 +11,98 @@ from pyspark.sql import functions as F
 from heedwise.config import Config
 from heedwise.operators import anomalies, dismissals, kpis
 from heedwise.session import concurrently
+from heedwise.sinks.markets import MarketFolders
 from heedwise.sinks.output import Output
 from heedwise.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 ANOMALIES = "kpi_anomalies"
+FUNNEL = "kpi_funnel"
+REASONS = "kpi_dismissal_reasons"
+REASONS_BY_COUNTRY = "kpi_dismissal_by_country"
 
 
 def summarize(clean: DataFrame, config: Config = Config(), scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Read the clean table once, into stored counts by all dimensions and stored dismissals by reason."""
+    """Read the clean table once, into stored counts by all dimensions and stored dismissals by country and reason.
+
+    The catalogue and the calendar bound the first, so it is kept in one partition and needs no further shuffle.
+    Reasons are free text, and stay spread out.
+    """
     counts = dismissals.with_reason(kpis.outcome_counts(clean, config.usecases))
-    by_reason = checkpoint(kpis.roll_up(counts, *scope, *kpis.DIMENSIONS, "reason"))
-    by_dimensions = checkpoint(kpis.roll_up(by_reason, *scope, *kpis.DIMENSIONS))
-    return by_dimensions, dismissals.answered(by_reason, *scope, "country")
+    dimensions = [*scope, *kpis.DIMENSIONS]
+    both = counts.groupingSets([dimensions, [*scope, "country", "reason"]], *dimensions, "reason")
+    stored = checkpoint(both.agg((F.grouping("reason") == 0).alias("by_reason"), *kpis.summed(*kpis.COUNTS)))
+    by_dimensions = checkpoint(stored.where("NOT by_reason").drop("by_reason", "reason").repartition(1))
+    return by_dimensions.coalesce(1), dismissals.answered(stored, *scope, "country")
 
 
 class Results:
     """The KPI tables and anomalies of a clean table; with a ``scope``, of each of its groups."""
 
     def __init__(self, clean: DataFrame, config: Config = Config(), scope: Sequence[str] = ()) -> None:
+        self.spark = clean.sparkSession
         self.config = config
         self.scope = scope
         self.counts, self.dismissals = summarize(clean, config, scope)
         groupings = kpis.kpi_groupings(self.counts if scope else kpis.with_zero_row(self.counts), scope)
-        self.groupings = checkpoint(groupings.orderBy(*scope, *kpis.DIMENSIONS))
-
-    def save(self, write: Callable[[str, DataFrame], DataFrame], with_anomalies: bool = True) -> dict[str, DataFrame]:
-        """Derive the tables and hand each to ``write``, side by side; return what that gives, by name."""
-        scope, config = self.scope, self.config
-        tables = {ANOMALIES: lambda: find_anomalies(self.counts, config, scope)} if with_anomalies else {}
-        tables |= {
-            "kpi_dismissal_by_country": self._reasons_by_country,
-            "kpi_dismissal_reasons": lambda: dismissals.pareto(self.dismissals, scope, config.layout.pareto_reasons),
-            "kpi_funnel": lambda: kpis.funnel(self.counts, scope),
-        }
-        tables |= {f"kpi_{name}": partial(self._grouping, name) for name in kpis.GROUPINGS}
-        return concurrently(self.counts.sparkSession, lambda name: write(name, tables[name]()), tables)
+        self.groupings = checkpoint(groupings.coalesce(1).sortWithinPartitions(*scope, *kpis.DIMENSIONS))
+
+    def save(self, output: Output, with_anomalies: bool = True, with_zeros: bool = False) -> dict[str, DataFrame]:
+        """Write the tables that have rows, side by side, and return all as read back.
+
+        Without any suggestion, the grand total and the funnel are written only ``with_zeros``.
+        """
+        tables, filled = self._tables(), self._filled(with_zeros)
+
+        def write(name: str) -> DataFrame:
+            if name == ANOMALIES:
+                return save_anomalies(self.counts, output, self.config)
+            return output.result(name, tables[name](), is_empty=name not in filled)
+
+        return concurrently(self.spark, write, [ANOMALIES, *tables] if with_anomalies else tables)
+
+    def save_each(self, folders: MarketFolders) -> None:
+        """Write every market's tables into its own folder."""
+        tables = {ANOMALIES: partial(anomalies.findings, self.counts, self.config.anomalies, self.scope)}
+        tables |= self._tables()
+        concurrently(self.spark, lambda name: folders.csv(name, tables[name]()), tables)
+
+    def _tables(self) -> dict[str, Callable[[], DataFrame]]:
+        return {
+            REASONS_BY_COUNTRY: self._reasons_by_country,
+            REASONS: partial(dismissals.pareto, self.dismissals, self.scope, self.config.layout.pareto_reasons),
+            FUNNEL: partial(kpis.funnel, self.counts, self.scope),
+        } | {f"kpi_{name}": partial(self._grouping, name) for name in kpis.GROUPINGS}
+
+    def _filled(self, with_zeros: bool) -> set[str]:
+        """The names of the tables that have rows, found at once rather than by computing each table twice."""
+        counted = self.groupings if with_zeros else self.groupings.where("total_suggestions > 0")
+        answered = self.dismissals.select(F.when(F.col("country").isNull(), REASONS).otherwise(REASONS_BY_COUNTRY))
+        names = {name for (name,) in counted.selectExpr("'kpi_' || kpi_table").union(answered).distinct().collect()}
+        implied = {"kpi_overall": FUNNEL, REASONS_BY_COUNTRY: REASONS}
+        return names | {implied[name] for name in names & implied.keys()}
 
     def _grouping(self, name: str) -> DataFrame:
         rows = self.groupings.where(f"kpi_table = '{name}'")
         return rows.selectExpr(*self.scope, *kpis.GROUPINGS[name], *kpis.MEASURES)
 
     def _reasons_by_country(self) -> DataFrame:
-        keys = (*self.scope, "country")
-        shares = dismissals.shares(self.dismissals, *keys)
-        return checkpoint(shares.orderBy(*keys, F.desc("dismissals"), "reason_clean"))
-
-
-def find_anomalies(counts: DataFrame, config: Config = Config(), scope: Sequence[str] = ()) -> DataFrame:
-    """Apply the configured rules to stored counts, and log how many findings there are."""
-    found = checkpoint(anomalies.findings(counts, config.anomalies, scope))
-    log.info("Anomalies: %d critical, %d warning", *anomalies.severity_counts(found).first())
-    return found
+        keys = [*self.scope, "country"]
+        shares = dismissals.shares_of_counted(self.dismissals.dropna(subset=keys), *keys)
+        return shares.sortWithinPartitions(*keys, F.desc("dismissals"), "reason_clean")
 
 
 def save_kpis(clean: DataFrame, output: Output, config: Config = Config()) -> DataFrame:
     """Write those of the eleven KPI tables that are not empty, and return the eight groupings as one."""
     results = Results(clean, config)
-    results.save(output.result, with_anomalies=False)
+    results.save(output, with_anomalies=False, with_zeros=True)
     return results.groupings
 
 
 def save_anomalies(counts: DataFrame, output: Output, config: Config = Config()) -> DataFrame:
-    """Write the findings, if there are any, and return them."""
-    return output.result(ANOMALIES, find_anomalies(counts, config))
+    """Apply the configured rules to stored counts, write the findings if there are any, and return them."""
+    found = checkpoint(anomalies.findings(counts, config.anomalies))
+    severities = Counter(dict(found.coalesce(1).groupBy("severity").count().collect()))
+    log.info("Anomalies: %d critical, %d warning", severities["critical"], severities["warning"])
+    return output.result(ANOMALIES, found, is_empty=not severities)

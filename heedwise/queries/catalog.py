@@ -2,16 +2,23 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from heedwise.queries import anomalies, briefings, field_force, history, ingestion, kpis, replies, reports, runs
 
-TOPICS = (runs, ingestion, kpis, anomalies, reports, briefings, replies, history, field_force)
+Queries = dict[str, Callable[..., DataFrame]]
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for topic in TOPICS
-    for name, member in vars(topic).items()
-    if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
-}
+
+def queries_in(*topics: ModuleType) -> Queries:
+    """The public functions that these modules define."""
+    return {
+        name: member
+        for topic in topics
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(runs, ingestion, kpis, anomalies, reports, briefings, replies, history, field_force)

@@ -18,15 +18,16 @@ from heedwise.workspace import checkpoint, new_folder
 class DataFolder(Inputs):
     """A folder with each input table as ``<name>.parquet``, and the tables that most queries start from."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, **settings: Any) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, store: str | None = None, **settings: Any) -> None:
         self.data_dir = data_dir
         paths = Paths(
             type_map=self.path("suggestion_types"),
             market_names=self.path("market_names"),
             owners=self.path("market_owners"),
+            reason_labels=self.path("reason_labels"),
             replies=self.path("model_replies"),
             requests=self.path("report_requests"),
-            store=self.path("store_objects"),
+            store=store or self.path("store_objects"),
         )
         sources = {"snapshots": Source("table", self.path("suggestion_snapshots"))}
         super().__init__(spark, replace(Config(sources=sources, period=None, paths=paths), **settings))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heedwise.operators import callouts, reach, scorecards
 from heedwise.plans.deck import save_deck_datasets
-from heedwise.plans.ingest import CLEAN_TABLE
 from heedwise.plans.messages import explain_callouts
+from heedwise.plans.runs import CLEAN_TABLE, Run, Scope
 from heedwise.queries.folder import DataFolder, output_in
 from heedwise.workspace import checkpoint
 
@@ -13,8 +13,8 @@ from heedwise.workspace import checkpoint
 def report_deck_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The outline of each market's deck. The clean table and every slide's dataset are saved."""
     data, output = DataFolder(spark, data_dir), output_in(spark, output_dir)
-    saved = output.parquet(CLEAN_TABLE, data.clean)
-    return save_deck_datasets(saved, data.market_names, data.period_label(), output)
+    run = Run(output, Scope.of(data), output.parquet(CLEAN_TABLE, data.clean))
+    return save_deck_datasets(run, data.market_names)["outline"].drop("brand_rank", "page_no")
 
 
 def customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:

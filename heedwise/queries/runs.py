@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from heedwise.config import Period
 from heedwise.operators import periods
 from heedwise.operators.markets import chosen_market
-from heedwise.plans import analysis
+from heedwise.plans import analysis, deck
 from heedwise.plans.requests import serve_requests
+from heedwise.plans.runs import saved_run
 from heedwise.queries.folder import DataFolder, output_in
 
 FIRST_QUARTER = Period(date(2025, 1, 1), date(2025, 3, 31))
@@ -35,6 +36,19 @@ def analysis_run_one_market(
     return analysis.stacked_groupings(outputs).select(F.lit(chosen_market(country)).alias("market"), "*")
 
 
+def market_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = FIRST_QUARTER,
+    country: str | None = "gb",
+) -> DataFrame:
+    """Every figure of one market's report with its slide, from one run for that market and period."""
+    data, output = DataFolder(spark, data_dir, period=period), output_in(spark, output_dir)
+    analysis.analyze(data, output, country)
+    return deck.figures(deck.save_deck_datasets(saved_run(output, chosen_market(country)), data.market_names))
+
+
 def analysis_run_each_market(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each market's run summary, from one run that fills the folders of all markets."""
     return analysis.analyze_each_market(DataFolder(spark, data_dir), output_in(spark, output_dir))

@@ -1,12 +1,27 @@
 """Outputs with one folder per market."""
 
-from urllib.parse import unquote
+import hashlib
+import re
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from heedwise.filesystem import Location, literal_path
-from heedwise.sinks.output import CSV_READ, CSV_WRITE, Output
+from heedwise.sinks.output import CSV_WRITE, Output
+
+MARKETS = "markets"
+
+# A code of this form names its own folder. Any other text might be too long, so its hash does.
+_PLAIN_CODE = "[A-Za-z0-9][A-Za-z0-9_-]{0,62}"
+
+
+def folder_name(market: str) -> str:
+    return market if re.fullmatch(_PLAIN_CODE, market) else hashlib.sha256(market.encode()).hexdigest()
+
+
+def folder_names(market: Column) -> Column:
+    """:func:`folder_name` for a column."""
+    return F.when(market.rlike(rf"\A{_PLAIN_CODE}\z"), market).otherwise(F.sha2(market, 256))
 
 
 def by_folder(rows: DataFrame, key: str, keep_others: bool = True) -> DataFrameWriter:
@@ -21,49 +36,55 @@ def _replacing(writer: DataFrameWriter, keep_others: bool = True) -> DataFrameWr
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
 
 
+class MarketOutput(Output):
+    """One market's own folder ``markets/market=<code>``, in which each table is called ``output=<name>``."""
+
+    def __init__(self, output: Output, market: str) -> None:
+        super().__init__(output.spark, output.path(f"{MARKETS}/market={folder_name(market)}"))
+
+    def table_path(self, name: str, file_format: str) -> str:
+        return self.path(f"output={name.replace('/', '_')}")
+
+    def parquet_if_any(self, name: str, rows: DataFrame) -> DataFrame | None:
+        """Like :meth:`parquet`, but without rows the earlier table stays and ``None`` is returned."""
+        path = self.table_path(name, "parquet")
+        earlier_files = Location(self.spark, path).children()
+        _replacing(rows.withColumn("output", F.lit(name)).write.partitionBy("output")).parquet(self.folder)
+        if Location(self.spark, path).children() == earlier_files:
+            return None
+        return self.spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
 class MarketFolders:
-    """The tables ``markets/market=<code>/output=<name>`` of one market, or else of all at once.
+    """The :class:`MarketOutput` of all markets at once, from rows that carry a ``market`` column.
 
-    Both ways give the same layout, so a single market can be run again after a run for all. Rows for all
-    markets carry a ``market`` column. A market gets no folder for a table in which it has no rows; one
-    left by an earlier run is blanked. Anything else in a market's folder stays as it is.
+    A market gets no folder for a table in which it has no rows; one left by an earlier run is blanked.
+    Anything else in a market's folder stays as it is. Several tables may be written at the same time.
     """
 
-    def __init__(self, output: Output, market: str | None = None) -> None:
+    def __init__(self, output: Output) -> None:
         self.spark = output.spark
-        self.root = output.path("markets")
-        self.market = market
+        self.root = output.path(MARKETS)
 
     def parquet(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a large table in evenly sized files, and return it as read back."""
-        self._write(name, rows if self.market else rows.hint("rebalance", "market"), format="parquet")
-        return self._read(name, rows, format="parquet")
+        """Write a large table in evenly sized files. Return it as read back, with each folder's name as ``market``."""
+        self._write(name, rows.hint("rebalance", "market"), format="parquet")
+        folders = map(literal_path, self.folders(name).values())
+        reader = self.spark.read.schema(rows.schema).option("basePath", self.root)
+        return reader.parquet(*folders).to(rows.schema.toNullable())
 
-    def csv(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table as headed CSV, and return it as read back. Several may be written at once."""
+    def csv(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, format="csv", **CSV_WRITE)
-        return self._read(name, rows, format="csv", **CSV_READ)
 
-    def _write(self, name: str, rows: DataFrame, **options: str | bool) -> None:
-        if self.market:
-            rows = rows.withColumn("market", F.lit(self.market))
-        earlier = self._folders(name)
-        writer = rows.withColumn("output", F.lit(name)).write.partitionBy("market", "output")
-        _replacing(writer).save(self.root, **options)
-        if earlier:
-            renewed = rows.select("market").where(F.col("market").isin(*earlier)).distinct().collect()
-            for market in earlier.keys() - {row.market for row in renewed}:
-                rows.drop("market").limit(0).write.save(earlier[market], mode="overwrite", **options)
-
-    def _read(self, name: str, written: DataFrame, **options: str | bool) -> DataFrame:
-        folders = [literal_path(folder) for folder in self._folders(name).values()]
-        if not folders:
-            return written.limit(0)
-        reader = self.spark.read.schema(written.schema).option("basePath", self.root)
-        return reader.load(folders, **options).to(written.schema.toNullable())
-
-    def _folders(self, name: str) -> dict[str, str]:
-        """The existing folders of a table, by market."""
+    def folders(self, name: str) -> dict[str, str]:
+        """The existing folders of a table, by :func:`folder_name`."""
         paths = Location(self.spark, f"{literal_path(self.root)}/market=*/output={name}").matches()
-        folders = {unquote(path.split("/")[-2].removeprefix("market=")): path for path in paths}
-        return {market: path for market, path in folders.items() if self.market in (None, market)}
+        return {path.split("/")[-2].removeprefix("market="): path for path in paths}
+
+    def _write(self, name: str, rows: DataFrame, **options: str | bool) -> None:
+        earlier_files = {path: Location(self.spark, path).children() for path in self.folders(name).values()}
+        placed = rows.withColumns({"market": folder_names(F.col("market")), "output": F.lit(name)})
+        _replacing(placed.write.partitionBy("market", "output")).save(self.root, **options)
+        for path, files in earlier_files.items():
+            if Location(self.spark, path).children() == files:
+                rows.drop("market").limit(0).write.save(path, mode="overwrite", **options)

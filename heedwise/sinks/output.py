@@ -24,27 +24,28 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def table_path(self, name: str, file_format: str) -> str:
+        return self.path(f"{name}.{file_format}")
+
     def parquet(self, name: str, rows: DataFrame) -> DataFrame:
-        path = self.path(f"{name}.parquet")
+        path = self.table_path(name, "parquet")
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(literal_path(path))
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
-        path = self.path(f"{name}.csv")
+        path = self.table_path(name, "csv")
         rows.write.mode("overwrite").options(**CSV_WRITE).csv(path)
         return self.spark.read.schema(rows.schema).options(**CSV_READ).csv(literal_path(path))
 
     def json(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one JSON object per line."""
-        path = self.path(f"{name}.json")
+        path = self.table_path(name, "json")
         rows.write.mode("overwrite").json(path)
         return self.spark.read.schema(rows.schema).json(literal_path(path))
 
-    def result(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table as CSV unless it is empty. An empty one only blanks what an earlier run left.
-
-        ``rows`` is read twice.
-        """
-        if rows.isEmpty() and not Location(self.spark, self.path(f"{name}.csv")).exists():
+    def result(self, name: str, rows: DataFrame, is_empty: bool) -> DataFrame:
+        """Write a table as CSV unless it is empty. An empty one only blanks what an earlier run left."""
+        rows = rows.limit(0) if is_empty else rows
+        if is_empty and not Location(self.spark, self.table_path(name, "csv")).exists():
             return rows
         return self.csv(name, rows)

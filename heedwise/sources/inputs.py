@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedwise import schemas
-from heedwise.config import Config, Source
+from heedwise.config import Config, Period, Source
 from heedwise.errors import NoFilesError
 from heedwise.filesystem import Location, literal_path
 from heedwise.functions.dates import period_label
@@ -29,14 +29,18 @@ class Inputs:
 
     @cached_property
     def snapshots(self) -> DataFrame:
+        """The raw snapshots of the configured period."""
+        return self.snapshots_in([self.config.period] if self.config.period else [])
+
+    def snapshots_in(self, periods: Sequence[Period]) -> DataFrame:
         """The raw snapshots of the chosen sources, of which at least one must have files.
 
-        The period bounds lakes and dated tables.
+        The periods, if there are any, bound lakes and dated tables.
         """
         tables, complaints = [], []
         for source in self.config.chosen_sources():
             try:
-                tables.append(self._read(source))
+                tables.append(self._read(source, periods))
             except NoFilesError as error:
                 complaints.append(str(error))
         if not tables:
@@ -65,6 +69,15 @@ class Inputs:
     def owners(self) -> DataFrame:
         return self._lookup(self.config.paths.required("owners"), schemas.OWNER_COLUMNS)
 
+    @cached_property
+    def reason_labels(self) -> DataFrame | None:
+        """Dismissal answers with the theme that an analyst gave them; ``None`` if there is no such file."""
+        path = self.config.paths.reason_labels
+        if not path or not Location(self.spark, path).exists():
+            log.warning("There are no labelled reasons (paths.reason_labels is %s), so themes rest on cues", path)
+            return None
+        return self._lookup(path, schemas.LABEL_COLUMNS).drop("line_no")
+
     @cached_property
     def replies(self) -> DataFrame:
         return self._table(self.config.paths.required("replies"), schemas.REPLIES)
@@ -81,24 +94,27 @@ class Inputs:
             return self._table(path, schemas.STORE_OBJECTS)
         return list_objects(self.spark, path)
 
-    def period_label(self, month_format: str = "MMM yyyy") -> Column:
-        """The months of the configured period, or else of the first and the last export."""
-        if period := self.config.period:
-            return period_label(F.lit(period.start), F.lit(period.end), month_format)
-        if "generated_date" not in self.snapshots.columns:
-            return F.expr("string(NULL)")
-        exported = period_label(F.min("generated_date"), F.max("generated_date"), month_format)
-        return self.snapshots.agg(exported).scalar()
-
-    def _read(self, source: Source) -> DataFrame:
+    def export_span(self) -> DataFrame:
+        """One row with the ``first_day`` and ``last_day`` of the configured period, or else of the exports."""
         period = self.config.period
+        if period or "generated_date" not in self.snapshots.columns:
+            first, last = (period.start, period.end) if period else (None, None)
+            return self.spark.sql("VALUES (date(?), date(?)) AS span(first_day, last_day)", [first, last])
+        return self.snapshots.selectExpr("min(generated_date) AS first_day", "max(generated_date) AS last_day")
+
+    def period_label(self) -> Column:
+        """The months of the :meth:`export_span`."""
+        return self.export_span().select(period_label(F.col("first_day"), F.col("last_day"))).scalar()
+
+    def _read(self, source: Source, periods: Sequence[Period]) -> DataFrame:
         if source.type == "lake":
-            return read_lake(self.spark, source.path, period)
+            return read_lake(self.spark, source.path, *periods)
         if source.type == "files":
             return read_files(self.spark, source, self.config.dialect)
         rows = parquet.read_table(self.spark, source.path)
-        if period and "generated_date" in rows.columns:
-            return rows.where(F.col("generated_date").between(period.start, period.end))
+        if periods and "generated_date" in rows.columns:
+            spans = (f"generated_date BETWEEN DATE '{period.start}' AND DATE '{period.end}'" for period in periods)
+            return rows.where(" OR ".join(spans))
         return rows
 
     def _lookup(self, path: str, columns: Sequence[str]) -> DataFrame:

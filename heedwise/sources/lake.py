@@ -13,10 +13,11 @@ from heedwise.sources.parquet import read_extracts
 FOLDER_PREFIX = "generated_date="
 
 
-def date_folders(spark: SparkSession, root: str, period: Period | None = None) -> list[str]:
+def date_folders(spark: SparkSession, root: str, *periods: Period) -> list[str]:
     """The date folders directly under ``root``, in order. Backups and other neighbours are passed over."""
     days = filter(None, map(_folder_day, Location(spark, root).children()))
-    return [f"{root}/{FOLDER_PREFIX}{day}" for day in days if not period or period.start <= day <= period.end]
+    chosen = (day for day in days if not periods or any(period.start <= day <= period.end for period in periods))
+    return [f"{root}/{FOLDER_PREFIX}{day}" for day in chosen]
 
 
 def _folder_day(name: str) -> date | None:
@@ -27,12 +28,12 @@ def _folder_day(name: str) -> date | None:
     return day if name == f"{FOLDER_PREFIX}{day}" else None
 
 
-def read_lake(spark: SparkSession, root: str, period: Period | None = None) -> DataFrame:
-    """The snapshots of a period, with ``generated_date`` from their folder. No other folder is listed."""
+def read_lake(spark: SparkSession, root: str, *periods: Period) -> DataFrame:
+    """The snapshots of these periods, or else all, each dated by its folder. No other folder is listed."""
     Location(spark, root).require()
-    folders = date_folders(spark, root, period)
+    folders = date_folders(spark, root, *periods)
     if not folders:
-        raise NoFilesError(f"The lake {root} has no date folders" + (f" from {period}" if period else ""))
+        raise NoFilesError(f"The lake {root} has no date folders" + ",".join(f" from {period}" for period in periods))
     # Spark's own partition discovery would miss the files in subfolders of a date folder.
     after_prefix = F.split_part("_metadata.file_path", F.lit(f"/{FOLDER_PREFIX}"), F.lit(2))
     return read_extracts(spark, folders, generated_date=F.substring(after_prefix, 1, 10).cast("date"))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from heedwise.cli import main
-from heedwise.schemas import REPORT_REQUESTS, SNAPSHOTS
+from heedwise.schemas import REPLIES, REPORT_REQUESTS, SNAPSHOTS
 from tests.support import ACCEPTED, DISMISSED, files_under, numbered, snapshot, tuples, write_parquet
 
 EXPORTS = {
@@ -100,12 +100,12 @@ def test_failures_are_explained_and_write_nothing(site, capsys, options, message
 def test_republishing_touches_only_the_chosen_folder(spark, site):
     published = site.output / "suggestions_by_country"
     assert site.run("publish", "--end", "2025-01-31") == 0
-    french = files_under(published / "country=FR")
+    french = files_under(published / "market=FR")
     for country in ("gb", "gb", "xx"):
         assert site.run("publish", "--country", country) == 0
     rows = spark.read.parquet(str(published))
     assert tuples(rows, "country", "guid", "is_accepted") == [("FR", "b", 0), ("GB", "a", 1)]
-    assert files_under(published / "country=FR") == french
+    assert french and files_under(published / "market=FR") == french
 
 
 def test_from_the_clean_table_to_a_drafted_message(spark, site):
@@ -125,6 +125,35 @@ def test_from_the_clean_table_to_a_drafted_message(spark, site):
     assert draft.body.startswith("Hello Sam,\n\nOverview\nReps in GB accepted 100 percent")
 
 
+def test_later_outputs_carry_the_market_and_period_of_their_run(spark, site, capsys):
+    assert site.run("ingest") == 0
+    all_markets = files_under(site.output / "actionable_suggestions.parquet")
+    assert site.run("analyze", "--country", "gb", "--start", "2025-01-01", "--end", "2025-01-31") == 0
+    write_parquet(site.root / "replies.parquet", REPLIES, [])
+    assert site.run("deck") == site.run("cards") == 0
+
+    def saved(name, *columns):
+        return tuples(spark.read.parquet(str(site.output / f"markets/market=GB/output={name}")), *columns)
+
+    assert saved("deck_covers", "market", "total_suggestions", "period", "period_long") == [
+        ("GB", 2, "Jan 2025 – Jan 2025", "January 2025 – January 2025")
+    ]
+    assert saved("dashboard_cards", "market") == [("GB",)]
+    assert files_under(site.output / "actionable_suggestions.parquet") == all_markets
+    assert not (site.output / "deck").exists()
+    assert site.run("deck", "--country", "fr") == 1 and "no finished run" in capsys.readouterr().err
+
+
+def test_a_market_whose_suggestions_have_all_moved_keeps_its_earlier_run(site, capsys):
+    for day, product in ((3, "IT_ALPHA"), (10, "FR_ALPHA")):
+        rows = numbered([snapshot("d", prod_name=product)])
+        write_parquet(site.root / f"lake/generated_date=2025-03-{day:02}/export.parquet", SNAPSHOTS, rows)
+    earlier = site.output / "markets/market=IT/output=actionable_suggestions"
+    write_parquet(earlier / "part-0.parquet", "guid string", [("d",)])
+    assert site.run("analyze", "--country", "it") == 1 and "no actionable suggestions" in capsys.readouterr().err
+    assert list(files_under(earlier)) == [earlier / "part-0.parquet"]
+
+
 def test_requests_are_not_bound_by_the_configured_period(spark, site):
     entered = [
         ("gb", "2025-01-01", "2025-01-31"), ("gb", "2025-01-01", "2025-02-03"), ("xx", "2025-01-01", "2025-02-03")

@@ -1,13 +1,18 @@
 """What the physical plans must look like for the queries to hold up on large tables."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
+from heedwise.config import Period
+from heedwise.operators import periods
 from heedwise.operators.joins import as_lookup
 from heedwise.queries.catalog import QUERIES
+from heedwise.queries.folder import DataFolder
+from heedwise.schemas import REPORT_REQUESTS
 from heedwise.workspace import spill
-from tests.support import settings
+from tests.support import settings, table
 
 
 def plan_of(result, capsys):
@@ -43,6 +48,32 @@ def test_queries_scan_once_and_stay_in_the_jvm(spark, data_dir, capsys, name):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_requests_read_only_their_days_and_shuffle_intervals(spark, data_dir, capsys):
+    entered = [("01-01", "01-31"), ("01-15", "02-09"), ("02-10", "02-20"), ("06-02", "06-08"), ("12-31", "01-01")]
+    rows = [(1, datetime(2026, 1, 1), "gb", f"2025-{start}", f"2025-{end}") for start, end in entered]
+    requests = table(spark, REPORT_REQUESTS, rows)
+    calendar = periods.request_calendar(requests)
+    assert calendar.covered == [Period(date(2025, 1, 1), date(2025, 2, 20)), Period(date(2025, 6, 2), date(2025, 6, 8))]
+    assert len(calendar.borders) == 7
+
+    snapshots = DataFolder(spark, str(data_dir)).snapshots_in(calendar.covered)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(periods.request_kpis(requests, calendar, snapshots, None), capsys)
+    (scan,) = snapshot_scans(plan)
+    assert re.findall(r"\(generated_date,2025-(.+?)\)", scan) == ["01-01", "02-20", "06-02", "06-08"]
+    assert any("seen_on" in limit and "Partial" in limit for limit in nodes(plan, "WindowGroupLimit"))
+
+
+def test_a_whole_run_needs_few_jobs_besides_its_fourteen_writes(spark, data_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "whole run")
+    try:
+        QUERIES["analysis_run_all_markets"](spark, str(data_dir)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 14 < len(context.statusTracker().getJobIdsForGroup("whole run")) <= 36
+
+
 def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, capsys):
     lookup = spill(spark.range(100))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

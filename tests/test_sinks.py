@@ -7,15 +7,15 @@ import pytest
 
 from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import Location
-from heedwise.sinks.markets import MarketFolders
+from heedwise.sinks.markets import MarketFolders, MarketOutput
 from heedwise.sinks.upserts import RunningTotals, UpsertTable
-from tests.support import assert_same_rows, table, tuples
+from tests.support import assert_same_rows, files_under, table, tuples
 
 ENTRIES = "id string, rank int, team string, people bigint"
 
 
-def totals_in(spark, folder, compact_every=16):
-    return RunningTotals(spark, str(folder), "id", ["rank"], ["team"], ["people"], compact_every)
+def totals_in(spark, folder, **layout):
+    return RunningTotals(spark, str(folder), "id", ["rank"], ["team"], ["people"], **layout)
 
 
 def test_csv_reads_back_exactly(spark, output):
@@ -30,19 +30,26 @@ def test_csv_reads_back_exactly(spark, output):
 
 
 def test_an_empty_result_is_not_written_and_leaves_no_stale_rows(spark, output):
-    assert output.result("numbers", spark.range(0)).isEmpty()
+    assert output.result("numbers", spark.range(0), is_empty=True).isEmpty()
     assert not Path(output.path("numbers.csv")).exists()
-    assert output.result("numbers", spark.range(3)).count() == 3
-    output.result("numbers", spark.range(0))
+    assert output.result("numbers", spark.range(3), is_empty=False).count() == 3
+    output.result("numbers", spark.range(0), is_empty=True)
     assert spark.read.csv(output.path("numbers.csv"), "id bigint", header=True).isEmpty()
 
 
 def test_a_market_that_lost_its_rows_keeps_no_stale_ones(spark, output):
     folders, schema = MarketFolders(output), "market string, number int"
-    odd_markets = [("01", 1), ("a/b=%*", 2), (" GB", 3)]
-    for write, name in ((folders.parquet, "large"), (folders.csv, "small")):
-        assert_same_rows(write(name, table(spark, schema, odd_markets)), odd_markets)
-        assert tuples(write(name, table(spark, schema, [("01", 4)]))) == [("01", 4)]
+    odd_markets = [("01", 1), ("a/b=%*", 2), (" GB", 3), ("é" * 300, 4)]
+
+    def saved(file_format):
+        reader = spark.read.schema("number int").option("header", True).format(file_format)
+        paths = {market: MarketOutput(output, market).table_path(file_format, file_format) for market, _ in odd_markets}
+        return [(market, *row) for market, path in paths.items() for row in tuples(reader.load(path))]
+
+    for file_format in ("parquet", "csv"):
+        for rows in (odd_markets, [("01", 5)]):
+            getattr(folders, file_format)(file_format, table(spark, schema, rows))
+            assert saved(file_format) == rows
 
 
 def test_merges_across_compactions_equal_a_recount(spark, tmp_path):
@@ -50,7 +57,7 @@ def test_merges_across_compactions_equal_a_recount(spark, tmp_path):
     ranks = choose.sample(range(1000), 150)
     ids, teams = [None, "", *"abcdefghijklmnop"], [None, "x", "y"]
     entries = [(choose.choice(ids), rank, choose.choice(teams), rank % 2) for rank in ranks]
-    totals = totals_in(spark, tmp_path, compact_every=2)
+    totals = totals_in(spark, tmp_path, buckets=4, max_pieces=2)
     for end in range(30, 151, 30):
         totals.merge(table(spark, ENTRIES, entries[max(0, end - 40) : end]))
         best = {entry[0]: entry for entry in sorted(entries[:end], key=lambda entry: entry[1])}
@@ -58,6 +65,33 @@ def test_merges_across_compactions_equal_a_recount(spark, tmp_path):
         assert_same_rows(totals.latest(), Counter(team for _, _, team, people in best.values() if people).items())
 
 
+def test_a_small_batch_opens_a_small_part_of_a_large_table(spark, tmp_path):
+    rows = UpsertTable(spark, str(tmp_path), "id", ["rank"])
+    rows.merge(spark.range(50_000).selectExpr("id", "1 AS rank"))
+    stored = spark.read.parquet(str(tmp_path / "changes/version=1"))
+    needed = [bucket for (bucket,) in tuples(stored.where("id < 10"), "bucket")]
+    assert stored.where(stored.bucket.isin(needed)).count() < 10_000
+
+    # All other buckets are damaged on purpose, so the merge fails if it reads one.
+    for path in tmp_path.glob("changes/version=1/*/part-*"):
+        if int(path.parent.name.removeprefix("bucket=")) not in needed:
+            path.write_text("no Parquet")
+    rows.merge(spark.range(10).selectExpr("id", "int(id) AS rank"))
+    assert tuples(rows.changes_after(1), "id", "change") == [(key, "updated") for key in range(2, 10)]
+
+
+def test_folding_small_pieces_rewrites_no_untouched_key(spark, tmp_path):
+    rows = UpsertTable(spark, str(tmp_path), "id", ["rank"], buckets=1, max_pieces=2)
+    rows.merge(spark.range(1000).selectExpr("id", "0 AS rank"))
+    loaded = files_under(tmp_path / "changes/version=1")
+    for rank in (1, 2):
+        rows.merge(spark.range(rank, rank + 2).selectExpr("id", f"{rank} AS rank"))
+    assert set(tuples(spark.read.parquet(str(tmp_path / "changes/version=3")), "id")) == {(1,), (2,), (3,)}
+    assert not any("version=2" in uri for uri in rows.current().inputFiles())
+    assert tuples(rows.current()) == [(key, {1: 1, 2: 2, 3: 2}.get(key, 0)) for key in range(1000)]
+    assert files_under(tmp_path / "changes/version=1") == loaded
+
+
 def test_a_repeated_merge_changes_nothing_and_empty_groups_disappear(spark, tmp_path):
     totals = totals_in(spark, tmp_path)
     for entry in [("a", None, "old", 1), ("a", 2, "new", 1), ("a", 2, "new", 1)]:
