@@ -25,6 +25,11 @@ def dismissal_reason(name: str) -> Column:
     return empty_to_null(F.rtrim(unnumbered, F.lit(".")))
 
 
+def says_nothing(reason: Column) -> Column:
+    """Whether a reason has no letters, or is only a tool's word for a missing value."""
+    return reason.rlike(r"(?i)\A\P{L}*+(?:(?:none|nan|n/a|null)\P{L}*+)?\z")
+
+
 @built_once
 def usecase(name: str, families: tuple[str, ...]) -> Column:
     """The family that a use case's name starts with, or else the name itself."""

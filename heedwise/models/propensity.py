@@ -12,10 +12,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.functions.fields import customer_type
+from heedwise.operators.groups import with_running_sum
 from heedwise.operators.joins import as_lookup
 from heedwise.schemas import POSTED
 from heedwise.sinks.output import Output
@@ -29,7 +30,6 @@ HASHED_FEATURES = 2**16
 
 # The precision of the normal prior on every coefficient and offset, on the log-odds scale.
 SHRINKAGE = 2.0
-SCORE_BINS = 100_000
 
 MODEL = "propensity_model"
 
@@ -69,7 +69,11 @@ def score(suggestions: DataFrame, output: Output) -> DataFrame:
     rows = _with_appeal(suggestions.withColumn("customer_type", customer_type()), regression)
     favour = F.expr("appeal * exp(zeroifnull(offset))")
     probability = favour / (favour + 1 - F.col("appeal"))
-    return rows.join(offsets, "rep_id", "left").select(*suggestions.columns, probability.alias("probability"))
+    # Suggestions without a rep match nothing. A second key keeps them from all meeting in one task.
+    spread = F.when(F.col("rep_id").isNull(), F.hash(*suggestions.columns)).otherwise(F.hash("rep_id"))
+    keys = ["rep_id", "_spread"]
+    matched = rows.withColumn("_spread", spread).join(offsets.withColumn("_spread", F.hash("rep_id")), keys, "left")
+    return matched.select(*suggestions.columns, probability.alias("probability"))
 
 
 def _with_appeal(rows: DataFrame, regression: PipelineModel) -> DataFrame:
@@ -80,16 +84,16 @@ def _with_appeal(rows: DataFrame, regression: PipelineModel) -> DataFrame:
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve and the log loss. Scores in one narrow bin count as ties."""
+    """One row with the area under the ROC curve and the log loss. Both are exact; equal scores count half."""
     likelihood = "if(is_accepted = 1, probability, 1 - probability)"
-    bins = scored.groupBy(F.floor(F.col("probability") * SCORE_BINS).alias("bin")).agg(
+    per_score = scored.groupBy("probability").agg(
         F.expr("double(sum(is_accepted)) AS hits"),
         F.expr("double(sum(1 - is_accepted)) AS misses"),
         F.expr(f"-sum(ln(greatest({likelihood}, 1e-15))) AS loss"),
     )
-    return bins.withColumn("misses_so_far", F.sum("misses").over(Window.orderBy("bin"))).selectExpr(
+    return with_running_sum(checkpoint(per_score), "misses_below", "misses", ["probability"]).selectExpr(
         "bigint(zeroifnull(sum(hits + misses))) AS scored_rows",
-        "try_divide(sum(hits * (misses_so_far - misses / 2)), sum(hits) * sum(misses)) AS area_under_roc",
+        "try_divide(sum(hits * (misses_below + misses / 2)), sum(hits) * sum(misses)) AS area_under_roc",
         "sum(loss) / sum(hits + misses) AS log_loss",
     )
 

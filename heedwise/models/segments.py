@@ -1,11 +1,13 @@
 """Segments of reps who accept, dismiss and ignore alike, by k-means on those three rates.
 
-The result of k-means depends on where it starts. Many starts are therefore tried on a coarse histogram of
-the reps, whose size is fixed, and only the best is refined on all reps, one aggregation per iteration.
+The result of k-means depends on where it starts. Many starts are therefore drawn from the reps themselves, by
+the rule of k-means++, and refined side by side: one aggregation over all reps moves the centres of every start.
 """
 
+import json
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.errors import ConvergenceError
@@ -14,42 +16,31 @@ from heedwise.workspace import checkpoint
 
 SEGMENTS = 4
 MIN_SUGGESTIONS = 20
+STARTS = 32
 
-# Rates lie between 0 and 1, so the histogram has at most 33**3 cells however many reps there are.
-HISTOGRAM_STEPS = 32
-STARTS = 20
-TOLERANCE = 0.001
+# The cheapest start has settled when no centre moves by more than this share of a rep's usual distance from theirs.
+TOLERANCE = 0.01
 MAX_ITERATIONS = 300
 
+Centres = list[list[float]]
+
 
 def segment_reps(counts: DataFrame, segments: int = SEGMENTS, min_suggestions: int = MIN_SUGGESTIONS) -> DataFrame:
     """Each rep with enough suggestions and their ``segment``, numbered from the most accepting one."""
     per_rep = roll_up(counts.where("rep_id IS NOT NULL"), "rep_id").where(F.col("total") >= min_suggestions)
     reps = checkpoint(per_rep.select("rep_id", *measures(*HEADLINE_MEASURES)))
-    cells = reps.groupBy(*(F.floor(F.col(rate) * HISTOGRAM_STEPS) for rate in HEADLINE_RATES))
-    histogram = np.array(sorted(cells.agg(F.count("*"), *map(F.avg, HEADLINE_RATES)).collect()))
-    if not histogram.size:
+    starts = _draw_starts(reps, segments)
+    if not starts[0]:
         return reps.withColumn("segment", F.lit(None).cast("int"))
 
-    centres = _best_start(histogram[:, -3:], histogram[:, -4], segments)
     for _ in range(MAX_ITERATIONS):
-        assigned = _with_nearest(reps, centres)
-        found = assigned.groupBy("nearest.centre").agg(
-            F.array(*map(F.avg, HEADLINE_RATES)).alias("mean"),
-            F.max(F.struct("nearest.distance", *HEADLINE_RATES)).alias("farthest"),
-        )
-        clusters = sorted(found.collect())
-        means = np.array([cluster["mean"] for cluster in clusters])
-        distance, *outlier = max(cluster["farthest"] for cluster in clusters)
-        if len(clusters) < segments and distance > 1e-20:
-            centres = np.vstack([means, outlier])
-        elif np.abs(means - centres[[cluster["centre"] for cluster in clusters]]).max() > TOLERANCE:
-            centres = means
-        else:
-            ranked = sorted(clusters, key=lambda cluster: np.round(cluster["mean"], 12).tolist(), reverse=True)
-            order = F.lit([cluster["centre"] for cluster in ranked])
-            segment = F.array_position(order, F.col("nearest.centre")).cast("int")
-            return assigned.withColumn("segment", segment).drop("nearest")
+        moved, spreads = _move_centres(reps, starts)
+        centres, means = starts[spreads.argmin()], moved[spreads.argmin()]
+        if np.linalg.norm(np.subtract(means, centres), axis=1).max() <= TOLERANCE * spreads.min() + 1e-12:
+            order = sorted(range(len(means)), key=lambda centre: np.round(means[centre], 12).tolist(), reverse=True)
+            segment = F.array_position(F.lit(order), F.col("centre")).cast("int")
+            return _with_nearest(reps, [centres]).select(*reps.columns, segment.alias("segment"))
+        starts = moved
     raise ConvergenceError(f"The segments did not settle in {MAX_ITERATIONS} iterations")
 
 
@@ -59,33 +50,50 @@ def segment_centres(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("reps"), *means)
 
 
-def _with_nearest(reps: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``nearest``: the squared ``distance`` to the nearest centre, and that ``centre``'s index."""
-    options = []
-    for index, centre in enumerate(centres.tolist()):
-        distance = " + ".join(f"pow({rate} - {value!r}D, 2)" for rate, value in zip(HEADLINE_RATES, centre))
-        options.append(f"struct({distance} AS distance, {index} AS centre)")
-    return reps.withColumn("nearest", F.expr(f"array_min(array({', '.join(options)}))"))
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
-    """The best centres of several weighted k-means++ runs on the histogram."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres, odds = np.empty((0, points.shape[1])), weights
-        while len(centres) < segments and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(MAX_ITERATIONS):
-            nearest, before = distances(centres).argmin(axis=1), centres
-            members = [nearest == index for index in np.unique(nearest)]
-            centres = np.array([np.average(points[own], axis=0, weights=weights[own]) for own in members])
-            if np.array_equal(centres, before):
-                break
-        return centres
-
-    return min((run() for _ in range(STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+def _draw_starts(reps: DataFrame, segments: int) -> list[Centres]:
+    """Add to each start a rep drawn in proportion to their squared distance, until it is full or all coincide."""
+    starts: list[Centres] = [[] for _ in range(STARTS)]
+    for draw in range(segments):
+        chance = (F.pmod(F.xxhash64("rep_id", "start", F.lit(draw)), F.lit(2**52)) + 0.5) / 2**52
+        drawn = F.min_by(F.array(*HEADLINE_RATES), -F.log(chance) / F.col("distance"))
+        for start, point in _with_nearest(reps, starts).where("distance > 0").groupBy("start").agg(drawn).collect():
+            starts[start].append(point)
+    return starts
+
+
+def _move_centres(reps: DataFrame, starts: list[Centres]) -> tuple[list[Centres], np.ndarray]:
+    """Each start's new centres, and its reps' root mean square distance from the old ones.
+
+    A centre that has lost all its reps moves to the rep who lies farthest from theirs.
+    """
+    clusters = _with_nearest(reps, starts).groupBy("start", "centre")
+    found = clusters.agg(
+        F.array(*map(F.avg, HEADLINE_RATES)).alias("mean"),
+        F.count("*").alias("reps"),
+        F.sum("distance").alias("cost"),
+        F.max(F.array("distance", *HEADLINE_RATES)).alias("farthest"),
+    ).collect()
+    moved, spreads = [], []
+    for start, centres in enumerate(starts):
+        own = {row.centre: row for row in sorted(found) if row.start == start}
+        _, *outlier = max(row.farthest for row in own.values())
+        moved.append([own[centre].mean if centre in own else outlier for centre in range(len(centres))])
+        spreads.append(sum(row.cost for row in own.values()) / sum(row.reps for row in own.values()))
+    return moved, np.sqrt(spreads)
+
+
+def _with_nearest(reps: DataFrame, starts: list[Centres]) -> DataFrame:
+    """A row per rep and ``start``, with the index of the nearest ``centre`` and the squared ``distance`` to it."""
+    listed = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+
+    def distance(centre: int) -> Column:
+        return sum((F.col(rate) - F.col("centres")[centre][axis]) ** 2 for axis, rate in enumerate(HEADLINE_RATES))
+
+    # Before the first draw there are no centres, and all reps are equally far.
+    distances = F.array(*map(distance, range(len(starts[0])))) if starts[0] else F.array(F.lit(1.0))
+    return (
+        reps.select("*", F.posexplode(listed).alias("start", "centres"))
+        .withColumn("distances", distances)
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("centre", F.array_position("distances", F.col("distance")).cast("int") - 1)
+    )

@@ -1,115 +1,75 @@
 """Themes of dismissal reasons, so that free text and other languages count beside the standard answers.
 
-A short list of cues names each theme. Reasons with a cue take the theme with the most cues. From those,
-the data teaches which other terms go with one theme only, and these terms place the remaining reasons.
+Themes are learned from answers that analysts have labelled. Each word, stem and pair of words votes for the
+themes that it was seen with, the more strongly the more often and the more exclusively. A reason takes the theme
+with the most votes, so its other words can outvote an ambiguous one.
 """
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heedwise.operators.groups import top_rows
-from heedwise.operators.joins import as_lookup
-from heedwise.workspace import checkpoint, spill
-
-Cues = Mapping[str, Sequence[str]]
-
-# Lower-case beginnings of words and phrases that point to each theme, in the markets' languages.
-CUES: Cues = {
-    "already planned": (
-        "booked", "planned", "scheduled", "appointment", "rendez-vous", "geplant", "agendad", "appuntament",
-    ),
-    "recently covered": (
-        "covered", "too soon", "saw me", "nothing new", "twice", "duplicate", "déjà vu", "besprochen",
-    ),
-    "no access": (
-        "not take visits", "no access", "no visit", "closed", "keinen besuch", "fermé", "cerrad", "暂停接待",
-    ),
-    "consent or channel": (
-        "consent", "opt out", "stop sending", "prefers", "never opens", "printed", "einwilligung", "consenso",
-    ),
-    "not relevant": (
-        "not relevant", "not fit", "no patients", "not treat", "not listed", "pas pertinent", "nicht relevant",
-    ),
-    "wrong contact data": (
-        "moved", "retired", "left the", "address", "retraité", "umgezogen", "jubilad", "trasferit",
-    ),
-    "not my territory": ("colleague", "territory", "travel plan", "collègue", "kolleg", "colega", "collega"),
-    "bad timing": (
-        "on leave", "holiday", "away", "pause", "call in", "budget", "congé", "urlaub", "esperar",
-        "più avanti", "później", "あらためて",
-    ),
-    "material not ready": ("not ready", "version", "translat", "pas prêt", "nicht verfügbar"),
-}
+from heedwise.config import Themes
+from heedwise.functions.fields import says_nothing
+from heedwise.workspace import checkpoint
+
 OTHER = "other"
 NO_ANSWER = "no answer"
 
-# A term is learned if this many reasons use it, and this share of them has the same theme.
-MIN_EXAMPLES = 2
-MIN_AGREEMENT = 0.8
-
-# Terms are pairs of words, long words and pairs of Chinese characters. A short word alone says too little.
-_TERMS = (r"(?<!\p{L})(?=(\p{L}++ \p{L}++))", r"(\p{IsHan}{2}|\p{L}{6,})")
-_SAYS_NOTHING = r"\A\P{L}*+(?:(?:none|nan|n/a|null)\P{L}*+)?\z"
-
-
-def assign_themes(reasons: DataFrame, cues: Cues = CUES) -> DataFrame:
-    """The ``theme`` of each distinct ``reason``."""
-    text = F.col("text")
-    cued = checkpoint(
-        reasons.select("reason")
-        .distinct()
-        .withColumn("text", F.lower("reason"))
-        .withColumn("candidates", _cued_themes(text, cues))
-        .select(
-            "reason",
-            F.xxhash64("reason").alias("reason_id"),
-            F.when(text.rlike(_SAYS_NOTHING), NO_ANSWER).otherwise(F.get("candidates", 0)).alias("theme"),
-            "candidates",
-            F.array_union(*(F.regexp_extract_all(text, F.lit(pattern)) for pattern in _TERMS)).alias("terms"),
-        )
+# The model keeps at most so many votes of terms of bounded length, so it can always be broadcast.
+MAX_VOTES = 200_000
+LEAST_VOTE = 0.01
+
+# A term's share in a theme is taken as if so many further answers had used it for no theme.
+DOUBT = 2
+
+# Whole words, pairs of words, the stems of long words, and pairs of Chinese or Japanese characters.
+_TERMS = (
+    r"(?<= )(\S{1,40} )",
+    r"(?<= )(?=(\S{1,40} \S{1,40} ))",
+    r"(?<= )(\S{5})",
+    r"(?=([\p{IsHan}\p{IsHiragana}\p{IsKatakana}]{2}))",
+)
+_EXAMPLE = "reason_text: string, theme: string, answers: int"
+
+
+def learn_votes(spark: SparkSession, labels: DataFrame | None, settings: Themes = Themes()) -> DataFrame:
+    """The ``weight`` with which each ``term`` votes for a ``theme``, by the cues and each labelled ``reason_text``."""
+    cues = [(cue, theme, settings.cue_weight) for theme, own in settings.cues.items() for cue in own]
+    examples = spark.range(1).select(
+        F.inline(F.array(*(F.struct(*map(F.lit, cue)) for cue in cues)).cast(f"array<struct<{_EXAMPLE}>>"))
     )
-    uses = cued.withColumn("term", F.explode("terms"))
-    telling_terms = as_lookup(spill(_telling_terms(uses)))
-    votes = uses.where("theme IS NULL").join(telling_terms, "term").groupBy("reason_id", "vote")
-    tallies = votes.agg(F.sum("agreeing").alias("support"))
-    learned = top_rows(tallies, ["reason_id"], [F.desc("support"), "vote"], 1, "place")
-    theme = F.coalesce("theme", "vote", F.lit(OTHER))
-    return cued.join(learned, "reason_id", "left").select("reason", theme.alias("theme"))
-
-
-def _cued_themes(text: Column, cues: Cues) -> Column:
-    """The themes with a cue in the text: most cues first, then the one cued earliest."""
-    scores = []
-    for theme, phrases in cues.items():
-        pattern = F.lit(rf"(?<!\p{{IsLatin}})(?:{'|'.join(map(re.escape, phrases))})")
-        hits, first_hit = F.regexp_count(text, pattern), F.regexp_instr(text, pattern)
-        scores.append(F.when(first_hit > 0, F.struct(-hits, first_hit, F.lit(theme).alias("theme"))))
-    return F.sort_array(F.array_compact(F.array(*scores)))["theme"]
-
-
-def _telling_terms(uses: DataFrame) -> DataFrame:
-    """The terms that point to one theme, their ``vote``, with the number of reasons ``agreeing`` on it.
-
-    A reason that touches several themes agrees with each of them, so long answers do not blur the count.
-    """
-    per_theme = (
-        uses.selectExpr("term", "posexplode(candidates) AS (place, vote)")
-        .groupBy("term", "vote")
-        .agg(F.expr("count(*) AS agreeing"), F.expr("count_if(place = 0) AS reasons"))
+    if labels is not None:
+        examples = examples.union(labels.where("theme != ''").select("reason_text", "theme", F.lit(1)))
+    seen = examples.select("theme", "answers", F.explode(_terms("reason_text")).alias("term"))
+    share = F.col("answers") / (F.sum("answers").over(Window.partitionBy("term")) + DOUBT)
+    votes = seen.groupBy("term", "theme").agg(F.sum("answers").alias("answers")).withColumn("weight", share**2)
+    telling = votes.where(F.col("weight") >= LEAST_VOTE).orderBy(F.desc("weight"), "term", "theme")
+    # Decimals add up to the same sum in any order, so ties are decided alike in every run.
+    return telling.limit(MAX_VOTES).select("term", "theme", F.col("weight").cast("decimal(8, 6)"))
+
+
+def assign_themes(reasons: DataFrame, votes: DataFrame, settings: Themes = Themes()) -> DataFrame:
+    """The ``theme`` of each distinct ``reason``. It is ``other`` without evidence, and the first name in a tie."""
+    terms = reasons.select("reason").distinct().withColumn("term", F.explode_outer(_terms("reason")))
+    cast = terms.join(F.broadcast(votes), "term", "left")
+    tallies = cast.groupBy("reason", "theme").agg(F.sum("weight").alias("votes"))
+    theme = (
+        F.when(says_nothing(F.col("reason")), NO_ANSWER)
+        .when(F.max("votes") >= settings.min_evidence, F.expr("min_by(theme, (-zeroifnull(votes), theme))"))
+        .otherwise(OTHER)
     )
-    term = Window.partitionBy("term")
-    needed = F.greatest(F.sum("reasons").over(term) * MIN_AGREEMENT, F.lit(MIN_EXAMPLES))
-    supported = per_theme.withColumn("needed", needed).where("agreeing >= needed")
-    return supported.select("term", "vote", "agreeing", F.count("*").over(term).alias("themes")).where("themes = 1")
+    return tallies.groupBy("reason").agg(theme.alias("theme"))
 
 
-def theme_ranking(dismissals: DataFrame, scope: Sequence[str] = (), cues: Cues = CUES) -> DataFrame:
+def theme_ranking(
+    dismissals: DataFrame, labels: DataFrame | None, scope: Sequence[str] = (), settings: Themes = Themes()
+) -> DataFrame:
     """The themes by dismissals, each with its share, its number of wordings and its commonest one."""
     counted = checkpoint(dismissals.groupBy(*scope, "reason").agg(F.sum("dismissals").alias("count")))
-    themes = counted.join(assign_themes(counted, cues), "reason").groupBy(*scope, "theme")
+    themed = assign_themes(counted, learn_votes(dismissals.sparkSession, labels, settings), settings)
+    themes = counted.join(themed, "reason").groupBy(*scope, "theme")
     totals = themes.agg(
         F.sum("count").alias("dismissals"),
         F.count("*").alias("wordings"),
@@ -125,3 +85,8 @@ def theme_ranking(dismissals: DataFrame, scope: Sequence[str] = (), cues: Cues =
         "wordings",
         "leading_reason",
     )
+
+
+def _terms(text: str) -> Column:
+    words = F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{M}]+", " ")
+    return F.array_distinct(F.concat(*(F.regexp_extract_all(words, F.lit(pattern)) for pattern in _TERMS)))

@@ -96,7 +96,8 @@ def dismissal_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dismissal_reason_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's dismissals by theme, so that free text and other languages count in the ranking."""
-    return themes.theme_ranking(with_market(_answered(spark, data_dir)), PER_MARKET)
+    labels = DataFolder(spark, data_dir).reason_labels
+    return themes.theme_ranking(with_market(_answered(spark, data_dir)), labels, PER_MARKET)
 
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:

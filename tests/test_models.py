@@ -1,6 +1,5 @@
 import itertools
 import random
-import re
 from datetime import date
 
 import numpy as np
@@ -8,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from heedwise.config import Themes
 from heedwise.models import mix_adjustment, propensity, segments, themes
 from heedwise.operators.kpis import HEADLINE_RATES, outcome_counts
 from heedwise.queries import field_force, kpis
@@ -61,7 +61,12 @@ def test_propensity_beats_the_base_rate_on_later_suggestions(spark, data_dir, cl
     assert area >= 0.75
     assert log_loss(scored.probability) < log_loss(clean.where(~is_new).agg(F.avg("is_accepted")).first()[0])
     reported = spark.read.csv(output.path("propensity_quality.csv"), header=True, inferSchema=True).first()
-    assert tuple(reported) == pytest.approx((len(scored), area, log_loss(scored.probability)), abs=1e-4)
+    assert tuple(reported) == pytest.approx((len(scored), area, log_loss(scored.probability)), abs=1e-12)
+
+
+def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
+    scored = table(spark, "is_accepted int, probability double", [(0, 0.5), (1, 0.5), (1, 0.5 + 1e-12), (0, 0.1)])
+    assert tuples(propensity.evaluate(scored), "area_under_roc") == [(3.5 / 4,)]
 
 
 def test_later_outcomes_never_reach_the_scores(spark, output):
@@ -118,6 +123,16 @@ def test_segments_are_as_tight_as_the_best_of_all_divisions(spark):
     assert settled_cost(segments.segment_reps(rows)) == pytest.approx(best)
 
 
+def test_close_groups_are_not_given_up_for_a_few_outliers(spark):
+    outcomes = [(accepted + rep % 2, 2000) for accepted in (5010, 5050, 5090, 5130) for rep in range(200)]
+    outcomes += [(5120, 1880), (5005, 2180), (5300, 1880)]
+    points = np.array([(*own, 10_000 - sum(own)) for own in outcomes])
+    obvious = np.append(np.repeat(range(4), 200), [3, 0, 3])
+    least = sum(points[obvious == group].var(axis=0).sum() * (obvious == group).sum() for group in range(4)) / 10**8
+    rows = counts(spark, *(cell(*own, rep_id=str(rep)) for rep, own in enumerate(points.tolist())))
+    assert settled_cost(segments.segment_reps(rows)) <= 1.5 * least
+
+
 @pytest.mark.parametrize(
     ("outcomes", "expected"),
     [
@@ -131,47 +146,47 @@ def test_few_or_nearly_equal_reps(spark, outcomes, expected):
     assert [segment for _, segment in tuples(segments.segment_reps(rows), "rep_id", "segment")] == expected
 
 
-def test_themes_spread_from_their_cues_to_held_out_wordings(spark):
-    cues = {"away": ["holiday"], "mail": ["consent"]}
-    cued = {
-        "Doctor on HOLIDAY abroad until March": "away",
-        "doctor takes holidays, abroad until summer": "away",
-        "Doctor gave no consent to the newsletter": "mail",
-        "consent for the newsletter withdrawn by the doctor on holiday": "mail",
-    }
-    held_out = {
-        "The doctor is abroad": "away",
-        "x " * 5000 + "dislikes our newsletter": "mail",
+def themes_of(spark, reasons, labels, settings=Themes()):
+    rows = table(spark, "reason string", [(reason,) for reason in [*reasons] * 2])
+    return dict(tuples(themes.assign_themes(rows, themes.learn_votes(spark, labels, settings), settings)))
+
+
+def test_cues_match_whole_words_and_labelled_answers_outvote_them(spark):
+    answers = [("Meeting postponed until next month", "timing")] * 9 + [("The doctor", theme) for theme in "abc"]
+    expected = {
+        "Has MOVED": "address",
+        "Meeting moved to next month": "timing",
+        "x " * 5000 + "postponing it": "timing",
+        "removed": "other",
         "the doctor": "other",
-        "unconsented": "other",
         "": "no answer",
         "N/A": "no answer",
     }
-    reasons = table(spark, "reason string", [(reason,) for reason in [*cued, *held_out] * 2])
-    assert tuples(themes.assign_themes(reasons, cues)) == sorted((cued | held_out).items())
+    labels = table(spark, "reason_text string, theme string", [*answers, (None, "timing"), ("moved", None)])
+    assert themes_of(spark, expected, labels, Themes(cues={"address": ("moved",)})) == expected
 
 
-def test_held_out_reasons_of_the_sample_data_find_their_theme_without_their_cues(spark, clean):
-    themed = tuples(themes.assign_themes(clean.selectExpr("dismissal_reason_clean AS reason").dropna()))
-    cue = re.compile("|".join(rf"{re.escape(one)}\w*" for cues in themes.CUES.values() for one in cues), re.IGNORECASE)
-    labelled = [(reason, theme) for reason, theme in themed if cue.search(reason)]
-    held_out = {cue.sub("?", reason): theme for reason, theme in labelled[::4]}
-    reasons = [(reason,) for index, (reason, _) in enumerate(labelled) if index % 4] + [(one,) for one in held_out]
-    found = dict(tuples(themes.assign_themes(table(spark, "reason string", reasons))))
-    right = sum(found[reason] == theme for reason, theme in held_out.items())
-    assert right >= 0.6 * len(held_out)
-    assert right >= 0.8 * sum(found[reason] != themes.OTHER for reason in held_out)
+def test_precision_on_a_later_survey_that_analysts_labelled(spark, data_dir):
+    labels = spark.read.parquet(str(data_dir / "reason_labels.parquet"))
+    held_out = tuples(labels.where("survey_round = 5").dropna(), "reason_text", "theme")
+    found = themes_of(spark, dict(held_out), labels.where("survey_round < 5"), Themes(cues={}))
+    placed = [found[text] == theme for text, theme in held_out if found[text] not in (themes.OTHER, themes.NO_ANSWER)]
+    assert np.mean(placed) >= 0.88
+    assert len(placed) >= 0.9 * len(held_out)
 
 
-def test_the_default_cues_cover_several_languages(spark):
+def test_everyday_wordings_in_several_languages(spark, data_dir):
     expected = {
+        "Already addressed at the last visit": "already covered",
+        "Cannot get an appointment": "no access",
+        "On vacation": "bad timing",
+        "Wrong phone number": "wrong contact data",
         "Termin ist schon geplant": "already planned",
         "Médecin en congé": "bad timing",
-        "Lo segue un collega": "not my territory",
-        "Consulta cerrada": "no access",
+        "Lo segue un collega": "territory or workload",
         "門診暂停接待": "no access",
     }
-    assert dict(tuples(themes.assign_themes(table(spark, "reason string", [(one,) for one in expected])))) == expected
+    assert themes_of(spark, expected, spark.read.parquet(str(data_dir / "reason_labels.parquet"))) == expected
 
 
 def test_themes_account_for_every_answered_dismissal(spark, data_dir, clean):
