@@ -3,20 +3,23 @@
 They state only what the numbers say, and pass the same checks as a model's replies.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.config import UsecaseRules
+from heedwise.functions.fields import says_nothing
 from heedwise.functions.numbers import percent_figure
-from heedwise.functions.text import fill
+from heedwise.functions.text import fill, shorten
+from heedwise.operators.callouts import PAGE
 from heedwise.operators.summaries import EARLY_SIGNALS, MAX_REVIEW_BULLETS, NEXT_STEP, OVERVIEW, REVIEW, WORKING
 
-NAMED_EXAMPLES = 3
+STRONG_EXAMPLES = 3
+QUOTED_WIDTH = 80
 
-# What to look into first, for each rule that a use case can break.
+# What to look into first, for each rule that a use case can break, if its reps have given no reasons.
 LEADS = {
     "acceptance rate": "Check whether it is aimed at the right customers",
-    "dismissal rate": "Compare its content and channel with the reasons that reps give",
+    "dismissal rate": "Ask reps whether its content and channel fit",
     "no action rate": "Check whether reps see it early enough to act",
 }
 
@@ -54,36 +57,44 @@ def email_body(rules: UsecaseRules = UsecaseRules()) -> Column:
 
 
 def panel(rules: UsecaseRules = UsecaseRules()) -> Column:
-    """A market's briefing record as a headline and up to three bullets."""
+    """A market's briefing record as a headline and three bullets."""
     strong, to_review, early = _examples(rules)
     takeaway = fill("{rate} percent of suggestions accepted", rate=percent_figure(F.col("acceptance_rate")))
     return F.concat_ws(
         "\n",
         F.concat_ws(" | ", "market_name", "period", takeaway),
-        _listed("- Working well: {names}.", strong),
-        _listed("- To review: {names}.", to_review),
-        _listed("- Too early to judge: {names}.", early),
+        F.ifnull(_listed("- Working well: {names}.", strong), F.lit("- No use case stands out as strong.")),
+        F.ifnull(_listed("- To review: {names}.", to_review), F.lit("- No sizeable use case needs a review.")),
+        F.ifnull(_listed("- Too early to judge: {names}.", early), F.lit("- No small use case gives a warning.")),
     )
 
 
-def reasons() -> Column:
-    """A JSON array with one lead for each of a page's callout ``items``."""
-    leads = F.create_map(*(F.lit(text) for entry in LEADS.items() for text in entry))
-    return F.to_json(F.transform("items", lambda item: leads[item["metric"]]))
+def reasons(called_out: DataFrame, answered: DataFrame) -> DataFrame:
+    """For each page, a JSON array as its ``draft``: what reps most often answer on each callout's own use case.
+
+    ``answered`` has the ``dismissals`` by market, medicine, use case and reason.
+    """
+    usecase = ["market", "medicine", "usecase"]
+    per_reason = answered.where(~says_nothing(F.col("reason"))).groupBy(*usecase, "reason")
+    per_usecase = per_reason.agg(F.sum("dismissals").alias("times")).groupBy(*usecase)
+    leading = per_usecase.agg(
+        F.expr("min_by(reason, (-times, reason)) AS reason"), F.max("times").alias("times"), F.sum("times").alias("of")
+    )
+    quoted = fill("Most often dismissed as: {text} ({times} of {of})", text=shorten(F.col("reason"), QUOTED_WIDTH))
+    lead = F.create_map(*(F.lit(text) for entry in LEADS.items() for text in entry))[F.col("metric")]
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.ifnull(quoted, lead).alias("text"))))["text"]
+    shown = called_out.where("shown").join(leading, usecase, "left")
+    return shown.groupBy(*PAGE).agg(F.to_json(in_order).alias("draft"))
 
 
 def _examples(rules: UsecaseRules) -> tuple[Column, Column, Column]:
-    """The best strong use cases, the largest flagged ones, and the largest of those too small to judge."""
+    """The best strong use cases, the largest flagged ones, and all that are too small to judge."""
     largest_first = F.array_sort(
         "flagged", lambda one, other: F.signum(other["suggestions"] - one["suggestions"]).cast("int")
     )
     to_review = F.filter(largest_first, lambda item: item["suggestions"] >= rules.min_volume)
     early = F.filter(largest_first, lambda item: item["suggestions"] < rules.min_volume)
-    return (
-        F.slice("strong", 1, NAMED_EXAMPLES),
-        F.slice(to_review, 1, MAX_REVIEW_BULLETS),
-        F.slice(early, 1, NAMED_EXAMPLES),
-    )
+    return F.slice("strong", 1, STRONG_EXAMPLES), F.slice(to_review, 1, MAX_REVIEW_BULLETS), early
 
 
 def _name(item: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heedwise.config import UsecaseRules
-from heedwise.operators.kpis import kpi_table
+from heedwise.operators.kpis import COUNTS, HEADLINE_MEASURES, kpi_table, measures, roll_up
 from heedwise.operators.markets import with_market
 
 
@@ -96,3 +96,44 @@ def strong(kpis: DataFrame, rules: UsecaseRules = UsecaseRules()) -> DataFrame:
         F.col("total_suggestions").alias("suggestions"),
         tier(rules).alias("tier"),
     )
+
+
+def peer_benchmark(counts: DataFrame, rules: UsecaseRules = UsecaseRules()) -> DataFrame:
+    """Each country's use cases, beside the same brand and use case pooled over all other countries.
+
+    The peers' counts are the totals minus the country's own, so no countries are paired up.
+    """
+    keys = ["market", "medicine", "usecase"]
+    own = roll_up(counts.withColumnRenamed("country", "market").dropna(subset=keys), *keys)
+    everywhere = (
+        Window.partitionBy("medicine", "usecase")
+        .orderBy(F.desc("acceptance_rate_total"), "market")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    sizeable = F.when(~is_low_volume(rules), F.col("market"))
+    best, second = (F.nth_value(sizeable, place, ignoreNulls=True).over(everywhere) for place in (1, 2))
+    here = F.struct(*HEADLINE_MEASURES, is_flagged(rules).alias("weak"), is_low_volume(rules).alias("small"))
+    peers = own.select("*", *measures(*HEADLINE_MEASURES)).select(
+        *keys,
+        here.alias("here"),
+        (F.count("*").over(everywhere) - 1).alias("peer_markets"),
+        F.when(best == F.col("market"), second).otherwise(best).alias("best_peer"),
+        *((F.sum(name).over(everywhere) - F.col(name)).alias(name) for name in COUNTS),
+    )
+    pattern = (
+        F.when(F.col("here.small") | is_low_volume(rules), "low_volume")
+        .when(F.col("here.weak") & is_flagged(rules), "weak_both")
+        .when(F.col("here.weak"), "weak_here")
+        .when(is_flagged(rules), "weak_elsewhere")
+        .otherwise("sound")
+    )
+    return peers.select("*", *measures(*HEADLINE_MEASURES)).select(
+        *keys,
+        "here.total_suggestions",
+        "here.acceptance_rate_total",
+        "peer_markets",
+        F.col("total_suggestions").alias("peer_suggestions"),
+        F.col("acceptance_rate_total").alias("peer_acceptance"),
+        "best_peer",
+        pattern.alias("pattern"),
+    )

@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from heedwise.config import Config, TextService, UsecaseRules
 from heedwise.errors import ConfigError, ReplyError
 from heedwise.functions.generated import ERROR_SIGN, plain_text, reply_status
-from heedwise.operators import briefings, callouts, drafts, summaries
+from heedwise.operators import briefings, callouts, content, dismissals, drafts, kpis, summaries, usecases
+from heedwise.operators.markets import with_market
 from heedwise.operators.replies import with_reason_arrays
+from heedwise.plans.runs import Run
 from heedwise.sinks.output import Output
 from heedwise.workspace import checkpoint, spill
 
 Client = Callable[[str, str], str | None]
 
-_FAITHFUL = "Use plain text, spell use cases exactly as given, and state no fact that the input lacks."
+_FAITHFUL = (
+    "Use plain text, and state no fact that the input lacks. Name only listed use cases, each at most once, and "
+    "always as the brand followed by the use case exactly as given. Praise only those that are listed as strong."
+)
 INSTRUCTIONS = {
     "email": (
         "Turn this briefing into an email body without greeting or signature. Put these labels on lines of "
@@ -43,7 +48,24 @@ INSTRUCTIONS = {
 _ASKED = ("market", "reply_kind", "brand", "page_no", "expected_count", "request")
 
 
-def text_requests(contexts: DataFrame, called_out: DataFrame, rules: UsecaseRules = UsecaseRules()) -> DataFrame:
+def write_texts(run: Run, names: DataFrame, config: Config = Config(), client: Client | None = None) -> DataFrame:
+    """Have all texts for the markets of a run written, from one pass over its clean table."""
+    keys = ("country", "medicine", "usecase")
+    with_reasons = dismissals.with_reason(kpis.outcome_counts(run.clean, config.usecases))
+    counts = checkpoint(kpis.roll_up(with_reasons, *keys, "reason"))
+    by_usecase = checkpoint(usecases.usecase_kpis(counts))
+    requests = text_requests(
+        briefings.contexts(counts, names, run.scope.label("period_label"), config.usecases),
+        callouts.callouts(by_usecase, config.usecases, config.layout),
+        with_market(dismissals.answered(counts, *keys)),
+        config.usecases,
+    )
+    return generate(run.scope.own_rows(requests), by_usecase, run.output, config, client)
+
+
+def text_requests(
+    contexts: DataFrame, called_out: DataFrame, answered: DataFrame, rules: UsecaseRules = UsecaseRules()
+) -> DataFrame:
     """Three requests per market and one per page of callouts, each with its rule-based ``draft``."""
     briefing = briefings.briefing_text(rules)
     per_kind = {
@@ -53,22 +75,23 @@ def text_requests(contexts: DataFrame, called_out: DataFrame, rules: UsecaseRule
     }
     values = (value for kind, texts in per_kind.items() for value in (F.lit(kind), *texts))
     stacked = F.stack(F.lit(len(per_kind)), *values).alias("reply_kind", "request", "draft")
-    per_page = callouts.shown_by_page(called_out).select(
+    drafted = callouts.shown_by_page(called_out).join(drafts.reasons(called_out, answered), list(callouts.PAGE))
+    per_page = drafted.select(
         "market",
         F.lit("reasons").alias("reply_kind"),
         F.col("medicine").alias("brand"),
         "page_no",
         "expected_count",
         F.col("request_json").alias("request"),
-        drafts.reasons().alias("draft"),
+        "draft",
     )
     return per_page.unionByName(contexts.select("market", stacked), allowMissingColumns=True)
 
 
 def generate(
-    requests: DataFrame, output: Output, config: Config = Config(), client: Client | None = None
+    requests: DataFrame, by_usecase: DataFrame, output: Output, config: Config = Config(), client: Client | None = None
 ) -> DataFrame:
-    """Answer the :func:`text_requests`, and write each one's last reply with its ``status``.
+    """Answer the :func:`text_requests`, and write each one's last reply with its ``status`` and ``broken_rules``.
 
     Every attempt's replies are stored before they are checked, so a lost executor repeats only its own
     calls, and the next attempt asks only for what failed.
@@ -82,7 +105,7 @@ def generate(
             answered = pending.repartition(service.parallel_calls).withColumn("reply_text", _ask(client))
         else:
             answered = pending.withColumn("reply_text", F.col("draft"))
-        judged = checkpoint(_judge(spill(answered.select(*_ASKED, "reply_text"))))
+        judged = checkpoint(_judge(spill(answered.select(*_ASKED, "reply_text")), by_usecase, config.usecases))
         judged = judged.withColumn("attempts", F.lit(attempt))
         pending = judged.where("status != 'ok'")
         if attempt == last_attempt or pending.isEmpty():
@@ -136,15 +159,17 @@ def _ask(client: Client) -> Column:
     return replies.asNondeterministic()("reply_kind", "request")
 
 
-def _judge(replies: DataFrame) -> DataFrame:
-    """Add a ``status`` by the checks of each reply's kind."""
-    kind, screened = F.col("reply_kind"), reply_status(F.col("reply_text"))
-    cleaned = with_reason_arrays(replies).withColumn("clean_text", plain_text(F.col("reply_text")))
+def _judge(replies: DataFrame, by_usecase: DataFrame, rules: UsecaseRules) -> DataFrame:
+    """Add a ``status`` by the checks of each reply's kind, and the ``broken_rules`` of a summary."""
+    text, screened = F.col("reply_text"), reply_status(F.col("reply_text"))
+    numbered = replies.withColumn("reply_id", F.xxhash64(*_ASKED))
+    audited = content.audit(numbered, by_usecase, rules).select("reply_id", "passed", "broken_rules")
     status = (
-        F.when(kind == "reasons", F.col("status"))
+        F.when(F.col("reply_kind") == "reasons", F.col("status"))
         .when(screened != "ok", screened)
-        .when(F.col("clean_text") == "", "blank")
-        .when((kind == "email") & ~F.col("passed"), "breaks_rules")
-        .otherwise("ok")
+        .when(plain_text(text) == "", "blank")
+        .when(F.col("passed"), "ok")
+        .otherwise("breaks_rules")
     )
-    return summaries.with_rule_checks(cleaned).select(*replies.columns, status.alias("status"))
+    judged = with_reason_arrays(numbered).join(audited, "reply_id", "left")
+    return judged.select(*replies.columns, status.alias("status"), "broken_rules")

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heedwise.operators import briefings, callouts, routing, usecases
-from heedwise.plans.generation import generate, text_requests
+from heedwise.config import TextService
+from heedwise.operators import briefings, routing, usecases
+from heedwise.operators.markets import with_market
+from heedwise.plans.generation import Client, write_texts
 from heedwise.plans.messages import build_dashboard_cards, prepare_outbox
+from heedwise.plans.runs import Run, Scope
 from heedwise.queries.folder import DataFolder, output_in
 from heedwise.workspace import checkpoint
 
@@ -19,6 +22,11 @@ def strong_usecases(spark: SparkSession, data_dir: str) -> DataFrame:
     return usecases.strong(DataFolder(spark, data_dir).usecase_kpis)
 
 
+def usecase_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's use cases beside the same ones elsewhere, to tell a local problem from a weak design."""
+    return usecases.peer_benchmark(DataFolder(spark, data_dir).counts)
+
+
 def briefing_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One nested record per market with its KPIs and use cases. Its narrative request is saved as JSON."""
     contexts = checkpoint(DataFolder(spark, data_dir).contexts)
@@ -32,13 +40,17 @@ def briefing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).contexts.select("market", briefings.briefing_text().alias("briefing"))
 
 
-def generate_market_summaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each market's email, panel, narrative and callout reasons; by rule, as no model is set by default."""
-    data = DataFolder(spark, data_dir)
-    counts = data.stored_counts("country", "medicine", "usecase")
-    contexts = briefings.contexts(counts, data.market_names, data.period_label())
-    requests = text_requests(contexts, callouts.callouts(usecases.usecase_kpis(counts)))
-    return generate(requests, output_in(spark, output_dir), data.config)
+def generate_market_summaries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    service: TextService = TextService(),
+    client: Client | None = None,
+) -> DataFrame:
+    """Each market's email, panel, narrative and callout reasons: by the given model, or else by rule."""
+    data = DataFolder(spark, data_dir, text_service=service)
+    run = Run(output_in(spark, output_dir), Scope.of(data), data.clean)
+    return write_texts(run, data.market_names, data.config, client)
 
 
 def owner_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +74,4 @@ def market_briefing_outbox(spark: SparkSession, data_dir: str, output_dir: str |
 def dashboard_summary_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each market's dashboard card: its headline KPIs and, if usable, its latest generated summary."""
     data = DataFolder(spark, data_dir)
-    return build_dashboard_cards(data.counts, data.replies, output_in(spark, output_dir))
+    return build_dashboard_cards(with_market(data.counts), data.replies, output_in(spark, output_dir))

@@ -1,34 +1,85 @@
 """Writing texts. The clients here stand in for a language model, and their replies are made up."""
 
 import json
+from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.config import Config, TextService
 from heedwise.errors import ConfigError, ReplyError
-from heedwise.operators import briefings, callouts, summaries, usecases
+from heedwise.operators import briefings, callouts, content, usecases
 from heedwise.operators.kpis import outcome_counts
 from heedwise.plans import generation
 from heedwise.queries.briefings import generate_market_summaries
 from heedwise.schemas import NAME_COLUMNS, text_columns
-from tests.support import cell, counts, table, tuples
+from tests.support import cell, counts, reply_log, table, tuples
+
+SMALL = [f"Small {number}" for number in range(12)]
+
+
+def email(working="", review="", early=""):
+    sections = {"Overview": "", "What's working": working, "Items to review": review, "Early signals": early}
+    return "".join(f"{label}\n- {text}.\n" for label, text in sections.items()) + "Recommended next step"
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    """A weak use case, a strong one, an unremarkable one, and many that are too small to judge."""
+    sizeable = cell(ignored=60), cell(60, usecase="Visit again"), cell(39, 11, 10, usecase="Call")
+    return counts(spark, *sizeable, *(cell(ignored=1, medicine="BETA", usecase=name) for name in SMALL))
+
+
+@pytest.fixture(scope="module")
+def by_usecase(rows):
+    return usecases.usecase_kpis(rows).checkpoint()
 
 
 @pytest.fixture(scope="module")
-def requests(spark):
-    rows = counts(spark, cell(ignored=60))
+def requests(spark, rows, by_usecase):
     contexts = briefings.contexts(rows, table(spark, text_columns(NAME_COLUMNS), []), F.lit("2025"))
-    asked = generation.text_requests(contexts, callouts.callouts(usecases.usecase_kpis(rows)))
-    return asked.where("market = 'GB'").checkpoint()
+    answers = [("Visit", "Too soon", 3), ("Visit", "Away", 1), ("Visit", "N/A", 9), ("Call", "Another's", 9)]
+    schema = "market string, medicine string, usecase string, reason string, dismissals bigint"
+    answered = table(spark, schema, [("GB", "ALPHA", *answer) for answer in answers])
+    asked = generation.text_requests(contexts, callouts.callouts(by_usecase), answered)
+    return asked.where("market = 'GB' AND NOT brand <=> 'BETA'").checkpoint()
+
+
+def test_drafts_name_every_small_use_case_and_quote_the_own_reasons(requests):
+    drafts = dict(tuples(requests, "reply_kind", "draft"))
+    assert drafts["email"].count("BETA Small") == drafts["panel"].count("BETA Small") == len(SMALL)
+    assert json.loads(drafts["reasons"]) == ["Most often dismissed as: Too soon (3 of 4)"] * 2
+
+
+def test_each_content_rule_rejects_a_reply(spark, by_usecase):
+    expected = {
+        "email": {
+            email("**ALPHA Visit again**", "🙂 ALPHA Visit", "BETA Small 1; BETA Small 10"): "",
+            email(review="ALPHA Visit and ALPHA Visit"): "repeated",
+            email(review="ALPHA Call"): "unlisted",
+            email(review="ALPHA Visits"): "inexact_names",
+            email(working="ALPHA Visit"): "misplaced",
+            email(review="BETA Small 1"): "misplaced",
+            f"ALPHA Visit\n{email()}": "misplaced,shape",
+        },
+        "panel": {"ALPHA Visit" + "\n- x" * bullets: "" if bullets in (3, 5) else "shape" for bullets in (2, 3, 5, 6)},
+        "narrative": {"XALPHA x. " * sentences: "" if sentences in (2, 4) else "shape" for sentences in (1, 2, 4, 5)},
+    }
+    log = reduce(DataFrame.union, (reply_log(spark, kind, texts, market="GB") for kind, texts in expected.items()))
+    log = log.withColumn("reply_id", F.col("reply_id") + 100 * F.ascii("reply_kind"))
+    audited = content.audit(log, by_usecase).join(log.select("reply_id", "reply_text").distinct(), "reply_id")
+    assert tuples(audited, "reply_text", "broken_rules", "passed") == sorted(
+        (text, broken, not broken) for texts in expected.values() for text, broken in texts.items()
+    )
 
 
-def test_only_failed_requests_are_asked_again(requests, output, tmp_path):
+def test_only_failed_requests_are_asked_again(requests, by_usecase, output, tmp_path):
     kinds = {text: kind for kind, text in generation.INSTRUCTIONS.items()}
     script = {
-        "panel": ["A headline"],
-        "email": ["No sections at all", "Overview\nFine.\nRecommended next step\n- Meet."],
+        "panel": ["A headline\n- one\n- two\n- three"],
+        "email": [email(working="ALPHA Visit"), "Overview\nFine.\nRecommended next step\n- Meet."],
         "reasons": [TimeoutError("too slow"), '["too few"]', json.dumps(["one", "two"])],
         "narrative": [None, "  ", "⚠ overloaded"],
     }
@@ -42,7 +93,8 @@ def test_only_failed_requests_are_asked_again(requests, output, tmp_path):
             raise reply
         return reply
 
-    written = generation.generate(requests, output, Config(text_service=TextService(pause_seconds=0)), client)
+    config = Config(text_service=TextService(pause_seconds=0))
+    written = generation.generate(requests, by_usecase, output, config, client)
     calls = {path.stem: path.stat().st_size for path in tmp_path.glob("*.calls")}
     assert calls == {"email": 2, "narrative": 3, "panel": 1, "reasons": 3}
     assert dict(tuples(written.where("author = 'model'"), "reply_kind", "attempts")) == calls
@@ -50,15 +102,16 @@ def test_only_failed_requests_are_asked_again(requests, output, tmp_path):
     assert written.count() == 4
 
 
-def test_a_strict_run_fails_when_the_attempts_are_used_up(requests, output):
+def test_a_strict_run_fails_when_the_attempts_are_used_up(requests, by_usecase, output):
     strict = Config(text_service=TextService(client="operator:add", attempts=1, fail_on_error=True))
     with pytest.raises(ReplyError, match="no usable reply"):
-        generation.generate(requests, output, strict)
+        generation.generate(requests, by_usecase, output, strict)
 
 
-def test_an_unknown_client_is_a_configuration_error(requests, output):
+def test_an_unknown_client_is_a_configuration_error(requests, by_usecase, output):
+    config = Config(text_service=TextService(client="no_such_module:ask"))
     with pytest.raises(ConfigError, match="no_such_module"):
-        generation.generate(requests, output, Config(text_service=TextService(client="no_such_module:ask")))
+        generation.generate(requests, by_usecase, output, config)
 
 
 def test_rule_based_texts_pass_every_check_and_name_only_listed_use_cases(spark, data_dir, clean):
@@ -67,5 +120,7 @@ def test_rule_based_texts_pass_every_check_and_name_only_listed_use_cases(spark,
     assert outcomes == {(kind, "ok", "rules") for kind in generation.INSTRUCTIONS}
     markets = clean.select("country").dropna().distinct().count() + 1
     assert written.where("reply_kind != 'reasons'").count() == 3 * markets
-    mentions = summaries.usecase_mentions(generation.as_log_rows(written), usecases.usecase_kpis(outcome_counts(clean)))
-    assert set(tuples(mentions.where("medicine != ''"), "allowed")) == {(True,)}
+    mentions = content.usecase_mentions(generation.as_log_rows(written), usecases.usecase_kpis(outcome_counts(clean)))
+    named = tuples(mentions.where("medicine != ''").selectExpr("reply_id", "medicine || ' ' || usecase", "allowed"))
+    for reply_id, name, allowed in named:
+        assert allowed or any(other_id == reply_id and name in longer != name for other_id, longer, _ in named)
