@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heedwise.functions.reuse import built_once
 
 _DECIMAL = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_EXACT_DIGITS = 15
 
 # Means and deviations carry floating-point noise. A value this close to a bound or a half has reached it.
 NOISE = 1e-9
@@ -21,8 +22,12 @@ def parse_number(text: Column) -> Column:
 @built_once
 def parse_flag(name: str, is_text: bool = True) -> Column:
     """A flag column as an integer, cut toward zero; 0 for null and for whatever is no such number."""
-    number = parse_number(F.col(name)) if is_text else F.col(name)
-    return F.coalesce(number.try_cast("int"), F.lit(0))
+    value = F.col(name)
+    if is_text:
+        # A double would round a long row of nines up to the next integer.
+        cut = F.regexp_replace(value, r"\.\d++(?![eE])", ".0")
+        value = F.when(F.octet_length(value) <= _EXACT_DIGITS, parse_number(value)).otherwise(parse_number(cut))
+    return F.coalesce(value.try_cast("int"), F.lit(0))
 
 
 def fixed_point(value: Column, places: int) -> Column:

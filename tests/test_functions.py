@@ -48,6 +48,7 @@ def test_written_dates_read_back(spark, moments):
 
 def test_flags_are_cut_toward_zero_and_words_are_unset(spark):
     expected = {"1": 1, " 1.0\t": 1, "1.9": 1, ".1e1": 1, "2": 2, "-1.5": -1, "0.7": 0}
+    expected |= {"0.99999999999999999999": 0, "1.99999999999999999999 ": 1, "0.19999999999999e1": 1}
     unset = [None, "", "true", "nan", "Infinity", "1d", "0x1", "\xa01", "2147483648", "1e400"]
     assert_gives(spark, numbers.parse_flag("value"), expected | dict.fromkeys(unset, 0))
 
@@ -126,7 +127,10 @@ def test_sentences_end_only_before_white_space(spark):
 
 def test_json_items_become_stripped_text(spark):
     expected = {
-        '[" a\\u00e9\\n", "true", true, false, null, 42]': ["aé", "true", "True", "False", "None", "42"], "[]": []
+        '[" a\\u00e9\\n", "true", true, false, null, 42]': ["aé", "true", "True", "False", "None", "42"],
+        "[]": [],
+        f'["is \\"true]", true, -{"1234567890" * 4}]': ['is "true]', "True", "-" + "1234567890" * 4],
+        '[{"a":1,"a":2}]': ['{"a":1,"a":2}'],
     }
     assert_gives(spark, generated.json_items(F.col("value")), expected)
 
@@ -136,10 +140,11 @@ def test_json_items_become_stripped_text(spark):
 def test_json_is_as_strict_as_python(spark, random):
     def items(written: str) -> int | None:
         try:
-            return len(json.loads(written))
+            return len(json.loads(written, parse_constant=int))
         except ValueError:
             return None
 
     tokens = ["[", "]", "]", "{", "}", ",", ",", '"a"', '"a"', '"items":', "1", "'a'", " ", "x", "01", '"\t"']
+    tokens += ["true", "null", "NaN", ":", '"broken":']
     texts = ["[" + "".join(random.choices(tokens, k=random.randrange(6))) + "]" for _ in range(1000)]
     assert_gives(spark, F.array_size(generated.json_items(F.col("value"))), {one: items(one) for one in texts})
