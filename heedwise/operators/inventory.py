@@ -1,6 +1,6 @@
 """Questions to a listing of the object store: ``object_key``, ``size_bytes`` and ``modified_at``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.config import Period, Source
@@ -11,8 +11,7 @@ from heedwise.operators.groups import with_row_number
 def manifest(objects: DataFrame, prefix: str = "landing/", pattern: str = Source.pattern) -> DataFrame:
     """The files under ``prefix``, at any depth, whose base name matches; numbered in load order."""
     key = F.col("object_key")
-    files = objects.where(key.startswith(prefix)).withColumn("file_name", F.substring_index(key, "/", -1))
-    matching = files.where(matches_glob(F.col("file_name"), pattern))
+    matching = objects.where(_is_extract(prefix, pattern)).withColumn("file_name", F.substring_index(key, "/", -1))
     return with_row_number(matching, "load_order", ["file_name", "object_key"]).select(
         key,
         "file_name",
@@ -40,3 +39,47 @@ def lake_folders(objects: DataFrame, prefix: str = "lake/", period: Period = Per
             F.count_if(~is_data).alias("other_objects"),
         )
     )
+
+
+def reconciliation(
+    objects: DataFrame,
+    extract_audit: DataFrame,
+    snapshots: DataFrame,
+    landing: str = "landing/",
+    lake: str = "lake/",
+    pattern: str = Source.pattern,
+) -> DataFrame:
+    """Every data file that is listed, loaded or both, with its records and a ``status`` that says what is amiss.
+
+    A row that came again at the same position of a lake file is counted as ``redelivered``.
+    """
+    key, stem = F.col("object_key"), f"{lake}generated_date="
+    is_export = key.startswith(stem) & F.substr(key, F.lit(len(stem) + 1)).contains("/") & key.endswith(".parquet")
+    listed = objects.where(_is_extract(landing, pattern) | is_export).select(key, "size_bytes")
+
+    exports = snapshots.groupBy("generated_date", "source_file").agg(
+        F.concat(F.lit(stem), F.col("generated_date").cast("string"), F.lit("/"), "source_file").alias("object_key"),
+        F.count_distinct("row_no").alias("records"),
+        F.count("*").alias("rows"),
+    )
+    extracts = extract_audit.select(F.concat(F.lit(landing), "file_name"), "loaded_lines", "loaded_lines")
+    status = (
+        F.when(F.col("size_bytes").isNull(), "unlisted")
+        .when(F.col("size_bytes") == 0, "empty_file")
+        .when(F.col("records").isNull(), "not_loaded")
+        .when(F.col("records") == 0, "no_records")
+        .otherwise("ok")
+    )
+    return listed.join(exports.drop("generated_date", "source_file").union(extracts), "object_key", "full").select(
+        key,
+        F.substring_index(key, "/", 1).alias("area"),
+        "size_bytes",
+        F.zeroifnull("records").alias("records"),
+        F.zeroifnull(F.col("rows") - F.col("records")).alias("redelivered"),
+        status.alias("status"),
+    )
+
+
+def _is_extract(prefix: str, pattern: str) -> Column:
+    key = F.col("object_key")
+    return key.startswith(prefix) & matches_glob(F.substring_index(key, "/", -1), pattern)

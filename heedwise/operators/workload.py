@@ -29,13 +29,15 @@ def rep_scorecard(counts: DataFrame, min_suggestions: int = MIN_SUGGESTIONS_TO_R
     pooled = with_group_totals(
         per_rep, ["country"], "rep_id", all_adhered=(F.sum, "adhered"), all_total=(F.sum, "total")
     )
-    return pooled.join(_ranks(per_rep.where(is_ranked)), ["country", "rate"], "left").select(
+    # The many small reps pile up on rates of 0 and 1, so they stay out of the join.
+    ranked = pooled.where(is_ranked).join(_ranks(per_rep.where(is_ranked)), ["country", "rate"])
+    return ranked.unionByName(pooled.where(~is_ranked), allowMissingColumns=True).select(
         "country",
         "rep_id",
         *measures("total_suggestions"),
         "customers",
         *measures("adherence_rate", *HEADLINE_RATES),
-        F.when(is_ranked, F.col("rank")).alias("adherence_rank"),
+        F.col("rank").alias("adherence_rank"),
         F.expr("all_adhered / all_total AS country_adherence_rate"),
     )
 

@@ -88,3 +88,10 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_folder_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's date folders in the default period, with their data files; empty ones included."""
     return inventory.lake_folders(DataFolder(spark, data_dir).store_objects)
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Each delivered file against the rows loaded from it. A ``store`` folder replaces the stored listing."""
+    data = DataFolder(spark, data_dir, store)
+    extracts = TextExtracts.from_table(data.extract_lines)
+    return inventory.reconciliation(data.store_objects, extracts.audit(), data.snapshots)
