@@ -6,7 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heedwise.filesystem import literal_path
 from heedwise.llm import (
     bpe,
     decontamination,
@@ -20,6 +19,7 @@ from heedwise.llm import (
     warc,
 )
 from heedwise.llm.batches import per_batch
+from heedwise.llm.tables import read_table
 from heedwise.operators.joins import as_lookup
 from heedwise.workspace import new_folder, spill
 
@@ -59,10 +59,6 @@ FROM linked
 """
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
-
-
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it repeats a passage of the benchmark, and which."""
     docs = read_table(spark, data_dir, "documents")
@@ -144,9 +140,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all pages as WARC archives, read those back, and describe each page's record."""
-    archives = warc.write_archives(read_table(spark, data_dir, "pages"), output_dir or new_folder(spark, "archives"))
-    return warc.resolve_revisits(warc.read_archives(archives))
+    """Write all pages as WARC archives, read those back, and describe each page's record. Damage is logged."""
+    folder = output_dir or new_folder(spark, "archives")
+    found = warc.catalogue(warc.read_archives(warc.write_archives(read_table(spark, data_dir, "pages"), folder)))
+    warc.quarantine_log(found).write.parquet(f"{folder}/quarantine")
+    return warc.resolve_revisits(found)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from heedwise.llm.batches import in_batches, per_partition, whole_text
 from heedwise.llm.bpe import Tokenizer
 from heedwise.llm.permutation import FeistelPermutation
 from heedwise.operators.groups import with_running_sum
+from heedwise.session import shuffle_partitions
 from heedwise.workspace import scratch_folder, spill
 
 INDEX = (
@@ -141,19 +142,15 @@ def read_sequences(spark: SparkSession, folder: str, start: int = 0) -> DataFram
     return per_partition(spark.range(start // per_shard, manifest.shards), read, "slot long, tokens binary")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """A stated number of partitions keeps Spark from merging small rows that stand for much work."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _slot_ranges(fragments: DataFrame, manifest: Manifest) -> DataFrame:
     """Give each task an equal range of whole shards. Slots are dense, so the bounds need no sampling."""
     shards = max(manifest.shards, 1)
-    shards_per_task = -(-shards // _shuffle_partitions(fragments))
+    shards_per_task = -(-shards // shuffle_partitions(fragments.sparkSession))
     task = F.expr(f"int(slot DIV {shards_per_task * manifest.sequences_per_shard})")
     return fragments.repartitionById(-(-shards // shards_per_task), task)
 

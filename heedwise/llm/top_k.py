@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from heedwise.operators.groups import top_rows
+from heedwise.session import shuffle_partitions
 from heedwise.workspace import spill
 
 CANDIDATES_PER_BLOCK = 4096
@@ -67,7 +68,7 @@ def top_k(
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
 
     def tiles(vectors: DataFrame, row: Column, column: Column) -> GroupedData:
-        tasks = min(rows * columns, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(rows * columns, shuffle_partitions(vectors.sparkSession))
         placed = vectors.select("vec_id", "vector", row.alias("row"), column.alias("column"))
         return placed.toDF(*placed.columns).repartition(tasks, "row", "column").groupBy("row", "column")
 

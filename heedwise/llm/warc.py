@@ -18,6 +18,7 @@ from heedwise.llm import store
 from heedwise.llm.batches import per_partition, whole_text
 from heedwise.llm.warc_format import Entry, Source, compressed_record, salvage
 from heedwise.operators.joins import as_lookup
+from heedwise.session import shuffle_partitions
 from heedwise.workspace import spill
 
 MIN_REVISIT_BYTES = 100
@@ -91,24 +92,30 @@ def find_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """A row for every intact record of each ``archive``, and one for every damaged range of bytes.
 
-    The latter are the quarantine log: their ``record_type`` is ``quarantined``, and ``problem``, ``offset`` and
-    ``length`` say what failed where. The ``payload`` is the block without its HTTP header, as it was sent. Files
-    are streamed, each by one task, and an empty one gives no rows.
+    The latter are the :func:`quarantine_log`: their ``record_type`` is ``quarantined``. The ``payload`` is the block
+    without its HTTP header, as it was sent. Files are streamed, each by one task, and an empty one gives no rows.
     """
-    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(archives.sparkSession)
     return per_partition(archives.select("archive").repartition(tasks), partial(_read, max_record_bytes), ENTRIES)
 
 
-def resolve_revisits(entries: DataFrame) -> DataFrame:
-    """Each response and revisit with the size and SHA-256 of its full payload, and the page it ``refers_to``.
+def catalogue(entries: DataFrame) -> DataFrame:
+    """Store the rows of :func:`read_archives` with each payload replaced by its size and SHA-256."""
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    return spill(entries.withColumns(measures).drop("payload"))
 
-    Both are measured on the bytes that were read. A revisit whose response was lost has nulls for all three.
+
+def quarantine_log(entries: DataFrame) -> DataFrame:
+    """The ranges of bytes that had to be passed over, each with the check that failed first."""
+    return entries.where(F.col("problem").isNotNull()).select("archive", "offset", "length", "problem")
+
+
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """Each response and revisit of a :func:`catalogue` with its full payload's measures, and the page it ``refers_to``.
+
+    A revisit whose response was lost has nulls for all three.
     """
-    measured = entries.withColumns(
-        {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
-    )
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type")
-    records = spill(measured.select(*columns, "record_id", "refers_to_record"))
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to_record")
 
