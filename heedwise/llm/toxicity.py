@@ -9,18 +9,16 @@ calibration only by the trees that were not fitted on it.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heedwise.llm.batches import per_partition, per_value, whole_text
+from heedwise.llm.batches import per_batch, per_partition, per_value, whole_text
+from heedwise.llm.boosting import Boosting, Calibration, Ensemble
 from heedwise.llm.sampling import sample_per_label
 from heedwise.llm.toxicity_features import Featurizer, terms_of
-from heedwise.session import concurrently
 from heedwise.workspace import spill
 
 TERMS_PER_TASK = 500_000
@@ -41,9 +39,7 @@ class Training:
     lexicon_size: int = 50_000
     tiers: tuple[float, float, float] = (0.7, 1.4, 2.5)
     folds: int = 3
-    trees: int = 20
-    depth: int = 3
-    learning_rate: float = 0.3
+    boosting: Boosting = Boosting()
 
 
 @dataclass(frozen=True)
@@ -52,8 +48,8 @@ class ToxicityModel:
 
     prior: float
     lexicon: dict[str, int] = field(default_factory=dict)
-    ensembles: tuple[GBTClassificationModel, ...] = ()
-    calibration: IsotonicRegressionModel | None = None
+    ensembles: tuple[Ensemble, ...] = ()
+    calibration: Calibration | None = None
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "score") -> DataFrame:
@@ -63,12 +59,14 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str
     """
     if not model.ensembles:
         return docs.withColumn(output, F.lit(model.prior))
-    features = per_value(Featurizer(model.lexicon), "array<double>", whole_text(text))
-    rows = docs.select(F.struct("*").alias("row"), array_to_vector(features).alias("features"), F.lit(0.0).alias("sum"))
-    for ensemble in model.ensembles:
-        rows = ensemble.transform(rows).select("row", "features", (F.col("sum") + _margin()).alias("sum"))
-    scored = model.calibration.transform(rows.select("row", (F.col("sum") / len(model.ensembles)).alias("margin")))
-    return scored.select(F.col("row").withField(f"`{output}`", F.round("prediction", 6)).alias("row")).select("row.*")
+    featurizer = Featurizer(model.lexicon)
+
+    def probabilities(texts: pa.Array) -> pa.Array:
+        points = np.array(list(map(featurizer, texts.to_pylist())))
+        log_odds = np.mean([ensemble.log_odds(points) for ensemble in model.ensembles], axis=0)
+        return pa.array(model.calibration.apply(log_odds).round(6))
+
+    return docs.withColumn(output, per_batch(probabilities, "double", whole_text(text)))
 
 
 def fit(
@@ -88,28 +86,16 @@ def fit(
     lexicon, *without_own = _lexicons(sample, drawn, training)
     featurizers = [Featurizer(terms) for terms in without_own]
     features = per_value(lambda label, text: featurizers[label](text), "array<double>", "label", "text")
-    described = spill(sample.select("label", "draw", features.alias("values")))
-
-    # The sample is bounded and narrow. In one ordered partition, the trees do not depend on the cluster.
-    ordered = described.coalesce(1).sortWithinPartitions("label", "draw")
-    points = ordered.withColumns({"fold": F.col("draw") % training.folds, "features": array_to_vector("values")})
-    learner = GBTClassifier(
-        maxIter=training.trees, maxDepth=training.depth, stepSize=training.learning_rate, maxBins=128, seed=0
-    )
-
-    def fit_without(fold: int) -> GBTClassificationModel:
-        return learner.copy().fit(points.where(F.col("fold") != fold))
-
-    ensembles = concurrently(examples.sparkSession, fit_without, range(training.folds))
-    unseen = [ensemble.transform(points.where(F.col("fold") == fold)) for fold, ensemble in ensembles.items()]
-    weight = F.when(F.col("label") == 1, rows[1] / drawn[1]).otherwise(rows[0] / drawn[0])
-    margins = reduce(DataFrame.union, unseen).select("label", _margin().alias("margin"), weight.alias("weight"))
-    calibration = IsotonicRegression(featuresCol="margin", weightCol="weight").fit(margins.coalesce(1))
-    return ToxicityModel(prior, lexicon, tuple(ensembles.values()), calibration)
-
-
-def _margin() -> Column:
-    return vector_to_array("rawPrediction")[1]
+    described = sorted(sample.select("label", "draw", features).collect())
+    labels, draws, points = map(np.array, zip(*described))
+
+    ensembles, unseen_log_odds = [], np.empty(len(labels))
+    for fold in range(training.folds):
+        is_unseen = draws % training.folds == fold
+        ensembles.append(training.boosting.fit(points[~is_unseen], labels[~is_unseen]))
+        unseen_log_odds[is_unseen] = ensembles[-1].log_odds(points[is_unseen])
+    weights = np.where(labels == 1, rows[1] / drawn[1], rows[0] / drawn[0])
+    return ToxicityModel(prior, lexicon, tuple(ensembles), Calibration.fit(unseen_log_odds, labels, weights))
 
 
 def _lexicons(sample: DataFrame, drawn: Counter, training: Training) -> list[dict[str, int]]:
