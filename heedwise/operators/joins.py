@@ -1,15 +1,18 @@
-"""Preparing the smaller side of a join, when the other side may have very frequent keys."""
+"""Joining a lookup to a table that may have very frequent keys."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.filesystem import Location, count_input_files
-from heedwise.workspace import checkpoint
+from heedwise.workspace import checkpoint, spill
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_MEASURED_FILES = 256
+ROWS_PER_SLICE = 10_000
+MAX_SALTED_KEYS = 100_000
 
 
 def as_lookup(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -18,10 +21,39 @@ def as_lookup(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     A larger table is computed beforehand instead. Spark can split the overloaded partitions of a join,
     but only if no aggregation lies between the join and the shuffle of either side.
     """
-    files = count_input_files(table)
-    if not files:
+    if not count_input_files(table):
         return table
-    if files <= MAX_MEASURED_FILES:
-        if sum(Location(table.sparkSession, unquote(uri)).size() for uri in table.inputFiles()) <= max_bytes:
-            return F.broadcast(table)
-    return checkpoint(table)
+    return F.broadcast(table) if _is_small(table, max_bytes) else checkpoint(table)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", size: str | None = None
+) -> DataFrame:
+    """An inner or left join with a stored lookup, in which no key's rows all meet in one task.
+
+    A small lookup is broadcast. Otherwise the most frequent keys are cut into slices by the hash of ``spread_by``,
+    and only their lookup rows are repeated. The lookup's column ``size`` says how many rows have each key; without
+    one, the rows are stored and counted.
+    """
+    if _is_small(lookup, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if size:
+        sizes = lookup.select(*keys, F.col(size).alias("count"))
+    else:
+        rows = spill(rows)
+        sizes = rows.groupBy(*keys).count()
+    frequent = spill(sizes.where(F.col("count") > ROWS_PER_SLICE).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS))
+    sliced = F.broadcast(frequent.select(*keys, F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slices")))
+    slices = F.ifnull("_slices", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(sliced, list(keys), "left").withColumn("_salt", salt).drop("_slices")
+
+    own_slice, every_slice = F.pmod(F.xxhash64(spread_by), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    return salted(rows, own_slice).join(salted(lookup, every_slice), [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_small(table: DataFrame, max_bytes: int) -> bool:
+    if not 0 < count_input_files(table) <= MAX_MEASURED_FILES:
+        return False
+    return sum(Location(table.sparkSession, unquote(uri)).size() for uri in table.inputFiles()) <= max_bytes

@@ -100,7 +100,8 @@ class Inputs:
         if period or "generated_date" not in self.snapshots.columns:
             first, last = (period.start, period.end) if period else (None, None)
             return self.spark.sql("VALUES (date(?), date(?)) AS span(first_day, last_day)", [first, last])
-        return self.snapshots.selectExpr("min(generated_date) AS first_day", "max(generated_date) AS last_day")
+        dated = self.snapshots.where("generated_date IS NOT NULL")
+        return dated.selectExpr("min(generated_date) AS first_day", "max(generated_date) AS last_day")
 
     def period_label(self) -> Column:
         """The months of the :meth:`export_span`."""

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from heedwise.operators import components, groups, history, workload
+from heedwise.operators import components, groups, history, joins, workload
 from heedwise.queries.field_force import rep_coverage_groups
 from heedwise.queries.folder import DataFolder
 from heedwise.queries.history import reissue_clusters
+from heedwise.workspace import spill
 from tests.support import (
     ACCEPTED,
     DISMISSED,
@@ -115,3 +116,15 @@ def test_reissue_clusters_equal_a_flood_fill(spark, data_dir):
 def test_coverage_groups_equal_a_flood_fill(spark, data_dir, clean):
     pairs = [pair for pair in tuples(clean, "rep_id", "hcp_id") if all(pair)]
     assert_same_rows(rep_coverage_groups(spark, str(data_dir)), flooded_groups(pairs))
+
+
+@pytest.mark.parametrize(("how", "size"), [("left", "count"), ("inner", None)])
+def test_a_salted_join_spreads_a_key_that_holds_half_the_rows(spark, monkeypatch, how, size):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
+    rows = spark.range(4000).selectExpr("if(id % 2 = 0, 0, nullif(id % 500, 1)) AS key", "id")
+    lookup = spill(rows.where("key != 3").groupBy("key").count())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        joined = joins.salted_join(rows, lookup, ["key"], "id", how, size)
+        assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+        assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (1000,)
