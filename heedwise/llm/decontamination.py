@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.llm.batches import whole_text
-from heedwise.operators.joins import as_lookup
+from heedwise.operators.joins import as_lookup, salted_join
 from heedwise.workspace import spill
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -82,7 +82,8 @@ def find_overlaps(
 
     keyed = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), _words(text, seeds))
     passes = (_filter_cell(seeds) == F.col("cell")) & (_filter_bits().bitwiseAND(F.bitwise_not("bits")) == 0)
-    hits = _seeds(keyed, seeds).join(F.broadcast(bloom_filter), passes, "left_semi").join(as_lookup(item_seeds), "seed")
+    likely = _seeds(keyed, seeds).join(F.broadcast(bloom_filter), passes, "left_semi")
+    hits = salted_join(likely, item_seeds, ["seed"], "doc_id")
 
     return (
         _verified_windows(hits, seeds)

@@ -17,7 +17,8 @@ from heedwise.filesystem import literal_path
 from heedwise.llm import store
 from heedwise.llm.batches import per_partition, whole_text
 from heedwise.llm.warc_format import Entry, Source, compressed_record, salvage
-from heedwise.operators.joins import as_lookup
+from heedwise.operators.groups import greatest_rows
+from heedwise.operators.joins import salted_join
 from heedwise.session import shuffle_partitions
 from heedwise.workspace import spill
 
@@ -70,7 +71,7 @@ def write_archives(
         .agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    records = captures.join(as_lookup(spill(repeated)), "digest", "left").select(
+    records = salted_join(captures, spill(repeated), ["digest"], "page_id", "left", size="pages").select(
         "page_id", "url", "payload", "digest", F.nullif("original", "page_id")
     )
     written = per_partition(records, partial(_write_partition, folder, date, archive_bytes), ARCHIVES)
@@ -119,10 +120,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to_record")
 
-    originals = responses.selectExpr(
+    revisited = responses.selectExpr(
         "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest"
-    ).join(revisits.select("refers_to_record").distinct(), "refers_to_record")
-    resolved = revisits.join(as_lookup(spill(originals.distinct())), "refers_to_record", "left")
+    ).join(revisits.groupBy("refers_to_record").count(), "refers_to_record")
+    originals = spill(greatest_rows(revisited, ["refers_to_record"], ["payload_digest", "refers_to"]))
+    resolved = salted_join(revisits, originals, ["refers_to_record"], "page_id", "left", size="count")
     return responses.select(*columns, F.lit(None).cast("long").alias("refers_to")).union(
         resolved.select(*columns, "refers_to")
     )
