@@ -1,20 +1,16 @@
 """Running Python over a column in Arrow batches of bounded size. The other columns stay in the JVM."""
 
 from collections.abc import Callable, Iterable, Iterator, Sized
-from itertools import pairwise
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 BATCH_ROWS = 10_000
-SLICE_BYTES = 1024 * 1024
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -33,17 +29,6 @@ def per_batch(compute: Callable[..., pa.Array], result_type: str, *columns: Colu
     return F.arrow_udf(in_python, DataType.fromDDL(result_type))(*columns)
 
 
-def per_slice(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
-    """Like :func:`per_batch`, on so few whole texts at a time that working arrays stay in the processor's cache."""
-
-    def each(texts: pa.Array) -> pa.Array:
-        filled = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(texts)]
-        return pa.concat_arrays([compute(texts[start:end]) for start, end in pairwise(cuts)])
-
-    return per_batch(each, result_type, text)
-
-
 def per_value(compute: Callable[..., Any], result_type: str, *columns: Column | str) -> Column:
     """The column that ``compute`` makes from one row's values at a time. It gives a struct as a tuple."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
@@ -74,13 +59,13 @@ def per_partition(rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterable
     return rows.mapInArrow(in_python, schema)
 
 
-def in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Gather rows into lists that end at ``BATCH_ROWS`` rows or ``BATCH_BYTES`` of text and binary values."""
+def in_batches(rows: Iterable[tuple], max_bytes: int = BATCH_BYTES) -> Iterator[list[tuple]]:
+    """Gather rows into lists that end at ``BATCH_ROWS`` rows or ``max_bytes`` of text and binary values."""
     batch, size = [], 0
     for row in rows:
         batch.append(row)
         size += sum(len(value) for value in row if isinstance(value, (bytes, str)))
-        if size >= BATCH_BYTES or len(batch) >= BATCH_ROWS:
+        if size >= max_bytes or len(batch) >= BATCH_ROWS:
             yield batch
             batch, size = [], 0
     if batch:

@@ -62,6 +62,17 @@ def decode(rows: DataFrame, tokenizer: "Tokenizer", ids: str = "token_ids", outp
     return rows.withColumn(output, per_batch(tokenizer.decode_all, "binary", ids))
 
 
+def round_trip(docs: DataFrame, tokenizer: "Tokenizer", text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for each task instead of two."""
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = tokenizer.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, tokenizer.decode_all(ids)], ["token_ids", "decoded"])
+
+    coded = per_batch(both_ways, "token_ids array<int>, decoded binary", whole_text(text))
+    return docs.withColumns({"token_ids": coded["token_ids"], "decoded": coded["decoded"]})
+
+
 class Tokenizer:
     """A vocabulary in which each token's id is also its rank: the pair that spells the lowest merges first."""
 

@@ -68,9 +68,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """For each document, the number and digest of its token ids, and the digest of what they decode to."""
-    tokenizer = bpe.Tokenizer.from_file(rank_file)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, bpe.Tokenizer.from_file(rank_file)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         per_batch(_id_digests, "string", "token_ids").alias("ids_sha256"),

@@ -33,6 +33,8 @@ from heedwise.operators.groups import with_running_sum
 from heedwise.session import shuffle_partitions
 from heedwise.workspace import scratch_folder, spill
 
+BLOCK_TEXT_BYTES = 8 * 1024 * 1024
+
 INDEX = (
     "slot long, sequence_id long, shard string, byte_offset long, n_tokens int, first_doc_id long, tokens_sha256 string"
 )
@@ -160,7 +162,7 @@ def _store_blocks(tokenizer: Tokenizer, dtype: str, blocks: str, docs: Iterable[
     file, block_start = secrets.randbits(63), 0
     compressor = zstandard.ZstdCompressor(level=6)
     with store.open_output(f"{blocks}/{file}") as output:
-        for batch in in_batches(docs):
+        for batch in in_batches(docs, BLOCK_TEXT_BYTES):
             encoded = tokenizer.encode_all(pa.array([text for _, text in batch], pa.large_string()))
             bounds = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy().astype(dtype), bounds[1:], tokenizer.size)
