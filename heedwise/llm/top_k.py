@@ -25,23 +25,19 @@ CANDIDATES_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 16384
 QUERIES_AT_ONCE = 128
 
-# The squared length up to which every inner product of two vectors fits 64 bits.
-_LARGEST_SQUARE = 9.2e18
+_LONG = np.iinfo(np.int64)
 _WINNERS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def quantized(rows: DataFrame, scale: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``vec_id`` and, as ``vector``, the integers ``floor(scale * x)`` of every usable row.
 
-    A row is unusable if its id or vector is null, if a component is null or not finite, or if it is so long
-    that its scores would not fit 64 bits. Of rows that share an id, the greatest vector counts.
+    A row is unusable if its id or vector is null, or if a component is null or not finite. An integer beyond
+    64 bits counts as the nearest that fits. Of rows that share an id, the greatest vector counts.
     """
-    scaled = rows.select(
-        F.col(vec_id).cast("long").alias("vec_id"), F.transform(vector, lambda x: x.cast("double") * scale).alias("x")
-    )
-    square = F.aggregate("x", F.lit(0.0), lambda total, x: total + x * x)
-    usable = scaled.where(F.col("vec_id").isNotNull() & (square <= _LARGEST_SQUARE))
-    return spill(usable.groupBy("vec_id").agg(F.max(F.transform("x", lambda x: F.floor(x))).alias("vector")))
+    given = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("x"))
+    usable = given.where(F.col("vec_id").isNotNull() & F.forall("x", lambda x: F.abs(x) < math.inf))
+    return spill(usable.groupBy("vec_id").agg(F.max(F.transform("x", lambda x: F.floor(x * scale))).alias("vector")))
 
 
 def top_k(
@@ -54,7 +50,8 @@ def top_k(
     """Each query's ``k`` best candidates other than its own id: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs come from :func:`quantized`. Ties go to the smaller id, and a query with fewer candidates gets
-    them all. A shorter vector counts as padded with zeros. If either table is empty, so is the result.
+    them all. A shorter vector counts as padded with zeros, and a score beyond 64 bits as the nearest that fits.
+    If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -140,7 +137,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[pa
         some = slice(start, start + QUERIES_AT_ONCE)
         # One winner more than asked for leaves room for the query's own row.
         winners, _ = settle(lists, weights[some], min(k + 1, len(vectors)))
-        scores = (vectors[winners] * weights[some, None]).sum(axis=2).astype(np.int64)
+        scores = (vectors[winners] * weights[some, None]).sum(axis=2).clip(_LONG.min, _LONG.max).astype(np.int64)
         asked, found = np.broadcast_arrays(query_ids[some, None], candidate_ids[winners])
         yield pa.record_batch([column[asked != found] for column in (asked, found, scores)], _WINNERS)
 
@@ -152,5 +149,6 @@ def _matrices(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> tuple[np
     matrices = [np.zeros((len(side), width), np.int64) for side in lengths]
     for matrix, length, side in zip(matrices, lengths, (queries, candidates)):
         matrix[np.arange(width) < length[:, None]] = pc.list_flatten(side).to_numpy()
-    largest_bound = math.prod(int(np.abs(matrix).max()) + 1 for matrix in matrices) * width * len(candidates)
+    largest_product = math.prod(max(int(matrix.max()), -int(matrix.min())) + 1 for matrix in matrices)
+    largest_bound = largest_product * width * len(candidates)
     return tuple(matrix.astype(np.float64 if largest_bound < 2**53 else object) for matrix in matrices)

@@ -38,7 +38,7 @@ def test_reading_stops_once_no_outsider_can_qualify():
 
 
 def test_odd_rows(spark):
-    unusable = [(None, [1.0]), (10, None), (11, [1.0, None]), (12, [math.nan]), (13, [-math.inf]), (14, [1e200])]
+    unusable = [(None, [1.0]), (10, None), (11, [1.0, None]), (12, [math.nan]), (13, [-math.inf])]
     usable = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, []), (3, [0.999]), (4, [0.0, 0.0, 7.0])]
     rows = quantized(with_extra_columns(embeddings(spark, unusable + usable), "vector", "x", "score"), 256)
     assert tuples(rows) == [(0, (128, -1)), (1, (256, 256)), (2, ()), (3, (255,)), (4, (0, 0, 1792))]
@@ -49,5 +49,12 @@ def test_odd_rows(spark):
         assert top_k(asked, searched, 5).isEmpty()
 
 
+def test_huge_vectors_take_part(spark):
+    rows = quantized(embeddings(spark, enumerate([[2.0**40], [3.0], [1e200], [-1e200]])), 1)
+    assert tuples(top_k(rows.where("vec_id = 0"), rows, 5), "rank", "vec_id", "score") == [
+        (1, 2, 2**63 - 1), (2, 1, 3 * 2**40), (3, 3, -(2**63))
+    ]
+
+
 def test_the_sample_vectors_match_their_sql(spark, data_dir):
     assert_matches_sql(queries.nearest_vectors(spark, str(data_dir)), queries.NEAREST_VECTORS_SQL, data_dir)
