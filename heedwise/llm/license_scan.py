@@ -9,9 +9,11 @@ also lists exactly where the text departs from the template. Nothing is shuffled
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -20,8 +22,14 @@ from heedwise.llm.license_templates import Template, standard_templates
 
 CUES = "licen copyright reserved permission redistribut warrant liab unencumbered gpl commons cc0".split() + ["cc by"]
 MARGIN_WORDS = 40
+
+# Long templates save the most bytes, but a short notice stands out only by the share of itself that it saves.
 WINNERS = 6
-COMPRESSION_LEVEL = 12
+WINNING_SHARE = 0.4
+
+# The faster strategies skip ahead where nothing matches, and so can miss a short notice.
+_SEARCH = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 6, "hash_log": 12, "chain_log": 12, "search_log": 3}
+_WORD_BYTES = 8
 
 # Words that vary freely between copies of one wording, and words that are spelled in several ways.
 _FILLERS = frozenset("a the version v terms of".split())
@@ -76,6 +84,7 @@ class LicenseScanner:
         self.templates = list(templates or standard_templates())
         self.min_similarity = min_similarity
         self._wordings = [_words(template.text)[0] for template in self.templates]
+        self._sizes = _WORD_BYTES * np.array(list(map(len, self._wordings)))
         self._longest = 2 * max(map(len, self._wordings))
         self._cues = tuple(cues)
         self._compressors: list[zstandard.ZstdCompressor] = []
@@ -117,22 +126,21 @@ class LicenseScanner:
                 yield first, min(first + 2 * self._longest, end)
 
     def _findings(self, words: list[str], start: int, end: int) -> Iterator[Finding]:
-        """The best confirmed winner in a range of words, and then the same for what lies on either side of it."""
+        """The best confirmed winner in a range of words with all its repeats, and then the same between them."""
         ranges = [(start, end)]
         while ranges:
             start, end = ranges.pop()
             block = words[start:end]
             saved = self.reductions(block)
-
-            # Long templates save the most bytes; a short notice stands out by the share of itself that it saves.
-            shares = saved / [len(template.text) for template in self.templates]
-            winners = {index for ranking in (saved, shares) for index in np.argsort(-ranking, kind="stable")[:WINNERS]}
-            saving = sorted(index for index in winners if saved[index] > 0)
-            confirmed = [self._confirm(index, block, int(saved[index])) for index in saving]
+            rank = np.argsort(-saved, kind="stable").argsort()
+            is_winner = (saved > 0) & ((rank < WINNERS) | (saved >= WINNING_SHARE * self._sizes))
+            confirmed = [self._confirm(index, block, int(saved[index])) for index in np.flatnonzero(is_winner)]
             best = max(filter(None, confirmed), key=_agreeing_less_differing, default=None)
             if best:
-                yield best._replace(start=start + best.start, end=start + best.end)
-                ranges += [(start, start + best.start), (start + best.end, end)]
+                places = list(_repeats(block[best.start : best.end], words, start, end))
+                yield from (best._replace(start=first, end=last) for first, last in places)
+                borders = [start, *chain.from_iterable(places), end]
+                ranges += [(low, high) for low, high in zip(borders[::2], borders[1::2]) if low < high]
 
     def _confirm(self, index: int, block: list[str], saved_bytes: int) -> Finding | None:
         """Compare a template with the block; the span of the result counts the block's words."""
@@ -162,13 +170,25 @@ def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
 
 
 def _spelled(words: Sequence[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+    """Each word as a random code. Only whole words then match, and entropy coding cannot blur small savings."""
+    return b"".join(xxhash.xxh3_64_digest(word.encode()) for word in ["", *words]) + bytes(_WORD_BYTES)
 
 
 def _compressor(wording: Sequence[str]) -> zstandard.ZstdCompressor:
     """zstandard does not index the last bytes of a dictionary, so zeros follow the wording."""
     dictionary = zstandard.ZstdCompressionDict(_spelled(wording) + bytes(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=COMPRESSION_LEVEL, dict_data=dictionary)
+    mode = zstandard.ZstdCompressionParameters(**_SEARCH)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=mode)
+
+
+def _repeats(wording: list[str], words: list[str], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Where a wording stands within a range of words, from the left and without overlaps."""
+    while (after := start + len(wording)) <= end:
+        if words[start:after] == wording:
+            yield start, after
+            start = after
+        else:
+            start += 1
 
 
 def _agreeing_less_differing(finding: Finding) -> int:

@@ -1,3 +1,4 @@
+import random
 import textwrap
 
 import pytest
@@ -30,6 +31,15 @@ def test_every_template_is_told_from_all_others(scanner):
         assert [(finding.license, finding.differences) for finding in found] == [(template.license, [])], template
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_no_notice_is_crowded_out_by_stray_legal_words(scanner, seed):
+    choose = random.Random(seed)
+    vocabulary = [*prose(200, seed).split(), *"permission and this that with copyright software".split() * 5]
+    for template in scanner.templates:
+        before, after = (" ".join(choose.choices(vocabulary, k=choose.randrange(200))) for _ in range(2))
+        assert licenses_in(scanner, f"{before} {template.text} {after}") == [template.license], template
+
+
 def test_the_span_covers_a_wording_that_was_wrapped_into_a_comment(scanner):
     comment = textwrap.fill(FULL_TEXTS["MIT"].upper(), 50, subsequent_indent=" * ")
     text = surrounded(f"🙂 {comment}")
@@ -51,6 +61,12 @@ def test_a_long_run_of_licenses_is_found_in_order(scanner):
     assert licenses_in(scanner, surrounded(*(FULL_TEXTS[name] for name in names))) == names
 
 
+def test_a_listing_of_many_notices(scanner):
+    names = random.Random(8).choices(["MIT", "Apache-2.0", "GPL-3.0", "LGPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0"], k=1000)
+    listing = "".join(f"{prose(3, line)} SPDX-License-Identifier: {name}\n" for line, name in enumerate(names))
+    assert licenses_in(scanner, listing) == names
+
+
 @pytest.mark.parametrize(
     "text",
     [
