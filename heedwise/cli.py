@@ -118,7 +118,7 @@ def _run_query(arguments: argparse.Namespace) -> None:
     _in_session(arguments.name, Config.log_level, work)
 
 
-def _list_queries(_: argparse.Namespace) -> None:
+def _list_queries(arguments: argparse.Namespace) -> None:
     for name, query in arguments.queries.items():
         print(f"{name}: {query.__doc__}")
 

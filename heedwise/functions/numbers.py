@@ -14,20 +14,21 @@ _EXACT_DIGITS = 15
 NOISE = 1e-9
 
 
-def parse_number(text: Column) -> Column:
-    """Read a plain decimal number. Words that Spark's cast would accept, such as ``nan``, give null."""
-    return F.when(text == "0", 0.0).when(text == "1", 1.0).when(text.rlike(_DECIMAL), text.try_cast("double"))
+def parse_number(text: Column, to_be_cut: bool = False) -> Column:
+    """Read a plain decimal number. Words that Spark's cast would accept, such as ``nan``, give null.
+
+    A number that is ``to_be_cut`` to an integer loses a long fraction, which a double might round up.
+    """
+    shortened = F.when(F.octet_length(text) > _EXACT_DIGITS, F.regexp_replace(text, r"\.\d++(?![eE])", ".0"))
+    digits = shortened.otherwise(text) if to_be_cut else text
+    return F.when(text == "0", 0.0).when(text == "1", 1.0).when(text.rlike(_DECIMAL), digits.try_cast("double"))
 
 
 @built_once
 def parse_flag(name: str, is_text: bool = True) -> Column:
     """A flag column as an integer, cut toward zero; 0 for null and for whatever is no such number."""
-    value = F.col(name)
-    if is_text:
-        # A double would round a long row of nines up to the next integer.
-        cut = F.regexp_replace(value, r"\.\d++(?![eE])", ".0")
-        value = F.when(F.octet_length(value) <= _EXACT_DIGITS, parse_number(value)).otherwise(parse_number(cut))
-    return F.coalesce(value.try_cast("int"), F.lit(0))
+    number = parse_number(F.col(name), to_be_cut=True) if is_text else F.col(name)
+    return F.coalesce(number.try_cast("int"), F.lit(0))
 
 
 def fixed_point(value: Column, places: int) -> Column:
