@@ -1,18 +1,20 @@
 """Running Python over a column in Arrow batches of bounded size. The other columns stay in the JVM."""
 
-from collections.abc import Callable, Iterable, Iterator, Sized
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 BATCH_BYTES = 2 * 1024 * 1024
 BATCH_ROWS = 10_000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def whole_text(column: str) -> Column:
     """A text column as every operator reads it: null is empty, and invalid UTF-8 becomes U+FFFD."""
@@ -59,6 +61,26 @@ def per_partition(rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterable
     return rows.mapInArrow(in_python, schema)
 
 
+def over_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]], fields: str) -> DataFrame:
+    """Stream each partition's batches through a generator that gives batches as one array for each of ``fields``."""
+    _bound_batches(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    return rows.mapInArrow(lambda batches: _as_batches(compute(batches), schema), fields)
+
+
+def over_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[tuple, Batches], Iterable[Sequence]], fields: str
+) -> DataFrame:
+    """Like :func:`over_batches`, but for each group and with its key. A group need not fit into memory."""
+    _bound_batches(rows.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def in_python(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        return _as_batches(compute(tuple(value.as_py() for value in key), batches), schema)
+
+    return rows.groupBy(*keys).applyInArrow(in_python, fields)
+
+
 def in_batches(rows: Iterable[tuple], max_bytes: int = BATCH_BYTES) -> Iterator[list[tuple]]:
     """Gather rows into lists that end at ``BATCH_ROWS`` rows or ``max_bytes`` of text and binary values."""
     batch, size = [], 0
@@ -87,6 +109,11 @@ class Memo(dict):
         return value
 
 
+def _as_batches(computed: Iterable[Sequence], schema: pa.Schema) -> Batches:
+    for arrays in computed:
+        yield from pa.Table.from_arrays(arrays, schema=schema).to_batches()
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Spark's default batch is too large for code that needs many bytes of memory per byte of text."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:

@@ -73,6 +73,13 @@ def round_trip(docs: DataFrame, tokenizer: "Tokenizer", text: str = "text") -> D
     return docs.withColumns({"token_ids": coded["token_ids"], "decoded": coded["decoded"]})
 
 
+def vocabulary_path(path: str | Path | None, default_name: str) -> Path:
+    """The given file, or else the one of the default name in the folder ``$TOKENIZER_DIR``."""
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name the tokenizer's file, or set TOKENIZER_DIR to the folder of {default_name}")
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name))
+
+
 class Tokenizer:
     """A vocabulary in which each token's id is also its rank: the pair that spells the lowest merges first."""
 
@@ -96,14 +103,13 @@ class Tokenizer:
     @classmethod
     def from_file(cls, path: str | Path | None = None) -> "Tokenizer":
         """Read lines of a base64 token and its rank. The default file lies in the folder ``$TOKENIZER_DIR``."""
-        if path is None and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"Name a rank file, or set TOKENIZER_DIR to the folder of {DEFAULT_RANK_FILE}")
-        fields = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes().split()
+        fields = vocabulary_path(path, DEFAULT_RANK_FILE).read_bytes().split()
         return cls(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True)))
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the texts, none of which may be null."""
-        ids, bounds = _map_parts(Ragged.of_bytes(texts), _certain_borders, self._encode_chunks)
+        data = Ragged.of_bytes(texts)
+        ids, bounds = data.map_parts(certain_borders(data), self._encode_chunks)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32, copy=False))
 
     def decode_all(self, id_lists: pa.Array) -> pa.Array:
@@ -156,7 +162,7 @@ class Tokenizer:
         return Ragged(products, bounds[::3])
 
     def _encode_chunks(self, chunks: Ragged) -> Ragged:
-        return _map_parts(chunks, _piece_borders, self._encode_pieces)
+        return chunks.map_parts(_piece_borders(chunks), self._encode_pieces)
 
     def _encode_pieces(self, pieces: Ragged) -> Ragged:
         """A piece that is itself in the vocabulary is that token, whether or not merges lead to it."""
@@ -218,14 +224,7 @@ class Tokenizer:
         return [ranks[data[start : end_of[start]]] if end_of[start] else _NO_TOKEN for start in range(size)]
 
 
-def _map_parts(rows: Ragged, borders_of: Callable[[Ragged], np.ndarray], compute: Callable[[Ragged], Ragged]) -> Ragged:
-    """Cut the rows at their borders, compute each distinct part once, and put every row's results together."""
-    borders = np.flatnonzero(borders_of(rows))
-    results, bounds = Ragged(rows.values, borders).map_distinct(compute)
-    return Ragged(results, bounds[np.searchsorted(borders, rows.bounds)])
-
-
-def _certain_borders(texts: Ragged) -> np.ndarray:
+def certain_borders(texts: Ragged) -> np.ndarray:
     """Mark where the split pattern parts two bytes whatever surrounds them: after a word, and before its space."""
     this, following = texts.values[:-1], texts.values[1:]
     is_border = np.zeros(len(texts.values) + 1, bool)

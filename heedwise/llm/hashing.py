@@ -1,9 +1,11 @@
-"""Hashing arrays of 64-bit numbers."""
+"""Hashing arrays of 64-bit numbers and of words."""
 
 import hashlib
 
 import numpy as np
 
+from heedwise.llm.ragged import Ragged
+
 # The multipliers of the SplitMix64 finaliser, and 2^64 divided by the golden ratio.
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -19,3 +21,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def derived_numbers(key: str, count: int) -> np.ndarray:
     """Unsigned 64-bit numbers that depend on nothing but ``key``, on any machine and library version."""
     return np.frombuffer(hashlib.shake_256(key.encode()).digest(8 * count), "<u8")
+
+
+def word_hashes(words: Ragged) -> np.ndarray:
+    """The 32-bit hash of each row of bytes that is not empty.
+
+    It is the sum of a random number for each byte, picked by the byte's value and its place in the row.
+    """
+    places = np.arange(len(words.values), dtype=np.uint16)
+    places -= words.bounds[:-1].astype(np.uint16).repeat(words.lengths)
+    terms = derived_numbers("words", 1 << 15).view(np.uint32)[places << 8 | words.values]
+    return np.add.reduceat(terms, words.bounds[:-1][words.lengths > 0], dtype=np.uint32)

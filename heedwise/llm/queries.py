@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table, in a folder that holds the tables as ``<name>.parquet``."""
 
 import hashlib
+import string
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 
 from heedwise.llm import (
     bpe,
+    clustering,
     decontamination,
+    divergence,
     language_id,
     license_scan,
     near_duplicates,
+    packing,
     secret_scan,
     token_shards,
     top_k,
@@ -20,6 +24,7 @@ from heedwise.llm import (
 )
 from heedwise.llm.batches import per_batch
 from heedwise.llm.tables import read_table
+from heedwise.llm.tokenizer_files import LibraryTokenizer
 from heedwise.operators.joins import as_lookup
 from heedwise.workspace import new_folder, spill
 
@@ -28,6 +33,11 @@ VECTOR_SCALE = 256
 QUERY_ID_STEP = 50
 NEIGHBOURS = 5
 TOXIC_FROM = 0.7
+DIMENSIONS = 64
+CLUSTERS = 40
+CLUSTER_ROUNDS = 5
+CLUSTER_SEED = 2
+PACKING = packing.Packing(end_of_document=1, window=2048)
 
 NEAREST_VECTORS_SQL = f"""
 WITH usable AS (
@@ -58,6 +68,39 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM linked
 """
 
+SOURCE_DIVERGENCES_SQL = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS text
+    FROM documents
+), words AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^{divergence.SEPARATORS}]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT AS everywhere FROM words GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), counts AS (
+    SELECT lang, source, term, everywhere, coalesce(own, 0) AS own
+    FROM (SELECT DISTINCT lang, source FROM docs)
+    JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*)::HUGEINT AS own FROM words GROUP BY ALL) USING (lang, source, term)
+), shares AS (
+    SELECT lang, source, term, own,
+           1 + 1000000000 * (own + 5) // sum(own + 5) OVER (PARTITION BY lang, source) AS p,
+           1 + 1000000000 * (everywhere + 5) // sum(everywhere + 5) OVER (PARTITION BY lang, source) AS q
+    FROM counts
+    UNION ALL
+    SELECT DISTINCT lang, source, '', 0, 0, 0 FROM docs
+), parts AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum(abs(a.p - b.p))::BIGINT AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE own > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it repeats a passage of the benchmark, and which."""
@@ -156,6 +199,26 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select("doc_id", "held_out", "score", predicted)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, its cluster among forty, its distance from the centroid, and how tight the clusters are."""
+    vectors = clustering.integer_vectors(read_table(spark, data_dir, "embeddings"), DIMENSIONS, VECTOR_SCALE)
+    members, clusters = clustering.k_means(vectors, CLUSTERS, CLUSTER_ROUNDS, CLUSTER_SEED)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    described = clusters.select("cluster", "cluster_inertia", "inertia", digest)
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and say for each piece what it holds and where it lies."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), LibraryTokenizer.from_file(tokenizer_file)
+    return packing.pack(docs, tokenizer, PACKING).drop("token_ids")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source, how far its words are from each other source's, and which it overuses."""
+    return divergence.source_divergences(read_table(spark, data_dir, "documents"))
+
+
 def _held_out(parts: int, part: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % parts).eqNullSafe(part).alias("held_out")
 

@@ -7,6 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+PARTS_AT_ONCE = 1 << 20
+
 
 class Ragged(NamedTuple):
     """Row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -22,6 +24,12 @@ class Ragged(NamedTuple):
         bounds = np.frombuffer(offsets, np.int64, len(rows) + 1, 8 * rows.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def of_lists(cls, rows: pa.Array) -> "Ragged":
+        """The numbers in an Arrow array of lists."""
+        bounds = rows.offsets.to_numpy()
+        return cls(rows.flatten().to_numpy(), bounds - bounds[0])
+
     @classmethod
     def of_slices(cls, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> "Ragged":
         """A row for each slice of ``values``."""
@@ -44,9 +52,24 @@ class Ragged(NamedTuple):
         buffers = [None, pa.py_buffer(np.ascontiguousarray(self.bounds)), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
 
+    def as_lists(self) -> pa.Array:
+        return pa.LargeListArray.from_arrays(self.bounds, self.values)
+
     def map_distinct(self, compute: Callable[["Ragged"], "Ragged"]) -> "Ragged":
         """Apply a row-by-row function to rows of bytes, computing equal rows once."""
         coded = self.as_binary().dictionary_encode()
-        results = compute(self.of_bytes(coded.dictionary))
-        rows = pa.LargeListArray.from_arrays(results.bounds, results.values).take(coded.indices)
-        return type(self)(rows.values.to_numpy(), rows.offsets.to_numpy())
+        return self.of_lists(compute(self.of_bytes(coded.dictionary)).as_lists().take(coded.indices))
+
+    def map_parts(self, is_border: np.ndarray, compute: Callable[["Ragged"], "Ragged"]) -> "Ragged":
+        """Cut rows of bytes at the marked borders, compute distinct parts once, and put each row's results together.
+
+        Only so many parts are worked on at a time, however long a row is.
+        """
+        is_border[self.bounds] = True
+        borders = np.flatnonzero(is_border)
+        first_parts, results, bounds = borders.searchsorted(self.bounds), [], np.zeros_like(self.bounds)
+        for start in range(0, len(borders), PARTS_AT_ONCE):
+            done = type(self)(self.values, borders[start : start + PARTS_AT_ONCE + 1]).map_distinct(compute)
+            results.append(done.values)
+            bounds += done.bounds.take(first_parts - start, mode="clip")
+        return type(self)(np.concatenate(results), bounds)

@@ -16,7 +16,7 @@ TABLES = {
     "embeddings": "vec_id long, embedding array<float>",
     "pages": "page_id long, url string, html string",
 }
-DROP_THE_ROW = [queries.nearest_vectors, corpus_pipeline.run]
+DROP_THE_ROW = [queries.nearest_vectors, queries.vector_clusters, queries.source_divergences, corpus_pipeline.run]
 
 
 @pytest.mark.parametrize("rows", [0, 1])
