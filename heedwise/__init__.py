@@ -1,3 +1,10 @@
 """Measure, on Spark, how a sales force responds to suggested next actions."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the code that they run with them, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

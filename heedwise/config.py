@@ -4,6 +4,7 @@ The defaults are the business rules in force, so a configuration file only names
 whatever differs.
 """
 
+import codecs
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, is_dataclass
@@ -34,44 +35,53 @@ class Period:
         return f"{self.start} to {self.end}"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """The format of text extracts, and what to do with lines longer than their header.
+
+    The separator may be any text, and the encoding any that Python knows. A quote opens a quoted field only at the
+    field's start. ``columns`` names those to read; by default, all that occur in any header. Turn ``multiline``
+    off if no field holds a line break: each line is then a record, which Spark can scan without Python.
+    """
+
+    separator: str = "|"
+    quote: str = '"'
+    encoding: str = "latin-1"
+    on_bad_lines: Literal["skip", "warn", "error"] = "skip"
+    columns: tuple[str, ...] = ()
+    multiline: bool = True
+
+    def __post_init__(self) -> None:
+        if not self.separator or len(self.quote) != 1 or self.quote in self.separator:
+            raise ConfigError("There must be a separator, and the quote must be a single character that is not in it")
+        if {"\r", "\n"} & {*self.separator, self.quote}:
+            raise ConfigError("Neither the separator nor the quote may be a line break")
+        try:
+            codecs.lookup(self.encoding)
+        except LookupError as error:
+            raise ConfigError(f"Unknown encoding {self.encoding!r}") from error
+
+
 @dataclass(frozen=True)
 class Source:
     """Where snapshots come from. ``path`` is any URI that the cluster's Hadoop client can read.
 
     A ``lake`` has one ``generated_date=`` folder per export, a ``table`` is a single Parquet table,
-    and ``files`` are the extracts in a folder whose names match ``pattern``.
+    and ``files`` are the extracts in a folder whose names match ``pattern``. Text extracts are in the source's
+    own ``dialect``, or else in the general one.
     """
 
     type: str
     path: str
     pattern: str = "REPORTING_EXTRACT_*.txt"
     recursive: bool = False
+    dialect: Dialect | None = None
 
     def __post_init__(self) -> None:
         if self.type not in SOURCE_TYPES:
             raise ConfigError(f"Unknown source type {self.type!r}; choose from {list(SOURCE_TYPES)}")
 
 
-@dataclass(frozen=True)
-class Dialect:
-    """The format of text extracts, and what to do with lines longer than their header.
-
-    ``columns`` names those to read; by default, all that occur in any header. With ``multiline``, a quoted
-    field may hold line breaks; every quote must then be paired.
-    """
-
-    separator: str = "|"
-    quote: str = '"'
-    encoding: str = "latin-1"
-    on_bad_lines: Literal["skip", "warn", "error"] = "skip"
-    columns: tuple[str, ...] = ()
-    multiline: bool = False
-
-    def __post_init__(self) -> None:
-        if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
-            raise ConfigError("The separator and the quote must be two different single characters")
-
-
 @dataclass(frozen=True)
 class Cleaning:
     """The role of each raw column, and the suggestion types that a rep can act on.
@@ -191,12 +201,17 @@ THEME_CUES = {
 class Themes:
     """How dismissal reasons are grouped. Each cue counts like ``cue_weight`` labelled answers.
 
-    A word that always comes with one theme gives it a vote of nearly 1. A theme needs ``min_evidence``.
+    A word that always comes with one theme gives it a vote of nearly 1. A theme needs ``min_evidence``; a reason
+    for which none has it is ``unplaced``, and one without words is ``unanswered``. The labels of the
+    ``held_out_survey`` are not learned from, but measure the accuracy.
     """
 
     cues: dict[str, tuple[str, ...]] = field(default_factory=THEME_CUES.copy)
     cue_weight: int = 10
     min_evidence: float = 0.5
+    unplaced: str = "other"
+    unanswered: str = "no answer"
+    held_out_survey: int | None = None
 
 
 @dataclass(frozen=True)
@@ -267,8 +282,9 @@ class Config:
     """All settings.
 
     ``use`` picks among the named ``sources``; by default all are read. A ``period`` of null reads every
-    export. Streams must know their columns in advance: ``stream_columns`` gives the Spark type of any that the
-    arriving files add, or do not hold as text.
+    export. Streams must know their columns in advance: ``stream_columns`` gives the Spark type of any further ones
+    to keep, or of any to be read as something other than text. ``stream_cells`` is the number of entries in which
+    the KPI streams first lay out their state: best one for every few thousand suggestions that they will ever see.
     """
 
     sources: dict[str, Source] = field(default_factory=dict)
@@ -277,6 +293,7 @@ class Config:
     paths: Paths = Paths()
     dialect: Dialect = Dialect()
     stream_columns: dict[str, str] = field(default_factory=dict)
+    stream_cells: int | None = None
     cleaning: Cleaning = Cleaning()
     anomalies: AnomalyRules = AnomalyRules()
     usecases: UsecaseRules = UsecaseRules()

@@ -31,6 +31,11 @@ def with_fixed_blocks(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
 
 
+def max_block_bytes(spark: SparkSession) -> int:
+    """The setting ``spark.sql.files.maxPartitionBytes``, as a number."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 class Location:
     """A file or folder, given as a local path or a URI such as ``hdfs://`` or ``s3a://``."""
 
@@ -49,6 +54,14 @@ class Location:
         if not self.exists():
             raise InputError(f"{self.hadoop_path} does not exist")
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
+    def uri(self) -> str:
+        """The :meth:`qualified` path with percent escapes."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme and host."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
@@ -76,6 +89,9 @@ class Location:
         with closing(self.file_system.create(self.hadoop_path, True)) as stream:
             stream.write(text.encode())
 
+    def make_folder(self) -> None:
+        self.file_system.mkdirs(self.hadoop_path)
+
     def touch(self) -> None:
         """Create this file, empty, unless it exists."""
         self.file_system.createNewFile(self.hadoop_path)

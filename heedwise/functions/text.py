@@ -33,6 +33,11 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def never_null(key: Column | str) -> Column:
+    """Text that stands for a key, null included, so that a plain equality treats all null keys as one."""
+    return F.ifnull(F.concat(F.lit("="), key), F.lit(""))
+
+
 def pieces(text: Column | str, separator: str) -> Column:
     """Split at a regular expression, strip the pieces and drop the empty ones."""
     return F.array_remove(F.transform(F.split(text, separator), strip), "")
@@ -77,12 +82,18 @@ def regex_literal(text: Column) -> Column:
 
 
 def matches_glob(name: Column, pattern: str) -> Column:
-    """Match a whole name, case included, against a pattern with ``*``, ``?`` and ``[...]``."""
+    """Match a whole name, case included, against a pattern with ``*``, ``?``, ``[...]`` and ``{a,b}``."""
+    return name.rlike(rf"(?s)\A{_glob_as_regex(pattern)}\z")
+
+
+def _glob_as_regex(pattern: str) -> str:
     wildcards = {"*": ".*", "?": "."}
     parts = []
-    for token in re.findall(r"\[[^\]]+\]|.", pattern, re.DOTALL):
-        if len(token) > 1:
+    for token in re.findall(r"\[[^\]]+\]|\{[^{}]*\}|.", pattern, re.DOTALL):
+        if len(token) > 1 and token[0] == "{":
+            parts.append(f"(?:{'|'.join(map(_glob_as_regex, token[1:-1].split(',')))})")
+        elif len(token) > 1:
             parts.append(token.replace("[!", "[^", 1))
         else:
             parts.append(wildcards.get(token) or re.escape(token))
-    return name.rlike(rf"(?s)\A{''.join(parts)}\z")
+    return "".join(parts)

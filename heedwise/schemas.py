@@ -49,6 +49,7 @@ REPLIES = (
     "reply_id bigint, received_at timestamp_ntz, reply_kind string, market string, "
     "brand string, page_no int, expected_count int, reply_text string"
 )
+REASON_LABELS = f"{text_columns(LABEL_COLUMNS)}, survey_round bigint"
 STORE_OBJECTS = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
 REPORT_REQUESTS = (
     "request_id bigint, requested_at timestamp_ntz, country string, start_date string, end_date string"

@@ -37,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, pieces_of_work: int) -> int:
+    """How many tasks to deal some rows to that each stand for much work, such as a folder or a block of a file."""
+    return max(1, min(pieces_of_work, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item], threads: int = 8
 ) -> dict[Item, Outcome]:

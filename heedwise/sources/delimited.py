@@ -1,28 +1,32 @@
 """Delimited text extracts, each read by its own header.
 
-Spark's CSV reader does not fit them: it aligns files by position, so a reordered header would swap
-columns; it cannot tell a surplus empty field from none; and it does not number lines. The files are
-therefore scanned as plain lines and split by column expressions. A large file is still read in parallel
-blocks. A first pass counts each block's lines and notes the headers; the second splits the lines, straight
-from the files. No copy of the text is made.
+Spark's CSV reader does not fit them: it aligns files by position, so a reordered header would swap columns; it cannot
+tell a surplus empty field from none; it does not number lines; and it gives a file with quoted line breaks to a single
+task. The files are therefore cut into records first, and those are split into fields by column expressions.
+
+A large file is read in parallel blocks, in two passes: the first counts each block's lines and notes the headers, and
+the second gives the records. :mod:`heedwise.sources.records` does that for any dialect. Where every line is a record
+and the encoding is a simple one, Spark's own text scan does. No copy of the text is made.
 """
 
 import codecs
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heedwise.config import Dialect, Source
 from heedwise.errors import ConfigError, InputError
 from heedwise.filesystem import with_fixed_blocks
 from heedwise.functions.text import decode_uri, folder_of, is_blank, matches_glob
-from heedwise.operators.groups import with_row_number
 from heedwise.operators.joins import as_lookup
 from heedwise.schemas import EXTRACT_COLUMNS
-from heedwise.workspace import new_folder, spill
+from heedwise.sources import stores
+from heedwise.sources.records import RecordScan
+from heedwise.sources.text_files import BYTE_ORDER_MARK
+from heedwise.workspace import spill
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +35,6 @@ NULL_TOKENS = (
     "", "NA", "N/A", "n/a", "#N/A", "#NA", "#N/A N/A", "<NA>", "NULL", "null", "None",
     "NaN", "-NaN", "nan", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
-BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_BLOCK = 250_000
 MAX_COLUMNS = 10_000
 
@@ -45,46 +48,77 @@ def scanned_lines(text_scan: DataFrame) -> DataFrame:
     )
 
 
+def is_read_by_lines(spark: SparkSession, folder: str, dialect: Dialect) -> bool:
+    """Whether Spark's text scan is to read a folder: because that is enough, or because only Hadoop can reach it."""
+    is_simple = codecs.lookup(dialect.encoding).name.startswith("utf-8") or bool(_upper_half(dialect.encoding))
+    if stores.is_reachable(spark, folder):
+        return is_simple and not dialect.multiline
+    if not is_simple:
+        raise ConfigError(f"Extracts in {dialect.encoding} must lie on a store that Arrow can reach, unlike {folder}")
+    return True
+
+
+def _upper_half(encoding: str) -> str | None:
+    """What the bytes from 128 on stand for, if the encoding is an extension of ASCII with one byte per character."""
+    alone = [codecs.getincrementaldecoder(encoding)("replace").decode(bytes([byte])) for byte in range(256)]
+    extends_ascii = alone[:128] == list(map(chr, range(128)))
+    return "".join(alone[128:]) if extends_ascii and all(len(character) == 1 for character in alone) else None
+
+
 def _decode(raw: Column, encoding: str) -> Column:
-    try:
-        codec = codecs.lookup(encoding).name
-    except LookupError as error:
-        raise ConfigError(f"Unknown encoding {encoding!r}") from error
-    if codec.startswith("utf-8"):
-        return F.make_valid_utf8(raw)
     # Spark knows few character sets, but any with one byte per character is a relabelling of Latin-1.
-    latin_1, wanted = (bytes(range(256)).decode(name, "replace") for name in ("latin-1", codec))
-    if len(wanted) != len(latin_1) or wanted[:128] != latin_1[:128]:
-        raise ConfigError(f"Extracts must be in UTF-8 or a single-byte extension of ASCII, not {encoding}")
+    latin_1, wanted = _upper_half("latin-1"), _upper_half(encoding)
+    if wanted is None:
+        return F.make_valid_utf8(raw)
     decoded = F.decode(raw.cast("binary"), "ISO-8859-1")
-    return decoded if wanted == latin_1 else F.translate(decoded, latin_1[128:], wanted[128:])
+    return decoded if wanted == latin_1 else F.translate(decoded, latin_1, wanted)
 
 
 def _patterns(dialect: Dialect) -> tuple[str, str]:
-    """A quoted field, and any field together with the separator after it."""
+    """What stands between a field's quotes, and any field together with the separator before it."""
     separator, quote = re.escape(dialect.separator), re.escape(dialect.quote)
-    quoted = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+{quote}"
-    return quoted, f"({quoted}|[^{separator}]*+){separator}"
+    content = f"[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+"
+    bare = f"[^{separator}]*+" if len(dialect.separator) == 1 else f"(?s:(?!{separator}).)*+"
+    return content, f"{separator}((?:{quote}{content}{quote})?+{bare})"
 
 
 def count_fields(line: Column, dialect: Dialect = Dialect()) -> Column:
     """The number of :func:`split_fields`, without making them."""
-    matches = F.regexp_count(F.concat(line, F.lit(dialect.separator)), F.lit(_patterns(dialect)[1]))
-    separators = F.length(line) - F.length(F.replace(line, F.lit(dialect.separator)))
+    matches = F.regexp_count(F.concat(F.lit(dialect.separator), line), F.lit(_patterns(dialect)[1]))
+    in_separators = F.length(line) - F.length(F.replace(line, F.lit(dialect.separator)))
+    separators = (in_separators / len(dialect.separator)).cast("int")
     return F.when(line.contains(dialect.quote), matches).otherwise(separators + 1)
 
 
 def split_fields(line: Column, dialect: Dialect = Dialect()) -> Column:
-    """A line's fields, empty ones included. A quoted field may hold separators and doubled quotes."""
-    separator, (quoted, any_field) = re.escape(dialect.separator), _patterns(dialect)
-    written = F.regexp_extract_all(F.concat(line, F.lit(dialect.separator)), F.lit(any_field))
+    """A record's fields, empty ones included.
+
+    A field that starts with a quote may hold separators, line breaks and doubled quotes up to its closing quote,
+    and whatever follows that is added to it. Any other quote, and one that is never closed, is plain text.
+    """
+    quote = re.escape(dialect.quote)
+    quoted = rf"(?s)\A{quote}({_patterns(dialect)[0]}){quote}(.*)"
 
     def unquote(field: Column) -> Column:
-        inside = F.substr(field, F.lit(2), F.length(field) - 2)
-        content = F.replace(inside, F.lit(dialect.quote * 2), F.lit(dialect.quote))
-        return F.when(field.startswith(dialect.quote) & field.rlike(rf"\A{quoted}\z"), content).otherwise(field)
+        content = F.replace(F.regexp_extract(field, quoted, 1), F.lit(dialect.quote * 2), F.lit(dialect.quote))
+        whole = F.concat(content, F.regexp_extract(field, quoted, 2))
+        return F.when(field.startswith(dialect.quote) & field.rlike(quoted), whole).otherwise(field)
+
+    unquoted = F.transform(_written_fields(line, dialect), unquote)
+    return F.when(line.contains(dialect.quote), unquoted).otherwise(F.split(line, re.escape(dialect.separator)))
+
 
-    return F.when(line.contains(dialect.quote), F.transform(written, unquote)).otherwise(F.split(line, separator))
+def _written_fields(line: Column, dialect: Dialect) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(dialect.separator), line), F.lit(_patterns(dialect)[1]))
+
+
+def _leaves_quote_open(line: Column, dialect: Dialect) -> Column:
+    unclosed = rf"\A{re.escape(dialect.quote)}{_patterns(dialect)[0]}\z"
+    return line.contains(dialect.quote) & F.exists(_written_fields(line, dialect), lambda field: field.rlike(unclosed))
+
+
+def _file_names() -> tuple[Column, Column]:
+    return decode_uri(F.substring_index("file", "/", -1)).alias("source_file"), folder_of("file").alias("source_folder")
 
 
 def _in_blocks(numbered_lines: DataFrame) -> DataFrame:
@@ -113,44 +147,77 @@ def _summarize_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
     ).withColumn("header", split_fields(F.ltrim("header_text", F.lit(BYTE_ORDER_MARK)), dialect))
     too_long = F.col("width") > F.size("header")
     return placed.groupBy("file", "block", "offset", "header").agg(
-        decode_uri(F.substring_index("file", "/", -1)).alias("source_file"),
-        folder_of("file").alias("source_folder"),
+        *_file_names(),
         F.sum(F.when(too_long, F.col("lines"))).alias("skipped"),
         F.min(F.when(too_long, F.col("first_position") + F.col("offset"))).alias("first_skipped"),
     )
 
 
 class TextExtracts:
-    """The lines of a set of extracts, split and matched with their file's header, its first line."""
+    """The records of a set of extracts, split and matched with their file's header, its first record.
+
+    The files must stay as they are until the records have been used.
+    """
 
-    def __init__(self, lines: DataFrame, dialect: Dialect, work_folder: str) -> None:
-        """``lines`` has ``file`` (a URI), ``block``, ``position`` within the block and ``line_text``."""
+    def __init__(self, blocks: DataFrame, split: Callable[[DataFrame], DataFrame], dialect: Dialect) -> None:
+        """``blocks`` has each block's ``file`` (a URI), ``source_file``, ``source_folder`` and ``header``.
+
+        ``split`` adds a row to them for each record, with its ``row_no``, ``line_text``, ``fields`` and ``is_header``.
+        """
         self.dialect = dialect
-        self._lines = lines
-        self._blocks = spill(_summarize_blocks(lines, dialect), f"{work_folder}/blocks")
+        self._blocks = blocks
+        self._split = split
+
+    @classmethod
+    def from_files(
+        cls, files: DataFrame, dialect: Dialect = Dialect(), work_folder: str | None = None
+    ) -> "TextExtracts":
+        """From a listing with ``uri`` and ``size_bytes``, in any dialect."""
+        scan = RecordScan(files, dialect)
+        header = split_fields(F.col("header_text"), dialect).alias("header")
+
+        def split(blocks: DataFrame) -> DataFrame:
+            records = scan.records(blocks).withColumn("is_header", F.col("row_no") == 1)
+            # No filter moves below an explosion, where it would split every record a second time.
+            once = records.withColumn("fields", split_fields(F.col("line_text"), dialect))
+            return once.withColumn("fields", F.explode(F.array("fields")))
+
+        blocks = scan.blocks().select("*", header, *_file_names()).drop("header_text")
+        return cls(spill(blocks, work_folder), split, dialect)
 
     @classmethod
     def from_scan(
         cls, scanned: DataFrame, dialect: Dialect = Dialect(), work_folder: str | None = None
     ) -> "TextExtracts":
-        """From :func:`scanned_lines`. The files must stay as they are until the records have been used."""
-        work_folder = work_folder or new_folder(scanned.sparkSession, "extracts")
+        """From :func:`scanned_lines`. If the dialect allows quoted line breaks, files that have any are refused."""
         lines = with_fixed_blocks(scanned.withColumn("position", F.monotonically_increasing_id())).select(
             "file", "block", "position", _decode(F.col("line_bytes"), dialect.encoding).alias("line_text")
         )
-        extracts = cls(lines, dialect, work_folder)
-        if not dialect.multiline:
-            return extracts
-        return cls(spill(extracts._rejoined(), f"{work_folder}/rejoined/lines"), dialect, f"{work_folder}/rejoined")
+        if dialect.multiline and (found := lines.where(_leaves_quote_open(F.col("line_text"), dialect)).first()):
+            raise InputError(f"{found.file} has a quoted line break, so it must lie on a store that Arrow can reach")
+        return cls._from_lines(lines, dialect, work_folder)
 
     @classmethod
     def from_table(
         cls, lines: DataFrame, dialect: Dialect = Dialect(), pattern: str = Source.pattern
     ) -> "TextExtracts":
-        """From the matching files in a table of ``file_name``, ``line_no`` and ``line_text``."""
+        """From the matching files in a table of ``file_name``, ``line_no`` and ``line_text``, a record in each row."""
         matching = lines.where(matches_glob(F.col("file_name"), pattern))
         placed = _in_blocks(matching.withColumn("file", F.expr("replace(url_encode(file_name), '+', '%20')")))
-        return cls(placed, dialect, new_folder(lines.sparkSession, "extracts"))
+        return cls._from_lines(placed, dialect)
+
+    @classmethod
+    def _from_lines(cls, lines: DataFrame, dialect: Dialect, work_folder: str | None = None) -> "TextExtracts":
+        """``lines`` has ``file``, ``block``, ``position`` within the block and ``line_text``."""
+        place_in_file = F.col("position") + F.col("offset")
+        row_no = F.col("line_no") if "line_no" in lines.columns else place_in_file
+        fields = lines.withColumn("fields", split_fields(F.col("line_text"), dialect))
+
+        def split(blocks: DataFrame) -> DataFrame:
+            placed = fields.join(as_lookup(blocks), ["file", "block"])
+            return placed.withColumns({"row_no": row_no, "is_header": place_in_file == 1})
+
+        return cls(spill(_summarize_blocks(lines, dialect), work_folder), split, dialect)
 
     def column_names(self) -> list[str]:
         """Every name that occurs in a header: the usual columns in their order, then any others."""
@@ -158,39 +225,64 @@ class TextExtracts:
         names = {row.name for row in found.collect()}
         if len(names) > MAX_COLUMNS:
             raise InputError(f"The first lines hold over {MAX_COLUMNS} names. Are they headers? See dialect.columns")
-        others = names - {*EXTRACT_COLUMNS, "", "source_file", "source_folder", "row_no"}
+        others = names - {*EXTRACT_COLUMNS, "", "source_folder"}
         return [*(name for name in EXTRACT_COLUMNS if name in names), *sorted(others)]
 
     def records(self, columns: Sequence[str] | None = None, with_folder: bool = False) -> DataFrame:
-        """One row of text ``columns`` per loaded line, followed by its ``source_file`` and ``row_no``.
+        """One row of text ``columns`` per loaded record, followed by its ``source_file`` and ``row_no``.
 
-        Blank and over-long lines are left out. Short lines, and columns that a file lacks, give nulls.
+        Blank and over-long records are left out. Short ones, and columns that a file lacks, give nulls. A record that
+        names its own ``generated_date``, ``source_file`` or ``row_no`` keeps it, in its proper type, so that input
+        order survives an export to text.
         """
         columns = list(columns or self.column_names())
         places = F.transform(F.lit(columns), lambda name: F.array_position("header", name).cast("int") - 1)
         loaded = self._judged(self._blocks.withColumn("places", places)).where("verdict IN ('whole', 'padded')")
         cells = F.transform("fields", lambda field: F.when(~field.isin(*NULL_TOKENS), field))
-        values = (F.expr(f"get(cells, get(places, {index}))").alias(name) for index, name in enumerate(columns))
-        origin = ("source_file", "source_folder", "row_no") if with_folder else ("source_file", "row_no")
-        return loaded.withColumn("cells", cells).select(*values, *origin)
+
+        def value(name: str, among: str = "cells") -> Column:
+            return F.expr(f"get({among}, get(places, {columns.index(name)}))" if name in columns else "string(NULL)")
+
+        origin = {"source_file": F.coalesce(value("source_file", "fields"), "source_file")}
+        origin |= {"source_folder": F.col("source_folder")} if with_folder else {}
+        origin["row_no"] = F.coalesce(value("row_no").try_cast("bigint"), "row_no")
+        content = {name: value(name) for name in columns if name not in origin}
+        if "generated_date" in content:
+            content["generated_date"] = content["generated_date"].try_cast("date")
+        named = (cell.alias(name) for name, cell in (content | origin).items())
+        return loaded.withColumn("cells", cells).select(*named)
 
     def skipped(self) -> DataFrame:
-        """The lines with more fields than their header, as they were written."""
+        """The records with more fields than their header, as they were written."""
         too_long = self._judged(self._blocks).where("verdict = 'too_long'")
         return too_long.select("source_file", "row_no", "line_text")
 
-    def report_skipped(self) -> int:
-        """Count the :meth:`skipped` lines, and log them or fail as the dialect's policy says."""
-        tallies = ("zeroifnull(sum(skipped))", "min(struct(source_file, first_skipped AS row_no))")
-        count, first = self._blocks.where("skipped > 0").selectExpr(*tallies).first()
-        if count and self.dialect.on_bad_lines == "error":
-            raise InputError(
-                f"{count} lines have more fields than their header, "
-                f"starting with line {first.row_no} of {first.source_file}"
-            )
-        level = logging.WARNING if count and self.dialect.on_bad_lines == "warn" else logging.INFO
-        log.log(level, "Skipped %d lines with more fields than their header", count)
-        return count
+    def report_bad_lines(self) -> None:
+        """Log quotes that are never closed and the :meth:`skipped` records, or fail, as the dialect's policy says.
+
+        A line-by-line scan has counted the skipped ones already. Otherwise that takes a pass, which ``skip`` saves.
+        """
+        policy = self.dialect.on_bad_lines
+
+        def report(faults: DataFrame, message: str, level: int) -> None:
+            count, first = faults.selectExpr("sum(faults)", "min(struct(source_file, row_no))").first()
+            if count and policy == "error":
+                raise InputError(message.format(count, f"line {first.row_no} of {first.source_file}"))
+            if count:
+                log.log(level, "%s", message.format(count, f"line {first.row_no} of {first.source_file}"))
+
+        if "unclosed" in self._blocks.columns:
+            unclosed = self._blocks.where("first_line = 1 AND unclosed IS NOT NULL")
+            places = unclosed.selectExpr("1 AS faults", "source_file", "unclosed AS row_no")
+            report(places, "{} files have a quote that is never closed, the first in {}", logging.WARNING)
+            if policy == "skip":
+                return
+            skipped = self.skipped().withColumn("faults", F.lit(1))
+        else:
+            counted = self._blocks.where("skipped > 0")
+            skipped = counted.selectExpr("skipped AS faults", "source_file", "first_skipped AS row_no")
+        level = logging.INFO if policy == "skip" else logging.WARNING
+        report(skipped, "Skipped {} lines with more fields than their header, starting with {}", level)
 
     def audit(self, expected: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
         """Per file: how its header differs from the ``expected`` columns, and what became of its lines."""
@@ -207,38 +299,13 @@ class TextExtracts:
         )
         return tallies.drop("file", "header").withColumnRenamed("source_file", "file_name")
 
-    def _rejoined(self) -> DataFrame:
-        """The lines, with those that a quoted line break separates put together under the first's number.
-
-        Within a file, the lines with an odd number of quotes take turns to open and to close such a record.
-        """
-        lines = self._judged(self._blocks).selectExpr("file", "row_no AS position", "line_text")
-        quotes = F.regexp_count("line_text", F.lit(re.escape(self.dialect.quote)))
-        turns = with_row_number(lines.where(quotes % 2 == 1).drop("line_text"), "turn", ["position"], ["file"])
-        spans = turns.groupBy("file", F.expr("(turn + 1) DIV 2")).agg(
-            F.min("position").alias("opened"), F.max("position").alias("closed")
-        )
-        if stray := spans.where("closed = opened").first():
-            raise InputError(f"The quote in line {stray.opened} of {stray.file} is never closed")
-        members = spans.selectExpr("file", "opened", "explode(sequence(opened, closed)) AS position")
-        records = (
-            lines.join(members, ["file", "position"], "left")
-            .groupBy("file", F.coalesce("opened", "position").alias("line_no"))
-            .agg(F.sort_array(F.collect_list(F.struct("position", "line_text"))).alias("parts"))
-        )
-        return _in_blocks(records.withColumn("line_text", F.array_join("parts.line_text", "\n")))
-
     def _judged(self, blocks: DataFrame) -> DataFrame:
-        line = F.col("line_text")
-        place_in_file = F.col("position") + F.col("offset")
-        surplus = F.size("fields") - F.size("header")
+        surplus = F.size("fields") - F.col("width")
         verdict = (
-            F.when(place_in_file == 1, "header")
-            .when(is_blank(line), "blank")
+            F.when(F.col("is_header"), "header")
+            .when(is_blank(F.col("line_text")), "blank")
             .when(surplus > 0, "too_long")
             .when(surplus < 0, "padded")
             .otherwise("whole")
         )
-        row_no = F.col("line_no") if "line_no" in self._lines.columns else place_in_file
-        split = self._lines.withColumn("fields", split_fields(line, self.dialect))
-        return split.join(as_lookup(blocks), ["file", "block"]).withColumns({"verdict": verdict, "row_no": row_no})
+        return self._split(blocks.withColumn("width", F.size("header"))).withColumn("verdict", verdict)

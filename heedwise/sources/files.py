@@ -1,31 +1,34 @@
-"""A folder of extracts, each read in the format that its suffix names, and listings of such folders."""
+"""A folder of extracts, each read in the format that its suffix names."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedwise.config import Dialect, Source
 from heedwise.errors import NoFilesError
-from heedwise.filesystem import Location, input_files, literal_path
-from heedwise.functions.text import decode_uri, folder_of
+from heedwise.filesystem import literal_path
+from heedwise.functions.text import folder_of
 from heedwise.sources import parquet
-from heedwise.sources.delimited import TextExtracts, scanned_lines
+from heedwise.sources.delimited import TextExtracts, is_read_by_lines, scanned_lines
+from heedwise.sources.listing import list_files
 
 
 def read_files(spark: SparkSession, source: Source, dialect: Dialect = Dialect()) -> DataFrame:
-    """All matching files as one table: ``.parquet`` files as Parquet, any others as delimited text."""
-    files, is_parquet = input_files(_scan(spark, source)), F.col("uri").endswith(parquet.SUFFIX)
-    parquet_files, has_text = files.where(is_parquet), not files.where(~is_parquet).isEmpty()
+    """All matching files as one table: ``.parquet`` files as Parquet, any others as delimited text.
+
+    The source's own dialect, if it has one, replaces the given one.
+    """
+    files, dialect = list_files(spark, source.path, source.pattern, source.recursive), source.dialect or dialect
+    is_parquet = F.col("uri").endswith(parquet.SUFFIX)
+    has_parquet, has_text = files.select(F.bool_or(is_parquet), F.bool_or(~is_parquet)).first()
 
     tables = []
     if has_text:
-        extracts = open_text_files(spark, source, dialect)
-        extracts.report_skipped()
+        extracts = open_text_files(spark, source, dialect, files)
+        extracts.report_bad_lines()
         tables.append(extracts.records(dialect.columns, with_folder=source.recursive))
-    if not parquet_files.isEmpty():
+    if has_parquet:
         # Only a pattern that matches both kinds makes it necessary to name the files one by one.
-        paths = [unquote(file.uri) for file in parquet_files.collect()] if has_text else [source.path]
+        paths = parquet.paths_of(files.where(is_parquet)) if has_text else [source.path]
         folder = {"source_folder": folder_of("_metadata.file_path")} if source.recursive else {}
         tables.append(parquet.read_extracts(spark, paths, source.pattern, source.recursive, **folder))
     if not tables:
@@ -33,37 +36,14 @@ def read_files(spark: SparkSession, source: Source, dialect: Dialect = Dialect()
     return parquet.union_by_name(tables)
 
 
-def open_text_files(spark: SparkSession, source: Source, dialect: Dialect = Dialect()) -> TextExtracts:
-    """The matching files that are not Parquet, if there are any."""
-    text_files = _scan(spark, source).where(~F.col("_metadata.file_name").endswith(parquet.SUFFIX))
-    return TextExtracts.from_scan(scanned_lines(text_files), dialect)
-
-
-def list_objects(spark: SparkSession, root: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
-    """The visible files under ``root`` as a store listing. No file is opened.
-
-    Spark lists a file of zero bytes but gives no row for it, so such a file has no ``modified_at``.
-    """
-    files = _reader(spark, root, pattern, recursive).format("binaryFile").load(literal_path(root))
-    root_length = len(Location(spark, root).absolute_path().rstrip("/"))
-
-    def keyed(rows: DataFrame, uri: str, *values: str) -> DataFrame:
-        absolute = decode_uri(F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", ""))
-        return rows.select(F.substr(absolute, F.lit(root_length + 2)).alias("object_key"), *values)
-
-    filled = keyed(files, "_metadata.file_path", "length", "modificationTime")
-    listed = keyed(input_files(files), "uri").join(filled, "object_key", "left")
-    return listed.select(
-        "object_key",
-        F.zeroifnull("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
-
-
-def _scan(spark: SparkSession, source: Source) -> DataFrame:
-    return _reader(spark, source.path, source.pattern, source.recursive).text(literal_path(source.path))
-
-
-def _reader(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrameReader:
-    Location(spark, folder).require()
-    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
+def open_text_files(
+    spark: SparkSession, source: Source, dialect: Dialect = Dialect(), files: DataFrame | None = None
+) -> TextExtracts:
+    """The matching files that are not Parquet, if there are any. ``files`` saves listing them again."""
+    dialect = source.dialect or dialect
+    if is_read_by_lines(spark, source.path, dialect):
+        reader = spark.read.options(pathGlobFilter=source.pattern, recursiveFileLookup=source.recursive)
+        scan = reader.text(literal_path(source.path)).where(~F.col("_metadata.file_name").endswith(parquet.SUFFIX))
+        return TextExtracts.from_scan(scanned_lines(scan), dialect)
+    files = files or list_files(spark, source.path, source.pattern, source.recursive)
+    return TextExtracts.from_files(files.where(~F.col("uri").endswith(parquet.SUFFIX)), dialect)

@@ -12,9 +12,11 @@ from heedwise.config import Config, Period, Source
 from heedwise.errors import NoFilesError
 from heedwise.filesystem import Location, literal_path
 from heedwise.functions.dates import period_label
+from heedwise.session import concurrently
 from heedwise.sources import parquet
-from heedwise.sources.files import list_objects, read_files
+from heedwise.sources.files import read_files
 from heedwise.sources.lake import read_lake
+from heedwise.sources.listing import list_objects
 from heedwise.sources.lookups import read_lookup
 
 log = logging.getLogger(__name__)
@@ -37,12 +39,15 @@ class Inputs:
 
         The periods, if there are any, bound lakes and dated tables.
         """
-        tables, complaints = [], []
-        for source in self.config.chosen_sources():
+
+        def table_or_complaint(source: Source) -> DataFrame | str:
             try:
-                tables.append(self._read(source, periods))
+                return self._read(source, periods)
             except NoFilesError as error:
-                complaints.append(str(error))
+                return str(error)
+
+        opened = concurrently(self.spark, table_or_complaint, self.config.chosen_sources()).values()
+        tables, complaints = ([found for found in opened if isinstance(found, kind)] for kind in (DataFrame, str))
         if not tables:
             raise NoFilesError("; ".join(complaints))
         for complaint in complaints:
@@ -76,7 +81,10 @@ class Inputs:
         if not path or not Location(self.spark, path).exists():
             log.warning("There are no labelled reasons (paths.reason_labels is %s), so themes rest on cues", path)
             return None
-        return self._lookup(path, schemas.LABEL_COLUMNS).drop("line_no")
+        if path.endswith(parquet.SUFFIX):
+            return self._table(path, schemas.REASON_LABELS)
+        labels = read_lookup(self.spark, path, schemas.LABEL_COLUMNS, optional=["survey_round"])
+        return labels.select(*schemas.LABEL_COLUMNS, F.col("survey_round").try_cast("bigint"))
 
     @cached_property
     def replies(self) -> DataFrame:

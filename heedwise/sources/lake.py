@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedwise.config import Period
@@ -35,5 +35,9 @@ def read_lake(spark: SparkSession, root: str, *periods: Period) -> DataFrame:
     if not folders:
         raise NoFilesError(f"The lake {root} has no date folders" + ",".join(f" from {period}" for period in periods))
     # Spark's own partition discovery would miss the files in subfolders of a date folder.
-    after_prefix = F.split_part("_metadata.file_path", F.lit(f"/{FOLDER_PREFIX}"), F.lit(2))
-    return read_extracts(spark, folders, generated_date=F.substring(after_prefix, 1, 10).cast("date"))
+    return read_extracts(spark, folders, generated_date=export_day("_metadata.file_path"))
+
+
+def export_day(uri: str) -> Column:
+    """The day of the date folder in which, or below which, a file lies."""
+    return F.substring(F.split_part(uri, F.lit(f"/{FOLDER_PREFIX}"), F.lit(2)), 1, 10).cast("date")

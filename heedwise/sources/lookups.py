@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from heedwise.errors import InputError
 from heedwise.filesystem import Location, literal_path
 from heedwise.sinks.output import CSV_READ
-from heedwise.sources.delimited import BYTE_ORDER_MARK
+from heedwise.sources.text_files import BYTE_ORDER_MARK
 
 
-def read_lookup(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+def read_lookup(spark: SparkSession, path: str, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """The ``required`` columns of a headed UTF-8 CSV file, all as text, after each entry's ``line_no``.
 
     Nothing is inferred, so the key ``0042`` keeps its zeros and the country ``NA`` stays a country.
     Entries are numbered from 1 in file order, unless the file numbers them in a ``line_no`` column.
+    An ``optional`` column that the file lacks is null.
     """
     Location(spark, path).require()
     entries = spark.read.options(**CSV_READ).csv(literal_path(path))
@@ -24,4 +25,5 @@ def read_lookup(spark: SparkSession, path: str, required: Sequence[str]) -> Data
         raise InputError(f"The file {path} lacks the columns {missing}")
     numbered = "line_no" in entries.columns
     line_no = F.col("line_no").cast("bigint") if numbered else F.monotonically_increasing_id() + 1
-    return entries.select(line_no.alias("line_no"), *required)
+    absent = {name: F.lit(None).cast("string") for name in optional if name not in entries.columns}
+    return entries.withColumns(absent).select(line_no.alias("line_no"), *required, *optional)

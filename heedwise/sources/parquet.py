@@ -8,7 +8,6 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import Location, input_files, literal_path
 from heedwise.functions.dates import utc_clock
 from heedwise.functions.text import column, decode_uri
+from heedwise.sources import stores
 
 SUFFIX = ".parquet"
 
@@ -63,12 +63,17 @@ def scan_layouts(spark: SparkSession, paths: Sequence[str], **options: str | boo
     return [read_parquet(spark, alike, **options) for alike in _by_layout(files)]
 
 
+def paths_of(files: DataFrame) -> list[str]:
+    """The path of each ``uri``. Spark plans a Parquet scan from a list of all its files in any case."""
+    return [unquote(file.uri) for file in files.select("uri").toLocalIterator()]
+
+
 def _by_layout(files: DataFrame) -> Iterable[list[str]]:
     """Executors read the footers. Spark then reads one of each kind, and any on a store that Arrow cannot open."""
 
     def layout(uri: str) -> str:
         try:
-            store, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            store, path = stores.locate(uri)
             return repr(list(pq.read_metadata(path, filesystem=store).schema))
         except (OSError, pa.ArrowException):
             return uri
@@ -77,9 +82,10 @@ def _by_layout(files: DataFrame) -> Iterable[list[str]]:
     def layouts(uris: pa.Array) -> pa.Array:
         return pa.array(map(layout, uris.to_pylist()), pa.string())
 
-    by_schema = defaultdict(list)
-    for _, uris in sorted(files.groupBy(F.md5(layouts("uri"))).agg(F.collect_list("uri")).collect()):
-        paths = list(map(unquote, uris))
+    by_layout, by_schema = defaultdict(list), defaultdict(list)
+    for kind, uri in files.select(F.md5(layouts("uri")), "uri").collect():
+        by_layout[kind].append(unquote(uri))
+    for _, paths in sorted(by_layout.items()):
         by_schema[read_parquet(files.sparkSession, paths[:1]).schema] += paths
     return by_schema.values()
 

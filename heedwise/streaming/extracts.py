@@ -7,7 +7,7 @@ from heedwise.schemas import EXTRACT_COLUMNS, text_columns
 from heedwise.session import concurrently
 from heedwise.sinks.output import Output
 from heedwise.sinks.upserts import VersionedTable
-from heedwise.sources.delimited import TextExtracts, scanned_lines
+from heedwise.sources.delimited import TextExtracts, is_read_by_lines, scanned_lines
 from heedwise.streaming.watch import Watch
 from heedwise.workspace import scratch_folder
 
@@ -24,16 +24,21 @@ def follow_landed_extracts(
     columns = dialect.columns or EXTRACT_COLUMNS
     raw, quarantine = VersionedTable(spark, f"{root}/raw"), VersionedTable(spark, f"{root}/quarantine")
 
-    def load(lines: DataFrame, batch_no: int) -> None:
+    if is_read_by_lines(spark, watch.folder, dialect):
+        stream, open_batch = scanned_lines(watch.text(spark, pattern)), TextExtracts.from_scan
+    else:
+        stream, open_batch = watch.files(spark, pattern), TextExtracts.from_files
+
+    def load(batch: DataFrame, batch_no: int) -> None:
         with scratch_folder(spark, "landed") as work_folder:
-            extracts = TextExtracts.from_scan(lines, dialect, work_folder)
+            extracts = open_batch(batch, dialect, work_folder)
             if dialect.on_bad_lines != "skip":
-                extracts.report_skipped()
+                extracts.report_bad_lines()
             rows = {raw: extracts.records(columns), quarantine: extracts.skipped()}
             behind = [table for table in rows if table.version <= batch_no]
             concurrently(spark, lambda table: table.commit(rows[table]), behind)
 
-    watch.run(scanned_lines(watch.text(spark, pattern)), f"{root}/progress", load)
+    watch.run(stream, f"{root}/progress", load)
     if not raw.version:
         return spark.createDataFrame([], f"{text_columns(columns)}, source_file string, row_no bigint")
     return raw.read(range(1, raw.version + 1)).drop("version")

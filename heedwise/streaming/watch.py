@@ -1,31 +1,60 @@
 """Watching a folder for new files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from heedwise.filesystem import Location, literal_path
-from heedwise.sources.lake import FOLDER_PREFIX, date_folders
+from heedwise.schemas import typed_columns
+from heedwise.sources import stores
+from heedwise.sources.conformed import read_conformed
+from heedwise.sources.lake import FOLDER_PREFIX, date_folders, export_day
+from heedwise.sources.parquet import with_origin
 
 # By default Spark ignores a file that is a week older than the newest, but late exports must count.
 _ANY_AGE = "36500d"
 
+_DATE_FOLDERS = f"{FOLDER_PREFIX}????-??-??"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Watch:
-    """A watched folder. Without an ``interval``, such as ``"5 minutes"``, a job stops once caught up."""
+    """A watched folder. Without an ``interval``, such as ``"5 minutes"``, a job stops once caught up.
+
+    ``fixed_types`` promises that all arriving snapshots have the declared types, so that Spark can scan them itself.
+    """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    fixed_types: bool = False
+
+    def snapshots(self, spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+        """The rows of the Parquet files with their origin, in these columns and types whatever the files have.
+
+        On a store that Arrow cannot reach, the files must have these types already.
+        """
+        if self.fixed_types or not stores.is_reachable(spark, self.folder):
+            return with_origin(self.parquet(spark, typed_columns(types))).select(*types)
+        if date_folders(spark, self.folder):
+            exports = self.files(spark, "*.parquet", _DATE_FOLDERS)
+            return read_conformed(exports, types, generated_date=export_day("uri"))
+        return read_conformed(self.files(spark, "*.parquet"), types)
+
+    def files(self, spark: SparkSession, pattern: str, subfolders: str = "") -> DataFrame:
+        """The ``uri`` and ``size_bytes`` of the matching files in the folder, or else below its ``subfolders``."""
+        reader = self._reader(spark, pattern).option("recursiveFileLookup", bool(subfolders))
+        arriving = reader.load(f"{literal_path(self.folder)}/{subfolders}", "binaryFile", _BINARY_FILE)
+        return arriving.selectExpr("_metadata.file_path AS uri", "length AS size_bytes")
 
     def parquet(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of the Parquet files. In a lake, only the date folders are watched."""
         reader, path = self._reader(spark, "*.parquet").schema(schema), literal_path(self.folder)
         if date_folders(spark, self.folder):
-            return reader.option("basePath", self.folder).parquet(f"{path}/{FOLDER_PREFIX}????-??-??")
+            return reader.option("basePath", self.folder).parquet(f"{path}/{_DATE_FOLDERS}")
         return reader.parquet(path)
 
     def text(self, spark: SparkSession, pattern: str) -> DataFrame:

@@ -41,7 +41,9 @@ def test_values_take_their_declared_types(tmp_path):
         ({"period": {"start": "soon"}}, "not a date"),
         ({"period": {"end": "2024-01-01"}}, "ends before it starts"),
         ({"dialect": {"on_bad_lines": "guess"}}, "must be one of"),
-        ({"dialect": {"separator": "||"}}, "single characters"),
+        ({"dialect": {"quote": "''"}}, "single character"),
+        ({"dialect": {"separator": '|"'}}, "not in it"),
+        ({"sources": {"a": {"type": "files", "path": "x", "dialect": {"encoding": "runes"}}}}, "Unknown encoding"),
         ({"anomalies": {"bounds": [{"level": "brand", "metric": "x"}]}}, "minimum or a maximum"),
     ],
 )

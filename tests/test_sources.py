@@ -2,6 +2,7 @@ import csv
 import gzip
 import io
 import logging
+import os
 import random
 from datetime import date, datetime
 
@@ -11,15 +12,18 @@ from heedwise.config import Config, Dialect, Paths, Period, Source
 from heedwise.errors import ConfigError, InputError, NoFilesError
 from heedwise.plans import lake
 from heedwise.plans.ingest import clean_rows
+from heedwise.sources import stores
 from heedwise.sources.delimited import NULL_TOKENS
-from heedwise.sources.files import list_objects, read_files
+from heedwise.sources.files import read_files
 from heedwise.sources.inputs import Inputs
 from heedwise.sources.lake import read_lake
+from heedwise.sources.listing import list_objects
 from heedwise.sources.lookups import read_lookup
 from heedwise.sources.parquet import read_extracts, read_table
 from tests.support import assert_same_rows, files_under, settings, tuples, write_parquet
 
 JANUARY = Period(date(2025, 1, 1), date(2025, 1, 31))
+BOTH_SCANS = pytest.mark.parametrize("multiline", [True, False], ids=["by records", "by lines"])
 
 
 def read_folder(spark, folder, dialect=Dialect(), pattern="*", recursive=False):
@@ -46,7 +50,8 @@ def lake_dir(spark, tmp_path):
     return str(root)
 
 
-def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
+@BOTH_SCANS
+def test_each_text_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     (tmp_path / "a b.txt").write_bytes(
         'guid|rep_id\r\né|"x|""y"""\r\n\r\nshort\r\n1|2|\r\n"NA"| NA\r\n'.encode("latin-1")
     )
@@ -54,7 +59,7 @@ def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "c.txt").write_text("guid\n")
     (tmp_path / "d.txt").write_text("")
     (tmp_path / "e.TXT").write_text("guid\nwrong case")
-    records = read_folder(spark, tmp_path, pattern="*.txt")
+    records = read_folder(spark, tmp_path, Dialect(multiline=multiline), "*.{txt,csv}")
     assert records.columns == ["guid", "rep_id", "note.1", "source_file", "row_no"]
     assert tuples(records) == [
         (None, " NA", None, "a b.txt", 6),
@@ -65,7 +70,8 @@ def test_each_text_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
-def test_a_file_cut_into_many_blocks_reads_like_the_csv_module(spark, tmp_path):
+@BOTH_SCANS
+def test_a_file_cut_into_many_blocks_reads_like_the_csv_module(spark, tmp_path, multiline):
     choose = random.Random(1)
     values = ["", "a", "é", " ", ";", "'", "it's", "a;'b'", "NULL", "\\", "x" * 300]
     rows = [["line", *choose.choices(values, k=choose.randint(1, 3))] for _ in range(3000)]
@@ -74,7 +80,7 @@ def test_a_file_cut_into_many_blocks_reads_like_the_csv_module(spark, tmp_path):
     (tmp_path / "big.txt").write_bytes(written.getvalue().encode("utf-8-sig"))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 9000}):
-        records = read_folder(spark, tmp_path, Dialect(separator=";", quote="'", encoding="utf-8"))
+        records = read_folder(spark, tmp_path, Dialect(separator=";", quote="'", encoding="utf-8", multiline=multiline))
     expected = [
         (*(None if value in NULL_TOKENS else value for value in [*row, ""][:3]), "big.txt", line_no)
         for line_no, row in enumerate(rows, start=2)
@@ -92,10 +98,6 @@ def test_quoted_line_breaks_survive_across_blocks(spark, tmp_path):
         records = read_folder(spark, tmp_path, Dialect(multiline=True))
     assert [record[1:] for record in tuples(records, "row_no", "a", "b")] == rows
 
-    (tmp_path / "notes.txt").write_text('a\n5" disk\n')
-    with pytest.raises(InputError, match="quote in line 2"):
-        read_folder(spark, tmp_path, Dialect(multiline=True))
-
 
 def test_a_quoted_field_may_have_any_number_of_lines(spark, tmp_path):
     essay = "line\n" * 20_000
@@ -103,30 +105,42 @@ def test_a_quoted_field_may_have_any_number_of_lines(spark, tmp_path):
     assert tuples(read_folder(spark, tmp_path, Dialect(multiline=True)), "a", "b") == [(essay, "end"), ("next", "row")]
 
 
-def test_lines_are_split_once_and_not_copied(spark, tmp_path, capsys):
+@BOTH_SCANS
+def test_lines_are_split_once_and_not_copied(spark, tmp_path, capsys, multiline):
     (tmp_path / "a.txt").write_text("guid|rep_id\n" + "".join(f"{number}|x\n" for number in range(50_000)) + "1|2|3")
-    records = read_folder(spark, tmp_path)
+    records = read_folder(spark, tmp_path, Dialect(multiline=multiline))
     records.explain()
     assert capsys.readouterr().out.count("split(") == 1
     assert spark.read.parquet(*records.inputFiles()).count() == 1
     assert records.count() == 50_000
 
 
-def test_other_encodings_and_compressed_files(spark, tmp_path):
+@BOTH_SCANS
+def test_other_encodings_and_compressed_files(spark, tmp_path, multiline):
     (tmp_path / "a.txt.gz").write_bytes(gzip.compress("guid\n5 € – café".encode("cp1252")))
-    assert tuples(read_folder(spark, tmp_path, Dialect(encoding="cp1252")), "guid") == [("5 € – café",)]
-    for encoding in ("utf-16", "shift_jis", "runes"):
-        with pytest.raises(ConfigError):
-            read_folder(spark, tmp_path, Dialect(encoding=encoding))
+    records = read_folder(spark, tmp_path, Dialect(encoding="cp1252", multiline=multiline))
+    assert tuples(records, "guid") == [("5 € – café",)]
+
+
+def test_a_store_that_only_hadoop_reaches_is_read_by_lines_or_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "is_reachable", lambda *_: False)
+    (tmp_path / "a.txt").write_text('guid\n5" tall\n"quoted"')
+    assert tuples(read_folder(spark, tmp_path), "guid") == [('5" tall',), ("quoted",)]
+    with pytest.raises(ConfigError, match="utf-16"):
+        read_folder(spark, tmp_path, Dialect(encoding="utf-16"))
+    (tmp_path / "b.txt").write_text('guid\n"two\nlines"')
+    with pytest.raises(InputError, match="b.txt has a quoted line break"):
+        read_folder(spark, tmp_path)
 
 
-def test_the_policy_for_over_long_lines(spark, tmp_path, caplog):
+@BOTH_SCANS
+def test_the_policy_for_over_long_lines(spark, tmp_path, caplog, multiline):
     (tmp_path / "a.txt").write_text("guid\nfine\none|too many\n")
     with caplog.at_level(logging.WARNING):
-        assert read_folder(spark, tmp_path, Dialect(on_bad_lines="warn")).count() == 1
+        assert read_folder(spark, tmp_path, Dialect(on_bad_lines="warn", multiline=multiline)).count() == 1
     assert "Skipped 1 lines" in caplog.text
     with pytest.raises(InputError, match="line 3 of a.txt"):
-        read_folder(spark, tmp_path, Dialect(on_bad_lines="error"))
+        read_folder(spark, tmp_path, Dialect(on_bad_lines="error", multiline=multiline))
 
 
 def test_every_source_must_exist_and_one_must_have_files(spark, tmp_path):
@@ -258,9 +272,19 @@ def test_a_missing_lookup_or_column_fails_clearly(spark, tmp_path):
         Inputs(spark, config).owners.collect()
 
 
-def test_a_folder_can_be_listed_like_a_store(spark, tmp_path):
-    (tmp_path / "reports" / "G B").mkdir(parents=True)
-    (tmp_path / "reports" / "G B" / "deck+1.pptx").write_bytes(b"12345")
-    (tmp_path / "empty é.txt").touch()
-    listed = tuples(list_objects(spark, f"{tmp_path}/"), "object_key", "size_bytes")
-    assert listed == [("empty é.txt", 0), ("reports/G B/deck+1.pptx", 5)]
+def test_a_folder_is_listed_on_the_executors_as_spark_would_list_it(spark, tmp_path, monkeypatch):
+    sizes = {"empty é.txt": 0, "reports/G B/deck+1 100%.pptx": 5, "_day=1/a/b/c/[deep]": 1}
+    sizes |= {f"wide/{number}/file": number for number in range(1, 30)}
+    for name, size in (sizes | {"_temporary/a": 1, "wide/.crc": 1, "_SUCCESS": 0}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(size))
+        os.utime(tmp_path / name, (1e9, 1e9))
+    expected = sorted((name, size, datetime(2001, 9, 9, 1, 46, 40)) for name, size in sizes.items())
+    listing = list_objects(spark, f"{tmp_path}/")
+    assert tuples(listing) == expected
+    assert not any(tmp_path.name in uri for uri in listing.inputFiles())
+    assert tuples(list_objects(spark, str(tmp_path), recursive=False), "object_key") == [("empty é.txt",)]
+
+    monkeypatch.setattr(stores, "is_reachable", lambda *_: False)
+    by_file_index = [(name, size, time if size else None) for name, size, time in expected]
+    assert tuples(list_objects(spark, str(tmp_path))) == by_file_index

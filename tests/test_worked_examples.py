@@ -19,7 +19,7 @@ from heedwise.operators import (
 from heedwise.operators.kpis import outcome_counts
 from heedwise.schemas import EXTRACT_LINES, OWNER_COLUMNS, STORE_OBJECTS, text_columns
 from heedwise.sources.delimited import TextExtracts
-from heedwise.sources.files import list_objects
+from heedwise.sources.listing import list_objects
 from tests.support import (
     ACCEPTED,
     assert_same_rows,
