@@ -6,23 +6,31 @@ rewritten in place. One writer at a time is assumed.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import Location, literal_path
+from heedwise.functions.text import column, never_null
 from heedwise.operators.groups import greatest_rows
 from heedwise.operators.kpis import summed
 from heedwise.session import shuffle_partitions
+from heedwise.sinks.bucketed import BucketedFolders
 from heedwise.workspace import scratch_folder, spill
 
 MIN_BUCKETS = 64
 MAX_PIECES = 16
 
+# With more keys than this for each bucket, a batch opens nearly all buckets anyway.
+KEYS_NAMED_PER_BUCKET = 3
+
+# The key in a form that is never null. A null-safe join could not make use of the buckets.
+BUCKET_KEY = "bucket_key"
+
 
 class VersionedTable:
     """Folders ``version=1``, ``version=2`` and so on under ``root``, each marked as complete in ``_commits``."""
@@ -65,31 +73,24 @@ class VersionedTable:
         return Location(self.spark, f"{self.root}/_commits/{version}")
 
 
-class _Piece(NamedTuple):
-    """What one merge wrote into one bucket: at most so many ``rows``."""
-
-    version: int
-    bucket: int
-    rows: int
-
-
 class _Contents(NamedTuple):
-    """The stored columns, and each bucket's pieces from the oldest on."""
+    """The stored columns, the number of buckets, and the rows in each version that is still read, oldest first."""
 
     schema: StructType
-    buckets: list[list[_Piece]]
+    buckets: int
+    pieces: dict[int, int]
 
 
 class UpsertTable:
     """For each key, the row with the greatest ``precedence`` among all that were ever merged.
 
-    Keys are hashed into ``buckets``. Their number is fixed by the first merge, by default at the session's shuffle
-    partitions. A merge opens only the buckets of its own keys, and adds to them only the rows that it
-    ``inserted`` or ``updated``, marked in the column ``change``. With ``log_superseded`` it also writes the rows
-    ``superseded`` by them.
+    It is a bucketed table, so Spark brings a batch to the stored rows and never moves those. The number of ``buckets``
+    is fixed by the first merge, by default at the session's shuffle partitions. A merge adds one piece with only the
+    rows that it ``inserted`` or ``updated``, marked in the column ``change``. With ``log_superseded`` it also writes
+    the rows ``superseded`` by them.
 
-    A bucket that has gathered ``max_pieces`` has its small recent ones folded together. An older piece is left
-    alone until as many rows have come after it, so a row is rewritten only a logarithmic number of times.
+    Once there are ``max_pieces``, the small recent ones are folded together. An older piece is left alone until as
+    many rows have come after it, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -121,25 +122,55 @@ class UpsertTable:
         ``rows`` is read once. Rows that are ``known_to_win``, one per key, are ``put`` without any lookup.
         """
         version = self.version + 1
-        schema, buckets = self._contents(version - 1)
-        _require_fit(rows, schema)
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(len(buckets))).cast("int")
+        contents, folder = self._contents(version - 1), self._changes.folder(version)
+        _require_fit(rows, contents.schema)
+        batch = rows.withColumn(BUCKET_KEY, never_null(self.key))
 
         with scratch_folder(self.spark, "merge") as work_folder:
-            batch = spill(rows if known_to_win else self._best(rows), work_folder)
-            arriving = dict(batch.groupBy(bucket).count().collect())
-            held = [] if known_to_win else [piece for number in arriving for piece in buckets[number]]
-            if held:
-                changes = self._contest(batch, self._live(schema, held))
+            if known_to_win:
+                changes = batch.withColumn("change", F.lit("put"))
+            elif contents.pieces:
+                changes = self.changes_by(spill(self._best(batch), work_folder))
             else:
-                changes = batch.withColumn("change", F.lit("put" if known_to_win else "inserted"))
-
-            folded = self._add_pieces(buckets, arriving, version)
-            written = self._best(self._live(schema, folded)) if folded else self._read(schema, [])
+                changes = self._best(batch).withColumn("change", F.lit("inserted"))
+            folded = self._outgrown(contents.pieces)
+            written = self._best(self._live(contents, folded)) if folded else self._read(contents, [])
             written = written.unionByName(changes.withColumn("changed_in", F.lit(version)), allowMissingColumns=True)
-            writer = written.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket")
-            writer.option("partitionOverwriteMode", "static").parquet(self._changes.folder(version), "overwrite")
-        self._commit(version, _Contents(written.schema, buckets))
+            self._folders(contents).write(f"version={version}", written)
+
+        pieces = {piece: size for piece, size in contents.pieces.items() if piece not in folded}
+        if size := self.spark.read.schema(written.schema).parquet(literal_path(folder)).count():
+            pieces[version] = size
+        saved = {"schema": written.schema.jsonValue(), "buckets": contents.buckets, "pieces": list(pieces.items())}
+        self._contents_file(version).write_text(json.dumps(saved))
+        self._changes.mark_complete(version)
+
+    def changes_by(self, batch: DataFrame) -> DataFrame:
+        """What merging a stored batch of one row per key would write.
+
+        A batch with few keys names them, so that Spark opens only their buckets. Unless superseded rows are logged,
+        only the stored keys and precedences are read.
+        """
+        contents = self._contents(self.version)
+        batch = batch.withColumn(BUCKET_KEY, never_null(self.key))
+        few = KEYS_NAMED_PER_BUCKET * contents.buckets
+        keys = [key for (key,) in batch.select(BUCKET_KEY).take(few + 1)]
+        batch = self._read(contents, []).unionByName(batch, allowMissingColumns=True)
+        stored = self._live(contents._replace(schema=batch.schema), contents.pieces)
+        batch = batch.repartition(contents.buckets, BUCKET_KEY)
+        if len(keys) <= few:
+            rivals = stored.where(F.col(BUCKET_KEY).isin(keys))
+        else:
+            rivals = stored.join(batch, BUCKET_KEY, "semi")
+
+        row, rank = F.struct(*map(column, batch.drop(BUCKET_KEY).columns)), F.struct(*self._ranked_by(batch))
+        arriving = batch.select(BUCKET_KEY, row.alias("row"), rank.alias("rank"))
+        held = self._best(rivals).select(BUCKET_KEY, row.alias("held_row"), rank.alias("held_rank"))
+        winning = arriving.join(held, BUCKET_KEY, "left").where("held_rank IS NULL OR rank > held_rank")
+        logged = [F.col("row").withField("change", F.expr("if(held_rank IS NULL, 'inserted', 'updated')"))]
+        if self.log_superseded:
+            logged.append(F.col("held_row").withField("change", F.lit("superseded")))
+        return winning.select(BUCKET_KEY, F.inline(F.array(*logged))).where("change IS NOT NULL")
 
     def current(self) -> DataFrame:
         """One row per key."""
@@ -149,96 +180,80 @@ class UpsertTable:
         """One row per key, with the ``change`` that put it there and the merge it was ``changed_in``."""
         if not (version := self.version):
             raise NoFilesError(f"Nothing has been written to {self._changes.root} yet")
-        schema, buckets = self._contents(version)
-        stored = self._live(schema, [piece for pieces in buckets for piece in pieces])
-        return stored if version == 1 else self._best(stored)
+        contents = self._contents(version)
+        stored = self._live(contents, contents.pieces)
+        return (stored if version == 1 else self._best(stored)).drop(BUCKET_KEY)
 
     def changes_after(self, version: int, last: int | None = None) -> DataFrame:
         """What the merges after ``version`` changed, up to the ``last`` or else the latest."""
         last = last or self.version
-        folders = [self._changes.folder(merge) for merge in range(version + 1, last + 1)]
+        written = self._read(self._contents(last), range(version + 1, last + 1))
         written_in = F.regexp_extract("_metadata.file_path", r".*/version=(\d+)/", 1).cast("int")
-        return self._read(self._contents(last).schema, folders).where(F.col("changed_in") == written_in)
+        return written.where(F.col("changed_in") == written_in).drop(BUCKET_KEY)
 
     def _ranked_by(self, rows: DataFrame) -> list[str]:
         return [name for name in self.precedence if name in rows.columns]
 
     def _best(self, rows: DataFrame) -> DataFrame:
-        return greatest_rows(rows, [self.key], self._ranked_by(rows))
-
-    def _contest(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        """The changes that a batch makes. Of the stored rows, only those with the same keys take part."""
-        keys = batch.select(F.col(self.key).alias("_key"))
-        held = stored.join(keys, F.col(self.key).eqNullSafe(F.col("_key")), "left_semi")
-        if not self.log_superseded:
-            held = held.select(self.key, *self._ranked_by(held), "change")
-        rivals = batch.unionByName(held.drop("changed_in"), allowMissingColumns=True)
-        is_held = F.col("change").isNotNull()
-        row, rank = F.struct("*"), F.struct(*self._ranked_by(rivals), is_held)
-        decided = rivals.groupBy(self.key).agg(
-            F.max_by(row, rank).alias("_best"),
-            F.max_by(row, F.when(is_held, rank)).alias("_held"),
-            F.when(F.bool_or(is_held), "updated").otherwise("inserted").alias("_change"),
-        )
-        logged = [F.col("_best").withField("change", F.col("_change"))]
-        if self.log_superseded:
-            logged.append(F.col("_held").withField("change", F.lit("superseded")))
-        return decided.where("_best.change IS NULL").select(F.inline(F.array(*logged))).where("change IS NOT NULL")
-
-    def _add_pieces(self, buckets: list[list[_Piece]], arriving: Mapping[int, int], version: int) -> list[_Piece]:
-        """Note a new piece in each bucket in which rows are arriving, and return the old ones that it replaces."""
-        folded = []
-        for number, rows in arriving.items():
-            pieces = buckets[number]
-            sizes = [piece.rows for piece in pieces] + [rows]
-            outgrown = (place for place in range(len(pieces)) if sizes[place] <= sum(sizes[place + 1 :]))
-            first = next(outgrown, len(pieces)) if len(pieces) >= self.max_pieces else len(pieces)
-            folded += pieces[first:]
-            pieces[first:] = [_Piece(version, number, sum(sizes[first:]))]
-        return folded
-
-    def _live(self, schema: StructType, pieces: Iterable[_Piece]) -> DataFrame:
-        """Every row of these pieces that has won at some time."""
-        folders = [f"{self._changes.folder(piece.version)}/bucket={piece.bucket}" for piece in pieces]
-        return self._read(schema, folders).where("change != 'superseded'")
-
-    def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(literal_path, folders))
+        return greatest_rows(rows, [BUCKET_KEY], self._ranked_by(rows))
+
+    def _outgrown(self, pieces: dict[int, int]) -> list[int]:
+        """The pieces to fold into the next one: all from the first that is no larger than those after it."""
+        sizes = list(pieces.values())
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), -1)
+        return list(pieces)[first:] if len(pieces) >= self.max_pieces else []
+
+    def _live(self, contents: _Contents, versions: Iterable[int]) -> DataFrame:
+        """Every row of these versions that has won at some time."""
+        return self._read(contents, versions).where("change != 'superseded'")
+
+    def _read(self, contents: _Contents, versions: Iterable[int]) -> DataFrame:
+        if folders := [f"version={version}" for version in versions]:
+            return self._folders(contents).read(folders, contents.schema)
+        return self.spark.read.schema(contents.schema).parquet().limit(0)
+
+    def _folders(self, contents: _Contents) -> BucketedFolders:
+        return BucketedFolders(self.spark, self._changes.root, BUCKET_KEY, contents.buckets)
 
     def _contents_file(self, version: int) -> Location:
         return Location(self.spark, f"{self._changes.folder(version)}/_contents.json")
 
     def _contents(self, version: int) -> _Contents:
         if not version:
-            return _Contents(StructType(), [[] for _ in range(self.buckets)])
+            return _Contents(StructType(), self.buckets, {})
         saved = json.loads(self._contents_file(version).read_text())
-        buckets = [[_Piece(*piece) for piece in pieces] for pieces in saved["buckets"]]
-        return _Contents(StructType.fromJson(saved["schema"]), buckets)
-
-    def _commit(self, version: int, contents: _Contents) -> None:
-        """A bucket in which every arriving row lost has got no piece after all."""
-        made = set(Location(self.spark, self._changes.folder(version)).children())
-        buckets = [
-            [piece for piece in pieces if piece.version < version or f"bucket={piece.bucket}" in made]
-            for pieces in contents.buckets
-        ]
-        self._contents_file(version).write_text(json.dumps({"schema": contents.schema.jsonValue(), "buckets": buckets}))
-        self._changes.mark_complete(version)
+        return _Contents(StructType.fromJson(saved["schema"]), saved["buckets"], dict(saved["pieces"]))
 
 
 def _require_fit(rows: DataFrame, stored: StructType) -> None:
-    if reserved := sorted({"version", "bucket", "change", "changed_in"}.intersection(rows.columns)):
+    if reserved := sorted({"version", BUCKET_KEY, "change", "changed_in"}.intersection(rows.columns)):
         raise InputError(f"The stored table uses the column names {reserved} itself")
     types = {field.name: field.dataType.simpleString() for field in stored}
     if retyped := [name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type]:
         raise InputError(f"The columns {retyped} have another type than in the stored table")
 
 
-class RunningTotals(VersionedTable):
-    """The sums of ``counts`` by ``groups`` over an :class:`UpsertTable`, kept from its changes alone.
+class Totals(VersionedTable):
+    """The sums of ``counts`` by ``groups``. A group is dropped when its first count falls to zero."""
+
+    def __init__(self, spark: SparkSession, root: str, groups: Sequence[str], counts: Sequence[str]) -> None:
+        super().__init__(spark, root)
+        self.groups = groups
+        self.counts = counts
+
+    def add(self, changes: DataFrame, sign: Column) -> None:
+        """Write the next version, with the changes added or taken back by their ``sign``."""
+        entries = changes.select(*self.groups, *((sign * F.col(name)).alias(name) for name in self.counts))
+        if self.version:
+            entries = entries.unionByName(self.latest())
+        self.commit(entries.groupBy(*self.groups).agg(*summed(*self.counts)).where(f"{self.counts[0]} != 0"))
+
+
+class RunningTotals(Totals):
+    """The :class:`Totals` over an :class:`UpsertTable`, kept from its changes alone.
 
     Each version includes exactly the merges up to its own number, so no change is counted twice or missed,
-    wherever a run stopped. A group is dropped when its first count falls to zero.
+    wherever a run stopped.
     """
 
     def __init__(
@@ -251,10 +266,8 @@ class RunningTotals(VersionedTable):
         counts: Sequence[str],
         **layout: int,
     ) -> None:
-        super().__init__(spark, f"{root}/totals")
+        super().__init__(spark, f"{root}/totals", groups, counts)
         self.rows = UpsertTable(spark, f"{root}/rows", key, precedence, log_superseded=True, **layout)
-        self.groups = groups
-        self.counts = counts
 
     def merge(self, rows: DataFrame) -> None:
         self.rows.merge(rows)
@@ -262,9 +275,5 @@ class RunningTotals(VersionedTable):
 
     def catch_up(self) -> None:
         """Add what new winners contribute, and take back what the rows they superseded had added."""
-        signed = [f"if(change = 'superseded', -{name}, {name}) AS {name}" for name in self.counts]
         for included in range(self.version, self.rows.version):
-            entries = self.rows.changes_after(included, included + 1).selectExpr(*self.groups, *signed)
-            if included:
-                entries = entries.unionByName(self.latest())
-            self.commit(entries.groupBy(*self.groups).agg(*summed(*self.counts)).where(f"{self.counts[0]} != 0"))
+            self.add(self.rows.changes_after(included, included + 1), F.expr("if(change = 'superseded', -1, 1)"))

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -9,7 +10,8 @@ from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import Location
 from heedwise.sinks.markets import MarketFolders, MarketOutput
 from heedwise.sinks.upserts import RunningTotals, UpsertTable
-from tests.support import assert_same_rows, files_under, table, tuples
+from heedwise.workspace import spill
+from tests.support import assert_same_rows, files_under, settings, table, tuples
 
 ENTRIES = "id string, rank int, team string, people bigint"
 
@@ -68,18 +70,41 @@ def test_merges_across_compactions_equal_a_recount(spark, tmp_path):
 def test_a_small_batch_opens_a_small_part_of_a_large_table(spark, tmp_path):
     rows = UpsertTable(spark, str(tmp_path), "id", ["rank"])
     rows.merge(spark.range(50_000).selectExpr("id", "1 AS rank"))
-    stored = spark.read.parquet(str(tmp_path / "changes/version=1"))
+    stored = spark.read.parquet(str(tmp_path / "changes/version=1")).selectExpr("id", "_metadata.file_name AS bucket")
     needed = [bucket for (bucket,) in tuples(stored.where("id < 10"), "bucket")]
     assert stored.where(stored.bucket.isin(needed)).count() < 10_000
 
     # All other buckets are damaged on purpose, so the merge fails if it reads one.
-    for path in tmp_path.glob("changes/version=1/*/part-*"):
-        if int(path.parent.name.removeprefix("bucket=")) not in needed:
+    for path in tmp_path.glob("changes/version=1/part-*"):
+        if path.name not in needed:
             path.write_text("no Parquet")
     rows.merge(spark.range(10).selectExpr("id", "int(id) AS rank"))
     assert tuples(rows.changes_after(1), "id", "change") == [(key, "updated") for key in range(2, 10)]
 
 
+def test_a_batch_with_keys_in_every_bucket_shuffles_no_stored_row(spark, tmp_path, capsys):
+    rows = UpsertTable(spark, str(tmp_path / "it's {odd} [here]"), "id", ["rank"], buckets=5)
+
+    def entries(first, end, rank):
+        return spark.range(first, end).selectExpr("nullif(id, 950) AS id", f"{rank} AS rank", "'wide' AS note")
+
+    rows.merge(entries(0, 1000, 1))
+    rows.merge(entries(500, 600, 3))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        changes = rows.changes_by(spill(entries(400, 1100, 2)))
+        changes.explain()
+        plan = capsys.readouterr().out
+        rows.current().explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert tuples(changes.groupBy("change").count()) == [("inserted", 100), ("updated", 500)]
+
+    (stored_scan,) = re.findall(r"FileScan parquet (\S+) .*Bucketed: true", plan)
+    assert "note" not in stored_scan
+    shuffled_scans = re.findall(r"(?s)Exchange hash.*?FileScan parquet (\S+)", plan)
+    assert shuffled_scans and stored_scan not in shuffled_scans
+    assert not spark.catalog.listTables()
+
+
 def test_folding_small_pieces_rewrites_no_untouched_key(spark, tmp_path):
     rows = UpsertTable(spark, str(tmp_path), "id", ["rank"], buckets=1, max_pieces=2)
     rows.merge(spark.range(1000).selectExpr("id", "0 AS rank"))
