@@ -64,6 +64,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         parser.add_argument("--watch", required=True, help="the folder in which files arrive")
         parser.add_argument("--files-per-batch", type=int, default=Watch.files_per_batch)
         parser.add_argument("--interval", help="keep running, with a batch this often, e.g. '5 minutes'")
+        parser.add_argument("--fixed-types", action="store_true", help="all snapshots have the declared types; faster")
     elif job not in FROM_SAVED_RUN:
         parser.add_argument("--source", action="append", help="a configured source to read; repeatable")
         parser.add_argument("--start", type=date.fromisoformat, help="the first export day, as yyyy-mm-dd")
@@ -96,7 +97,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
     folder = config.paths.required("output")
     options = {name: getattr(arguments, name) for name in _own_options(job)}
     if "watch" in options:
-        options["watch"] = Watch(arguments.watch, arguments.files_per_batch, arguments.interval)
+        options["watch"] = Watch(arguments.watch, arguments.files_per_batch, arguments.interval, arguments.fixed_types)
 
     def work(spark: SparkSession) -> None:
         job(Inputs(spark, config), Output(spark, folder), **options)

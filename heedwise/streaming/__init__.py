@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 None uses a watermark: an outcome may arrive months late and must still correct its month. Their state is in
-Spark's state store or in bucketed tables, and a batch that is replayed after a stop does no harm.
+Spark's state store, and a batch that is replayed after a stop does no harm.
 """

@@ -1,24 +1,27 @@
 """The clean table, the monthly KPIs and the alerts, each kept current from a stream of snapshots."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedwise.config import Config
+from heedwise.filesystem import Location
 from heedwise.operators.anomalies import latest_month_alerts
 from heedwise.operators.cleaning import describe
-from heedwise.operators.dedup import LAST_STATUS, input_order, precedence, with_parsed_dates
-from heedwise.operators.kpis import kpi_table
+from heedwise.operators.dedup import LAST_STATUS, precedence, with_parsed_dates
+from heedwise.operators.kpis import COUNTS, kpi_table
 from heedwise.operators.type_map import is_actionable
-from heedwise.plans.incremental import count_entries, kpi_counts, winners_table
-from heedwise.schemas import EXTRACT_COLUMNS, ORIGIN_TYPES, typed_columns
+from heedwise.plans.incremental import COUNT_KEYS, count_entries, winners_table
+from heedwise.schemas import EXTRACT_COLUMNS, ORIGIN_TYPES
+from heedwise.session import shuffle_partitions
 from heedwise.sinks.output import Output
-from heedwise.sinks.upserts import VersionedTable
-from heedwise.sources.parquet import with_origin
+from heedwise.sinks.upserts import Totals, VersionedTable
+from heedwise.streaming.retractions import winner_changes
 from heedwise.streaming.watch import Watch
 
 LIVE_SUGGESTIONS = "live_suggestions"
+CELLS_PER_PARTITION = 256
 
 _ALERT_KEY = ["level", "dimension", "metric", "reference_value", "severity"]
 
@@ -33,7 +36,8 @@ def follow_clean_table(
     """
     cleaning, root = config.cleaning, output.path(LIVE_SUGGESTIONS)
     table = winners_table(output.spark, root, cleaning)
-    dated = with_parsed_dates(_arriving(output.spark, watch, config), cleaning)
+    columns = [*EXTRACT_COLUMNS, *cleaning.counted, *cleaning.stripped, *config.stream_columns]
+    dated = with_parsed_dates(_arriving(output.spark, watch, config, columns), cleaning)
     best = F.max_by(F.struct("*"), F.struct(*precedence(dated, cleaning)))
     winners = dated.groupBy(cleaning.key).agg(best.alias("winner")).select("winner.*")
 
@@ -76,11 +80,10 @@ def follow_alerts(watch: Watch, type_map: DataFrame | None, output: Output, conf
     return still_on()
 
 
-def _arriving(spark: SparkSession, watch: Watch, config: Config) -> DataFrame:
-    """The usual and the configured columns, as text unless ``stream_columns`` gives them another type."""
-    types = dict.fromkeys([*EXTRACT_COLUMNS, *config.cleaning.counted, *config.cleaning.stripped], "string")
-    types |= ORIGIN_TYPES | config.stream_columns
-    return with_origin(watch.parquet(spark, typed_columns(types)))
+def _arriving(spark: SparkSession, watch: Watch, config: Config, columns: Iterable[str]) -> DataFrame:
+    """These columns, as text unless ``stream_columns`` gives them another type, and each row's origin."""
+    types = {name: "string" for name in columns if name not in ORIGIN_TYPES} | ORIGIN_TYPES
+    return watch.snapshots(spark, {name: config.stream_columns.get(name, usual) for name, usual in types.items()})
 
 
 def _alert_states(before: DataFrame, now: DataFrame) -> DataFrame:
@@ -98,14 +101,37 @@ def _follow_counts(
     published: VersionedTable,
     derive: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Keep the KPI counts under ``root`` current, and publish a table derived from them after each batch."""
-    spark, cleaning = published.spark, config.cleaning
-    counts = kpi_counts(spark, root, cleaning)
-
-    def update(batch: DataFrame, _: int) -> None:
-        counts.merge(count_entries(batch, type_map, cleaning))
-        published.commit(derive(counts.latest()))
+    """Keep the KPI counts under ``root`` current, and publish a table derived from them after each batch.
 
-    # A batch is handed over with all the stream's columns, so the unused ones are dropped beforehand.
-    arriving = _arriving(spark, watch, config)
-    watch.run(arriving.select(*cleaning.counted, *input_order(arriving, cleaning)), f"{root}/progress", update)
+    Both tables get one version for each batch, so a replayed batch adds only what its first run left undone.
+    """
+    spark, cleaning = published.spark, config.cleaning
+    totals = Totals(spark, f"{root}/totals", COUNT_KEYS, COUNTS)
+    further_order = [name for name in config.stream_columns if name in cleaning.input_order]
+    arriving = _arriving(spark, watch, config, [*cleaning.counted, *further_order])
+    changes = winner_changes(
+        count_entries(arriving, type_map, cleaning),
+        cleaning.key,
+        precedence(arriving, cleaning),
+        [*COUNT_KEYS, *COUNTS],
+        _state_cells(spark, root, config),
+    )
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        if totals.version <= batch_no:
+            totals.add(batch, F.col("sign"))
+        else:
+            # Spark saves the state only as a batch is computed.
+            batch.write.format("noop").mode("append").save()
+        if published.version <= batch_no:
+            published.commit(derive(totals.latest()))
+
+    watch.run(changes, f"{root}/progress", update)
+
+
+def _state_cells(spark: SparkSession, root: str, config: Config) -> int:
+    """The number of cells that the stream was first started with."""
+    saved = Location(spark, f"{root}/_state_cells")
+    if not saved.exists() or not saved.size():
+        saved.write_text(str(config.stream_cells or CELLS_PER_PARTITION * shuffle_partitions(spark)))
+    return int(saved.read_text())

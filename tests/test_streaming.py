@@ -1,18 +1,23 @@
 import os
+import random
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from heedwise.config import Cleaning, Config
+from heedwise.config import Cleaning, Config, Source
 from heedwise.operators.kpis import kpi_table, outcome_counts
+from heedwise.plans.ingest import clean_rows
 from heedwise.queries.folder import DataFolder
 from heedwise.schemas import REPLIES, SNAPSHOTS, typed_columns
+from heedwise.sources.inputs import Inputs
 from heedwise.streaming.extracts import follow_landed_extracts
 from heedwise.streaming.replies import follow_reply_health
+from heedwise.streaming.retractions import winner_changes
 from heedwise.streaming.snapshots import follow_alerts, follow_clean_table, follow_monthly_kpis
 from heedwise.streaming.watch import Watch
-from tests.support import ACCEPTED, assert_same_rows, snapshot, tuples, type_map, write_parquet
+from tests.support import ACCEPTED, assert_same_rows, settings, snapshot, tuples, type_map, write_parquet
 
 
 class StopsBeforeSavingProgress(Watch):
@@ -77,11 +82,54 @@ def test_streams_read_typed_and_further_columns(spark, arrivals, output):
     assert tuples(monthly, "country", "month", "accept_count") == [("GB", "2025-02", 1)]
 
 
+def test_a_lake_whose_types_drift_streams_to_the_batch_result(spark, arrivals, output):
+    # In the session's zone, this clock time is skipped by daylight saving.
+    moment, export = datetime(2025, 3, 9, 2, 30, 0, 123_456), arrivals / "generated_date=2025-03-10"
+    layouts = {"string": ("string", "03/09/2025", "1"), "timestamp": ("double", moment, 1.0)}
+    layouts |= {"timestamp_ntz": ("bigint", moment, 0), "date": ("boolean", date(9999, 12, 31), True)}
+    for date_type, (flag_type, *values) in layouts.items():
+        schema = f"guid string, prod_name string, sugg_posted_date {date_type}, actioned_vod__c {flag_type}"
+        write_parquet(export / f"{date_type} 1.parquet", schema, [(key, "GB_A", *values) for key in (date_type, None)])
+    many = spark.range(1000, numPartitions=1).selectExpr("id % 300 AS guid", "timestamp_seconds(id) AS response_date")
+    many.write.option("parquet.block.size", 1000).parquet(str(export / "late upload"))
+
+    expected = clean_rows(Inputs(spark, Config(sources={"lake": Source("lake", str(arrivals))}))).checkpoint()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        streamed = follow_clean_table(Watch(str(arrivals), files_per_batch=3), None, output)
+    assert_same_rows(streamed.select(expected.columns), expected)
+    monthly = follow_monthly_kpis(Watch(str(arrivals), files_per_batch=3), None, output)
+    assert_same_rows(monthly, kpi_table(outcome_counts(expected), "country", "month"))
+
+
+def test_each_batch_takes_back_exactly_the_winners_that_it_replaces(spark, arrivals, tmp_path):
+    choose, schema = random.Random(6), "key string, at timestamp_ntz, file string, place bigint, note string"
+    moments = [None, datetime(1, 1, 1), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3), datetime(9999, 12, 31)]
+    keys, files = [None, "", *map(str, range(40))], [None, "", "a", "a ", "ab", "～", "🙂"]
+    notes = [None, "", 'a "b", c\n', "null"]
+    rows = [(*map(choose.choice, (keys, moments, files)), place, choose.choice(notes)) for place in range(-150, 150)]
+    choose.shuffle(rows)
+
+    winners, expected = {}, []
+    for number, batch in enumerate([rows[:100], rows[50:], rows]):
+        write_parquet(arrivals / f"{number}.parquet", schema, batch)
+        os.utime(arrivals / f"{number}.parquet", (1e9 + number,) * 2)
+        ranked = sorted([*winners.values(), *batch], key=lambda row: [(part is not None, part) for part in row[1:4]])
+        before, winners = set(winners.values()), {row[0]: row for row in ranked}
+        after = set(winners.values())
+        expected.append(Counter([(*row, 1) for row in after - before] + [(*row, -1) for row in before - after]))
+
+    watch, found = Watch(str(arrivals), files_per_batch=1), []
+    stream = watch.parquet(spark, schema)
+    changes = winner_changes(stream, "key", ["at", "file", "place"], stream.columns, cells=7)
+    watch.run(changes, str(tmp_path / "progress"), lambda batch, _: found.append(Counter(tuples(batch))))
+    assert found == expected and not found[-1]
+
+
 def test_alerts_are_raised_kept_and_cleared(spark, arrivals, output):
     write_parquet(
         arrivals / "1.parquet", SNAPSHOTS, [snapshot(code, prod_name=code, row_no=1) for code in ("GB", "FR")]
     )
-    follow_alerts(Watch(str(arrivals)), type_map(spark), output)
+    resumed(follow_alerts, arrivals, type_map(spark), output, Config(stream_cells=3))
     later = [snapshot("GB", prod_name="GB", row_no=2, **ACCEPTED), snapshot("IT", prod_name="IT", row_no=3)]
     write_parquet(arrivals / "2.parquet", SNAPSHOTS, later)
     assert set(tuples(follow_alerts(Watch(str(arrivals)), type_map(spark), output), "dimension")) == {("FR",), ("IT",)}
