@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from heedwise.errors import InputError
 from heedwise.operators import kpis
 from heedwise.operators.markets import ALL_MARKETS, PER_MARKET, chosen_market, with_market
-from heedwise.plans.ingest import clean_rows, ingest
+from heedwise.plans.ingest import INGEST_REPORT, ingest, metered_cleaning
 from heedwise.plans.results import Results
 from heedwise.plans.runs import CLEAN_TABLE, Scope, mark_latest, save_scope
 from heedwise.sinks.markets import MarketFolders, MarketOutput
@@ -41,11 +41,12 @@ def _analyze_all(inputs: Inputs, output: Output) -> dict[str, DataFrame]:
 def _analyze_one(inputs: Inputs, output: Output, market: str) -> dict[str, DataFrame]:
     # A mistyped country is noticed by a look at one column. The real filter follows deduplication, as a
     # suggestion belongs to the market of its winning snapshot.
-    folder, clean = MarketOutput(output, market), None
+    folder, cleaning, clean = MarketOutput(output, market), metered_cleaning(inputs), None
     if not inputs.snapshots.where(F.col(inputs.config.cleaning.product).startswith(market)).isEmpty():
-        clean = folder.parquet_if_any(CLEAN_TABLE, clean_rows(inputs).where(F.col("country") == market))
+        clean = folder.parquet_if_any(CLEAN_TABLE, cleaning.clean.where(F.col("country") == market))
     if clean is None:
         raise InputError(f"There are no actionable suggestions for the country {market}")
+    folder.parquet(INGEST_REPORT, cleaning.report())
     save_scope(folder, Scope.of(inputs, market))
     mark_latest(output, market)
     results = Results(clean, inputs.config)
@@ -62,8 +63,9 @@ def analyze_each_market(inputs: Inputs, output: Output) -> DataFrame:
 
     The market is one more grouping key, so the number of Spark jobs does not depend on how many there are.
     """
-    folders = MarketFolders(output)
-    saved = folders.parquet(CLEAN_TABLE, with_market(clean_rows(inputs)).where("market != ''"))
+    folders, cleaning = MarketFolders(output), metered_cleaning(inputs)
+    saved = folders.parquet(CLEAN_TABLE, with_market(cleaning.clean).where("market != ''"))
+    MarketOutput(output, ALL_MARKETS).parquet(INGEST_REPORT, cleaning.report())
     exact_market = F.when(F.col("market") == ALL_MARKETS, ALL_MARKETS).otherwise(F.col("country"))
     results, scope = Results(saved.withColumn("market", exact_market), inputs.config, PER_MARKET), Scope.of(inputs)
     for (market,) in results.counts.select("market").distinct().collect():

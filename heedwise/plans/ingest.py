@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from heedwise.filesystem import literal_path
 from heedwise.operators.cleaning import clean_suggestions
+from heedwise.operators.metering import MeteredCleaning
 from heedwise.plans.runs import CLEAN_TABLE, Scope, mark_latest, save_scope
+from heedwise.session import concurrently
 from heedwise.sinks.markets import by_folder, folder_names
 from heedwise.sinks.output import Output
 from heedwise.sources.inputs import Inputs
 
+INGEST_REPORT = "ingest_report"
 PUBLISHED_TABLE = "suggestions_by_country"
 
 
@@ -18,11 +21,24 @@ def clean_rows(inputs: Inputs) -> DataFrame:
     return clean_suggestions(inputs.snapshots, inputs.type_map, inputs.config.cleaning)
 
 
+def metered_cleaning(inputs: Inputs) -> MeteredCleaning:
+    """:func:`clean_rows` for a job that also reports what became of the raw rows."""
+    return MeteredCleaning(inputs.snapshots, inputs.type_map, inputs.config.cleaning)
+
+
 def ingest(inputs: Inputs, output: Output) -> DataFrame:
-    """Save the clean table as Parquet with the period that it covers, copy it to CSV, and return the saved rows."""
-    saved = output.parquet(CLEAN_TABLE, clean_rows(inputs))
-    output.csv(CLEAN_TABLE, saved)
-    save_scope(output, Scope.of(inputs))
+    """Save the clean table as Parquet with the period that it covers, copy it to CSV, and return the saved rows.
+
+    The counts of every step are taken during that write, and saved as ``ingest_report``.
+    """
+    cleaning = metered_cleaning(inputs)
+    saved = output.parquet(CLEAN_TABLE, cleaning.clean)
+    steps = {
+        "copy": lambda: output.csv(CLEAN_TABLE, saved),
+        "report": lambda: output.parquet(INGEST_REPORT, cleaning.report()),
+        "scope": lambda: Scope.of(inputs),
+    }
+    save_scope(output, concurrently(output.spark, lambda step: steps[step](), steps)["scope"])
     mark_latest(output)
     return saved
 

@@ -6,9 +6,10 @@ from heedwise.config import Cleaning, UsecaseRules
 from heedwise.functions.fields import customer_type, usecase
 from heedwise.operators import audits, cleaning, dedup, inventory, type_map
 from heedwise.operators.kpis import OUTCOMES
-from heedwise.plans.ingest import ingest
+from heedwise.plans.ingest import INGEST_REPORT, ingest
 from heedwise.queries.folder import DataFolder, output_in
 from heedwise.sources.delimited import TextExtracts
+from heedwise.sources.parquet import read_parquet
 
 _SNAPSHOT_ID = ("guid", "generated_date", "source_file", "row_no")
 
@@ -66,6 +67,13 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.step_counts(data.snapshots, data.type_map)
 
 
+def ingest_run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The counts of the ingest audit, as an ingestion takes them while it writes the clean table."""
+    output = output_in(spark, output_dir)
+    ingest(DataFolder(spark, data_dir), output)
+    return read_parquet(spark, [output.table_path(INGEST_REPORT, "parquet")])
+
+
 def snapshot_quality_issues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw values that cleaning gives up on, saved so that the source system can correct them."""
     data = DataFolder(spark, data_dir)

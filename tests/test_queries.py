@@ -16,6 +16,7 @@ DEFINED_WHEN_EMPTY = [
     "analysis_run_all_markets",
     "analysis_run_each_market",
     "ingest_audit",
+    "ingest_run_report",
     "kpi_overall",
     "kpi_restatement_as_of",
     "kpi_suite",
