@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from heedwise.config import Config, TextService, UsecaseRules
 from heedwise.errors import ConfigError, ReplyError
 from heedwise.functions.generated import ERROR_SIGN, plain_text, reply_status
-from heedwise.operators import briefings, callouts, content, dismissals, drafts, kpis, summaries, usecases
+from heedwise.operators import briefings, callouts, content, dismissals, drafts, figures, kpis, summaries, usecases
 from heedwise.operators.markets import with_market
 from heedwise.operators.replies import with_reason_arrays
 from heedwise.plans.runs import Run
@@ -26,8 +26,8 @@ from heedwise.workspace import checkpoint, spill
 Client = Callable[[str, str], str | None]
 
 _FAITHFUL = (
-    "Use plain text, and state no fact that the input lacks. Name only listed use cases, each at most once, and "
-    "always as the brand followed by the use case exactly as given. Praise only those that are listed as strong."
+    "Use plain text, and state no fact or number that the input lacks. Name only listed use cases, each at most once, "
+    "and always as the brand followed by the use case exactly as given. Praise only those that are listed as strong."
 )
 INSTRUCTIONS = {
     "email": (
@@ -93,6 +93,7 @@ def generate(
 ) -> DataFrame:
     """Answer the :func:`text_requests`, and write each one's last reply with its ``status`` and ``broken_rules``.
 
+    A model's reply also fails if it has ``invented_figures``, which its request does not hold even after rounding.
     Every attempt's replies are stored before they are checked, so a lost executor repeats only its own
     calls, and the next attempt asks only for what failed.
     """
@@ -105,7 +106,8 @@ def generate(
             answered = pending.repartition(service.parallel_calls).withColumn("reply_text", _ask(client))
         else:
             answered = pending.withColumn("reply_text", F.col("draft"))
-        judged = checkpoint(_judge(spill(answered.select(*_ASKED, "reply_text")), by_usecase, config.usecases))
+        replies = spill(answered.select(*_ASKED, "reply_text"))
+        judged = checkpoint(_judge(replies, by_usecase, config.usecases, may_invent=bool(client)))
         judged = judged.withColumn("attempts", F.lit(attempt))
         pending = judged.where("status != 'ok'")
         if attempt == last_attempt or pending.isEmpty():
@@ -159,17 +161,24 @@ def _ask(client: Client) -> Column:
     return replies.asNondeterministic()("reply_kind", "request")
 
 
-def _judge(replies: DataFrame, by_usecase: DataFrame, rules: UsecaseRules) -> DataFrame:
-    """Add a ``status`` by the checks of each reply's kind, and the ``broken_rules`` of a summary."""
+def _judge(replies: DataFrame, by_usecase: DataFrame, rules: UsecaseRules, may_invent: bool) -> DataFrame:
+    """Add a ``status`` by the checks of each reply's kind, its ``broken_rules`` and its ``invented_figures``.
+
+    A draft cannot invent any, although it quotes dismissal counts that no request holds.
+    """
     text, screened = F.col("reply_text"), reply_status(F.col("reply_text"))
     numbered = replies.withColumn("reply_id", F.xxhash64(*_ASKED))
     audited = content.audit(numbered, by_usecase, rules).select("reply_id", "passed", "broken_rules")
-    status = (
+    judged, invented = with_reason_arrays(numbered).join(audited, "reply_id", "left"), F.lit("")
+    if may_invent:
+        judged = judged.join(figures.invented(figures.check_answers(numbered, by_usecase)), "reply_id", "left")
+        invented = F.concat_ws("; ", "invented_figures")
+    by_kind = (
         F.when(F.col("reply_kind") == "reasons", F.col("status"))
         .when(screened != "ok", screened)
         .when(plain_text(text) == "", "blank")
         .when(F.col("passed"), "ok")
         .otherwise("breaks_rules")
     )
-    judged = with_reason_arrays(numbered).join(audited, "reply_id", "left")
-    return judged.select(*replies.columns, status.alias("status"), "broken_rules")
+    status = F.when((by_kind == "ok") & (invented != ""), "invents_figures").otherwise(by_kind)
+    return judged.select(*replies.columns, status.alias("status"), "broken_rules", invented.alias("invented_figures"))

@@ -102,6 +102,29 @@ def test_only_failed_requests_are_asked_again(requests, by_usecase, output, tmp_
     assert written.count() == 4
 
 
+def test_an_invented_figure_is_asked_again_and_a_rounded_one_passes(requests, by_usecase, output, tmp_path):
+    kinds = {text: kind for kind, text in generation.INSTRUCTIONS.items()}
+    drafts = dict(tuples(requests, "reply_kind", "draft"))
+    # The market has 192 suggestions, of which 99 were accepted.
+    first = drafts | {"narrative": "Reps accepted 140 percent of 9,999,999 suggestions. That is good."}
+    later = {"narrative": "Reps accepted 52% of 192 suggestions. That is 51.56 percent, or 0.516."}
+
+    def client(instructions, _):
+        asked = Path(tmp_path, kinds[instructions])
+        replies = (later if asked.exists() else first) | {"reasons": '["All 60 lie idle: 100%", "Up 7% in 3 weeks"]'}
+        asked.touch()
+        return replies[asked.name]
+
+    config = Config(text_service=TextService(attempts=2, pause_seconds=0))
+    written = generation.generate(requests, by_usecase, output, config, client)
+    assert tuples(written, "reply_kind", "attempts", "status", "invented_figures") == [
+        ("email", 1, "ok", ""),
+        ("narrative", 2, "ok", ""),
+        ("panel", 1, "ok", ""),
+        ("reasons", 2, "invents_figures", "7%; 3"),
+    ]
+
+
 def test_a_strict_run_fails_when_the_attempts_are_used_up(requests, by_usecase, output):
     strict = Config(text_service=TextService(client="operator:add", attempts=1, fail_on_error=True))
     with pytest.raises(ReplyError, match="no usable reply"):
