@@ -21,7 +21,7 @@ SEVERITIES = ("critical", "warning")
 METHODS = ("zscore", "threshold")
 DETAILS_WIDTH = 85
 
-_SUBJECT = ("level", "dimension", "metric")
+SUBJECT = ("level", "dimension", "metric")
 _SCORE = ("current_value", "reference_value", "z", "severity", "direction")
 _BREACH = ("current_value", "reference_value", "severity", "direction")
 _RULE = (
@@ -87,11 +87,11 @@ def trend_scores(
     latest_only: bool = True,
 ) -> DataFrame:
     """Apply the trend rules to the monthly series: to the latest month, or to every month in turn."""
-    series = _per_rule(_per_level(counts, rules.trends, *scope, "month"), rules.trends)
+    series = _per_rule(per_level(counts, rules.trends, *scope, "month"), rules.trends)
     return (
-        outliers(series, [*scope, *_SUBJECT, "watched"], rules, latest_only=latest_only)
+        outliers(series, [*scope, *SUBJECT, "watched"], rules, latest_only=latest_only)
         .where("watched IN ('both', direction)")
-        .select(*scope, *_SUBJECT, "month", *_SCORE)
+        .select(*scope, *SUBJECT, "month", *_SCORE)
     )
 
 
@@ -125,16 +125,16 @@ def bound_findings(
         breach=F.when(F.col("direction") == "drop", "is below the minimum").otherwise("exceeds the maximum"),
         bound=percent(F.col("reference_value"), 1),
     )
-    broken = breaches(_per_rule(_per_level(counts, rules.bounds, *scope), rules.bounds))
-    return broken.select(*scope, *_SUBJECT, *_BREACH, explanation.alias("explanation"))
+    broken = breaches(_per_rule(per_level(counts, rules.bounds, *scope), rules.bounds))
+    return broken.select(*scope, *SUBJECT, *_BREACH, explanation.alias("explanation"))
 
 
 def latest_month_alerts(counts: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
     """Apply the bound rules to the latest posting month of each country and brand alone."""
-    monthly = _per_level(counts.where("month IS NOT NULL"), rules.bounds, "month")
+    monthly = per_level(counts.where("month IS NOT NULL"), rules.bounds, "month")
     latest = greatest_rows(monthly, ["level", "dimension"], ["month"])
     broken = breaches(_per_rule(latest, rules.bounds))
-    return broken.select(*_SUBJECT, "month", F.col("total").alias("total_suggestions"), *_BREACH)
+    return broken.select(*SUBJECT, "month", F.col("total").alias("total_suggestions"), *_BREACH)
 
 
 def findings(counts: DataFrame, rules: AnomalyRules = AnomalyRules(), scope: Sequence[str] = ()) -> DataFrame:
@@ -182,7 +182,7 @@ def leading_findings(found: DataFrame, scope: Sequence[str] = (), layout: Layout
     )
 
 
-def _per_level(counts: DataFrame, rules: Sequence[TrendRule | BoundRule], *keys: str) -> DataFrame:
+def per_level(counts: DataFrame, rules: Sequence[TrendRule | BoundRule], *keys: str) -> DataFrame:
     """Counts by ``keys``, ``level`` and ``dimension``, for the levels that the rules use."""
     used = sorted({rule.level for rule in rules}) or ["overall"]
     levels = (F.expr(f"struct('{level}' AS level, {LEVELS[level]} AS dimension)") for level in used)
@@ -191,7 +191,7 @@ def _per_level(counts: DataFrame, rules: Sequence[TrendRule | BoundRule], *keys:
 
 
 def _per_rule(counts: DataFrame, rules: Sequence[TrendRule | BoundRule]) -> DataFrame:
-    """One row for each row of :func:`_per_level` and rule of its level, with the rule's rate."""
+    """One row for each row of :func:`per_level` and rule of its level, with the rule's rate."""
     table = F.array(*map(_rule_row, dict.fromkeys(rules))).cast(f"array<{_RULE}>")
     return counts.select("*", F.inline(table)).where("level = rule_level")
 

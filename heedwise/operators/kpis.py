@@ -22,24 +22,26 @@ OUTCOMES = ("accepted", "dismissed", "adhered", "executed", "ignored")
 COUNTS = ("total", *OUTCOMES)
 DIMENSIONS = ("country", "medicine", "month", "usecase")
 
-# The measures in report order. A suggestion can be both accepted and dismissed, so those two counts may
-# add up to more than the adhered one.
-MEASURES = {
+# The measures in report order, each a count or a ratio of two. A suggestion can be both accepted and dismissed,
+# so those two counts may add up to more than the adhered one.
+_DEFINITIONS = {
     "total_suggestions": "total",
-    "adherence_rate": "try_divide(adhered, total)",
-    "acceptance_rate": "try_divide(accepted, accepted + dismissed)",
-    "acceptance_rate_total": "try_divide(accepted, total)",
-    "execution_rate": "try_divide(executed, accepted)",
-    "dismissal_rate_total": "try_divide(dismissed, total)",
-    "dismissal_rate": "try_divide(dismissed, accepted + dismissed)",
-    "no_action_rate": "try_divide(ignored, total)",
+    "adherence_rate": ("adhered", "total"),
+    "acceptance_rate": ("accepted", "accepted + dismissed"),
+    "acceptance_rate_total": ("accepted", "total"),
+    "execution_rate": ("executed", "accepted"),
+    "dismissal_rate_total": ("dismissed", "total"),
+    "dismissal_rate": ("dismissed", "accepted + dismissed"),
+    "no_action_rate": ("ignored", "total"),
     "ignored_cnt": "ignored",
     "accept_count": "accepted",
     "dismiss_count": "dismissed",
     "exec_count": "executed",
-    "adherence_due_to_acceptance": "try_divide(accepted, adhered)",
-    "adherence_due_to_dismissal": "try_divide(dismissed, adhered)",
+    "adherence_due_to_acceptance": ("accepted", "adhered"),
+    "adherence_due_to_dismissal": ("dismissed", "adhered"),
 }
+RATIOS = {name: terms for name, terms in _DEFINITIONS.items() if isinstance(terms, tuple)}
+MEASURES = _DEFINITIONS | {name: f"try_divide({part}, {whole})" for name, (part, whole) in RATIOS.items()}
 HEADLINE_RATES = ("acceptance_rate_total", "dismissal_rate_total", "no_action_rate")
 HEADLINE_MEASURES = ("total_suggestions", *HEADLINE_RATES)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heedwise.operators import anomalies, trends
+from heedwise.operators import anomalies, contributions, trends
 from heedwise.operators.markets import PER_MARKET, with_market
 from heedwise.plans.results import save_anomalies
 from heedwise.queries.folder import DataFolder, output_in
@@ -39,6 +39,11 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.leading_findings(anomalies.findings(counts, scope=PER_MARKET), PER_MARKET)
 
 
+def anomaly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trend anomaly, how much each brand and use case added, by its own rate and by a shift in the mix."""
+    return contributions.trend_contributions(DataFolder(spark, data_dir).stored_counts(*_WATCHED, "usecase"))
+
+
 def anomaly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past month in which a trend rule would have fired, to judge how noisy the rules are."""
     return anomalies.trend_scores(DataFolder(spark, data_dir).counts, latest_only=False)
