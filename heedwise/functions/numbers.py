@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from heedwise.functions.reuse import built_once
 
 _DECIMAL = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+
+# A double holds so many significant digits exactly. The pattern matches each later digit, after what precedes it.
 _EXACT_DIGITS = 15
+_SURPLUS_DIGIT = rf"(?<before>\A[^\d.]*+[0.]*+(?:\d\.?+){{{_EXACT_DIGITS}}}|(?!\A)\G\.?+)\d"
 
 # Means and deviations carry floating-point noise. A value this close to a bound or a half has reached it.
 NOISE = 1e-9
@@ -17,9 +20,9 @@ NOISE = 1e-9
 def parse_number(text: Column, to_be_cut: bool = False) -> Column:
     """Read a plain decimal number. Words that Spark's cast would accept, such as ``nan``, give null.
 
-    A number that is ``to_be_cut`` to an integer loses a long fraction, which a double might round up.
+    A number that is ``to_be_cut`` to an integer has its surplus digits set to zero, or a double might round it up.
     """
-    shortened = F.when(F.octet_length(text) > _EXACT_DIGITS, F.regexp_replace(text, r"\.\d++(?![eE])", ".0"))
+    shortened = F.when(F.octet_length(text) > _EXACT_DIGITS, F.regexp_replace(text, _SURPLUS_DIGIT, "${before}0"))
     digits = shortened.otherwise(text) if to_be_cut else text
     return F.when(text == "0", 0.0).when(text == "1", 1.0).when(text.rlike(_DECIMAL), digits.try_cast("double"))
 

@@ -49,6 +49,8 @@ def test_written_dates_read_back(spark, moments):
 def test_flags_are_cut_toward_zero_and_words_are_unset(spark):
     expected = {"1": 1, " 1.0\t": 1, "1.9": 1, ".1e1": 1, "2": 2, "-1.5": -1, "0.7": 0}
     expected |= {"0.99999999999999999999": 0, "1.99999999999999999999 ": 1, "0.19999999999999e1": 1}
+    expected |= {"9.9999999999999999999e-1": 0, "19999999999999999999.9E-19": 1, "-0.00000000000000000001e20": -1}
+    expected |= {"2147483647.99999999999999": 2147483647, "0" * 30 + "2": 2, "1" + "0" * 400 + "e-400": 1}
     unset = [None, "", "true", "nan", "Infinity", "1d", "0x1", "\xa01", "2147483648", "1e400"]
     assert_gives(spark, numbers.parse_flag("value"), expected | dict.fromkeys(unset, 0))
 
