@@ -6,10 +6,10 @@ A command's docstring is its help text, and its keyword arguments are its own op
 from pyspark.sql import DataFrame
 
 from heedwise.errors import ConfigError
-from heedwise.models.themes import theme_ranking
 from heedwise.operators import audits, briefings, callouts, dedup, dismissals, kpis, routing, type_map, usecases
-from heedwise.operators.markets import ALL_MARKETS, PER_MARKET, chosen_market, with_market
-from heedwise.plans import analysis, deck, generation, incremental, ingest, lake, messages, requests
+from heedwise.operators.contributions import trend_contributions
+from heedwise.operators.markets import ALL_MARKETS, chosen_market, with_market
+from heedwise.plans import analysis, deck, generation, incremental, ingest, lake, messages, requests, screening, themes
 from heedwise.plans.runs import Run, saved_run
 from heedwise.sinks.output import Output
 from heedwise.sources.inputs import Inputs
@@ -66,7 +66,14 @@ def run_themes(inputs: Inputs, output: Output, *, country: str | None) -> None:
     run = saved_run(output, country)
     answered = dismissals.answered(dismissals.with_reason(kpis.outcome_counts(run.clean)), "country")
     per_market = run.scope.own_rows(with_market(answered))
-    run.output.csv("reason_themes", theme_ranking(per_market, inputs.reason_labels, PER_MARKET, inputs.config.themes))
+    themes.rank_themes(per_market, inputs.reason_labels, run.output, inputs.config.themes)
+
+
+def run_explanation(inputs: Inputs, output: Output, *, country: str | None) -> None:
+    """Split each trend anomaly of a saved run among the brands and use cases behind it."""
+    run, config = saved_run(output, country), inputs.config
+    counts = checkpoint(kpis.roll_up(kpis.outcome_counts(run.clean, config.usecases), *kpis.DIMENSIONS))
+    run.output.csv("anomaly_drivers", trend_contributions(counts, config.anomalies))
 
 
 def run_texts(inputs: Inputs, output: Output, *, country: str | None, append_to_log: bool) -> None:
@@ -76,6 +83,15 @@ def run_texts(inputs: Inputs, output: Output, *, country: str | None, append_to_
         generation.as_log_rows(written).write.mode("append").parquet(inputs.config.paths.required("replies"))
 
 
+def run_screening(inputs: Inputs, output: Output, *, country: str | None) -> None:
+    """Set aside the logged texts that break a content rule or invent a number, by the figures of a saved run."""
+    run, config = saved_run(output, country), inputs.config
+    counts, logged = _counts(inputs, run), run.scope.own_rows(inputs.replies)
+    contexts = briefings.contexts(counts, inputs.market_names, run.scope.label("period_label"), config.usecases)
+    screening.check_content(logged, usecases.usecase_kpis(counts), run.output, config)
+    screening.check_figures(logged, contexts, usecases.usecase_kpis(counts), run.output, config)
+
+
 def run_callouts(inputs: Inputs, output: Output, *, country: str | None) -> None:
     """Put the logged reasons beside the callouts of a saved run."""
     run, config = saved_run(output, country), inputs.config
@@ -157,7 +173,9 @@ COMMANDS = {
     "report": run_report,
     "deck": run_deck,
     "themes": run_themes,
+    "explain": run_explanation,
     "texts": run_texts,
+    "screen": run_screening,
     "callouts": run_callouts,
     "cards": run_cards,
     "outbox": run_outbox,
@@ -173,7 +191,7 @@ COMMANDS = {
 }
 
 # These take their period from the run that they continue.
-FROM_SAVED_RUN = (run_deck, run_themes, run_texts, run_callouts, run_cards, run_outbox)
+FROM_SAVED_RUN = (run_deck, run_themes, run_explanation, run_texts, run_screening, run_callouts, run_cards, run_outbox)
 
 
 def _counts(inputs: Inputs, run: Run) -> DataFrame:

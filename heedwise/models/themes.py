@@ -12,13 +12,9 @@ from pyspark.sql import functions as F
 
 from heedwise.config import Themes
 from heedwise.functions.fields import says_nothing
-from heedwise.workspace import checkpoint
+from heedwise.operators.joins import salted_join
 
-OTHER = "other"
-NO_ANSWER = "no answer"
-
-# The model keeps at most so many votes of terms of bounded length, so it can always be broadcast.
-MAX_VOTES = 200_000
+# A term that is seen with a theme in less than a tenth of its answers is no sign of it.
 LEAST_VOTE = 0.01
 
 # A term's share in a theme is taken as if so many further answers had used it for no theme.
@@ -45,35 +41,33 @@ def learn_votes(spark: SparkSession, labels: DataFrame | None, settings: Themes
     seen = examples.select("theme", "answers", F.explode(_terms("reason_text")).alias("term"))
     share = F.col("answers") / (F.sum("answers").over(Window.partitionBy("term")) + DOUBT)
     votes = seen.groupBy("term", "theme").agg(F.sum("answers").alias("answers")).withColumn("weight", share**2)
-    telling = votes.where(F.col("weight") >= LEAST_VOTE).orderBy(F.desc("weight"), "term", "theme")
+    telling = votes.where(F.col("weight") >= LEAST_VOTE)
     # Decimals add up to the same sum in any order, so ties are decided alike in every run.
-    return telling.limit(MAX_VOTES).select("term", "theme", F.col("weight").cast("decimal(8, 6)"))
+    return telling.select("term", "theme", F.col("weight").cast("decimal(8, 6)"))
 
 
 def assign_themes(reasons: DataFrame, votes: DataFrame, settings: Themes = Themes()) -> DataFrame:
-    """The ``theme`` of each distinct ``reason``. It is ``other`` without evidence, and the first name in a tie."""
+    """The ``theme`` of each distinct ``reason``. A tie goes to the first name."""
     terms = reasons.select("reason").distinct().withColumn("term", F.explode_outer(_terms("reason")))
-    cast = terms.join(F.broadcast(votes), "term", "left")
+    cast = salted_join(terms, votes, ["term"], "reason", "left")
     tallies = cast.groupBy("reason", "theme").agg(F.sum("weight").alias("votes"))
     theme = (
-        F.when(says_nothing(F.col("reason")), NO_ANSWER)
+        F.when(says_nothing(F.col("reason")), settings.unanswered)
         .when(F.max("votes") >= settings.min_evidence, F.expr("min_by(theme, (-zeroifnull(votes), theme))"))
-        .otherwise(OTHER)
+        .otherwise(settings.unplaced)
     )
     return tallies.groupBy("reason").agg(theme.alias("theme"))
 
 
-def theme_ranking(
-    dismissals: DataFrame, labels: DataFrame | None, scope: Sequence[str] = (), settings: Themes = Themes()
-) -> DataFrame:
-    """The themes by dismissals, each with its share, its number of wordings and its commonest one."""
-    counted = checkpoint(dismissals.groupBy(*scope, "reason").agg(F.sum("dismissals").alias("count")))
-    themed = assign_themes(counted, learn_votes(dismissals.sparkSession, labels, settings), settings)
-    themes = counted.join(themed, "reason").groupBy(*scope, "theme")
-    totals = themes.agg(
-        F.sum("count").alias("dismissals"),
+def theme_ranking(themed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The themes by dismissals, each with its share, its number of wordings and its commonest one.
+
+    ``themed`` has each ``reason`` once, with its ``theme`` and its ``reason_dismissals``.
+    """
+    totals = themed.groupBy(*scope, "theme").agg(
+        F.sum("reason_dismissals").alias("dismissals"),
         F.count("*").alias("wordings"),
-        F.expr("min(struct(-count, reason)).reason AS leading_reason"),
+        F.expr("min(struct(-reason_dismissals, reason)).reason AS leading_reason"),
     )
     everything = Window.partitionBy(*scope)
     return totals.select(

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heedwise.models import themes
+from heedwise.config import Themes
 from heedwise.operators import dismissals, kpis, trends
 from heedwise.operators.markets import PER_MARKET, with_market
 from heedwise.plans.results import save_kpis
+from heedwise.plans.themes import rank_themes
 from heedwise.queries.folder import DataFolder, output_in
 
 
@@ -94,10 +95,12 @@ def dismissal_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return dismissals.shares_by_each(_answered(spark, data_dir), "country", "medicine")
 
 
-def dismissal_reason_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each market's dismissals by theme, so that free text and other languages count in the ranking."""
-    labels = DataFolder(spark, data_dir).reason_labels
-    return themes.theme_ranking(with_market(_answered(spark, data_dir)), labels, PER_MARKET)
+def dismissal_reason_themes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_survey: int = 5
+) -> DataFrame:
+    """Each market's dismissal reasons with a theme learned from labels alone, so that the long tail counts too."""
+    labels, settings = DataFolder(spark, data_dir).reason_labels, Themes(cues={}, held_out_survey=held_out_survey)
+    return rank_themes(with_market(_answered(spark, data_dir)), labels, output_in(spark, output_dir), settings)
 
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:

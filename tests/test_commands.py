@@ -144,6 +144,25 @@ def test_later_outputs_carry_the_market_and_period_of_their_run(spark, site, cap
     assert site.run("deck", "--country", "fr") == 1 and "no finished run" in capsys.readouterr().err
 
 
+def test_a_report_goes_from_a_country_to_its_figures_and_screens_its_texts(spark, site):
+    # Made-up replies. France has three suggestions: two accepted and one dismissed.
+    texts = ["Reps accepted 67% of 3. Good.", "Reps accepted 76% of 3. Good."]
+    logged = [{"reply_id": n, "reply_kind": "narrative", "market": "FR", "reply_text": t} for n, t in enumerate(texts)]
+    write_parquet(site.root / "replies.parquet", REPLIES, logged)
+    assert site.run("report", "--country", "fr", "--end", "2025-02-28") == 0
+    assert site.run("screen") == site.run("explain") == 0
+
+    def saved(name, *columns):
+        return tuples(spark.read.parquet(str(site.output / f"markets/market=FR/output={name}")), *columns)
+
+    assert saved("deck_covers", "total_suggestions", "period") == [(3, "Jan 2025 – Feb 2025")]
+    assert saved("deck_brand_ranking", "medicine", "adherence_rate") == [("ALPHA", 1.0)]
+    assert saved("deck_top_reasons", "reason", "pct") == [("Two\nlines", 1.0)]
+    assert saved("deck_threshold_callouts", "label") == [("33% (Dismissal Rate)",)]
+    assert {("rows", "loaded", 7), ("rows", "duplicates_removed", 3)} <= set(saved("ingest_report"))
+    assert saved("quarantined_figures", "reply_id", "invented_figures") == [(1, ("76%",))]
+
+
 def test_a_market_whose_suggestions_have_all_moved_keeps_its_earlier_run(site, capsys):
     for day, product in ((3, "IT_ALPHA"), (10, "FR_ALPHA")):
         rows = numbered([snapshot("d", prod_name=product)])

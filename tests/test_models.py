@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from heedwise.config import Themes
 from heedwise.models import mix_adjustment, propensity, segments, themes
 from heedwise.operators.kpis import HEADLINE_RATES, outcome_counts
+from heedwise.plans.themes import rank_themes
 from heedwise.queries import field_force, kpis
 from tests.support import ACCEPTED, assert_same_rows, cell, cleaned, counts, snapshot, table, tuples
 
@@ -170,7 +171,8 @@ def test_precision_on_a_later_survey_that_analysts_labelled(spark, data_dir):
     labels = spark.read.parquet(str(data_dir / "reason_labels.parquet"))
     held_out = tuples(labels.where("survey_round = 5").dropna(), "reason_text", "theme")
     found = themes_of(spark, dict(held_out), labels.where("survey_round < 5"), Themes(cues={}))
-    placed = [found[text] == theme for text, theme in held_out if found[text] not in (themes.OTHER, themes.NO_ANSWER)]
+    unplaced = (Themes.unplaced, Themes.unanswered)
+    placed = [found[text] == theme for text, theme in held_out if found[text] not in unplaced]
     assert np.mean(placed) >= 0.88
     assert len(placed) >= 0.9 * len(held_out)
 
@@ -189,8 +191,35 @@ def test_everyday_wordings_in_several_languages(spark, data_dir):
     assert themes_of(spark, expected, spark.read.parquet(str(data_dir / "reason_labels.parquet"))) == expected
 
 
-def test_themes_account_for_every_answered_dismissal(spark, data_dir, clean):
-    ranking = kpis.dismissal_reason_themes(spark, str(data_dir)).where("market = 'ALL_MARKETS'").toPandas()
+def test_a_fitted_model_gives_only_labelled_themes_and_never_learns_from_the_held_out_survey(spark, output):
+    learned = [("On leave", "away", 1)] * 9 + [("No stock", "supply", 2)] * 8 + [(None, "unseen", 1), ("x", None, 1)]
+    held_out = [("2. on LEAVE.", "away", 5), ("7.", None, 5), (None, "away", 5), *[("Fresh wording", "fresh", 5)] * 9]
+    labels = table(spark, "reason_text string, theme string, survey_round int", learned + held_out)
+    answers = [("NO STOCK", 2), ("no stock", 2), ("no stock", 1), ("Fresh wording", 1), ("Booked", 3), ("", 1)]
+    dismissals = table(spark, "market string, reason string, dismissals long", [("GB", *row) for row in answers])
+    ranked = rank_themes(dismissals, labels, output, Themes(held_out_survey=5))
+    away, supply = ("away", 1, 5, 0.5, 3, "Booked"), ("supply", 2, 5, 0.5, 2, "no stock")
+    assert tuples(ranked.where("market = 'GB'").drop("market")) == [
+        ("", 1, *away),
+        ("Booked", 3, *away),
+        ("Fresh wording", 1, *away),
+        ("NO STOCK", 2, *supply),
+        ("no stock", 3, *supply),
+    ]
+    assert tuples(ranked.where("market = 'HELD_OUT'"), "reason") == [("",), ("Fresh wording",), ("on LEAVE",)]
+    names = ("reason_themes", "theme_accuracy")
+    saved = {name: spark.read.csv(output.path(f"{name}.csv"), header=True) for name in names}
+    assert tuples(saved["reason_themes"], "market", "theme") == [("GB", "away"), ("GB", "supply")]
+    assert tuples(saved["theme_accuracy"], "label", "accuracy") == [(None, "0.1"), ("away", "1.0"), ("fresh", "0.0")]
+
+
+def test_themes_account_for_every_answered_dismissal(spark, data_dir, clean, output):
+    ranked = kpis.dismissal_reason_themes(spark, str(data_dir), output.folder)
+    reasons = ranked.where("market = 'ALL_MARKETS'").toPandas()
+    accuracy = spark.read.csv(output.path("theme_accuracy.csv"), header=True).where("label IS NULL").first().accuracy
+    assert float(accuracy) >= 0.85
+    ranking = reasons.drop_duplicates("theme")
+    assert reasons.reason_dismissals.sum() == ranking.dismissals.sum()
     assert ranking.dismissals.sum() == clean.where("is_dismissed = 1 AND survey_dismissal_answer_1 IS NOT NULL").count()
     assert ranking.pct.sum() == pytest.approx(1)
     assert ranking.pct[ranking.theme == "other"].sum() < 0.05
