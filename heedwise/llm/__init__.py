@@ -1,8 +1 @@
 """Preparing a text corpus for the training of language models: filtering, scanning, tokenizing and archiving."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so the executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,12 +1,12 @@
 """Order MinHash sketches of texts, and the tests that decide whether two texts are near copies.
 
-A text is a row of lower-case words, split at white space. Its shingles are labelled with how often each has
-occurred before, so repetition counts. One sketch takes the few shingles with the smallest hashes, in the
-order in which the text has them; two texts agree on it only if they share content *and* order (Marçais et
-al., "Locality-Sensitive Hashing for the Edit Distance", 2019).
+A text is a row of lower-case words, split at white space; in scripts without spaces, each character is a word. Its
+shingles are labelled with how often each has occurred before, so repetition counts. One sketch takes the few shingles
+with the smallest hashes, in the order in which the text has them; two texts agree on it only if they share content
+*and* order (Marçais et al., "Locality-Sensitive Hashing for the Edit Distance", 2019).
 """
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,33 +15,56 @@ import pyarrow.compute as pc
 import xxhash
 
 from heedwise.llm.alignment import banded_distance
-from heedwise.llm.hashing import GOLDEN, derived_numbers, scramble
+from heedwise.llm.hashing import GOLDEN, derived_numbers, scramble, word_hashes
 from heedwise.llm.ragged import Ragged
+from heedwise.llm.scripts import UNSPACED
 
 SKETCH = "digest binary, buckets array<long>"
-PROFILE = "words binary, shingles long, parity binary"
-PARITY_BITS_PER_SHINGLE = 4
+PROFILE = "words binary, length long, parity binary, finer_buckets array<long>"
+PARITY_BITS_PER_WORD = 2
 
 # Only so many times the wanted number of minima are expected to pass the cut-off and be sorted.
-_SHORTLIST = 4
+_SHORTLIST = 6
+_RANKS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-9
 
 
-class OrderMinHash:
-    """Two texts are near copies if both their resemblance and their edit similarity reach ``similarity``.
+class Outline(NamedTuple):
+    """A text's ``length`` in words, and a bitmap of ``width`` bits in which each labelled word has flipped one.
+
+    Two bitmaps differ in no more bits than the texts do in words, also when one is folded to half its width.
+    """
+
+    length: int
+    width: int
+    bits: int
 
-    Resemblance is the Jaccard index of the labelled shingles. Edit similarity is one minus the word edits per
-    word of the longer text, and is what tells a reshuffled text from a copy. A text of fewer words than a
-    shingle matches only its exact copies.
+    @classmethod
+    def of(cls, length: int, parity: bytes) -> "Outline":
+        return cls(length, 8 * len(parity), int.from_bytes(parity))
 
-    A pair at resemblance J shares one of the ``sketches`` with a chance of about J ** ``sampled`` each. With
-    the defaults, three in a million pairs at 0.8 share none; one in 200 if the texts have only nine words.
+    def least_edits(self, longer: "Outline") -> int:
+        """A lower bound on the edit distance: an edit takes at most one word away and brings at most one."""
+        _, width, bits = longer
+        while width > self.width:
+            width //= 2
+            bits = bits >> width ^ bits & (1 << width) - 1
+        surplus = longer.length - self.length
+        return max(surplus, ((bits ^ self.bits).bit_count() + surplus) // 2)
+
+
+class OrderMinHash:
+    """Two texts are near copies if one minus their word edits per word of the longer reaches ``similarity``.
+
+    Banded alignment decides that. Sketches only propose pairs: one whose shingles have the Jaccard index J agrees on
+    each of the ``sketches`` with a chance of about J ** ``sampled``. Scattered edits spoil the most shingles, and with
+    the defaults such a pair is still proposed in 86% of cases at 0.8, in 98% at 0.85 and nearly always from 0.9.
     """
 
-    def __init__(self, similarity: float = 0.8, shingle_words: int = 5, sampled: int = 4, sketches: int = 24) -> None:
+    def __init__(self, similarity: float = 0.8, shingle_words: int = 5, sampled: int = 2, sketches: int = 48) -> None:
         if not 0 < similarity <= 1 or min(shingle_words, sampled, sketches) < 1:
             raise ValueError("The similarity must lie above 0 and up to 1, and the sizes must be positive")
-        self.similarity, self.shingle_words, self.sampled = similarity, shingle_words, sampled
+        self.similarity, self.shingle_words, self.sampled, self.sketches = similarity, shingle_words, sampled, sketches
         self._multipliers = derived_numbers("order minhash", sketches).astype(np.uint32) | 1
 
     def sketch_all(self, texts: pa.Array) -> pa.StructArray:
@@ -51,58 +74,54 @@ class OrderMinHash:
         shingles, bounds = self.shingles(words)
         filled = Ragged(shingles, np.unique(bounds))
         buckets = pa.ListArray.from_arrays(
-            (filled.bounds.searchsorted(bounds) * len(self._multipliers)).astype(np.int32),
+            (filled.bounds.searchsorted(bounds) * self.sketches).astype(np.int32),
             self._buckets(filled).ravel().view(np.int64),
         )
         return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), buckets], ["digest", "buckets"])
 
-    def profile_all(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's ``PROFILE``, which comparisons need: its hashed words, and its shingles' number and parity.
-
-        Each shingle flips one bit of the parity bitmap, so two bitmaps differ in no more bits than the texts do
-        in shingles. That stays true when both are folded to half their width.
-        """
+    def profile_all(self, texts: pa.Array, crowded: pa.Array) -> pa.StructArray:
+        """Each text's ``PROFILE``: hashed words, :class:`Outline`, and finer buckets for its ``crowded`` sketches."""
         words, _ = _words(texts)
-        shingles = self.shingles(words)
+        finer = map(self._finer_buckets, self.shingles(words).rows(), Ragged.of_lists(crowded).rows())
         columns = [
             pa.array((row.tobytes() for row in words.rows()), pa.binary()),
-            pa.array(shingles.lengths, pa.int64()),
-            pa.array(map(_parity, shingles.rows()), pa.binary()),
+            pa.array(words.lengths, pa.int64()),
+            pa.array(map(_parity, _labelled(Ragged(words.values * GOLDEN, words.bounds)).rows()), pa.binary()),
+            pa.array(finer, pa.list_(pa.int64())),
         ]
-        return pa.StructArray.from_arrays(columns, ["words", "shingles", "parity"])
+        return pa.StructArray.from_arrays(columns, ["words", "length", "parity", "finer_buckets"])
 
     def shingles(self, words: Ragged) -> Ragged:
-        """The hashes of each row's occurrence-labelled shingles, in text order. No two in a row are equal."""
-        rolling = np.full(max(len(words.values) - self.shingle_words + 1, 0), GOLDEN)
+        """Each row's labelled shingles as hashes, in text order. They overhang both ends, so short texts have some."""
+        overhang = self.shingle_words - 1
+        padded = np.insert(words.values, words.bounds.repeat(overhang), 0)
+        rolling = np.full(len(padded) - overhang, GOLDEN)
         for offset in range(self.shingle_words):
-            rolling += words.values[offset : offset + len(rolling)]
+            rolling += padded[offset : offset + len(rolling)]
             rolling *= GOLDEN
-        starts = words.bounds[:-1]
-        plain = Ragged.of_slices(rolling, starts, np.maximum(words.bounds[1:] - self.shingle_words + 1, starts))
+        return _labelled(Ragged(rolling, words.bounds + overhang * np.arange(len(words.bounds))))
 
-        in_row = plain.values + plain.owners().astype(np.uint64)
-        repeats = np.flatnonzero(pd.Series(in_row).duplicated())
-        repeats = repeats[in_row[repeats].argsort(kind="stable")]
-        plain.values[repeats] += 1 + _places_among_equals(in_row[repeats])
-        return Ragged(scramble(plain.values), plain.bounds)
+    def most_edits(self, longer_length: int) -> int:
+        return int((1 - self.similarity) * longer_length + _ROUNDING)
 
     def are_near_copies(self, one: bytes, other: bytes) -> bool:
-        """The exact test, on the hashed words of two profiles."""
-        words = Ragged(np.frombuffer(one + other, np.uint32), np.cumsum([0, len(one), len(other)]) // 4)
-        both = np.sort(self.shingles(words).values)
-        shared = np.count_nonzero(both[1:] == both[:-1])
-        if not self.could_resemble(len(both), len(both) - 2 * shared):
-            return False
-        edits = int((1 - self.similarity) * words.lengths.max() + _ROUNDING)
-        return banded_distance(*words.rows(), edits) is not None
-
-    def could_resemble(self, shingles: np.ndarray | int, unshared: np.ndarray | int) -> np.ndarray | bool:
-        """Whether two texts with so many shingles between them resemble each other if so many are unshared."""
-        return shingles - unshared + _ROUNDING >= self.similarity * (shingles + unshared)
-
-    def common_width(self, shingles: int) -> int:
-        """The 64-bit words in the narrowest bitmap of any text that could resemble one with so many shingles."""
-        return _parity_words(math.ceil(self.similarity * shingles - _ROUNDING))
+        """The exact test, on the hashed words of two profiles. Each word that only the longer has costs an edit."""
+        shorter, longer = sorted((np.frombuffer(words, np.uint32) for words in (one, other)), key=len)
+        edits, available = self.most_edits(len(longer)), np.sort(shorter)
+        distinct, needed = np.unique(longer, return_counts=True)
+        lacking = needed - (available.searchsorted(distinct, "right") - available.searchsorted(distinct))
+        return bool(lacking.clip(0).sum() <= edits) and banded_distance(shorter, longer, edits) is not None
+
+    def _finer_buckets(self, shingles: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+        """Hashes of a text's first minima under these sketches: of one more than usual, of twice as many, and so on."""
+        depths = (self.sampled + 1) << np.arange((len(shingles) // (self.sampled + 1)).bit_length())
+        buckets, at_once = [np.empty(0, np.uint64)], max(_RANKS_AT_ONCE // max(len(shingles), 1), 1)
+        for start in range(0, len(sketches), at_once):
+            multipliers = self._multipliers[sketches[start : start + at_once], None]
+            places = (shingles.astype(np.uint32) * multipliers).argsort(axis=1)
+            minima = scramble(shingles[places] + (np.diff(places, prepend=-1) > 0) + multipliers * GOLDEN)
+            buckets.append(minima.cumsum(axis=1)[:, depths - 1].ravel())
+        return np.concatenate(buckets).view(np.int64)
 
     def _buckets(self, shingles: Ragged) -> np.ndarray:
         """For each row and sketch, a hash of the row's lowest-ranked shingles in text order."""
@@ -126,18 +145,18 @@ class OrderMinHash:
         return np.column_stack(list(map(sketch, self._multipliers)))
 
 
-def folded(parity: bytes, width: int) -> np.ndarray:
-    """A parity bitmap folded to ``width`` words of 64 bits."""
-    return np.bitwise_xor.reduce(np.frombuffer(parity, np.uint64).reshape(-1, width))
-
+def _labelled(plain: Ragged) -> Ragged:
+    """Hash each value together with how often its row has had it before. The given values are overwritten."""
+    in_row = plain.values + plain.owners().astype(np.uint64)
+    repeats = np.flatnonzero(pd.Series(in_row).duplicated())
+    repeats = repeats[in_row[repeats].argsort(kind="stable")]
+    plain.values[repeats] += 1 + _places_among_equals(in_row[repeats])
+    return Ragged(scramble(plain.values), plain.bounds)
 
-def _parity(shingles: np.ndarray) -> bytes:
-    bits = 64 * _parity_words(len(shingles))
-    return np.packbits(np.bincount((shingles % bits).astype(np.intp), minlength=bits) & 1).tobytes()
 
-
-def _parity_words(shingles: int) -> int:
-    return 1 << (max(PARITY_BITS_PER_SHINGLE * shingles - 1, 0) // 64).bit_length()
+def _parity(words: np.ndarray) -> bytes:
+    bits = max(1 << (PARITY_BITS_PER_WORD * len(words)).bit_length(), 64)
+    return np.packbits(np.bincount((words % bits).astype(np.intp), minlength=bits) & 1).tobytes()
 
 
 def _places_among_equals(ordered: np.ndarray) -> np.ndarray:
@@ -147,16 +166,10 @@ def _places_among_equals(ordered: np.ndarray) -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """The 32-bit hashes of each text's words, and the bytes of those words without the space between them.
-
-    A hash is the sum of a random number for each byte, picked by the byte's value and its place in the word.
-    """
+    """The 32-bit hashes of each text's words, and the bytes of those words without the space between them."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"[{UNSPACED}]", r" \0 ")
     # Arrow does not reliably split off white space at the very end of an array.
-    split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts)))
+    split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(spaced))
     pieces, per_text = Ragged.of_bytes(split.values), split.offsets.to_numpy()
     starts, text_bounds = pieces.bounds[:-1][pieces.lengths > 0], pieces.bounds[per_text]
-    places = np.arange(len(pieces.values), dtype=np.uint16)
-    places -= pieces.bounds[:-1].astype(np.uint16).repeat(pieces.lengths)
-    terms = derived_numbers("words", 1 << 15).view(np.uint32).take(places << 8 | pieces.values)
-    hashes = np.add.reduceat(terms, starts, dtype=np.uint32)
-    return Ragged(hashes, starts.searchsorted(text_bounds)), Ragged(pieces.values, text_bounds)
+    return Ragged(word_hashes(pieces), starts.searchsorted(text_bounds)), Ragged(pieces.values, text_bounds)

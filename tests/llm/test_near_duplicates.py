@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from heedwise.llm import queries
+from heedwise.llm import near_duplicates, queries
 from heedwise.llm.alignment import banded_distance
-from heedwise.llm.near_duplicates import duplicate_classes, keep_one_per_class
-from heedwise.llm.order_minhash import OrderMinHash
+from heedwise.llm.near_duplicates import BLOCK_SIZE, duplicate_classes, keep_one_per_class
+from heedwise.llm.order_minhash import OrderMinHash, Outline
 from tests.llm.support import documents, keyed_documents, prose, replaced, sample_rows, with_extra_columns, words
 from tests.support import tuples
 
@@ -19,32 +19,43 @@ SYMBOLS = st.lists(st.integers(0, 2), max_size=25)
 
 
 def edit_distance(one, other):
-    row = list(range(len(other) + 1))
+    """The full table, a row at a time."""
+    other = np.array(other)
+    row = places = np.arange(len(other) + 1)
     for done, symbol in enumerate(one, 1):
-        above, row = row, [done]
-        for place, theirs in enumerate(other):
-            row.append(min(above[place] + (symbol != theirs), above[place + 1] + 1, row[-1] + 1))
+        row = np.append(done, np.minimum(row[:-1] + (other != symbol), row[1:] + 1))
+        row = np.minimum.accumulate(row - places) + places
     return row[-1]
 
 
-def classes_by_all_pairs(texts):
-    """Each id with the smallest one that chains of texts with a resemblance of 0.8 or more lead to."""
-    split = {doc_id: text.lower().split() for doc_id, text in texts.items()}
-    bags = {
-        doc_id: Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))) for doc_id, own in split.items()
-    }
-    holders = defaultdict(list)
-    for doc_id, bag in bags.items():
-        for shingle, count in bag.items():
-            for occurrence in range(count):
-                holders[shingle, occurrence].append(doc_id)
-
-    leader = {doc_id: doc_id for doc_id in texts}
-    for (one, other), shared in Counter(pair for ids in holders.values() for pair in combinations(ids, 2)).items():
-        if 5 * shared >= 4 * (bags[one].total() + bags[other].total() - shared):
-            kept, merged = sorted([leader[one], leader[other]])
-            leader = {doc_id: kept if own == merged else own for doc_id, own in leader.items()}
-    return sorted(leader.items())
+def links_by_all_pairs(texts):
+    """Every pair with an edit similarity of 0.8 or more. Each word that only the longer text has takes an edit."""
+    split = {doc_id: list(map(hash, text.lower().split())) for doc_id, text in texts.items()}
+    bags = {doc_id: set(own) for doc_id, own in split.items()}
+    for shorter, longer in combinations(sorted(split, key=lambda doc_id: len(split[doc_id])), 2):
+        edits = len(split[longer]) // 5
+        if len(split[longer]) - len(split[shorter]) <= edits and len(bags[longer] - bags[shorter]) <= edits:
+            if split[shorter] == split[longer] or edit_distance(split[shorter], split[longer]) <= edits:
+                yield shorter, longer
+
+
+def assert_finds_the_links(classes, texts, recall):
+    """Chains of links must join every class, and that share of the links between different texts must lie in one."""
+    found, links, leader = dict(classes), list(links_by_all_pairs(texts)), {doc_id: doc_id for doc_id in texts}
+    for link in links:
+        kept, merged = sorted(map(leader.get, link))
+        leader = {doc_id: kept if own == merged else own for doc_id, own in leader.items()}
+    assert found.keys() == texts.keys() and len(set(leader.values())) > 20
+    assert all(leader[doc_id] == leader[class_id] and class_id <= doc_id for doc_id, class_id in found.items())
+    assert np.mean([found[one] == found[other] for one, other in links if texts[one] != texts[other]]) >= recall
+
+
+def edited(original, share, choose):
+    """The words with so many of them replaced, dropped or followed by a new one."""
+    changes = [
+        [f"new{choose.random()}"] * choose.randrange(3) if choose.random() < share else [word] for word in original
+    ]
+    return [word for change in changes for word in change]
 
 
 def classes_of(spark, *texts):
@@ -59,7 +70,7 @@ def test_banded_distance_equals_the_full_table(one, other, limit):
 
 
 def test_sketches_notice_order_and_repetition():
-    method, paragraphs = OrderMinHash(sketches=200), [prose(200, seed) for seed in range(8)]
+    method, paragraphs = OrderMinHash(sampled=4, sketches=200), [prose(200, seed) for seed in range(8)]
 
     def agreement(other):
         sketches = method.sketch_all(pa.array([" ".join(paragraphs), " ".join(other)]))
@@ -77,25 +88,58 @@ def test_a_sketch_does_not_depend_on_the_rest_of_its_batch(sampled):
     assert method.sketch_all(pa.array(texts)).to_pylist() == alone
 
 
-@pytest.mark.parametrize("block_size", [3, 512])
-def test_classes_equal_a_comparison_of_all_pairs(spark, block_size):
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from("abcdefgh"), max_size=90), st.lists(st.sampled_from("abcdefgh"), max_size=90))
+def test_no_bound_rules_out_a_pair_that_alignment_accepts(one, other):
+    method, texts = OrderMinHash(similarity=0.4), sorted([one, other], key=len)
+    profiles = method.profile_all(pa.array(map(" ".join, texts)), pa.array([[0], []])).to_pylist()
+    shorter, longer = (Outline.of(profile["length"], profile["parity"]) for profile in profiles)
+    exact = edit_distance(*([ord(word) for word in text] for text in texts))
+    assert shorter.least_edits(longer) <= exact
+    assert method.are_near_copies(*(profile["words"] for profile in profiles)) == (5 * exact <= 3 * len(texts[1]))
+
+
+@pytest.mark.parametrize("block_size", [3, BLOCK_SIZE])
+def test_classes_agree_with_an_alignment_of_all_pairs(spark, block_size):
     choose = random.Random(3)
     texts = [words(choose.randrange(60, 160), seed) for seed in range(6)]
-    for seed in range(200):
-        original = choose.choice(texts)
-        texts.append(replaced(original, choose.sample(range(len(original)), choose.randrange(5)), seed))
+    for _ in range(200):
+        texts.append(edited(choose.choice(texts), choose.uniform(0, 0.2), choose))
     choose.shuffle(texts)
     rows = dict(enumerate(map(" ".join, texts)))
-    expected = classes_by_all_pairs(rows)
-    assert 20 < len({class_id for _, class_id in expected}) < 150
-    assert tuples(duplicate_classes(keyed_documents(spark, rows.items()), block_size=block_size)) == expected
+    classes = duplicate_classes(keyed_documents(spark, rows.items()), block_size=block_size)
+    assert_finds_the_links(tuples(classes), rows, recall=0.98)
+
+
+def test_the_edit_distance_alone_decides_for_texts_of_any_length_and_script(spark):
+    short, other, halves, long = words(100, "short"), words(100, "other"), words(2000, "halves"), words(100_000, "long")
+    unspaced = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x5000), k=2000)))
+    pairs = [
+        (short, short[:80], True),
+        (other, other[:79], False),
+        (halves, halves[700:] + halves[:700], False),
+        (long, replaced(long, range(0, 100_000, 500)), True),
+        (words(300, "scattered"), replaced(words(300, "scattered"), range(0, 300, 10)), True),
+        ("one two three four five".split(), "one two 3 four five".split(), True),
+        ("six seven eight nine".split(), "six seven eight 9".split(), False),
+        ([unspaced], [f"{unspaced[:900]}字{unspaced[901:]}"], True),
+    ]
+    classes = classes_of(spark, *(text for pair in pairs for text in pair[:2]))
+    assert classes == [2 * number + side * (not near) for number, (*_, near) in enumerate(pairs) for side in (0, 1)]
+
+
+def test_twice_as_many_texts_just_below_the_threshold_cost_twice_as_many_alignments(spark, monkeypatch):
+    passage, verify, aligned = words(80, "template"), near_duplicates._verified, Counter()
 
+    def counting(pairs, *others):
+        aligned[size] += pairs.distinct().count()
+        return verify(pairs, *others)
 
-def test_the_threshold_is_inclusive_and_reordered_texts_are_no_copies(spark):
-    short, long = words(104, "short"), words(100_000, "long")
-    other, halves = words(104, "other"), words(2000, "halves")
-    texts = [short, short[:84], other, other[:83], halves, halves[700:] + halves[:700]]
-    assert classes_of(spark, *texts, long, replaced(long, range(0, 100_000, 500))) == [0, 0, 2, 3, 4, 5, 6, 6]
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    for size in (400, 800):
+        texts = (passage + [f"own{seed}x{place}" for place in range(21)] for seed in range(size))
+        assert classes_of(spark, *texts) == list(range(size))
+    assert 0 < aligned[800] < 2.2 * aligned[400]
 
 
 def test_large_groups_of_exact_and_near_copies(spark):
@@ -118,12 +162,13 @@ def test_odd_rows(spark):
     assert tuples(classes) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (7, 6), (8, 8), (9, 9)]
     kept = keep_one_per_class(docs, classes)
     assert kept.columns == docs.columns
+    tied = docs.where("doc_id = 6").selectExpr("doc_id", "text", "explode(array('b', 'a', 'c')) AS source")
+    assert tuples(keep_one_per_class(tied, classes), "source") == [("a",)]
     assert tuples(kept, "doc_id", "text") == [
         (None, text), (None, text), (1, None), (4, text), (6, "two words"), (8, "two more"), (9, "for two texts")
     ]
 
 
 def test_classes_of_the_sample_documents(spark, data_dir):
-    expected = classes_by_all_pairs({doc["doc_id"]: doc["text"] for doc in sample_rows(data_dir, "documents")})
-    assert any(doc_id != class_id for doc_id, class_id in expected)
-    assert tuples(queries.near_duplicate_classes(spark, str(data_dir)), "doc_id", "class_id") == expected
+    classes = tuples(queries.near_duplicate_classes(spark, str(data_dir)), "doc_id", "class_id")
+    assert_finds_the_links(classes, {doc["doc_id"]: doc["text"] for doc in sample_rows(data_dir, "documents")}, 1)
