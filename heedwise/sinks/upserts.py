@@ -50,9 +50,9 @@ class VersionedTable:
     def folder(self, version: int) -> str:
         return f"{self.root}/version={version}"
 
-    def commit(self, rows: DataFrame) -> None:
-        """Write the next version, over whatever an interrupted attempt at it has left."""
-        version = self.version + 1
+    def commit(self, rows: DataFrame, version: int | None = None) -> None:
+        """Write a version, by default the next, over whatever an interrupted attempt at it has left."""
+        version = version or self.version + 1
         rows.write.mode("overwrite").parquet(self.folder(version))
         self.mark_complete(version)
 
@@ -241,12 +241,12 @@ class Totals(VersionedTable):
         self.groups = groups
         self.counts = counts
 
-    def add(self, changes: DataFrame, sign: Column) -> None:
-        """Write the next version, with the changes added or taken back by their ``sign``."""
+    def add(self, changes: DataFrame, sign: Column, onto: int) -> None:
+        """Write the version after ``onto``, with the changes added or taken back by their ``sign``."""
         entries = changes.select(*self.groups, *((sign * F.col(name)).alias(name) for name in self.counts))
-        if self.version:
-            entries = entries.unionByName(self.latest())
-        self.commit(entries.groupBy(*self.groups).agg(*summed(*self.counts)).where(f"{self.counts[0]} != 0"))
+        if onto:
+            entries = entries.unionByName(self.read([onto]).drop("version"))
+        self.commit(entries.groupBy(*self.groups).agg(*summed(*self.counts)).where(f"{self.counts[0]} != 0"), onto + 1)
 
 
 class RunningTotals(Totals):
@@ -275,5 +275,6 @@ class RunningTotals(Totals):
 
     def catch_up(self) -> None:
         """Add what new winners contribute, and take back what the rows they superseded had added."""
+        sign = F.expr("if(change = 'superseded', -1, 1)")
         for included in range(self.version, self.rows.version):
-            self.add(self.rows.changes_after(included, included + 1), F.expr("if(change = 'superseded', -1, 1)"))
+            self.add(self.rows.changes_after(included, included + 1), sign, onto=included)

@@ -103,10 +103,12 @@ def _follow_counts(
 ) -> None:
     """Keep the KPI counts under ``root`` current, and publish a table derived from them after each batch.
 
-    Both tables get one version for each batch, so a replayed batch adds only what its first run left undone.
+    Both tables get one version for each batch, so a replayed batch starts from the same counts as it did before.
+    The stream keeps to the type map as it was at the start.
     """
     spark, cleaning = published.spark, config.cleaning
     totals = Totals(spark, f"{root}/totals", COUNT_KEYS, COUNTS)
+    type_map = type_map and Output(spark, root).parquet("type_map", type_map)
     further_order = [name for name in config.stream_columns if name in cleaning.input_order]
     arriving = _arriving(spark, watch, config, [*cleaning.counted, *further_order])
     changes = winner_changes(
@@ -118,11 +120,7 @@ def _follow_counts(
     )
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        if totals.version <= batch_no:
-            totals.add(batch, F.col("sign"))
-        else:
-            # Spark saves the state only as a batch is computed.
-            batch.write.format("noop").mode("append").save()
+        totals.add(batch, F.col("sign"), onto=batch_no)
         if published.version <= batch_no:
             published.commit(derive(totals.latest()))
 

@@ -158,7 +158,7 @@ def test_a_report_goes_from_a_country_to_its_figures_and_screens_its_texts(spark
     assert saved("deck_covers", "total_suggestions", "period") == [(3, "Jan 2025 – Feb 2025")]
     assert saved("deck_brand_ranking", "medicine", "adherence_rate") == [("ALPHA", 1.0)]
     assert saved("deck_top_reasons", "reason", "pct") == [("Two\nlines", 1.0)]
-    assert saved("deck_threshold_callouts", "label") == [("33% (Dismissal Rate)",)]
+    assert saved("deck_callouts", "label") == [("33% (Dismissal Rate)",)]
     assert {("rows", "loaded", 7), ("rows", "duplicates_removed", 3)} <= set(saved("ingest_report"))
     assert saved("quarantined_figures", "reply_id", "invented_figures") == [(1, ("76%",))]
 
