@@ -1,26 +1,31 @@
 """Finding benchmark passages in training text, even where some words were replaced. Built-in functions only.
 
-Texts are compared as lower-case words, without punctuation. A spaced seed hashes the words under the ones
-of a mask and ignores those under its zeros. The masks are chosen so that any window with few enough
-substitutions leaves some seed intact, so joining on seeds loses no overlap (Kucherov, Noé and Roytberg,
-"Multiseed Lossless Filtration", 2005). The words around each hit are then compared one by one.
+Texts are compared as lower-case words, without punctuation; in scripts without spaces, each character is a word.
+A spaced seed hashes the words under the ones of a mask and ignores those under its zeros. The masks are chosen so that
+any window with few enough substitutions leaves some seed intact, so joining on seeds loses no overlap (Kucherov, Noé
+and Roytberg, "Multiseed Lossless Filtration", 2005). The words around each hit are then compared one by one.
 
 The corpus is never shuffled. Its seeds are first tested against a Bloom filter of bounded size, and only those
 that pass go on to the join, each with its few surrounding words.
 """
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.llm.batches import whole_text
+from heedwise.llm.scripts import UNSPACED
 from heedwise.operators.joins import as_lookup, salted_join
 from heedwise.workspace import spill
 
-WORD = r"[\p{L}\p{N}\p{M}]+"
+log = logging.getLogger(__name__)
+
+# Plain letters come first only because they are quicker to test.
+WORD = rf"(?:[a-z]++|[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]])++|[\p{{L}}\p{{N}}]\p{{M}}*+"
 
 
 def _kept_offsets(mask: str) -> list[int]:
@@ -31,18 +36,21 @@ def _kept_offsets(mask: str) -> list[int]:
 class SpacedSeeds:
     """An overlap is ``window`` consecutive words of an item that a document repeats with at most ``substitutions``.
 
-    A shorter item needs as many matching words, or all that it has. One shorter than every mask is too common
-    a phrase to prove anything, and matches nothing. The filter has at most ``filter_cells`` rows of 16 bytes,
-    which suit about five million seeds; with more it only lets more through to the join.
+    A shorter item must be repeated whole, with as large a share of substitutions, provided that these leave a ``run``
+    of words intact wherever they fall. One of fewer words than that run is too common a phrase to prove anything; see
+    :func:`unchecked_items`. The filter has at most ``filter_cells`` rows of 16 bytes, which suit about five million
+    seeds; with more it only lets more through to the join.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11111101", "11110111", "11001001111")
+    run: int = 4
     filter_cells: int = 1 << 20
 
     def __post_init__(self) -> None:
-        if any(set(mask) - set("01") or mask[0] + mask[-1] != "11" or len(mask) > self.window for mask in self.masks):
+        masks = (*self.masks, "1" * self.run)
+        if any(set(mask) - set("01") or mask[:1] + mask[-1:] != "11" or len(mask) > self.window for mask in masks):
             raise ValueError("A mask consists of ones and zeros, starts and ends with a one, and fits the window")
         placed = [
             {shift + offset for offset in _kept_offsets(mask)}
@@ -74,9 +82,20 @@ def find_overlaps(
 
     It gives the ``doc_id`` and ``text_hash``, the ``item_id``, where the overlap starts in each (``doc_word``
     and ``item_word``, from 0) and how many ``words`` it spans. A word beyond the edge of the document counts
-    as substituted. Null and empty texts overlap nothing, and repeated rows on either side count once.
+    as substituted. Null and empty texts overlap nothing, and repeated rows on either side count once. A very long
+    text needs about twenty times its size in memory. Other columns are ignored, whatever their names, and an empty
+    table on either side gives no rows.
     """
+    length = F.regexp_count(F.lower(whole_text("text")), F.lit(WORD))
+    tallies = F.count_if(length.between(1, seeds.run - 1)), F.count_if(length.between(seeds.run, seeds.window - 1))
+    unchecked, short = benchmark.select(*tallies).first()
+    if unchecked:
+        log.warning("%d benchmark items have fewer than %d words and are not looked for", unchecked, seeds.run)
+
+    # Only short items need runs as seeds, so without any the corpus is spared that mask.
+    spaced, seeds = len(seeds.masks), replace(seeds, masks=(*seeds.masks, "1" * seeds.run)) if short else seeds
     items = _seeds(benchmark.select("item_id", _words("text", seeds)), seeds)
+    items = items.where((F.col("mask") < spaced) == (F.col("length") >= seeds.window)).drop("mask")
     item_seeds = spill(items.toDF("item_id", "seed", "item_at", "item_length", "item_context").distinct())
     bloom_filter = item_seeds.groupBy(_filter_cell(seeds).alias("cell")).agg(F.bit_or(_filter_bits()).alias("bits"))
 
@@ -101,6 +120,11 @@ def find_overlaps(
     )
 
 
+def unchecked_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The items with too few words to be looked for. A ``run`` of 1 leaves only those without any."""
+    return benchmark.where(F.size(_words("text", seeds)) - seeds.lead < seeds.run)
+
+
 def flag_contaminated(docs: DataFrame, overlaps: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_items``, and ``item_id`` and ``words`` of the longest overlap.
 
@@ -141,7 +165,7 @@ def _words(text: str, seeds: SpacedSeeds) -> Column:
 
 
 def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Replace ``padded`` by each ``seed``, the word it is ``at``, the text's ``length`` and the seed's ``context``."""
+    """Replace ``padded`` by each ``mask``'s ``seed``, where it is ``at``, the text's ``length`` and a ``context``."""
     length = F.size("padded") - seeds.lead
     starts = F.when(length >= seeds.shortest_mask, F.sequence(F.lit(0), length - seeds.shortest_mask))
 
@@ -151,10 +175,10 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
     return (
         texts.withColumn("at", F.explode(starts))
-        .withColumn("seed", F.explode(F.array(*(seed(*numbered) for numbered in enumerate(seeds.masks)))))
+        .select("*", F.posexplode(F.array(*starmap(seed, enumerate(seeds.masks)))).alias("mask", "seed"))
         .where("seed IS NOT NULL")
         .withColumns({"length": length, "context": F.slice("padded", F.col("at") + 1, seeds.lead + seeds.window)})
-        .select(*texts.drop("padded").columns, "seed", "at", "length", "context")
+        .select(*texts.drop("padded").columns, "mask", "seed", "at", "length", "context")
     )
 
 
@@ -172,11 +196,12 @@ def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """A row for each window around a hit that matches well enough, with its ``start`` in the item and ``width``."""
     agrees = F.zip_with("context", "item_context", lambda ours, theirs: F.when(ours == theirs, "1").otherwise("0"))
     matching = F.length(F.replace(F.substring("agreement", F.col("shift") + 1, F.col("width")), F.lit("0")))
+    in_short_item = f"least(width * {seeds.substitutions} DIV {seeds.window}, width DIV {seeds.run} - 1)"
     return (
         hits.withColumn("agreement", F.array_join(agrees, ""))
         .withColumn("shift", F.explode(F.lit(list(range(seeds.lead + 1)))))
         .withColumn("start", F.col("item_at") - seeds.lead + F.col("shift"))
         .withColumn("width", F.least("item_length", F.lit(seeds.window)))
         .where("start >= 0 AND start + width <= item_length")
-        .where(matching >= F.least("width", F.lit(seeds.window - seeds.substitutions)))
+        .where(matching >= F.expr(f"width - if(width < {seeds.window}, {in_short_item}, {seeds.substitutions})"))
     )

@@ -5,7 +5,13 @@ from itertools import combinations
 import pytest
 
 from heedwise.llm import queries
-from heedwise.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps, flag_contaminated
+from heedwise.llm.decontamination import (
+    SpacedSeeds,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+    unchecked_items,
+)
 from tests.llm.support import documents, keyed_documents, prose, replaced, sample_rows, with_extra_columns, words
 from tests.support import table, tuples
 
@@ -19,9 +25,10 @@ def benchmark(spark, *texts):
 def overlaps_anywhere(doc, item):
     """Try every window of the item at every place in the document."""
     width = min(len(item), 13)
+    needed = width - (width >= 8) - (width == 13)
     padded = [None] * 2 + doc + [None] * 2
-    return len(item) >= 8 and any(
-        sum(ours == theirs for ours, theirs in zip(padded[at:], item[start : start + width])) >= min(width, 11)
+    return len(item) >= 4 and any(
+        sum(ours == theirs for ours, theirs in zip(padded[at:], item[start : start + width])) >= needed
         for start in range(len(item) - width + 1)
         for at in range(len(padded))
     )
@@ -31,10 +38,10 @@ def overlaps_anywhere(doc, item):
 def test_overlaps_equal_a_search_of_all_alignments(spark, seeds):
     choose = random.Random(1)
     docs = [choose.choices("ab", k=choose.randrange(40)) for _ in range(60)]
-    items = [choose.choices("ab", k=length) for length in range(6, 20)]
+    items = [choose.choices("ab", k=length) for length in range(3, 20)]
     found = find_overlaps(documents(spark, map(" ".join, docs)), benchmark(spark, *map(" ".join, items)), seeds)
     expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if overlaps_anywhere(doc, item)}
-    assert 50 < len(expected) < 500
+    assert 50 < len(expected) < 700
     assert set(tuples(found, "doc_id", "item_id")) == expected
 
 
@@ -51,6 +58,15 @@ def test_a_passage_is_located_at_the_end_of_a_long_text_whatever_its_case_and_pu
     assert tuples(found, "item_id", "doc_word", "item_word", "words") == [(1, 200_000, 0, 30)]
 
 
+def test_short_and_unspaced_items_are_found_and_the_shortest_are_listed(spark, caplog):
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E78)))
+    items = benchmark(spark, " ".join(ITEM[:7]), unspaced, "yes or no")
+    texts = [f"so {' '.join(ITEM[:7])} then", f"前文{unspaced[:60]}，字{unspaced[61:]}后文", " ".join(ITEM[1:7]), "yes or no"]
+    found = find_overlaps(documents(spark, texts), items)
+    assert tuples(found, "doc_id", "item_id", "words") == [(0, 0, 7), (1, 1, 120)]
+    assert tuples(unchecked_items(items), "item_id") == [(2,)] and "1 benchmark items" in caplog.text
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     leak = " ".join(ITEM)
     rows = [(None, leak), (None, "clean"), (1, None), (2, ""), (3, leak), (3, leak), (3, "clean")]
