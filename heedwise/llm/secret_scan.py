@@ -42,13 +42,17 @@ class Finding(NamedTuple):
 
 
 class Rule(NamedTuple):
-    """The last group of ``pattern`` is the value. The pattern is run only on texts with one of the ``hints``."""
+    """The last group of ``pattern`` is the value. The pattern is run only on texts with one of the ``hints``.
+
+    What it matches before the value is part of the span, if that is a label.
+    """
 
     kind: str
     role: str
     pattern: str
     accepts: Callable[[str], bool] = bool
     hints: Sequence[str] = ("",)
+    has_label: bool = True
 
 
 def _is_literal(value: str) -> bool:
@@ -91,7 +95,7 @@ WEAK_RULES = (
         SECRET,
         _setting(
             r"pass(?:word|wd|phrase)|(?<![a-z])pass|pwd|secret|token|(?:api|access|secret|private|account)[_-]?key",
-            r"""[^\s"';,]{4,}""",
+            r"""(?<=")[^"\n]{4,}|(?<=')[^'\n]{4,}|[^\s"';,]{4,}""",
         ),
         _is_literal,
         ":=",
@@ -99,13 +103,20 @@ WEAK_RULES = (
     Rule("url_password", SECRET, r"(?<=:)([^\s:/@]+)(?=@[\w-])", _is_literal, ["://"]),
     Rule("random", TOKEN, r"([A-Za-z0-9+/_-]{24,}={0,2})", _looks_random),
     Rule("url", ENDPOINT, r"(?<=://)([\w.-]++(?::\d+)?+)(?![:@\w])", hints=["://"]),
-    Rule("url_host", ENDPOINT, r"(?<=@)([\w-]+(?:\.[\w-]+)*+(?::\d+|(?=/)))", hints=["://"]),
+    Rule("url_host", ENDPOINT, r"://[^\s/@]++@([\w-]++(?:\.[\w-]+)*+(?::\d+)?)", hints=["://"], has_label=False),
     Rule(
         "host", ENDPOINT, _setting(r"host(?:name)?|server|endpoint", r"[\w.-]{3,}+(?::\d+)?+(?!:)"), _is_literal, ":="
     ),
 )
 BASE_KINDS = tuple(rule.kind for rule in BASE_RULES)
 
+# The whole value of a setting, which may go on where its span ends: up to the closing quote, or else up to a space,
+# a closing sign before one, or the next setting.
+_SETTING_KINDS = ("assign", "password")
+_WHOLE_VALUE = re.compile(
+    r"""(?<=")(?:\\.|""|[^"\r\n])*+|(?<=')(?:\\.|''|[^'\r\n])*+|(?:(?![;,&]\w+=|["';,]{1,3}(?!\S))\S)*+"""
+)
+
 # A scope ends at a blank line, a `[section]` heading, a `---` line or a code fence.
 _SCOPE_BORDER = re.compile(r"\n[ \t]*+(?:\[[^\]\n]+\]|---+|```\w*)?[ \t\r]*+(?=\n)")
 
@@ -113,13 +124,14 @@ _SCOPE_BORDER = re.compile(r"\n[ \t]*+(?:\[[^\]\n]+\]|---+|```\w*)?[ \t\r]*+(?=\
 def scan(docs: DataFrame, reach: int = REACH, text: str = "text", output: str = "secrets") -> DataFrame:
     """Add the list of each whole text's findings; see :func:`find_secrets`.
 
-    A null or empty text has none. Every row stays, and a column named like ``output`` is replaced.
+    A null or empty text has none, and a very long one needs little more memory than itself. Every row stays, if there
+    are any, and a column named like ``output`` is replaced.
     """
     return docs.withColumn(output, per_value(partial(find_secrets, reach=reach), FINDINGS, whole_text(text)))
 
 
 def redact(docs: DataFrame, reach: int = REACH, text: str = "text", length: str | None = None) -> DataFrame:
-    """Replace the value of every finding by a placeholder, and update the column ``length`` where a text changes.
+    """Replace the whole value of every finding by a placeholder, and update ``length`` where a text changes.
 
     Null texts, all rows and the other columns stay as they are.
     """
@@ -130,6 +142,9 @@ def redact(docs: DataFrame, reach: int = REACH, text: str = "text", length: str
         for finding in findings:
             if finding.value_start >= done:
                 kept.append(original[done : finding.value_start])
+            is_quoted = original[finding.value_start - 1] in "\"'"
+            if finding.kind in _SETTING_KINDS and (is_quoted or finding.end >= done):
+                done = max(done, _WHOLE_VALUE.match(original, finding.value_start).end())
             done = max(done, finding.end)
         return PLACEHOLDER.join([*kept, original[done:]]) if findings else None
 
@@ -172,7 +187,8 @@ def _matches(text: str, rules: Sequence[Rule]) -> Iterator[Finding]:
         if any(hint in text for hint in rule.hints):
             for match in re.finditer(rule.pattern, text, re.ASCII):
                 if rule.accepts(match[match.lastindex]):
-                    yield Finding(rule.kind, rule.role, match.start(), match.start(match.lastindex), match.end())
+                    start = match.start(0 if rule.has_label else match.lastindex)
+                    yield Finding(rule.kind, rule.role, start, match.start(match.lastindex), match.end())
 
 
 def _neighbourhood(part: Finding, borders: list[int], reach: int) -> tuple[int, int]:

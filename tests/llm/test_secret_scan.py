@@ -78,6 +78,24 @@ def test_a_connection_string_is_one_credential():
     assert parts_of("postgres://sam:hunter2@db.example.com:5432/shop") == [
         ("url_account", "sam", 1), ("url_password", "hunter2", 1), ("url_host", "db.example.com:5432", 1)
     ]
+    assert parts_of("postgres://sam:hunter2@db.example.com")[-1] == ("url_host", "db.example.com", 1)
+
+
+def test_linking_equals_a_comparison_of_all_pairs_of_parts():
+    choose = random.Random(6)
+    user, password, host = "user=sam", "pwd=hunter2", "host=db.test"
+    complements = {user: [password], password: [user, host], host: [password]}
+    for _ in range(300):
+        pieces = choose.choices([*complements, "\n\n", "." * 140, "." * 290], k=12)
+        text = " ".join(pieces)
+        parts = [match for part in complements for match in re.finditer(part, text)]
+
+        def is_near(one, other):
+            between = text[min(one.end(), other.end()) : max(one.start(), other.start())]
+            return other[0] in complements[one[0]] and len(between) <= REACH and "\n\n" not in between
+
+        expected = sorted(part.span() for part in parts if any(is_near(part, other) for other in parts))
+        assert [(found.start, found.end) for found in find_secrets(text)] == expected
 
 
 @pytest.mark.parametrize("border", ["\n\n", "\r\n \r\n", "\n[staging]\n", "\n---\n", "\n```\n"])
@@ -102,6 +120,10 @@ def test_redaction_keeps_the_names_and_everything_else(spark):
         "": "",
         "user = sam": "user = sam",
         f'🙂 token="{HEX}zz" end': '🙂 token="[REDACTED]" end',
+        'user=sam password="my horse \\" staple" end': 'user=[REDACTED] password="[REDACTED]" end',
+        "password=Abcdefghijkl!Tail#99, then": "password=[REDACTED], then",
+        "secret: 'Abcdefghijkl and more\nnext line": "secret: '[REDACTED]\nnext line",
+        "Uid=sam;Pwd=hunt;er'2;Timeout=5": "Uid=[REDACTED];Pwd=[REDACTED];Timeout=5",
         f"{long} {ACCESS}, {RANDOM}": f"{long} [REDACTED], [REDACTED]",
     }
     rows = [(None, "no id"), *enumerate(redacted), *enumerate(redacted)]
