@@ -13,8 +13,11 @@ and equal windows are encoded only once.
 import base64
 import heapq
 import os
+import re
 import string
-from collections.abc import Callable, Mapping, Sequence
+import sys
+from collections.abc import Mapping, Sequence
+from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -22,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from heedwise.llm.batches import per_batch, whole_text
@@ -36,6 +39,9 @@ LEAF_BYTES = 8
 LEAF_TOKENS = 256
 LONG_WINDOW_BYTES = 128
 
+_ASCII_SPLIT = re.compile(
+    SPLIT_PATTERN.replace(r"\p{L}\p{N}", "A-Za-z0-9").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]").encode()
+)
 _NO_TOKEN = (1 << 30) - 1
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
@@ -47,8 +53,8 @@ _STARTS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 def encode(docs: DataFrame, tokenizer: "Tokenizer", text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add each whole text's token ids, without special tokens. Nothing is shuffled.
 
-    A null or empty text gives no ids. Every row stays, repeated or not, and a column named like ``output``
-    is replaced.
+    A null or empty text gives no ids, and a very long one needs about ten times its size in memory. Every row stays,
+    repeated or not, an empty table stays empty, and a column named like ``output`` is replaced.
     """
     return docs.withColumn(output, per_batch(tokenizer.encode_all, "array<int>", whole_text(text)))
 
@@ -99,6 +105,7 @@ class Tokenizer:
         }
         self._pairs = pd.Index(merges, np.int64)
         self._merged = np.array([*merges.values(), _NO_TOKEN])
+        self._stand_ins = _ascii_stand_ins()
 
     @classmethod
     def from_file(cls, path: str | Path | None = None) -> "Tokenizer":
@@ -162,7 +169,7 @@ class Tokenizer:
         return Ragged(products, bounds[::3])
 
     def _encode_chunks(self, chunks: Ragged) -> Ragged:
-        return chunks.map_parts(_piece_borders(chunks), self._encode_pieces)
+        return chunks.map_parts(_piece_borders(chunks, self._stand_ins), self._encode_pieces)
 
     def _encode_pieces(self, pieces: Ragged) -> Ragged:
         """A piece that is itself in the vocabulary is that token, whether or not merges lead to it."""
@@ -230,18 +237,35 @@ def certain_borders(texts: Ragged) -> np.ndarray:
     is_border = np.zeros(len(texts.values) + 1, bool)
     is_border[1:-1] = _IS_LETTER[this] & _IS_OTHER_ASCII[following]
     is_border[:-2] |= (this == ord(" ")) & _STARTS_NO_SPACE[following]
-    is_border[texts.bounds] = True
     return is_border
 
 
-def _piece_borders(chunks: Ragged) -> np.ndarray:
+@cache
+def _ascii_stand_ins() -> np.ndarray:
+    """For every code point, an ASCII character that the split pattern treats alike.
+
+    Each library for regular expressions knows the letters of another Unicode version. Rank files are meant for
+    tiktoken, so it is asked for its classes, through a vocabulary of single bytes that keeps just what matches.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    stand_ins, ranks = np.full(sys.maxunicode + 1, ord("!"), np.uint8), {bytes([byte]): byte for byte in range(256)}
+    for members, stand_in in {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\t"}.items():
+        sieve = tiktoken.Encoding("sieve", pat_str=members, mergeable_ranks=ranks, special_tokens={})
+        kept = bytes(sieve.encode_ordinary(everything)).decode()
+        stand_ins[np.frombuffer(kept.encode("utf-32-le"), "<u4")] = ord(stand_in)
+    stand_ins[:128] = range(128)
+    return stand_ins
+
+
+def _piece_borders(chunks: Ragged, stand_ins: np.ndarray) -> np.ndarray:
     """Mark where each match of the split pattern starts. It has to be run only on chunks that are no plain word."""
+    codes = np.frombuffer(chunks.values.tobytes().decode().encode("utf-32-le"), "<u4")
+    offsets = np.append(np.flatnonzero(chunks.values >> 6 != 0b10), len(chunks.values))
+    bounds = offsets.searchsorted(chunks.bounds)
+    texts = Ragged(stand_ins[codes], bounds).as_binary()
+    mixed, borders = np.flatnonzero(~pc.match_substring_regex(texts, r"^ ?[A-Za-z]+$").to_numpy(False)), []
+    for start, text in zip(bounds[mixed].tolist(), texts.take(mixed).to_numpy(False)):
+        borders += accumulate(map(len, _ASCII_SPLIT.findall(text)), initial=start)
     is_border = np.zeros(len(chunks.values) + 1, bool)
-    is_border[chunks.bounds] = True
-    texts = chunks.as_binary().view(pa.large_string())
-    mixed = np.flatnonzero(~pc.match_substring_regex(texts, r"^ ?\pL+$").to_numpy(False))
-    split, borders = regex.compile(SPLIT_PATTERN).findall, []
-    for start, text in zip(chunks.bounds[mixed].tolist(), texts.take(mixed).to_numpy(False)):
-        borders += accumulate(map(len, map(str.encode, split(text))), initial=start)
-    is_border[borders] = True
+    is_border[offsets[borders]] = True
     return is_border

@@ -104,3 +104,25 @@ def test_digests_of_the_sample_documents(spark, data_dir, library):
 
     expected = sorted(map(described, sample_rows(data_dir, "documents")))
     assert tuples(queries.token_round_trip(spark, str(data_dir))) == expected
+
+
+def test_every_code_point_is_split_off_as_the_library_does_it():
+    # In this vocabulary a character merges with what precedes it exactly if the split leaves both in one piece.
+    merges = [first + bytes([byte]) for first in (b"a", b"1", b"!") for byte in range(256)]
+    tokenizer = bpe.Tokenizer(SINGLE_BYTES | {pair: rank for rank, pair in enumerate(merges, 256)})
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    library = library_encoding(tokenizer)
+    for first in "a1!":
+        text = first.join(["", *characters])
+        starts = np.flatnonzero(bpe._piece_borders(Ragged.of_bytes(pa.array([text])), tokenizer._stand_ins))
+        ids = np.concatenate([library.encode_to_numpy(text[at : at + 200]) for at in range(0, len(text), 200)])
+        merged_at = ((ids > 255) + 1).cumsum()[ids > 255] - 1
+        data = np.frombuffer(text.encode(), np.uint8)
+        beyond_ascii = np.flatnonzero(data >= 0xC0)
+        assert (np.isin(beyond_ascii, starts) != np.isin(beyond_ascii, merged_at)).all()
+
+
+def test_letters_of_recent_unicode_versions_and_texts_of_many_parts(tokenizer, library, monkeypatch):
+    monkeypatch.setattr("heedwise.llm.ragged.PARTS_AT_ONCE", 7)
+    texts = ["", *(f"{chr(code)}'s" for code in (0x558, 0x88F, 0x1C89, 0x33478)), prose(100, "parts"), ""]
+    assert tokenizer.encode_all(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
