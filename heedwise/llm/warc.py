@@ -24,16 +24,19 @@ from heedwise.workspace import spill
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 256 * 1024 * 1024
-MAX_RECORD_BYTES = 256 * 1024 * 1024
 READ_AHEAD_BYTES = 4 * 1024 * 1024
 COMPRESSION_LEVEL = 4
 
+# No value in Spark can be larger.
+MAX_RECORD_BYTES = (1 << 31) - 16
+
 QUARANTINED = "quarantined"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 ARCHIVES = "archive string, records long, bytes long"
 ENTRIES = (
-    "archive string, offset long, length long, record_type string, problem string, record_id string, "
+    "archive string, offset long, length long, record_type string, problem string, "
+    "within_member struct<offset: long, length: long>, record_id string, "
     "refers_to_record string, target_uri string, date string, page_id long, payload binary"
 )
 
@@ -51,7 +54,8 @@ def write_archives(
     revisit it. Only digests are grouped to find those, so a much-copied page costs one row per task.
 
     A null html is empty and a null url is ``about:blank``. Repeated rows give repeated records, a page without
-    an id is never revisited, other columns are ignored, and an empty table gives no archives.
+    an id is never revisited, other columns are ignored, and an empty table gives no archives. A page of any size
+    is written and read back, in a few times that much memory.
 
     The list of archives is also saved as ``_archives``. It is the one to trust: an executor that is lost
     while writing may leave a file that the list does not name.
@@ -107,8 +111,11 @@ def catalogue(entries: DataFrame) -> DataFrame:
 
 
 def quarantine_log(entries: DataFrame) -> DataFrame:
-    """The ranges of bytes that had to be passed over, each with the check that failed first."""
-    return entries.where(F.col("problem").isNotNull()).select("archive", "offset", "length", "problem")
+    """The ranges of bytes that had to be passed over, each with the check that failed first.
+
+    If the damage lies in the content of an intact member, ``within_member`` narrows the member's range down to it.
+    """
+    return entries.where(F.col("problem").isNotNull()).select("archive", "offset", "length", "within_member", "problem")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -197,6 +204,7 @@ def _columns(entry: Entry) -> tuple:
         entry.length,
         field("warc-type", QUARANTINED),
         entry.problem,
+        entry.within,
         *map(field, ("warc-record-id", "warc-refers-to", "warc-target-uri", "warc-date")),
         page_id if page_id is not None and -(1 << 63) <= page_id < 1 << 63 else None,
         payload,

@@ -4,17 +4,22 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
 CHUNK_BYTES = 1 << 16
-MAX_HEADER_BYTES = 1 << 20
+
+# A member with more content than this is unpacked a second time rather than held.
+KEPT_CONTENT_BYTES = 1 << 25
 
 _MEMBER = b"\x1f\x8b\x08"
 _START = re.compile(re.escape(_MEMBER) + rb"|WARC/\d\.\d\d?\r\n")
 _LONGEST_START = len(b"WARC/0.18\r\n")
-_HEAD = re.compile(rb"WARC/\d\.\d\d?\r\n((?:[!-9;-~]++:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)++)\r\n")
+_FIELDS = rb"WARC/\d\.\d\d?\r\n((?:[!-9;-~]++:[^\x00-\x08\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)*+)"
+_HEAD, _UNFINISHED_HEAD = re.compile(_FIELDS + rb"\r\n"), re.compile(_FIELDS + rb"[^\x00-\x08\r\n]*+\r?\Z")
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
@@ -23,17 +28,26 @@ Source = Callable[[int, int], bytes]
 
 
 class Entry(NamedTuple):
-    """A record with its fields in lower case, or a gap with its ``problem``. A compressed record spans its member."""
+    """A record with its fields in lower case, or a gap with its ``problem``.
+
+    Whatever was compressed spans its whole member, and has its own range in the member's content as ``within``.
+    A record from a damaged member spans nothing, as the gap that follows it has those bytes.
+    """
 
     offset: int
     length: int
     fields: Mapping[str, str] = {}
     block: bytes | None = None
     problem: str | None = None
+    within: tuple[int, int] | None = None
 
 
 class Damage(Exception):
-    """A check failed; the message says which."""
+    """A check failed; the message says which. Some records may have been ``rescued`` from before the damage."""
+
+    def __init__(self, problem: str, rescued: Iterable[Entry] = ()) -> None:
+        super().__init__(problem)
+        self.rescued = rescued
 
 
 def compressed_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
@@ -49,9 +63,17 @@ def salvage(read: Source, max_record_bytes: int) -> Iterator[Entry]:
 
     After a failed check the search goes on from the next byte, for the next gzip member or version line that
     passes all checks. Adjacent failures make one gap, named after the first. Every byte of the file lies in a
-    gap or in a record. Memory is bounded by ``max_record_bytes``; a larger record is a gap.
+    gap or in a record. Memory follows the largest record; one with a block over ``max_record_bytes`` is a gap.
     """
-    return _entries(read, partial(_member_or_record, max_record_bytes))
+    # Compression leaves some stretches as they are, so the search may come upon a rescued record again.
+    rescued = set()
+    for entry in _entries(read, partial(_member_or_record, max_record_bytes)):
+        if not entry.length:
+            rescued.add(entry.fields["warc-record-id"])
+        if entry.within or entry.fields.get("warc-record-id") not in rescued:
+            yield entry
+        else:
+            yield Entry(entry.offset, entry.length, problem="already rescued")
 
 
 def _entries(read: Source, parse: Callable) -> Iterator[Entry]:
@@ -60,6 +82,7 @@ def _entries(read: Source, parse: Callable) -> Iterator[Entry]:
         try:
             length, entries = parse(read, offset)
         except Damage as damage:
+            yield from damage.rescued
             if problem is None:
                 gap_start, problem = offset, str(damage)
             offset = _next_start(read, offset + 1)
@@ -82,31 +105,44 @@ def _next_start(read: Source, offset: int) -> int:
         offset += CHUNK_BYTES - _LONGEST_START
 
 
-def _member_or_record(max_record_bytes: int, read: Source, offset: int) -> tuple[int, Iterator[Entry]]:
-    """A member counts only once its checksum has passed. Its content is then salvaged like a plain file."""
+def _member_or_record(max_record_bytes: int, read: Source, offset: int) -> tuple[int, Iterable[Entry]]:
+    """A member's content is salvaged like a plain file, once it is known whether its checksum holds."""
     if read(len(_MEMBER), offset) != _MEMBER:
         return _record(max_record_bytes, read, offset)
-    kept, size, length = [], 0, 0
-    for length, chunk in _inflate(read, offset):
-        size += len(chunk)
-        kept = kept if size <= max_record_bytes else []
-        kept.append(chunk)
-    chunks = iter(kept) if size <= max_record_bytes else (chunk for _, chunk in _inflate(read, offset))
-    if not size:
-        raise Damage("empty member")
-    content = _forward_only(chunks, max_record_bytes + 2 * MAX_HEADER_BYTES)
-    inside = _entries(content, partial(_record, max_record_bytes))
-    return length, (entry._replace(offset=offset, length=length) for entry in inside)
+    kept, size, length, problem = [], 0, 0, None
+    try:
+        for length, chunk in _inflate(read, offset):
+            size += len(chunk)
+            kept += [chunk] * (size <= KEPT_CONTENT_BYTES)
+    except Damage as damage:
+        problem = str(damage)
+    content = _Content(iter(kept) if size <= KEPT_CONTENT_BYTES else _content_until_damage(read, offset), size)
+    inside = (
+        entry._replace(offset=offset, length=0 if problem else length, within=(entry.offset, entry.length))
+        for entry in _entries(content.read, partial(content.next_record, max_record_bytes))
+    )
+    if problem or not size:
+        raise Damage(problem or "empty member", filter(partial(_is_trustworthy, problem, size), inside))
+    return length, inside
+
+
+def _is_trustworthy(problem: str, content_bytes: int, entry: Entry) -> bool:
+    """A record of a damaged member counts if more follows it, and a digest vouches for it or the end is just cut."""
+    has_digest = _stated_digest(entry.fields)[0] in _DIGESTS
+    return not entry.problem and sum(entry.within) < content_bytes and (has_digest or problem == "truncated")
 
 
 def _inflate(read: Source, offset: int) -> Iterator[tuple[int, bytes]]:
     """The member's content in chunks, each with the number of compressed bytes used so far."""
     inflater, used = zlib.decompressobj(wbits=31), 0
     while not inflater.eof:
-        data = read(CHUNK_BYTES // 4, offset + used)
+        data, before = read(CHUNK_BYTES // 4, offset + used), inflater.copy()
         try:
             chunk = inflater.decompress(data, 16 * CHUNK_BYTES)
         except zlib.error as error:
+            # An error discards what the call had unpacked, so its bytes are given again one at a time.
+            with suppress(zlib.error):
+                yield from ((used, before.decompress(data[at : at + 1])) for at in range(len(data)))
             raise Damage("bad compression") from error
         if not data and not chunk:
             raise Damage("truncated")
@@ -114,26 +150,40 @@ def _inflate(read: Source, offset: int) -> Iterator[tuple[int, bytes]]:
         yield used, chunk
 
 
-def _forward_only(chunks: Iterator[bytes], history: int) -> Source:
-    """Random access to a stream, for a reader that never goes back more than ``history`` bytes."""
-    held, dropped = bytearray(), 0
+def _content_until_damage(read: Source, offset: int) -> Iterator[bytes]:
+    with suppress(Damage):
+        yield from (chunk for _, chunk in _inflate(read, offset))
 
-    def read(size: int, offset: int) -> bytes:
-        nonlocal dropped
-        while dropped + len(held) < offset + size and (chunk := next(chunks, None)) is not None:
-            held.extend(chunk)
-        stale = max(offset - history - dropped, 0)
-        del held[:stale]
-        dropped += stale
-        return bytes(held[offset - dropped : offset - dropped + size])
 
-    return read
+class _Content:
+    """Random access to a stream of known size, for a reader that never goes back before the record that it is at."""
+
+    def __init__(self, chunks: Iterator[bytes], size: int) -> None:
+        self._chunks, self._size, self._held, self._dropped = chunks, size, bytearray(), 0
+
+    def read(self, size: int, offset: int) -> bytes:
+        while offset < self._size and self._dropped + len(self._held) < min(offset + size, self._size):
+            self._held.extend(next(self._chunks))
+        return bytes(self._held[offset - self._dropped : offset - self._dropped + size])
+
+    def next_record(self, max_record_bytes: int, read: Source, offset: int) -> tuple[int, list[Entry]]:
+        del self._held[: offset - self._dropped]
+        self._dropped = offset
+        return _record(max_record_bytes, read, offset)
+
+
+def _head(read: Source, offset: int) -> re.Match:
+    """A header of any length. Reading goes on only while all that was read could be its beginning."""
+    size = 4096
+    while not (head := _HEAD.match(data := read(size, offset))):
+        if len(data) < size or not _UNFINISHED_HEAD.match(data):
+            raise Damage("bad header")
+        size *= 4
+    return head
 
 
 def _record(max_record_bytes: int, read: Source, offset: int) -> tuple[int, list[Entry]]:
-    head = _HEAD.match(read(4096, offset)) or _HEAD.match(read(MAX_HEADER_BYTES, offset))
-    if not head:
-        raise Damage("bad header")
+    head = _head(read, offset)
     lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace")).split("\r\n")[:-1]
     named = [(name.lower(), value.strip()) for name, _, value in (line.partition(":") for line in lines)]
     fields, names = dict(named), [name for name, _ in named]
@@ -143,19 +193,22 @@ def _record(max_record_bytes: int, read: Source, offset: int) -> tuple[int, list
     if size > max_record_bytes:
         raise Damage("too large")
 
-    rest = read(size + len(_BLANK_LINE), offset + head.end())
-    if rest[size:] != _BLANK_LINE:
-        raise Damage("truncated" if len(rest) < size + len(_BLANK_LINE) else "bad length")
-    if not _digest_holds(fields.get("warc-block-digest", ""), rest[:size]):
+    # The end is looked at first, so that a wrong length fetches nothing in between.
+    if (ending := read(len(_BLANK_LINE), offset + head.end() + size)) != _BLANK_LINE:
+        raise Damage("truncated" if len(ending) < len(_BLANK_LINE) else "bad length")
+    block, length = read(size, offset + head.end()), head.end() + size + len(_BLANK_LINE)
+    if not _digest_holds(*_stated_digest(fields), block):
         raise Damage("bad digest")
-    length = head.end() + len(rest)
-    return length, [Entry(offset, length, fields, rest[:size])]
+    return length, [Entry(offset, length, fields, block)]
+
+
+def _stated_digest(fields: Mapping[str, str]) -> tuple[str, str]:
+    return fields.get("warc-block-digest", "").lower().replace("-", "").partition(":")[::2]
 
 
-def _digest_holds(labelled: str, data: bytes) -> bool:
+def _digest_holds(algorithm: str, stated: str, data: bytes) -> bool:
     """Check a digest in hex or base 32. One that is absent or of an unknown kind cannot fail."""
-    algorithm, _, stated = labelled.lower().replace("-", "").partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, data).digest()
     return stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")

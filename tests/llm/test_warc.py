@@ -4,12 +4,13 @@ import base64
 import gzip
 import hashlib
 import random
+from http.client import parse_headers
 from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pytest
 
-from heedwise.llm import queries, warc
+from heedwise.llm import queries, warc, warc_format
 from heedwise.llm.warc_format import CHUNK_BYTES, compressed_record, salvage
 from tests.llm.support import prose, with_extra_columns
 from tests.support import assert_matches_sql, table, tuples
@@ -89,6 +90,39 @@ def test_files_of_other_writers():
     assert outcomes(compressed_as_a_whole, max_record_bytes=1000) == BLOCKS * 50
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_file_compressed_as_a_whole_keeps_the_records_before_its_damage(monkeypatch, level):
+    monkeypatch.setattr(warc_format, "KEPT_CONTENT_BYTES", 1000)
+    blocks = [prose(30, seed).encode() for seed in range(300)]
+    whole = gzip.compress(b"".join(map(plain, blocks)), level)
+    for damaged in (whole[:-20], whole[:-8] + bytes(8)):
+        entries = entries_of(damaged)
+        assert [entry.block for entry in entries if not entry.problem] in (blocks[:-1], blocks)
+        assert sum(entry.length for entry in entries) == len(damaged)
+
+
+def test_junk_inside_a_member_is_logged_with_its_own_range():
+    before = b"".join(map(plain, BLOCKS))
+    entries = entries_of(gzip.compress(before + b"junk" + before))
+    assert [entry.block for entry in entries] == [*BLOCKS, None, *BLOCKS]
+    assert entries[len(BLOCKS)].within == (len(before), 4)
+
+
+def test_another_parser_reads_the_archives_alike(spark, tmp_path):
+    pages = [(number, f"https://example.com/{number}", prose(40, number % 3)) for number in range(7)]
+    entries = warc.read_archives(warc.write_archives(table(spark, PAGES, pages), str(tmp_path)))
+    parsed = []
+    for path in tmp_path.glob("*.warc.gz"):
+        with gzip.open(path) as stream:
+            while stream.readline() == b"WARC/1.1\r\n":
+                fields = parse_headers(stream)
+                payload = stream.read(int(fields["Content-Length"])).partition(b"\r\n\r\n")[2]
+                assert stream.read(4) == b"\r\n\r\n"
+                parsed.append((fields["WARC-Target-URI"], fields["WARC-Type"], fields["WARC-Refers-To"], payload))
+    assert len(parsed) == len(pages)
+    assert tuples(entries, "target_uri", "record_type", "refers_to_record", "payload") == sorted(parsed)
+
+
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
     small, large, long = "é" * 49 + "x", "é" * 50, prose(200_000, "long") + "\r\n\r\nWARC/1.1\r\n"
     pages = [
@@ -100,7 +134,7 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
         (5, "", large, "response", None),
         (6, "", large, "revisit", 5),
         (6, "", large, "revisit", 5),
-        (7, "", long, "response", None),
+        (7, "https://example.com/" + "long/" * 300_000, long, "response", None),
     ]
     rows = with_extra_columns(table(spark, PAGES, [page[:3] for page in pages[::-1]]), "payload", "digest", "original")
     entries = warc.read_archives(warc.write_archives(rows, str(tmp_path), archive_bytes=1000))
