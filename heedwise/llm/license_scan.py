@@ -4,9 +4,14 @@ The words around legal cues form candidate blocks. Each block is compressed once
 every template as a raw zstandard dictionary; a template that it contains makes it much smaller. The
 templates are ranked by that reduction, and the winners are confirmed by a word-by-word comparison, which
 also lists exactly where the text departs from the template. Nothing is shuffled.
+
+Whole licenses are hundreds of times as long as notices, so each kind has blocks of its own size, and only a text with
+enough cues is searched for whole ones.
 """
 
 import re
+from array import array
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
 from itertools import chain
@@ -18,17 +23,18 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from heedwise.llm.batches import per_value, whole_text
-from heedwise.llm.license_templates import Template, standard_templates
+from heedwise.llm.license_templates import ANY_TAG, TAG, Template, standard_templates, whole_licenses
 
 CUES = "licen copyright reserved permission redistribut warrant liab unencumbered gpl commons cc0".split() + ["cc by"]
 MARGIN_WORDS = 40
+LONGEST_NOTICE_WORDS = 400
 
 # Long templates save the most bytes, but a short notice stands out only by the share of itself that it saves.
 WINNERS = 6
 WINNING_SHARE = 0.4
 
 # The faster strategies skip ahead where nothing matches, and so can miss a short notice.
-_SEARCH = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 6, "hash_log": 12, "chain_log": 12, "search_log": 3}
+_SEARCH = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 6, "search_log": 3}
 _WORD_BYTES = 8
 
 # Words that vary freely between copies of one wording, and words that are spelled in several ways.
@@ -43,6 +49,10 @@ _SPELLINGS = {
 }
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 
+# A tag names a license, or several that are joined by operators.
+_OPERAND = r"\(*+[A-Za-z0-9](?:[\w.:-]*[A-Za-z0-9])?\+?\)*+"
+_TAGGED = re.compile(rf"(?i:{TAG})[ \t]*+({_OPERAND}(?: (?:AND|OR|WITH) {_OPERAND})*+)", re.ASCII)
+
 FINDINGS = (
     "array<struct<license: string, start: long, end: long, saved_bytes: int, similarity: double, "
     "differences: array<struct<expected: string, found: string>>>>"
@@ -65,8 +75,9 @@ def scan(
 ) -> DataFrame:
     """Add the list of each whole text's findings, in text order.
 
-    A null or empty text has none. Of templates that fit equally well, the first listed wins. Every row stays,
-    and a column named like ``output`` is replaced.
+    A null or empty text has none. Of templates that fit equally well, the first listed wins. A very long text with a
+    cue needs about ten times its size in memory. Every row stays, if there are any, and a column named like
+    ``output`` is replaced.
     """
     return docs.withColumn(output, per_value((scanner or LicenseScanner()).find, FINDINGS, whole_text(text)))
 
@@ -74,36 +85,76 @@ def scan(
 class LicenseScanner:
     """A template is confirmed if ``min_similarity`` of the words agree and none of its numbers is replaced.
 
-    Case, punctuation, line breaks and comment marks are ignored. Every stretch of twice ``MARGIN_WORDS``
-    words in a template should contain one of the ``cues``, which are beginnings of words.
+    Case, punctuation, line breaks and comment marks are ignored. Every template must contain one of the ``cues``,
+    which are beginnings of words. An SPDX tag is read to its end, and its whole expression is given as the license.
     """
 
     def __init__(
         self, templates: Sequence[Template] | None = None, min_similarity: float = 0.9, cues: Sequence[str] = CUES
     ) -> None:
-        self.templates = list(templates or standard_templates())
-        self.min_similarity = min_similarity
-        self._wordings = [_words(template.text)[0] for template in self.templates]
-        self._sizes = _WORD_BYTES * np.array(list(map(len, self._wordings)))
-        self._longest = 2 * max(map(len, self._wordings))
+        self.templates = list(templates or [*standard_templates(), ANY_TAG, *whole_licenses()])
         self._cues = tuple(cues)
-        self._compressors: list[zstandard.ZstdCompressor] = []
+        self._cue = re.compile("|".join(re.escape(cue).replace(r"\ ", "[ -]") for cue in cues), re.IGNORECASE)
+        wordings = [_Wording(template.license, *self._read(template.text)[::2]) for template in self.templates]
+        notices = [wording for wording in wordings if len(wording.words) <= LONGEST_NOTICE_WORDS]
+        whole = [wording for wording in wordings if len(wording.words) > LONGEST_NOTICE_WORDS]
+        self._shelves = [_Shelf(alike, min_similarity) for alike in (notices, whole) if alike]
 
     def find(self, text: str) -> list[Finding]:
         lowered = text.lower().replace("-", " ")
         if not any(cue in lowered for cue in self._cues):
             return []
-        words, spans = _words(text)
-        findings = [found for start, end in self._blocks(text, spans) for found in self._findings(words, start, end)]
+        words, spans, cues = self._read(text)
+        findings = [found for shelf in self._shelves for found in shelf.find(words, cues)]
 
         # Blocks overlap, so a wording may be found twice, or once whole and once in part.
         chosen, taken = [], np.zeros(len(words), bool)
         for finding in sorted(findings, key=lambda finding: finding.start - finding.end):
             if not taken[finding.start : finding.end].any():
                 taken[finding.start : finding.end] = True
-                chosen.append(finding._replace(start=spans[finding.start][0], end=spans[finding.end - 1][1]))
+                placed = finding._replace(start=int(spans[finding.start, 0]), end=int(spans[finding.end - 1, 1]))
+                tag = _TAGGED.match(text, placed.start)
+                chosen.append(placed._replace(license=tag[1], end=tag.end()) if tag else placed)
         return sorted(chosen, key=lambda finding: finding.start)
 
+    def _read(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """A text's words, their spans, and the numbers of those that are cues."""
+        words, spans = _words(text)
+        return words, spans, np.searchsorted(spans[:, 1], [found.start() for found in self._cue.finditer(text)])
+
+
+class _Wording(NamedTuple):
+    license: str
+    words: list[str]
+    cues: np.ndarray
+
+    def reach(self) -> int:
+        """How far any of its words is from the nearest cue, at most."""
+        if not len(self.cues):
+            raise ValueError(f"A template of {self.license} contains none of the cues")
+        return max(self.cues[0], len(self.words) - self.cues[-1], np.diff(self.cues).max(initial=0) // 2)
+
+
+class _Shelf:
+    """Wordings of similar length, which are looked for in the same blocks."""
+
+    def __init__(self, wordings: Sequence[_Wording], min_similarity: float) -> None:
+        self.min_similarity = min_similarity
+        self._licenses, self._wordings, cues = zip(*wordings)
+        self._bags = list(map(Counter, self._wordings))
+        self._sizes = _WORD_BYTES * np.array(list(map(len, self._wordings)))
+        self._shortest = min_similarity * min(map(len, self._wordings))
+        self._longest = 2 * max(map(len, self._wordings))
+        self._margin = max(MARGIN_WORDS, *(wording.reach() * 5 // 4 for wording in wordings))
+        self._least_cues = min(map(len, cues)) // 2
+        self._compressors: list[zstandard.ZstdCompressor] = []
+
+    def find(self, words: list[str], cues: np.ndarray) -> Iterator[Finding]:
+        """The findings with their spans counted in words."""
+        if len(cues) >= self._least_cues:
+            for start, end in self._blocks(len(words), cues):
+                yield from self._findings(words, start, end)
+
     def reductions(self, block: Sequence[str]) -> np.ndarray:
         """The bytes that each template, as the dictionary, saves on these words."""
         if not self._compressors:
@@ -115,12 +166,11 @@ class LicenseScanner:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_compressors": []}
 
-    def _blocks(self, text: str, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    def _blocks(self, length: int, cues: np.ndarray) -> Iterator[tuple[int, int]]:
         """Ranges of words near cues. A long one is cut into overlapping blocks, one of which holds any wording."""
-        cue = re.compile("|".join(re.escape(cue).replace(r"\ ", "[ -]") for cue in self._cues), re.IGNORECASE)
-        near_cue = np.zeros(len(spans), bool)
-        for word in np.searchsorted([end for _, end in spans], [found.start() for found in cue.finditer(text)]):
-            near_cue[max(word - MARGIN_WORDS, 0) : word + MARGIN_WORDS + 1] = True
+        near_cue = np.zeros(length, bool)
+        for word in cues:
+            near_cue[max(word - self._margin, 0) : word + self._margin + 1] = True
         for start, end in np.flatnonzero(np.diff(near_cue, prepend=False, append=False)).reshape(-1, 2).tolist():
             for first in range(start, max(end - self._longest, start + 1), self._longest):
                 yield first, min(first + 2 * self._longest, end)
@@ -130,6 +180,8 @@ class LicenseScanner:
         ranges = [(start, end)]
         while ranges:
             start, end = ranges.pop()
+            if end - start < self._shortest:
+                continue
             block = words[start:end]
             saved = self.reductions(block)
             rank = np.argsort(-saved, kind="stable").argsort()
@@ -140,12 +192,12 @@ class LicenseScanner:
                 places = list(_repeats(block[best.start : best.end], words, start, end))
                 yield from (best._replace(start=first, end=last) for first, last in places)
                 borders = [start, *chain.from_iterable(places), end]
-                ranges += [(low, high) for low, high in zip(borders[::2], borders[1::2]) if low < high]
+                ranges += zip(borders[::2], borders[1::2])
 
     def _confirm(self, index: int, block: list[str], saved_bytes: int) -> Finding | None:
         """Compare a template with the block; the span of the result counts the block's words."""
-        expected, present = self._wordings[index], set(block)
-        if sum(word in present for word in expected) < self.min_similarity * len(expected):
+        expected = self._wordings[index]
+        if (self._bags[index] & Counter(block)).total() < self.min_similarity * len(expected):
             return None
         start, end = _densest_stretch(SequenceMatcher(None, expected, block, autojunk=False).get_matching_blocks()[:-1])
         found = block[start:end]
@@ -160,13 +212,17 @@ class LicenseScanner:
         renumbered = any(all(re.search(r"\d", side) for side in difference) for difference in differences)
         if similarity < self.min_similarity or renumbered:
             return None
-        return Finding(self.templates[index].license, start, end, saved_bytes, similarity, differences)
+        return Finding(self._licenses[index], start, end, saved_bytes, similarity, differences)
 
 
-def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
-    """The words that carry a wording, in one spelling, and where each stands."""
-    found = [(word, match.span()) for match in _WORD.finditer(text) if (word := match[0].lower()) not in _FILLERS]
-    return [_SPELLINGS.get(word, word).removesuffix(".0") for word, _ in found], [span for _, span in found]
+def _words(text: str) -> tuple[list[str], np.ndarray]:
+    """The words that carry a wording, in one spelling, and where each stands. Equal words share their memory."""
+    words, spans, known = [], array("q"), {}
+    for match in _WORD.finditer(text):
+        if (word := match[0].lower()) not in _FILLERS:
+            words.append(known.get(word) or known.setdefault(word, _SPELLINGS.get(word, word).removesuffix(".0")))
+            spans.extend(match.span())
+    return words, np.frombuffer(spans, np.int64).reshape(-1, 2)
 
 
 def _spelled(words: Sequence[str]) -> bytes:
@@ -177,7 +233,8 @@ def _spelled(words: Sequence[str]) -> bytes:
 def _compressor(wording: Sequence[str]) -> zstandard.ZstdCompressor:
     """zstandard does not index the last bytes of a dictionary, so zeros follow the wording."""
     dictionary = zstandard.ZstdCompressionDict(_spelled(wording) + bytes(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    mode = zstandard.ZstdCompressionParameters(**_SEARCH)
+    table_log = max(12, (2 * _WORD_BYTES * len(wording)).bit_length())
+    mode = zstandard.ZstdCompressionParameters(hash_log=table_log, chain_log=table_log, **_SEARCH)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=mode)
 
 

@@ -1,5 +1,7 @@
 """The wordings that the license scan knows: public license texts, their standard headers, and short notices."""
 
+import re
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -66,7 +68,7 @@ warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
 
 # The names and versions of the license families.
 _GNU_LICENSES = {
-    "GPL": ("GNU General Public License", ("2.0", "3.0")),
+    "GPL": ("GNU General Public License", ("1.0", "2.0", "3.0")),
     "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
     "AGPL": ("GNU Affero General Public License", ("3.0",)),
 }
@@ -79,14 +81,29 @@ _OTHER_NAMES = {
     "BSD-3-Clause": ("BSD 3-Clause License",),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
+    "LGPL-2.0": ("GNU Library General Public License 2.0",),
     "EPL-2.0": ("Eclipse Public License, Version 2.0",),
     "CC0-1.0": ("CC0 1.0",),
     "Unlicense": ("Unlicense",),
 }
 
+# What follows the terms of a license only advises on how to apply them, and is often left out.
+_APPENDIX = re.compile(r"^ *(?:END OF TERMS AND CONDITIONS|ADDENDUM: |EXHIBIT A -)", re.MULTILINE | re.IGNORECASE)
+
+TAG = "SPDX-License-Identifier:"
+
+# Finds the tags of licenses that have no template.
+ANY_TAG = Template("NOASSERTION", TAG)
+
+
+def whole_licenses() -> list[Template]:
+    """The terms of the long licenses, from their published texts in the folder ``licenses``."""
+    files = sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda file: file.name)
+    return [Template(file.name.removesuffix(".txt"), _APPENDIX.split(file.read_text("utf-8"))[0]) for file in files]
+
 
 def standard_templates() -> list[Template]:
-    """The full wordings, and for every license its SPDX tag and the notices "under <name>"."""
+    """The short licenses, the standard headers, and every license's SPDX tag and notices "under <name>"."""
     templates = [
         Template("MIT", _MIT),
         Template("ISC", _ISC),
@@ -95,6 +112,7 @@ def standard_templates() -> list[Template]:
         Template("Apache-2.0", _APACHE),
         Template("MPL-2.0", _MOZILLA),
         Template("Unlicense", _UNLICENSE),
+        Template("LGPL-2.0", _GNU.format(name="GNU Library General Public License", version="2.0")),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ]
     names = dict(_OTHER_NAMES)
@@ -108,6 +126,6 @@ def standard_templates() -> list[Template]:
             names[f"CC-{terms}-{version}"] = (f"CC {terms} {version}", f"Creative Commons {spelled_out} {version}")
 
     for identifier, spellings in names.items():
-        templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}"))
+        templates.append(Template(identifier, f"{TAG} {identifier}"))
         templates.extend(Template(identifier, f"under {spelling}") for spelling in spellings)
     return templates

@@ -1,11 +1,12 @@
 import random
 import textwrap
+from importlib import resources
 
 import pytest
 
-from heedwise.llm import queries
+from heedwise.llm import license_scan, queries
 from heedwise.llm.license_scan import LicenseScanner, scan
-from heedwise.llm.license_templates import Template, standard_templates
+from heedwise.llm.license_templates import Template, standard_templates, whole_licenses
 from tests.llm.support import keyed_documents, prose, sample_rows, with_extra_columns
 from tests.support import tuples
 
@@ -35,7 +36,7 @@ def test_every_template_is_told_from_all_others(scanner):
 def test_no_notice_is_crowded_out_by_stray_legal_words(scanner, seed):
     choose = random.Random(seed)
     vocabulary = [*prose(200, seed).split(), *"permission and this that with copyright software".split() * 5]
-    for template in scanner.templates:
+    for template in standard_templates():
         before, after = (" ".join(choose.choices(vocabulary, k=choose.randrange(200))) for _ in range(2))
         assert licenses_in(scanner, f"{before} {template.text} {after}") == [template.license], template
 
@@ -56,6 +57,30 @@ def test_changed_wording_is_reported_word_for_word(scanner):
     assert finding.differences == [("without restriction", "for peaceful ends"), ("sublicense", "")]
 
 
+def test_published_files_are_named_by_their_terms_and_a_changed_clause_is_listed(scanner):
+    for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.0", "LGPL-3.0"):
+        text = resources.files("heedwise.llm").joinpath(f"licenses/{name}.txt").read_text()
+        assert set(licenses_in(scanner, text)) == {name}
+    # A made-up variant, which is no real license.
+    changed = dict(whole_licenses())["Apache-2.0"].replace("irrevocable", "revocable", 1)
+    (finding,) = scanner.find(surrounded(changed))
+    assert (finding.license, finding.differences) == ("Apache-2.0", [("irrevocable", "revocable")])
+
+
+def test_tags_are_read_to_their_end(scanner):
+    tags = ["MIT-0", "MIT OR Apache-2.0", "Zlib", "(GPL-2.0+ WITH Linux-syscall-note) AND BSD-3-Clause", "GPL-3.0-only"]
+    assert licenses_in(scanner, "".join(f"/* SPDX-License-Identifier: {tag}. */\n" for tag in tags)) == tags
+
+
+def test_the_ranking_loses_nothing_that_confirming_every_template_finds(scanner, monkeypatch):
+    choose = random.Random(9)
+    passages = [[word for word in template.text.split() if choose.random() > 0.02] for template in standard_templates()]
+    texts = [surrounded(*map(" ".join, choose.sample(passages, 3))) for _ in range(40)]
+    ranked = [[finding[:3] for finding in scanner.find(text)] for text in texts]
+    monkeypatch.setattr(license_scan._Shelf, "reductions", lambda shelf, _: shelf._sizes)
+    assert [[finding[:3] for finding in scanner.find(text)] for text in texts] == ranked
+
+
 def test_a_long_run_of_licenses_is_found_in_order(scanner):
     names = ["BSD-3-Clause", "MIT", "BSD-2-Clause", "Apache-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "MIT"] * 2
     assert licenses_in(scanner, surrounded(*(FULL_TEXTS[name] for name in names))) == names
