@@ -32,11 +32,10 @@ class Training:
     """How a model is fitted. Lexicon and trees see up to ``sample_size`` distinct texts of each class.
 
     The ``tiers`` say by how much a term must raise the log odds of toxicity, at its lower confidence bound, to
-    be a weak, likely or strong sign. The best ``lexicon_size`` terms are kept.
+    be a weak, likely or strong sign. Every such term of the sample is kept.
     """
 
     sample_size: int = 20_000
-    lexicon_size: int = 50_000
     tiers: tuple[float, float, float] = (0.7, 1.4, 2.5)
     folds: int = 3
     boosting: Boosting = Boosting()
@@ -55,7 +54,8 @@ class ToxicityModel:
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "score") -> DataFrame:
     """Add the probability that each whole text is toxic. Nothing is shuffled.
 
-    A null text scores like an empty one. Every row stays, and a column named like ``output`` is replaced.
+    A null text scores like an empty one, and memory grows with a text's words. Every row stays, if there are any, and a
+    column named like ``output`` is replaced.
     """
     if not model.ensembles:
         return docs.withColumn(output, F.lit(model.prior))
@@ -115,9 +115,9 @@ def _lexicons(sample: DataFrame, drawn: Counter, training: Training) -> list[dic
     clean, toxic = F.col("clean"), F.col("toxic")
     variants = F.array(evidence(clean, toxic), evidence(clean - 1, toxic), evidence(clean, toxic - 1))
     graded = counts.select("term", variants.alias("variants")).where(F.array_max("variants") >= training.tiers[0])
-    best = graded.orderBy(F.array_max("variants").desc(), "term").limit(training.lexicon_size).collect()
+    signs = sorted(graded.collect())
     return [
-        {term: tier for term, values in best if (tier := sum(values[variant] >= least for least in training.tiers))}
+        {term: tier for term, values in signs if (tier := sum(values[variant] >= least for least in training.tiers))}
         for variant in range(3)
     ]
 

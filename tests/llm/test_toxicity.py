@@ -1,6 +1,7 @@
 """The insults here are made up for the tests."""
 
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -57,6 +58,31 @@ def test_disguised_insults_count(disguised):
     assert features_of(f"such a {disguised}.")["insult_count"] == 1
 
 
+def test_a_split_is_the_best_of_all_possible_ones():
+    draw = np.random.default_rng(3)
+    points = draw.integers(0, 20, (300, 4)).astype(float)
+    labels = (points @ [1, -2, 0, 1] + draw.normal(0, 9, 300) > 0).astype(int)
+    chance, stump = (labels.sum() + 1) / 302, Boosting(trees=1, depth=1)
+
+    def gain(split):
+        left = points[:, split[0]] <= split[1]
+        sides = (labels[left], labels[~left])
+        return sum((side - chance).sum() ** 2 / (len(side) * chance * (1 - chance) + stump.shrinkage) for side in sides)
+
+    (tree,) = stump.fit(points, labels).trees
+    assert (tree.features[0], tree.thresholds[0]) == max(np.ndindex(4, 19), key=gain)
+
+
+def test_calibration_equals_the_min_max_formula_of_isotonic_regression():
+    draw = np.random.default_rng(4)
+    scores, weights = np.arange(40), draw.uniform(1, 5, 40)
+    labels = draw.random(40) < scores / 40
+    spans = combinations(range(41), 2)
+    means = {(low, high): np.average(labels[low:high], weights=weights[low:high]) for low, high in spans}
+    expected = [max(min(means[low, high] for high in range(at + 1, 41)) for low in range(at + 1)) for at in scores]
+    assert Calibration.fit(scores, labels, weights).apply(scores) == pytest.approx(expected)
+
+
 def test_trees_learn_a_rule_that_no_single_feature_gives():
     points = np.random.default_rng(7).random((4000, 4))
     labels = ((points[:, 0] > 0.7) != (points[:, 2] > 0.4)).astype(int)
