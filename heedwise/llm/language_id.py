@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 FEATURES = 1 << 16
 SIZE_CLASSES = FEATURES.bit_length() + 1
+CHARACTERS_AT_ONCE = 1 << 19
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _LAST_LETTER_PLANE_ENDS = 0x40000
@@ -83,7 +84,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     A rejected text still names its nearest language; ties go to the first in sorted order. A null text or one
     without letters is ``und``, scores 0 and is rejected. A model that saw no examples calls every text ``und``
-    and rejects only those. Every row stays, and nothing is shuffled.
+    and rejects only those. A very long text needs about fifteen times its size in memory at most. Every row stays,
+    if there are any, and nothing is shuffled.
     """
     return with_fields(docs, model.classify, "lang_pred string, score double, rejected boolean", whole_text(text))
 
@@ -146,17 +148,29 @@ def _character_kinds() -> np.ndarray:
 
 
 def _ngrams(kinds: np.ndarray, text: str) -> Vector:
-    """The distinct hashed n-grams and their counts, over lower-case words with one space around each."""
-    codes = np.frombuffer(f" {unicodedata.normalize('NFC', text).lower()} ".encode("utf-32-le"), "<u4")
-    kind = kinds.take(codes, mode="clip")
-    if kind.max() < _LETTER:
+    """The distinct hashed n-grams and their counts, over lower-case words with one space around each.
+
+    A long text is counted in pieces, each of which begins with the last characters of the one before.
+    """
+    text = f" {unicodedata.normalize('NFC', text).lower()} "
+    before, counted, has_letter = np.empty(0, np.uint32), [], False
+    for start in range(0, len(text), CHARACTERS_AT_ONCE):
+        codes = np.append(before, np.frombuffer(text[start : start + CHARACTERS_AT_ONCE].encode("utf-32-le"), "<u4"))
+        kind = kinds.take(codes, mode="clip")
+        in_word, has_letter = kind != _OTHER, has_letter or kind.max() == _LETTER
+        codes = np.where(in_word, codes, np.uint32(ord(" ")))[np.append(True, in_word[1:] | in_word[:-1])]
+        hashes = [codes * _MULTIPLIER]
+        for extra in range(1, LONGEST_NGRAM):
+            hashes.append((hashes[-1][:-1] + codes[extra:]) * _MULTIPLIER)
+        new = np.concatenate([ngrams[max(len(before) - extra, 0) :] for extra, ngrams in enumerate(hashes)])
+        counted.append(np.unique(new // ((1 << 32) // FEATURES), return_counts=True))
+        before = codes[1 - LONGEST_NGRAM :]
+    if not has_letter:
         return np.empty(0, np.uint32), np.empty(0, np.int64)
-    in_word = kind != _OTHER
-    codes = np.where(in_word, codes, np.uint32(ord(" ")))[np.append(True, in_word[1:] | in_word[:-1])]
-    hashes = [codes * _MULTIPLIER]
-    for extra in range(1, LONGEST_NGRAM):
-        hashes.append((hashes[-1][:-1] + codes[extra:]) * _MULTIPLIER)
-    return np.unique(np.concatenate(hashes) // ((1 << 32) // FEATURES), return_counts=True)
+    if len(counted) == 1:
+        return counted[0]
+    totals = sum(np.bincount(features, counts, FEATURES) for features, counts in counted)
+    return np.flatnonzero(totals), totals[totals > 0].astype(np.int64)
 
 
 def _vector(kinds: np.ndarray, idf: np.ndarray, text: str) -> Vector:

@@ -1,4 +1,8 @@
+import math
+import re
 import zlib
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -41,6 +45,25 @@ def test_each_script_of_a_language_gets_centroids_of_its_own(model):
         assert (language, rejected) == (expected, False) and cosine > 0.7
 
 
+@pytest.mark.parametrize("characters_at_once", [1, 7, 10_000])
+def test_scores_equal_plain_tf_idf_cosines_however_a_text_is_cut(model, monkeypatch, characters_at_once):
+    def features(text):
+        spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        ngrams = (spaced[at : at + size] for size in (1, 2, 3) for at in range(len(spaced) - size + 1))
+        return Counter(reduce(lambda h, c: (h + ord(c)) * 0x9E3779B1 % 2**32, ngram, 0) >> 16 for ngram in ngrams)
+
+    monkeypatch.setattr(language_id, "CHARACTERS_AT_ONCE", characters_at_once)
+    texts_with = Counter(feature for _, text in EXAMPLES for feature in features(text))
+    for text in (prose(30, "plain"), f"12 {prose(9, 1, 'closed').title()}...   {prose(9, 2, 'cyrillic')}!", "a"):
+        weights = {
+            feature: (1 + math.log(count)) * (1 + math.log((1 + len(EXAMPLES)) / (1 + texts_with[feature])))
+            for feature, count in features(text).items()
+        }
+        products = sum(weight * model.centroids[feature].astype(float) for feature, weight in weights.items())
+        expected = model.languages[np.argmax(products)], max(products) / math.hypot(*weights.values())
+        assert model.classify(text)[:2] == pytest.approx(expected, abs=1e-5)
+
+
 def test_distant_texts_are_rejected_but_short_ones_are_not(model):
     for distant in (prose(150, 1, "greek"), "xqj vvxq jjq " * 40):
         language, _, rejected = model.classify(distant)
