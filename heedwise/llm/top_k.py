@@ -1,11 +1,14 @@
 """Exact top-k inner products without random access (Fagin, Lotem and Naor, "Optimal Aggregation Algorithms
 for Middleware", 2003).
 
-Candidates and queries are cut into blocks of bounded size, and each pair of blocks is searched by itself.
-A block of candidates is one sorted list per dimension, read from both ends inwards, since a query's weights
-may have either sign. Whatever has not been read yet lies between the two cursors, which bounds every score
-from below and above. A query stops reading once no outsider's upper bound reaches the lower bound of its
-k-th candidate. Only those k scores are then resolved, and the blocks' winners are merged.
+Candidates are cut into blocks by falling norm. All queries search the first block, which gives each a floor: the
+score that it already has k times. No inner product exceeds the product of the norms, so a query then visits only the
+blocks that could reach its floor. If all norms are alike, that is every block.
+
+A task takes its block part by part, raising the floors as it goes. A part is one sorted list per dimension, read from
+both ends inwards, since a query's weights may have either sign. Whatever has not been read yet lies between the two
+cursors, which bounds every score from below and above. A query stops reading once no outsider's upper bound reaches
+its floor and the lower bound of its k-th candidate. Only those few scores are then resolved.
 """
 
 import math
@@ -14,18 +17,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heedwise.operators.groups import top_rows
-from heedwise.session import shuffle_partitions
+from heedwise.operators.joins import as_lookup
+from heedwise.session import task_count
 from heedwise.workspace import spill
 
-CANDIDATES_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 16384
+CANDIDATES_PER_BLOCK = 65_536
+QUERIES_PER_BLOCK = 131_072
+CANDIDATES_AT_ONCE = 4096
 QUERIES_AT_ONCE = 128
 
 _LONG = np.iinfo(np.int64)
+_NO_FLOOR = _LONG.min
+
+# Norms are rounded up by this factor, which is far more than floating point can lose.
+_SLACK = 1 + 1e-9
 _WINNERS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -33,7 +42,8 @@ def quantized(rows: DataFrame, scale: int, vec_id: str = "vec_id", vector: str =
     """The ``vec_id`` and, as ``vector``, the integers ``floor(scale * x)`` of every usable row.
 
     A row is unusable if its id or vector is null, or if a component is null or not finite. An integer beyond
-    64 bits counts as the nearest that fits. Of rows that share an id, the greatest vector counts.
+    64 bits counts as the nearest that fits. Of rows that share an id, the greatest vector counts. Other
+    columns are ignored, whatever their names.
     """
     given = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("x"))
     usable = given.where(F.col("vec_id").isNotNull() & F.forall("x", lambda x: F.abs(x) < math.inf))
@@ -55,30 +65,72 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    rows = max(1, math.ceil(queries.count() / queries_per_block))
-    columns = max(1, math.ceil(candidates.count() / candidates_per_block))
+    rows = _block_count(queries, QUERIES_AT_ONCE, queries_per_block)
+    columns = _block_count(candidates, CANDIDATES_AT_ONCE, candidates_per_block)
+    blocks = _in_blocks(with_norms(candidates), -F.col("norm"), "column", columns)
+
+    def best(winners: DataFrame) -> DataFrame:
+        ranked = top_rows(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    asked, first = with_norms(queries), {"row": F.pmod(F.hash("vec_id"), F.lit(rows)), "column": F.lit(0)}
+    first_block = blocks.where("column = 0").withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))))
+    leading = spill(best(_search(asked.withColumns(first | {"floor": F.lit(_NO_FLOOR)}), first_block, k, rows)))
+    if columns == 1:
+        return leading
+
+    floors = leading.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    floored = asked.join(floors, "vec_id", "left").withColumn("floor", F.ifnull("floor", F.lit(_NO_FLOOR)))
+    tiles = worthwhile_tiles(floored, blocks.where("column > 0"), rows)
+    return best(leading.drop("rank").unionByName(_search(*tiles, k, rows * columns)))
+
+
+def with_norms(vectors: DataFrame) -> DataFrame:
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return vectors.select("vec_id", "vector", (F.sqrt(squares) * _SLACK).alias("norm"))
+
+
+def worthwhile_tiles(queries: DataFrame, blocks: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the candidates, each once for every tile (``row``, ``column``) in which they have to meet.
+
+    Queries are put into rows by the norm that a candidate needs to reach their ``floor``. A row then meets the first
+    so many columns, and a column the first so many rows, which one sort of the blocks' bounds tells.
+    """
+    needed = F.when(F.col("floor") > 0, F.col("floor") / F.col("norm")).otherwise(0.0)
+    queries = _in_blocks(queries.withColumn("needed", needed), F.col("needed"), "row", rows)
+    bounds = blocks.groupBy("column").agg(F.max("norm").alias("bound"))
+    bounds = bounds.unionByName(queries.groupBy("row").agg(F.min("needed").alias("bound")), allowMissingColumns=True)
+    reach = {
+        "last_row": F.max("row").over(Window.orderBy("bound")),
+        "last_column": F.max("column").over(Window.orderBy(F.desc("bound"))),
+    }
+    reaches = spill(bounds.withColumns(reach))
+
+    def repeated(vectors: DataFrame, own: str, other: str, first: int) -> DataFrame:
+        reaching = vectors.join(as_lookup(reaches.select(own, F.col(f"last_{other}").alias(other))), own)
+        return reaching.withColumn(other, F.explode(F.sequence(F.lit(first), other)))
+
+    return repeated(queries, "row", "column", 1), repeated(blocks, "column", "row", 0)
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+def _block_count(vectors: DataFrame, worthwhile: int, most: int) -> int:
+    """Enough blocks to hold at ``most`` so many vectors each, and to use all cores while that is ``worthwhile``."""
+    count, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(count / most), min(count // worthwhile, cores))
 
-    def tiles(vectors: DataFrame, row: Column, column: Column) -> GroupedData:
-        tasks = min(rows * columns, shuffle_partitions(vectors.sparkSession))
-        placed = vectors.select("vec_id", "vector", row.alias("row"), column.alias("column"))
-        return placed.toDF(*placed.columns).repartition(tasks, "row", "column").groupBy("row", "column")
 
-    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_tile(queries, candidates, k), _WINNERS)
+def _in_blocks(vectors: DataFrame, order: Column, name: str, blocks: int) -> DataFrame:
+    return spill(vectors.repartitionByRange(blocks, order, "vec_id").withColumn(name, F.spark_partition_id()))
 
-    winners = (
-        tiles(queries, own(rows), every(columns))
-        .cogroup(tiles(candidates, every(rows), own(columns)))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    best = top_rows(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+
+def _search(queries: DataFrame, candidates: DataFrame, k: int, tiles: int) -> DataFrame:
+    def search(asked: pa.Table, searched: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_search_tile(asked, searched, k), _WINNERS)
+
+    tasks = task_count(queries.sparkSession, tiles)
+    left, right = (side.toDF(*side.columns).repartition(tasks, "row", "column") for side in (queries, candidates))
+    tiled = left.groupBy("row", "column").cogroup(right.groupBy("row", "column"))
+    return tiled.applyInArrow(search, "query_id long, vec_id long, score long")
 
 
 class SortedLists:
@@ -109,37 +161,53 @@ class SortedLists:
             yield np.hstack([np.where(is_seen, seen, cursor) for cursor in (self._values[low - 1], self._values[high])])
 
 
-def settle(lists: SortedLists, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each query's ``k`` best candidates, and the step at which it could stop reading."""
-    gains, losses = np.maximum(queries, 0), np.minimum(queries, 0)
+def settle(
+    lists: SortedLists, queries: np.ndarray, k: int, floors: np.ndarray | float = -math.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each query's ``k`` best candidates, and the step at which it could stop reading.
+
+    Where fewer can reach the query's floor, the remaining positions are -1.
+    """
+    gains, losses, floors = np.maximum(queries, 0), np.minimum(queries, 0), np.broadcast_to(floors, len(queries))
     pessimist, optimist = np.hstack([gains, losses]), np.hstack([losses, gains])
-    winners, stops = np.empty((len(queries), k), np.intp), np.empty(len(queries), np.intp)
+    winners, stops = np.full((len(queries), k), -1), np.empty(len(queries), np.intp)
     reading, alive, step = np.arange(len(queries)), np.arange(len(lists.ranges(0))), 0
     while len(reading):
         # Scaled scores minus the position never tie, and prefer the earlier candidate.
         ranges = lists.ranges(step)[alive].T * len(alive)
         lower, upper = (weights[reading] @ ranges - np.arange(len(alive)) for weights in (pessimist, optimist))
         contends = upper >= np.partition(lower, -k, axis=1)[:, [-k]]
-        done = np.count_nonzero(contends, axis=1) == k
-        winners[reading[done]], stops[reading[done]] = alive[np.nonzero(contends[done])[1]].reshape(-1, k), step
+        contends &= upper > (floors[reading, None] - 1) * len(alive)
+        done = np.count_nonzero(contends, axis=1) <= k
+        settled, contender = np.nonzero(contends[done])
+        winners[reading[done][settled], np.arange(len(settled)) - settled.searchsorted(settled)] = alive[contender]
+        stops[reading[done]] = step
         reading, alive, step = reading[~done], alive[contends[~done].any(axis=0)], step + 1
     return winners, stops
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
-    if not len(queries) or not len(candidates):
+    if not len(queries):
         return
-    candidates = candidates.sort_by("vec_id")
-    query_ids, candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    weights, vectors = _matrices(queries["vector"], candidates["vector"])
-    lists = SortedLists(vectors)
-    for start in range(0, len(weights), QUERIES_AT_ONCE):
-        some = slice(start, start + QUERIES_AT_ONCE)
-        # One winner more than asked for leaves room for the query's own row.
-        winners, _ = settle(lists, weights[some], min(k + 1, len(vectors)))
-        scores = (vectors[winners] * weights[some, None]).sum(axis=2).clip(_LONG.min, _LONG.max).astype(np.int64)
-        asked, found = np.broadcast_arrays(query_ids[some, None], candidate_ids[winners])
-        yield pa.record_batch([column[asked != found] for column in (asked, found, scores)], _WINNERS)
+    query_ids, norms = queries["vec_id"].to_numpy(), queries["norm"].to_numpy()
+    leading = queries["floor"].to_numpy()[:, None].repeat(k, axis=1)
+    candidates = candidates.sort_by([("norm", "descending")])
+    for first in range(0, len(candidates), CANDIDATES_AT_ONCE):
+        part = candidates.slice(first, CANDIDATES_AT_ONCE).sort_by("vec_id")
+        hopeful = np.flatnonzero(norms * pc.max(part["norm"]).as_py() >= leading[:, 0])
+        if not len(hopeful):
+            return
+        weights, vectors = _matrices(queries["vector"], part["vector"])
+        lists, part_ids = SortedLists(vectors), part["vec_id"].to_numpy()
+        for some in np.array_split(hopeful, math.ceil(len(hopeful) / QUERIES_AT_ONCE)):
+            floors = np.where(leading[some, 0] == _NO_FLOOR, -math.inf, leading[some, 0].astype(weights.dtype))
+            # One winner more than asked for leaves room for the query's own row.
+            winners, _ = settle(lists, weights[some], min(k + 1, len(vectors)), floors)
+            scores = (vectors[winners] * weights[some, None]).sum(axis=2).clip(_LONG.min, _LONG.max).astype(np.int64)
+            asked, found = np.broadcast_arrays(query_ids[some, None], part_ids[winners])
+            counts = (winners >= 0) & (asked != found)
+            leading[some] = np.sort(np.hstack([leading[some], np.where(counts, scores, _NO_FLOOR)]))[:, -k:]
+            yield pa.record_batch([column[counts] for column in (asked, found, scores)], _WINNERS)
 
 
 def _matrices(queries: pa.ChunkedArray, candidates: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

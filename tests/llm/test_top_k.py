@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from heedwise.llm import queries
+from heedwise.llm import top_k as search
 from heedwise.llm.top_k import SortedLists, quantized, settle, top_k
 from tests.llm.support import with_extra_columns
 from tests.support import assert_matches_sql, table, tuples
@@ -28,6 +29,23 @@ def test_blocks_give_the_same_winners_as_scoring_everything(spark, largest):
     assert tuples(found) == list(best_by_scoring_all(vectors, range(-20, 280, 10), 5))
 
 
+def test_blocks_of_short_vectors_are_skipped(spark, monkeypatch):
+    draw, plan, visited = np.random.default_rng(7), search.worthwhile_tiles, []
+    vectors = dict(enumerate((draw.normal(size=(600, 4)) * draw.lognormal(4, 1.5, (600, 1))).astype(int).tolist()))
+
+    def counting(*arguments):
+        asked, searched = plan(*arguments)
+        visited.append(searched.select("row", "column").distinct().count())
+        return asked, searched
+
+    monkeypatch.setattr(search, "worthwhile_tiles", counting)
+    monkeypatch.setattr(search, "CANDIDATES_AT_ONCE", 7)
+    rows = quantized(embeddings(spark, vectors.items()), 1)
+    found = top_k(rows.where("vec_id % 10 = 0"), rows, 5, candidates_per_block=20, queries_per_block=15)
+    assert tuples(found) == list(best_by_scoring_all(vectors, range(0, 600, 10), 5))
+    assert 0 < visited[0] < 4 * 30 / 5
+
+
 def test_reading_stops_once_no_outsider_can_qualify():
     vectors = np.random.default_rng(6).integers(-100, 100, (4000, 8)).astype(float)
     vectors[[7, 70, 700], :2] = 1000
@@ -35,6 +53,8 @@ def test_reading_stops_once_no_outsider_can_qualify():
     winners, steps = settle(SortedLists(vectors), weights, 3)
     assert winners[0].tolist() == [7, 70, 700]
     assert steps[0] == 0 < steps[1]
+    winners, steps = settle(SortedLists(vectors), weights, 3, floors=np.array([0, 600]))
+    assert (winners[1].tolist(), steps[1]) == ([-1, -1, -1], 0)
 
 
 def test_odd_rows(spark):
