@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def pack(
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     groups = max(1, math.ceil(texts.count() / packing.documents_per_group))
     identity = ("doc_id", "start", "doc_tokens", "ids_crc32")
-    pieces = over_batches(texts, partial(_cut, tokenizer, packing), PIECES)
+    # A worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    pieces = over_batches(texts, partial(_cut, shared, packing), PIECES)
     decreasing = (
         pieces.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(groups)))
         .repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), F.col("group").cast("int"))
@@ -134,9 +137,9 @@ class OpenWindows:
             value, node = max(value, tree[node ^ 1]), node // 2
 
 
-def _cut(tokenizer: LibraryTokenizer, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _cut(tokenizer: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for docs in batches:
-        encoded = tokenizer.encode_all(docs["text"])
+        encoded = tokenizer.value.encode_all(docs["text"])
         ids, doc_tokens = np.insert(encoded.values, encoded.bounds[1:], packing.end_of_document), encoded.lengths + 1
         counts = -(-doc_tokens // packing.window)
         owner = np.arange(len(docs)).repeat(counts)

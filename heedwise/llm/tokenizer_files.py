@@ -15,7 +15,7 @@ from heedwise.llm.ragged import Ragged
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 WORDS_PER_CALL = 500
 
@@ -23,8 +23,8 @@ WORDS_PER_CALL = 500
 class LibraryTokenizer:
     """Gives the ids of the library's ``encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    Under the usual byte-level splitting no token spans two words. Texts are then cut into words, and each
-    task remembers their ids, which is several times faster. Any other tokenizer is given whole texts.
+    Under the usual byte-level splitting no token spans two words. Texts are then cut into words, whose ids are
+    remembered, which is several times faster. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,7 +35,7 @@ class LibraryTokenizer:
 
     @classmethod
     def from_file(cls, path: str | Path | None = None) -> "LibraryTokenizer":
-        """The default file lies in the folder ``$TOKENIZER_DIR``. Tasks carry its content with them."""
+        """The default file lies in the folder ``$TOKENIZER_DIR``. Executors need not have it."""
         return cls(vocabulary_path(path, DEFAULT_TOKENIZER_FILE).read_text(encoding="utf-8"))
 
     def encode_all(self, texts: pa.Array) -> Ragged:
@@ -76,7 +76,9 @@ class LibraryTokenizer:
 
     def _encode_words(self, distinct: Ragged) -> Ragged:
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+            # The words that were met first are the common ones.
+            for _ in range(len(self._known) - REMEMBERED_WORDS * 3 // 4):
+                self._known.popitem()
         words = distinct.as_binary().to_numpy(False).tolist()
         packed = list(map(self._known.get, words))
         new = [place for place, ids in enumerate(packed) if ids is None]

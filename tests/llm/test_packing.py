@@ -100,7 +100,8 @@ def test_odd_rows_are_packed_whole_and_alike_in_any_partitioning(spark, own, ids
 def test_sequences_are_padded_except_at_a_power_of_two(spark, own, ids_of):
     texts = [" a" * (tokens - 1) for tokens in (32, 33, 40, 10)]
     found = sequences(pack(documents(spark, texts), own, SMALL), SMALL)
-    assert tuples(found, "doc_ids", "lengths", "padding") == [((0,), (32,), 0), ((1,), (33,), 17), ((2, 3), (40, 10), 0)]
+    expected = [((0,), (32,), 0), ((1,), (33,), 17), ((2, 3), (40, 10), 0)]
+    assert tuples(found, "doc_ids", "lengths", "padding") == expected
     for doc_ids, token_ids, padding in tuples(found, "doc_ids", "token_ids", "padding"):
         assert list(token_ids) == [token for doc in doc_ids for token in (*ids_of(texts[doc]), 1)] + [7] * padding
 
