@@ -3,7 +3,7 @@
 Three columnar steps do the work, and no word ever becomes a Spark row or a Python string:
 
 1. Each task lower-cases and splits its texts, dictionary-encodes the terms and counts them with Arrow's hash
-   aggregation. It sends the counts on as columns, one row for each source and shard of the vocabulary.
+   aggregation. It sends the counts on as columns, one row for each shard of the vocabulary.
 2. A shard's partial counts are merged, and the terms that too few documents have are dropped.
 3. The kept terms are sharded again, each shard with the totals of its language's sources. A shard turns its
    counts into shares and adds its part to every divergence.
@@ -35,7 +35,11 @@ SEPARATORS = r"\x00-\x40\x5B-\x60\x7B-\x7F"
 
 MIN_SHARDS = 32
 
-_PARTIAL_COUNTS = "lang string, shard int, source string, terms binary, occurrences array<long>, documents array<long>"
+_KEYS = ("lang", "source", "term")
+_PARTIAL_COUNTS = (
+    "shard int, langs array<string>, sources array<string>, run_lengths array<int>, "
+    "terms binary, occurrences array<long>, documents array<long>"
+)
 _KEPT_COUNTS = "lang string, source string, term string, occurrences long, is_first boolean"
 _PARTS = "lang string, source string, part string, item string, value long"
 
@@ -53,7 +57,7 @@ class Audit:
     smoothing: int = 5
     scale: int = 1_000_000_000
     terms_per_source: int = 50
-    counts_per_task: int = 2_000_000
+    counts_per_task: int = 1_000_000
     shares_per_shard: int = 500_000
 
     def __post_init__(self) -> None:
@@ -97,7 +101,7 @@ def term_counts(texts: DataFrame, audit: Audit = Audit()) -> DataFrame:
     """
     shards = max(shuffle_partitions(texts.sparkSession), MIN_SHARDS)
     partial_counts = over_batches(texts, partial(_count_partition, audit, shards), _PARTIAL_COUNTS)
-    return over_groups(partial_counts, ["lang", "shard"], partial(_merge_shard, audit), _KEPT_COUNTS)
+    return over_groups(partial_counts, ["shard"], partial(_merge_shard, audit), _KEPT_COUNTS)
 
 
 def _sharded(kept: DataFrame, texts: DataFrame, audit: Audit) -> DataFrame:
@@ -111,11 +115,12 @@ def _sharded(kept: DataFrame, texts: DataFrame, audit: Audit) -> DataFrame:
             F.count_if("is_first").alias("firsts"),
         )
     )
-    shards = F.greatest(F.ceil(F.sum("firsts") * F.count("*") / audit.shares_per_shard), F.lit(1))
+    # Every shard returns all pairs of sources, so one with fewer terms than sources would not be worth a task.
+    terms, sources = F.sum("firsts"), F.count("*")
+    worthwhile = F.least(F.ceil(terms / sources), F.lit(shuffle_partitions(kept.sparkSession)))
+    shards = F.greatest(F.ceil(terms * sources / audit.shares_per_shard), worthwhile, F.lit(1))
     languages = spill(
-        totals.groupBy("lang").agg(
-            F.sum("firsts").alias("vocabulary"), F.sum("counts").alias("size"), shards.alias("shards")
-        )
+        totals.groupBy("lang").agg(terms.alias("vocabulary"), F.sum("counts").alias("size"), shards.alias("shards"))
     )
     rows = kept.drop("is_first").unionByName(totals.select("lang", "source", "occurrences"), allowMissingColumns=True)
     own, every = F.array(F.pmod(F.xxhash64("term"), "shards")), F.sequence(F.lit(0), F.col("shards") - 1)
@@ -128,9 +133,7 @@ def _count_batch(docs: pa.RecordBatch) -> pa.Table:
     """The ``occurrences`` and ``documents`` of each language, source and term."""
     split = pc.split_pattern_regex(pc.ascii_lower(docs["text"]).cast(pa.binary()), f"[{SEPARATORS}]+")
     terms, document = split.flatten().dictionary_encode(), pc.list_parent_indices(split)
-    langs, sources = (docs[name].dictionary_encode().indices.to_numpy() for name in ("lang", "source"))
-    group = pa.array(langs.astype(np.int64) << 32 | sources).dictionary_encode().indices
-
+    group = pa.array(_numbered(docs, "lang", "source"))
     words = pa.table({"document": document.cast(pa.int32()), "term": terms.indices})
     per_document = words.group_by(["document", "term"], use_threads=False).aggregate([([], "count_all")])
     counted = (
@@ -144,9 +147,15 @@ def _count_batch(docs: pa.RecordBatch) -> pa.Table:
     return pa.table(columns).filter(pc.not_equal(columns["term"], b""))
 
 
-def _summed(tables: list[pa.Table], *keys: str) -> pa.Table:
+def _numbered(rows: pa.Table | pa.RecordBatch, first: str, second: str) -> np.ndarray:
+    """Number the combinations of two columns in the order in which they first appear."""
+    high, low = (pc.index_in(rows[name], pc.unique(rows[name])).to_numpy() for name in (first, second))
+    return pa.array(high.astype(np.int64) << 32 | low).dictionary_encode().indices.to_numpy()
+
+
+def _summed(tables: list[pa.Table]) -> pa.Table:
     sums = [("occurrences", "sum"), ("documents", "sum")]
-    summed = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate(sums)
+    summed = pa.concat_tables(tables).group_by(_KEYS, use_threads=False).aggregate(sums)
     return summed.rename_columns([name.removesuffix("_sum") for name in summed.column_names])
 
 
@@ -155,43 +164,44 @@ def _count_partition(audit: Audit, shards: int, batches: Iterator[pa.RecordBatch
     for docs in batches:
         held.append(_count_batch(docs))
         if sum(map(len, held)) >= audit.counts_per_task:
-            yield _by_shard(_summed(held, "lang", "source", "term"), shards)
+            yield _by_shard(_summed(held), shards)
             held = []
     if held:
-        yield _by_shard(_summed(held, "lang", "source", "term"), shards)
+        yield _by_shard(_summed(held), shards)
 
 
 def _by_shard(counts: pa.Table, shards: int) -> list[pa.Array]:
-    """Fold counts into the columns of ``_PARTIAL_COUNTS``. No term holds a space, so spaces can join them."""
-    columns = {name: counts[name].combine_chunks() for name in counts.column_names}
-    shard = (word_hashes(Ragged.of_bytes(columns["term"])) % shards).astype(np.int32)
-    keys = np.stack([shard, *(columns[name].dictionary_encode().indices.to_numpy() for name in ("lang", "source"))])
-    order = np.lexsort(keys)
-    starts = np.flatnonzero(np.diff(keys[:, order], prepend=-1).any(axis=0))
-    first, bounds = order[starts], np.append(starts, len(order)).astype(np.int32)
-    terms, *numbers = (
-        pa.ListArray.from_arrays(bounds, columns[name].take(order)) for name in ("term", "occurrences", "documents")
-    )
-    return [
-        columns["lang"].take(first), shard[first], columns["source"].take(first), pc.binary_join(terms, b" "), *numbers
-    ]
+    """Fold counts into one row for each shard, in runs of one language and source. Spaces can join the terms."""
+    shard = word_hashes(Ragged.of_bytes(counts["term"].combine_chunks())) % shards
+    runs = shard.astype(np.int64) << 32 | _numbered(counts, "lang", "source")
+    order = runs.argsort()
+    ordered, (_, run_starts, run_lengths) = counts.take(order), np.unique(runs[order], True, return_counts=True)
+    present, first_runs = np.unique(shard[order[run_starts]], return_index=True)
+
+    def folded(values: pa.ChunkedArray, starts: np.ndarray) -> pa.Array:
+        return pa.LargeListArray.from_arrays(np.append(starts, len(values)), values.combine_chunks())
+
+    per_run = ordered.select(["lang", "source"]).take(run_starts).append_column("length", pa.array(run_lengths))
+    terms, *numbers = (folded(ordered[name], run_starts[first_runs]) for name in ("term", "occurrences", "documents"))
+    return [present, *(folded(column, first_runs) for column in per_run.columns), pc.binary_join(terms, b" "), *numbers]
 
 
-def _merge_shard(audit: Audit, key: tuple[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _merge_shard(audit: Audit, _: tuple[int], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Counts are summed whenever as many have arrived as are held, so memory follows the distinct ones."""
     held = []
     for rows in batches:
-        columns = {"source": rows["source"].take(pc.list_parent_indices(rows["documents"]))}
+        run_lengths = rows["run_lengths"].flatten().to_numpy()
+        run = np.arange(len(run_lengths)).repeat(run_lengths)
+        columns = {name: rows[f"{name}s"].flatten().take(run) for name in ("lang", "source")}
         columns["term"] = pc.split_pattern(rows["terms"], " ").flatten()
         held.append(pa.table(columns | {name: rows[name].flatten() for name in ("occurrences", "documents")}))
         if sum(map(len, held[1:])) >= max(len(held[0]), audit.counts_per_task):
-            held = [_summed(held, "source", "term")]
-    merged = _summed(held, "source", "term")
-    term = merged["term"].combine_chunks().dictionary_encode().indices.to_numpy()
+            held = [_summed(held)]
+    merged = _summed(held)
+    term = _numbered(merged, "lang", "term")
     is_kept = (np.bincount(term, merged["documents"].to_numpy()) >= audit.min_documents)[term]
     is_first = np.diff(np.maximum.accumulate(term), prepend=-1) > 0
-    kept = merged.filter(is_kept)
-    yield [pa.repeat(key[0], len(kept)), kept["source"], kept["term"], kept["occurrences"], is_first[is_kept]]
+    yield [*merged.select([*_KEYS, "occurrences"]).filter(is_kept).columns, is_first[is_kept]]
 
 
 def _compare(audit: Audit, key: tuple[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

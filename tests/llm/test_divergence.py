@@ -38,7 +38,8 @@ def plain_audit(rows, audit):
         ]
         terms = [(overall[term] - own[term], term) for term in own if counted[term] and own[term] > overall[term]]
         for part, items in (("pair", sorted(pairs)), ("term", sorted(terms)[: audit.terms_per_source])):
-            yield from ((lang, source, part, item.decode(), -value, rank) for rank, (value, item) in enumerate(items, 1))
+            for rank, (value, item) in enumerate(items, 1):
+                yield lang, source, part, item.decode(), -value, rank
 
 
 @pytest.mark.parametrize("audit", [SMALL, replace(SMALL, counts_per_task=5, shares_per_shard=7)])
