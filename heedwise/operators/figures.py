@@ -153,7 +153,7 @@ def _topic(*keys: str) -> Column:
 
 
 def _percent_fact(rate: Column) -> Column:
-    percentage = rate.cast(f"decimal({_DECIMALS + 4}, {_DECIMALS + 2})") * 100
+    percentage = rate.try_cast(f"decimal({_DECIMALS + 4}, {_DECIMALS + 2})") * 100
     return F.struct(F.lit(True).alias("is_percent"), percentage.cast(_NUMBER).alias("value"))
 
 

@@ -46,3 +46,9 @@ def clean(spark: SparkSession, data_dir: Path) -> DataFrame:
 @pytest.fixture
 def output(spark: SparkSession, tmp_path: Path) -> Output:
     return Output(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def not_installed(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Keep the working folder off the workers' path, as on executors that do not have the package."""
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONSAFEPATH", "1")

@@ -114,6 +114,7 @@ def test_a_quote_that_is_never_closed_swallows_nothing(spark, tmp_path, caplog):
         read(spark, tmp_path, Dialect(on_bad_lines="error"))
 
 
+@pytest.mark.usefixtures("not_installed")
 def test_an_export_to_text_keeps_the_origin_of_its_rows(spark, tmp_path):
     (tmp_path / "a.txt").write_text("row_no|guid|source_file|generated_date\n10|kept|NA|2025-01-06\n")
     (tmp_path / "b.txt").write_text("guid\nnew\n")

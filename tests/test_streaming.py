@@ -82,6 +82,7 @@ def test_streams_read_typed_and_further_columns(spark, arrivals, output):
     assert tuples(monthly, "country", "month", "accept_count") == [("GB", "2025-02", 1)]
 
 
+@pytest.mark.usefixtures("not_installed")
 def test_a_lake_whose_types_drift_streams_to_the_batch_result(spark, arrivals, output):
     # In the session's zone, this clock time is skipped by daylight saving.
     moment, export = datetime(2025, 3, 9, 2, 30, 0, 123_456), arrivals / "generated_date=2025-03-10"
