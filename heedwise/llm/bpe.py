@@ -17,7 +17,6 @@ import re
 import string
 import sys
 from collections.abc import Mapping, Sequence
-from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -49,6 +48,9 @@ _IS_OTHER_ASCII = (_BYTES < 128) & ~_IS_LETTER
 # In UTF-8, all white space above U+0020 starts with one of these four bytes.
 _STARTS_NO_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
+# Filled on first use. A function under `functools.cache` could not travel with a task.
+_STAND_INS: list[np.ndarray] = []
+
 
 def encode(docs: DataFrame, tokenizer: "Tokenizer", text: str = "text", output: str = "token_ids") -> DataFrame:
     """Add each whole text's token ids, without special tokens. Nothing is shuffled.
@@ -240,13 +242,14 @@ def certain_borders(texts: Ragged) -> np.ndarray:
     return is_border
 
 
-@cache
 def _ascii_stand_ins() -> np.ndarray:
     """For every code point, an ASCII character that the split pattern treats alike.
 
     Each library for regular expressions knows the letters of another Unicode version. Rank files are meant for
     tiktoken, so it is asked for its classes, through a vocabulary of single bytes that keeps just what matches.
     """
+    if _STAND_INS:
+        return _STAND_INS[0]
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     stand_ins, ranks = np.full(sys.maxunicode + 1, ord("!"), np.uint8), {bytes([byte]): byte for byte in range(256)}
     for members, stand_in in {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\t"}.items():
@@ -254,6 +257,7 @@ def _ascii_stand_ins() -> np.ndarray:
         kept = bytes(sieve.encode_ordinary(everything)).decode()
         stand_ins[np.frombuffer(kept.encode("utf-32-le"), "<u4")] = ord(stand_in)
     stand_ins[:128] = range(128)
+    _STAND_INS.append(stand_ins)
     return stand_ins
 
 

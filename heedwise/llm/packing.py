@@ -65,9 +65,8 @@ def pack(
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     groups = max(1, math.ceil(texts.count() / packing.documents_per_group))
     identity = ("doc_id", "start", "doc_tokens", "ids_crc32")
-    # A worker keeps a broadcast value from task to task, and with it the words that it has already encoded.
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    pieces = over_batches(texts, partial(_cut, shared, packing), PIECES)
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    pieces = over_batches(texts, partial(_cut, tokenizer, per_worker, packing), PIECES)
     decreasing = (
         pieces.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(groups)))
         .repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), F.col("group").cast("int"))
@@ -137,9 +136,13 @@ class OpenWindows:
             value, node = max(value, tree[node ^ 1]), node // 2
 
 
-def _cut(tokenizer: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _cut(
+    tokenizer: LibraryTokenizer, per_worker: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
+    # A worker keeps a broadcast value from task to task, and so its first tokenizer with all the words that it knows.
+    tokenizer = per_worker.value.setdefault("tokenizer", tokenizer)
     for docs in batches:
-        encoded = tokenizer.value.encode_all(docs["text"])
+        encoded = tokenizer.encode_all(docs["text"])
         ids, doc_tokens = np.insert(encoded.values, encoded.bounds[1:], packing.end_of_document), encoded.lengths + 1
         counts = -(-doc_tokens // packing.window)
         owner = np.arange(len(docs)).repeat(counts)

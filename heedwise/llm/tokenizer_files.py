@@ -3,7 +3,6 @@
 import json
 import os
 import re
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +31,9 @@ class LibraryTokenizer:
         parts = json.loads(definition)
         self._splits_at_words = _splits_at_words(parts)
         self._added = [token["content"].encode() for token in parts["added_tokens"]]
+        self._library: tokenizers.Tokenizer | None = None
+        self._token_bytes = np.empty(0, int)
+        self._known: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | Path | None = None) -> "LibraryTokenizer":
@@ -40,6 +42,8 @@ class LibraryTokenizer:
 
     def encode_all(self, texts: pa.Array) -> Ragged:
         """The ids of each of the texts, none of which may be null."""
+        if self._library is None:
+            self._load()
         if not self._splits_at_words:
             encoded = (self._library.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
             return Ragged.of_lists(pa.array(encoded, pa.large_list(pa.int32())))
@@ -52,27 +56,18 @@ class LibraryTokenizer:
         return data.map_parts(is_border, self._encode_words)
 
     def __getstate__(self) -> dict:
-        return {name: self.__dict__[name] for name in ("_definition", "_splits_at_words", "_added")}
+        return self.__dict__ | {"_library": None, "_known": {}}
 
-    @cached_property
-    def _library(self) -> tokenizers.Tokenizer:
+    def _load(self) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        library = tokenizers.Tokenizer.from_str(self._definition)
-        library.no_truncation()
-        library.no_padding()
-        return library
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """A byte-level vocabulary spells each byte as one character, except in added tokens."""
+        self._library = tokenizers.Tokenizer.from_str(self._definition)
+        self._library.no_truncation()
+        self._library.no_padding()
+        # A byte-level vocabulary spells each byte as one character, except in added tokens.
         sizes = {number: len(token) for token, number in self._library.get_vocab().items()}
         sizes |= {self._library.token_to_id(token.decode()): len(token) for token in self._added}
-        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-
-    @cached_property
-    def _known(self) -> dict[bytes, bytes]:
-        return {}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def _encode_words(self, distinct: Ragged) -> Ragged:
         if len(self._known) > REMEMBERED_WORDS:
