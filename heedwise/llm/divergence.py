@@ -34,6 +34,7 @@ from heedwise.workspace import spill
 SEPARATORS = r"\x00-\x40\x5B-\x60\x7B-\x7F"
 
 MIN_SHARDS = 32
+SHARD_REDUCTION = 10
 
 _KEYS = ("lang", "source", "term")
 _PARTIAL_COUNTS = (
@@ -115,9 +116,10 @@ def _sharded(kept: DataFrame, texts: DataFrame, audit: Audit) -> DataFrame:
             F.count_if("is_first").alias("firsts"),
         )
     )
-    # Every shard returns all pairs of sources, so one with fewer terms than sources would not be worth a task.
+    # A shard returns each source's pairs and leading terms, so it is worth a task only if it has far more terms.
     terms, sources = F.sum("firsts"), F.count("*")
-    worthwhile = F.least(F.ceil(terms / sources), F.lit(shuffle_partitions(kept.sparkSession)))
+    least_terms = SHARD_REDUCTION * (sources + audit.terms_per_source)
+    worthwhile = F.least(F.ceil(terms / least_terms), F.lit(shuffle_partitions(kept.sparkSession)))
     shards = F.greatest(F.ceil(terms * sources / audit.shares_per_shard), worthwhile, F.lit(1))
     languages = spill(
         totals.groupBy("lang").agg(terms.alias("vocabulary"), F.sum("counts").alias("size"), shards.alias("shards"))
