@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heedwise.operators.groups import top_rows
+from heedwise.operators.groups import top_rows, with_row_number
 from heedwise.operators.joins import as_lookup
 from heedwise.session import task_count
 from heedwise.workspace import spill
@@ -65,9 +65,9 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    rows = _block_count(queries, QUERIES_AT_ONCE, queries_per_block)
-    columns = _block_count(candidates, CANDIDATES_AT_ONCE, candidates_per_block)
-    blocks = _in_blocks(with_norms(candidates), -F.col("norm"), "column", columns)
+    rows, _ = _even_blocks(queries, QUERIES_AT_ONCE, queries_per_block)
+    columns, column_size = _even_blocks(candidates, CANDIDATES_AT_ONCE, candidates_per_block)
+    blocks = _in_blocks(with_norms(candidates), -F.col("norm"), "column", column_size)
 
     def best(winners: DataFrame) -> DataFrame:
         ranked = top_rows(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
@@ -81,7 +81,7 @@ def top_k(
 
     floors = leading.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
     floored = asked.join(floors, "vec_id", "left").withColumn("floor", F.ifnull("floor", F.lit(_NO_FLOOR)))
-    tiles = worthwhile_tiles(floored, blocks.where("column > 0"), rows)
+    tiles = worthwhile_tiles(floored, blocks.where("column > 0"), queries_per_block)
     return best(leading.drop("rank").unionByName(_search(*tiles, k, rows * columns)))
 
 
@@ -90,14 +90,14 @@ def with_norms(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "vector", (F.sqrt(squares) * _SLACK).alias("norm"))
 
 
-def worthwhile_tiles(queries: DataFrame, blocks: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+def worthwhile_tiles(queries: DataFrame, blocks: DataFrame, row_size: int) -> tuple[DataFrame, DataFrame]:
     """The queries and the candidates, each once for every tile (``row``, ``column``) in which they have to meet.
 
     Queries are put into rows by the norm that a candidate needs to reach their ``floor``. A row then meets the first
     so many columns, and a column the first so many rows, which one sort of the blocks' bounds tells.
     """
     needed = F.when(F.col("floor") > 0, F.col("floor") / F.col("norm")).otherwise(0.0)
-    queries = _in_blocks(queries.withColumn("needed", needed), F.col("needed"), "row", rows)
+    queries = _in_blocks(queries.withColumn("needed", needed), F.col("needed"), "row", row_size)
     bounds = blocks.groupBy("column").agg(F.max("norm").alias("bound"))
     bounds = bounds.unionByName(queries.groupBy("row").agg(F.min("needed").alias("bound")), allowMissingColumns=True)
     reach = {
@@ -113,14 +113,15 @@ def worthwhile_tiles(queries: DataFrame, blocks: DataFrame, rows: int) -> tuple[
     return repeated(queries, "row", "column", 1), repeated(blocks, "column", "row", 0)
 
 
-def _block_count(vectors: DataFrame, worthwhile: int, most: int) -> int:
-    """Enough blocks to hold at ``most`` so many vectors each, and to use all cores while that is ``worthwhile``."""
-    count, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(count / most), min(count // worthwhile, cores))
+def _even_blocks(vectors: DataFrame, worthwhile: int, most: int) -> tuple[int, int]:
+    """The number and size of blocks that hold at ``most`` so many, and use all cores while that is ``worthwhile``."""
+    count, cores = max(vectors.count(), 1), vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(count / most), min(count // worthwhile, cores))
+    return blocks, math.ceil(count / blocks)
 
 
-def _in_blocks(vectors: DataFrame, order: Column, name: str, blocks: int) -> DataFrame:
-    return spill(vectors.repartitionByRange(blocks, order, "vec_id").withColumn(name, F.spark_partition_id()))
+def _in_blocks(vectors: DataFrame, order: Column, name: str, size: int) -> DataFrame:
+    return with_row_number(vectors, name, [order, "vec_id"]).withColumn(name, F.expr(f"int((`{name}` - 1) DIV {size})"))
 
 
 def _search(queries: DataFrame, candidates: DataFrame, k: int, tiles: int) -> DataFrame:
