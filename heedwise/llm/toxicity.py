@@ -54,8 +54,8 @@ class ToxicityModel:
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "score") -> DataFrame:
     """Add the probability that each whole text is toxic. Nothing is shuffled.
 
-    A null text scores like an empty one, and memory grows with a text's words. Every row stays, if there are any, and a
-    column named like ``output`` is replaced.
+    A null text scores like an empty one. A very long text is read in pieces, which takes about twice its size in
+    memory beside the text. Every row stays, if there are any, and a column named like ``output`` is replaced.
     """
     if not model.ensembles:
         return docs.withColumn(output, F.lit(model.prior))

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -29,6 +29,7 @@ FEATURE_NAMES = (
 WEAK, LIKELY, STRONG = 1, 2, 3
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 ADDRESS_REACH = 5
+CHARACTERS_AT_ONCE = 1 << 18
 
 # Common insults, known before any labels are seen, and second-person words, in English, German, French and Spanish.
 INSULTS = frozenset(
@@ -43,6 +44,7 @@ SECOND_PERSON = frozenset(
 
 # Letters spelled out with dots or dashes, or a word that may have symbols inside.
 _WORD = re.compile(r"\w(?:(?:[.-]\w){3,}\b|\w*+(?:[*@$!]++\w++)*+)")
+_OUTSIDE_WORDS = re.compile(r"[^\w.*@$!-]|\Z")
 _DISGUISED = re.compile(r"[^\W\d_][\d*@$!.-]+[^\W\d_]|^[013457][^\W\d_]{3}")
 _UNDISGUISE = str.maketrans("013457@$!", "oieastasi", ".-")
 
@@ -53,7 +55,7 @@ _PUNCTUATION = np.array([code for code in range(ord("!"), ord("~") + 1) if not c
 
 def terms_of(text: str) -> set[str]:
     """The distinct lexicon terms that a text contains."""
-    return {term for word in set(_WORD.findall(text)) for term in _terms(_plain(word))}
+    return {term for piece in _pieces(text) for word in set(_WORD.findall(piece)) for term in _terms(_plain(word))}
 
 
 class Featurizer:
@@ -67,27 +69,26 @@ class Featurizer:
         return type(self), (self.lexicon,)
 
     def __call__(self, text: str) -> list[float]:
-        words = _WORD.findall(text)
-        marks = np.frombuffer(bytes(map(self._marks.__getitem__, words)), np.uint8)
+        marks, signs, byte_counts = self._read(text)
         tiers, insults = marks & _TIER_BITS, marks & _INSULT
-        characters = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=128) / max(len(text), 1)
+        characters = byte_counts / max(len(text), 1)
 
         def density(chosen: np.ndarray) -> float:
-            return np.count_nonzero(chosen) / max(len(words), 1)
+            return np.count_nonzero(chosen) / max(len(marks), 1)
 
-        def variety(chosen: np.ndarray) -> int:
-            return len({words[place] for place in np.flatnonzero(chosen)})
+        def variety(least: int) -> int:
+            return sum(tier >= least for tier in signs.values())
 
         distances = _distances(np.flatnonzero(tiers >= LIKELY), np.flatnonzero(marks & _PRONOUN))
         return [
-            math.log1p(len(words)),
+            math.log1p(len(marks)),
             density(insults),
             np.count_nonzero(insults),
             density(tiers >= WEAK),
             density(tiers >= LIKELY),
-            variety(tiers >= LIKELY),
+            variety(LIKELY),
             density(tiers >= STRONG),
-            variety(tiers >= STRONG),
+            variety(STRONG),
             density(marks & _PRONOUN),
             1 / (1 + distances.min(initial=np.inf)),
             np.count_nonzero(distances <= ADDRESS_REACH) / max(len(distances), 1),
@@ -98,6 +99,18 @@ class Featurizer:
             characters[_PUNCTUATION].sum(),
         ]
 
+    def _read(self, text: str) -> tuple[np.ndarray, dict[str, int], np.ndarray]:
+        """Every word's mark, the tiers of the distinct words that are likely signs or more, and each byte's count."""
+        marks, signs, byte_counts = bytearray(), {}, np.zeros(256, np.int64)
+        for piece in _pieces(text):
+            words = _WORD.findall(piece)
+            own = bytes(map(self._marks.__getitem__, words))
+            likely = np.flatnonzero((np.frombuffer(own, np.uint8) & _TIER_BITS) >= LIKELY)
+            marks += own
+            signs |= {words[place]: own[place] & _TIER_BITS for place in likely.tolist()}
+            byte_counts += np.bincount(np.frombuffer(piece.encode(), np.uint8), minlength=256)
+        return np.frombuffer(marks, np.uint8), signs, byte_counts
+
     def _mark(self, word: str) -> int:
         plain = _plain(word)
         tier = max(filter(None, map(self.lexicon.get, _terms(plain))), default=0)
@@ -109,6 +122,14 @@ class Featurizer:
         )
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """Cut a long text where no word can go on, so that only the words of one piece are held at a time."""
+    end = 0
+    while (start := end) < len(text):
+        end = _OUTSIDE_WORDS.search(text, start + CHARACTERS_AT_ONCE).start()
+        yield text[start:end]
+
+
 def _is_disguised(word: str) -> bool:
     return not word.isalpha() and bool(_DISGUISED.search(word))
 

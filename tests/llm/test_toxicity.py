@@ -1,14 +1,15 @@
 """The insults here are made up for the tests."""
 
+import tracemalloc
 import zlib
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from heedwise.llm import queries, toxicity
+from heedwise.llm import queries, toxicity, toxicity_features
 from heedwise.llm.boosting import Boosting, Calibration
-from heedwise.llm.toxicity_features import FEATURE_NAMES, LIKELY, Featurizer
+from heedwise.llm.toxicity_features import FEATURE_NAMES, LIKELY, Featurizer, terms_of
 from tests.llm.support import DOCUMENTS, documents, keyed_documents, prose, sample_rows, with_extra_columns
 from tests.support import table, tuples, write_parquet
 
@@ -58,6 +59,27 @@ def test_disguised_insults_count(disguised):
     assert features_of(f"such a {disguised}.")["insult_count"] == 1
 
 
+@pytest.mark.parametrize("characters_at_once", [1, 3, 17])
+def test_features_do_not_depend_on_how_a_text_is_cut(monkeypatch, characters_at_once):
+    text = f"YOU i.d.i.o.t, m0r*n!!! {prose(30, 1)}\ndu dolt… crétin-dolt;tu f-o-o-l. Dolt stup!d"
+    featurizer = Featurizer({"dolt": LIKELY})
+    whole = featurizer(text), terms_of(text)
+    monkeypatch.setattr(toxicity_features, "CHARACTERS_AT_ONCE", characters_at_once)
+    assert (featurizer(text), terms_of(text)) == whole
+
+
+def test_a_long_text_needs_a_small_multiple_of_its_size(monkeypatch):
+    monkeypatch.setattr(toxicity_features, "CHARACTERS_AT_ONCE", 4096)
+    text = f"{prose(500, 1)} you idiot " * 200
+    tracemalloc.start()
+    try:
+        features = dict(zip(FEATURE_NAMES, Featurizer({})(text)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert features["insult_count"] == 200 and peak < 2 * len(text)
+
+
 def test_a_split_is_the_best_of_all_possible_ones():
     draw = np.random.default_rng(3)
     points = draw.integers(0, 20, (300, 4)).astype(float)
