@@ -1,6 +1,6 @@
 """Plain rule-based texts, for installations without a language model.
 
-They state only what the numbers say, and pass the same checks as a model's replies.
+They state only figures that their request holds, and pass the same checks as a model's replies.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from heedwise.functions.fields import says_nothing
 from heedwise.functions.numbers import percent_figure
 from heedwise.functions.text import fill, shorten
 from heedwise.operators.callouts import PAGE
+from heedwise.operators.figures import FIGURE
 from heedwise.operators.summaries import EARLY_SIGNALS, MAX_REVIEW_BULLETS, NEXT_STEP, OVERVIEW, REVIEW, WORKING
 
 STRONG_EXAMPLES = 3
@@ -26,16 +27,7 @@ LEADS = {
 
 def narrative() -> Column:
     """Two sentences on a market's briefing record."""
-    return fill(
-        "Reps in {market_name} accepted {accepted} percent of {total_suggestions} suggestions, dismissed "
-        "{dismissed} percent and left {ignored} percent untouched. "
-        "Use cases flagged for review: {weak}; performing strongly: {good}.",
-        accepted=percent_figure(F.col("acceptance_rate")),
-        dismissed=percent_figure(F.col("dismissal_rate")),
-        ignored=percent_figure(F.col("no_action_rate")),
-        weak=F.size("flagged"),
-        good=F.size("strong"),
-    )
+    return fill("{outcomes} Use cases analyzed: {total_ucs}.", outcomes=_outcomes())
 
 
 def email_body(rules: UsecaseRules = UsecaseRules()) -> Column:
@@ -53,7 +45,13 @@ def email_body(rules: UsecaseRules = UsecaseRules()) -> Column:
         for label, bullets in sections.items()
     )
     closing = F.lit(f"{NEXT_STEP}\n- Go through these results with the market's team and agree on changes.")
-    return F.concat_ws("\n\n", F.concat(F.lit(f"{OVERVIEW}\n"), narrative()), *bulleted, closing)
+    overview = fill(
+        "{outcomes} Use cases flagged for review: {weak}; performing strongly: {good}.",
+        outcomes=_outcomes(),
+        weak=_how_many("flagged"),
+        good=_how_many("strong"),
+    )
+    return F.concat_ws("\n\n", F.concat(F.lit(f"{OVERVIEW}\n"), overview), *bulleted, closing)
 
 
 def panel(rules: UsecaseRules = UsecaseRules()) -> Column:
@@ -72,21 +70,36 @@ def panel(rules: UsecaseRules = UsecaseRules()) -> Column:
 def reasons(called_out: DataFrame, answered: DataFrame) -> DataFrame:
     """For each page, a JSON array as its ``draft``: what reps most often answer on each callout's own use case.
 
-    ``answered`` has the ``dismissals`` by market, medicine, use case and reason.
+    ``answered`` has the ``dismissals`` by market, medicine, use case and reason. Figures in an answer are left out of
+    the quotation, as a reader could not tell them from measured ones.
     """
     usecase = ["market", "medicine", "usecase"]
     per_reason = answered.where(~says_nothing(F.col("reason"))).groupBy(*usecase, "reason")
     per_usecase = per_reason.agg(F.sum("dismissals").alias("times")).groupBy(*usecase)
-    leading = per_usecase.agg(
-        F.expr("min_by(reason, (-times, reason)) AS reason"), F.max("times").alias("times"), F.sum("times").alias("of")
-    )
-    quoted = fill("Most often dismissed as: {text} ({times} of {of})", text=shorten(F.col("reason"), QUOTED_WIDTH))
+    leading = per_usecase.agg(F.expr("min_by(reason, (-times, reason)) AS reason"))
+    quotation = shorten(F.regexp_replace("reason", FIGURE, "…"), QUOTED_WIDTH)
+    quoted = fill("Most often dismissed as: {text}", text=quotation)
     lead = F.create_map(*(F.lit(text) for entry in LEADS.items() for text in entry))[F.col("metric")]
     in_order = F.sort_array(F.collect_list(F.struct("position", F.ifnull(quoted, lead).alias("text"))))["text"]
     shown = called_out.where("shown").join(leading, usecase, "left")
     return shown.groupBy(*PAGE).agg(F.to_json(in_order).alias("draft"))
 
 
+def _outcomes() -> Column:
+    return fill(
+        "Reps in {market_name} accepted {accepted} percent of {total_suggestions} suggestions, dismissed "
+        "{dismissed} percent and left {ignored} percent untouched.",
+        accepted=percent_figure(F.col("acceptance_rate")),
+        dismissed=percent_figure(F.col("dismissal_rate")),
+        ignored=percent_figure(F.col("no_action_rate")),
+    )
+
+
+def _how_many(items: str) -> Column:
+    """A briefing counts a list only if it has entries."""
+    return F.when(F.size(items) > 0, F.size(items).cast("string")).otherwise("none")
+
+
 def _examples(rules: UsecaseRules) -> tuple[Column, Column, Column]:
     """The best strong use cases, the largest flagged ones, and all that are too small to judge."""
     largest_first = F.array_sort(

@@ -93,7 +93,7 @@ def generate(
 ) -> DataFrame:
     """Answer the :func:`text_requests`, and write each one's last reply with its ``status`` and ``broken_rules``.
 
-    A model's reply also fails if it has ``invented_figures``, which its request does not hold even after rounding.
+    A reply also fails if it has ``invented_figures``, which its request does not hold even after rounding.
     Every attempt's replies are stored before they are checked, so a lost executor repeats only its own
     calls, and the next attempt asks only for what failed.
     """
@@ -107,7 +107,7 @@ def generate(
         else:
             answered = pending.withColumn("reply_text", F.col("draft"))
         replies = spill(answered.select(*_ASKED, "reply_text"))
-        judged = checkpoint(_judge(replies, by_usecase, config.usecases, may_invent=bool(client)))
+        judged = checkpoint(_judge(replies, by_usecase, config.usecases))
         judged = judged.withColumn("attempts", F.lit(attempt))
         pending = judged.where("status != 'ok'")
         if attempt == last_attempt or pending.isEmpty():
@@ -161,18 +161,14 @@ def _ask(client: Client) -> Column:
     return replies.asNondeterministic()("reply_kind", "request")
 
 
-def _judge(replies: DataFrame, by_usecase: DataFrame, rules: UsecaseRules, may_invent: bool) -> DataFrame:
-    """Add a ``status`` by the checks of each reply's kind, its ``broken_rules`` and its ``invented_figures``.
-
-    A draft cannot invent any, although it quotes dismissal counts that no request holds.
-    """
+def _judge(replies: DataFrame, by_usecase: DataFrame, rules: UsecaseRules) -> DataFrame:
+    """Add a ``status`` by the checks of each reply's kind, its ``broken_rules`` and its ``invented_figures``."""
     text, screened = F.col("reply_text"), reply_status(F.col("reply_text"))
     numbered = replies.withColumn("reply_id", F.xxhash64(*_ASKED))
     audited = content.audit(numbered, by_usecase, rules).select("reply_id", "passed", "broken_rules")
-    judged, invented = with_reason_arrays(numbered).join(audited, "reply_id", "left"), F.lit("")
-    if may_invent:
-        judged = judged.join(figures.invented(figures.check_answers(numbered, by_usecase)), "reply_id", "left")
-        invented = F.concat_ws("; ", "invented_figures")
+    inventions = figures.invented(figures.check_answers(numbered, by_usecase))
+    judged = with_reason_arrays(numbered).join(audited, "reply_id", "left").join(inventions, "reply_id", "left")
+    invented = F.concat_ws("; ", "invented_figures")
     by_kind = (
         F.when(F.col("reply_kind") == "reasons", F.col("status"))
         .when(screened != "ok", screened)

@@ -40,7 +40,7 @@ def by_usecase(rows):
 @pytest.fixture(scope="module")
 def requests(spark, rows, by_usecase):
     contexts = briefings.contexts(rows, table(spark, text_columns(NAME_COLUMNS), []), F.lit("2025"))
-    answers = [("Visit", "Too soon", 3), ("Visit", "Away", 1), ("Visit", "N/A", 9), ("Call", "Another's", 9)]
+    answers = [("Visit", "Seen 12 days ago", 3), ("Visit", "Away", 1), ("Visit", "N/A", 9), ("Call", "Another's", 9)]
     schema = "market string, medicine string, usecase string, reason string, dismissals bigint"
     answered = table(spark, schema, [("GB", "ALPHA", *answer) for answer in answers])
     asked = generation.text_requests(contexts, callouts.callouts(by_usecase), answered)
@@ -50,7 +50,7 @@ def requests(spark, rows, by_usecase):
 def test_drafts_name_every_small_use_case_and_quote_the_own_reasons(requests):
     drafts = dict(tuples(requests, "reply_kind", "draft"))
     assert drafts["email"].count("BETA Small") == drafts["panel"].count("BETA Small") == len(SMALL)
-    assert json.loads(drafts["reasons"]) == ["Most often dismissed as: Too soon (3 of 4)"] * 2
+    assert json.loads(drafts["reasons"]) == ["Most often dismissed as: Seen … days ago"] * 2
 
 
 def test_each_content_rule_rejects_a_reply(spark, by_usecase):
