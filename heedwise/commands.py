@@ -97,13 +97,14 @@ def run_callouts(inputs: Inputs, output: Output, *, country: str | None) -> None
     run, config = saved_run(output, country), inputs.config
     by_usecase = run.scope.own_rows(usecases.usecase_kpis(_counts(inputs, run)))
     called_out = callouts.callouts(by_usecase, config.usecases, config.layout)
-    messages.explain_callouts(called_out, inputs.replies, run.output, config.text_service)
+    messages.explain_callouts(called_out, _screened_replies(inputs, run), run.output, config.text_service)
 
 
 def run_cards(inputs: Inputs, output: Output, *, country: str | None) -> None:
     """Build the dashboard cards from a saved run and the logged summaries."""
     run = saved_run(output, country)
-    messages.build_dashboard_cards(run.scope.own_rows(with_market(_counts(inputs, run))), inputs.replies, run.output)
+    counts = run.scope.own_rows(with_market(_counts(inputs, run)))
+    messages.build_dashboard_cards(counts, _screened_replies(inputs, run), run.output)
 
 
 def run_outbox(inputs: Inputs, output: Output, *, country: str | None) -> None:
@@ -111,7 +112,8 @@ def run_outbox(inputs: Inputs, output: Output, *, country: str | None) -> None:
     run, config = saved_run(output, country), inputs.config
     period, owners = run.scope.label("period_label"), routing.directory(inputs.owners)
     contexts = briefings.contexts(_counts(inputs, run), inputs.market_names, period, config.usecases)
-    messages.prepare_outbox(contexts, owners, inputs.replies, inputs.store_objects, run.output, config.mail)
+    screened = _screened_replies(inputs, run)
+    messages.prepare_outbox(contexts, owners, screened, inputs.store_objects, run.output, config.mail)
 
 
 def run_publish(inputs: Inputs, output: Output, *, country: str | None) -> None:
@@ -199,6 +201,10 @@ def _counts(inputs: Inputs, run: Run) -> DataFrame:
     return checkpoint(kpis.roll_up(counts, "country", "medicine", "usecase"))
 
 
+def _screened_replies(inputs: Inputs, run: Run) -> DataFrame:
+    return screening.enforce_quarantine(inputs.replies, run.output)
+
+
 def _lake(inputs: Inputs) -> str:
     lakes = [source.path for source in inputs.config.chosen_sources() if source.type == "lake"]
     if len(lakes) != 1:

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from heedwise.cli import main
 from heedwise.schemas import REPLIES, REPORT_REQUESTS, SNAPSHOTS
@@ -112,8 +113,8 @@ def test_from_the_clean_table_to_a_drafted_message(spark, site):
     deck = site.root / "store/reports/GB/performance_report_GB.pptx"
     deck.parent.mkdir(parents=True)
     deck.write_text("stands in for a deck")
-    for command in (["ingest"], ["deck"], ["texts", "--append-to-log"], ["callouts"], ["cards"], ["outbox"]):
-        assert site.run(*command) == 0
+    for command in ("ingest", "deck", "texts --append-to-log", "callouts", "cards", "outbox"):
+        assert site.run(*command.split()) == 0
 
     def saved(name):
         return spark.read.parquet(str(site.output / f"{name}.parquet"))
@@ -124,6 +125,22 @@ def test_from_the_clean_table_to_a_drafted_message(spark, site):
     (draft,) = spark.read.json(str(site.output / "outbox.json")).collect()
     assert draft.body.startswith("Hello Sam,\n\nOverview\nReps in GB accepted 100 percent")
 
+    # Made-up later replies: copies of three good ones, each with a figure from nowhere.
+    log = str(site.root / "replies.parquet")
+    chosen = spark.read.parquet(log).where("concat(market, reply_kind) IN ('GBemail', 'GBpanel', 'FRreasons')")
+    changes = {
+        "reply_id": F.expr("bigint(ascii(reply_kind))"),
+        "received_at": F.expr("received_at + INTERVAL 1 DAY"),
+        "reply_text": F.regexp_replace("reply_text", "100 percent|Most often", "140 percent"),
+    }
+    chosen.withColumns(changes).checkpoint().write.mode("append").parquet(log)
+    for command in ("screen", "callouts", "cards", "outbox"):
+        assert site.run(command) == 0
+    assert tuples(saved("quarantined_figures"), "invented_figures") == [(("140%",),)] * 3
+    assert site.lines("summaries_to_retry.csv") == ["GB,unavailable"]
+    assert tuples(saved("callouts_with_reasons").where("status != 'ok'"), "market", "reason") == [("FR", "")]
+    assert spark.read.json(str(site.output / "outbox.json")).collect() == [draft]
+
 
 def test_later_outputs_carry_the_market_and_period_of_their_run(spark, site, capsys):
     assert site.run("ingest") == 0
