@@ -37,7 +37,7 @@ class Period:
 
 @dataclass(frozen=True)
 class Dialect:
-    """The format of text extracts, and what to do with lines longer than their header.
+    """The format of text extracts, and what to do with lines that are garbled or longer than their header.
 
     The separator may be any text, and the encoding any that Python knows. A quote opens a quoted field only at the
     field's start. ``columns`` names those to read; by default, all that occur in any header. Turn ``multiline``

@@ -25,7 +25,7 @@ from heedwise.operators.joins import as_lookup
 from heedwise.schemas import EXTRACT_COLUMNS
 from heedwise.sources import stores
 from heedwise.sources.records import RecordScan
-from heedwise.sources.text_files import BYTE_ORDER_MARK
+from heedwise.sources.text_files import BYTE_ORDER_MARK, REPLACEMENT
 from heedwise.workspace import spill
 
 log = logging.getLogger(__name__)
@@ -74,6 +74,17 @@ def _decode(raw: Column, encoding: str) -> Column:
     return decoded if wanted == latin_1 else F.translate(decoded, latin_1, wanted)
 
 
+def _knows_every_byte(encoding: str) -> bool:
+    return REPLACEMENT not in (_upper_half(encoding) or REPLACEMENT)
+
+
+def _is_garbled(raw: Column, encoding: str) -> Column:
+    """Whether :func:`_decode` has to replace any of the bytes."""
+    if _knows_every_byte(encoding):
+        return F.lit(False)
+    return _decode(raw, encoding).contains(REPLACEMENT) if _upper_half(encoding) else ~F.is_valid_utf8(raw)
+
+
 def _patterns(dialect: Dialect) -> tuple[str, str]:
     """What stands between a field's quotes, and any field together with the separator before it."""
     separator, quote = re.escape(dialect.separator), re.escape(dialect.quote)
@@ -124,16 +135,17 @@ def _file_names() -> tuple[Column, Column]:
 def _in_blocks(numbered_lines: DataFrame) -> DataFrame:
     return numbered_lines.selectExpr(
         "file", f"line_no DIV {LINES_PER_BLOCK} AS block", "line_no AS position", "line_no", "line_text"
-    )
+    ).withColumn("is_garbled", F.lit(False))
 
 
 def _summarize_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Each block's ``header``, the ``offset`` from its positions to line numbers, and its over-long lines."""
+    """Each block's ``header``, the ``offset`` from its positions to line numbers, and its faulty lines."""
     line = F.col("line_text")
     widths = lines.groupBy("file", "block", F.when(~is_blank(line), count_fields(line, dialect)).alias("width")).agg(
         F.count("*").alias("lines"),
         F.min("position").alias("first_position"),
         F.min_by(line, "position").alias("first_line"),
+        F.min(F.when(F.col("is_garbled"), F.col("position"))).alias("first_garbled"),
         # With an aggregate of this kind present, Spark hashes the lines instead of sorting their text.
         F.mode("block").alias("start"),
     )
@@ -150,6 +162,7 @@ def _summarize_blocks(lines: DataFrame, dialect: Dialect) -> DataFrame:
         *_file_names(),
         F.sum(F.when(too_long, F.col("lines"))).alias("skipped"),
         F.min(F.when(too_long, F.col("first_position") + F.col("offset"))).alias("first_skipped"),
+        F.min(F.col("first_garbled") + F.col("offset")).alias("garbled"),
     )
 
 
@@ -191,7 +204,11 @@ class TextExtracts:
     ) -> "TextExtracts":
         """From :func:`scanned_lines`. If the dialect allows quoted line breaks, files that have any are refused."""
         lines = with_fixed_blocks(scanned.withColumn("position", F.monotonically_increasing_id())).select(
-            "file", "block", "position", _decode(F.col("line_bytes"), dialect.encoding).alias("line_text")
+            "file",
+            "block",
+            "position",
+            _decode(F.col("line_bytes"), dialect.encoding).alias("line_text"),
+            _is_garbled(F.col("line_bytes"), dialect.encoding).alias("is_garbled"),
         )
         if dialect.multiline and (found := lines.where(_leaves_quote_open(F.col("line_text"), dialect)).first()):
             raise InputError(f"{found.file} has a quoted line break, so it must lie on a store that Arrow can reach")
@@ -258,11 +275,11 @@ class TextExtracts:
         return too_long.select("source_file", "row_no", "line_text")
 
     def report_bad_lines(self) -> None:
-        """Log quotes that are never closed and the :meth:`skipped` records, or fail, as the dialect's policy says.
+        """Log unknown bytes, unclosed quotes and the :meth:`skipped` records, or fail, as the dialect's policy says.
 
         A line-by-line scan has counted the skipped ones already. Otherwise that takes a pass, which ``skip`` saves.
         """
-        policy = self.dialect.on_bad_lines
+        policy, encoding = self.dialect.on_bad_lines, self.dialect.encoding
 
         def report(faults: DataFrame, message: str, level: int) -> None:
             count, first = faults.selectExpr("sum(faults)", "min(struct(source_file, row_no))").first()
@@ -271,6 +288,10 @@ class TextExtracts:
             if count:
                 log.log(level, "%s", message.format(count, f"line {first.row_no} of {first.source_file}"))
 
+        if not _knows_every_byte(encoding):
+            garbled = self._blocks.where("garbled IS NOT NULL").groupBy("file", "source_file")
+            places = garbled.agg(F.lit(1).alias("faults"), F.min("garbled").alias("row_no"))
+            report(places, f"{{}} files have bytes that are not {encoding}, the first in {{}}", logging.WARNING)
         if "unclosed" in self._blocks.columns:
             unclosed = self._blocks.where("first_line = 1 AND unclosed IS NOT NULL")
             places = unclosed.selectExpr("1 AS faults", "source_file", "unclosed AS row_no")

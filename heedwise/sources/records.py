@@ -28,7 +28,7 @@ from pyspark.sql.types import StructField, StructType
 from heedwise.config import Dialect
 from heedwise.filesystem import max_block_bytes
 from heedwise.session import task_count
-from heedwise.sources.text_files import CHUNK_BYTES, COMPRESSED, WIDEST_CODE_BYTES, TextFile
+from heedwise.sources.text_files import CHUNK_BYTES, COMPRESSED, REPLACEMENT, WIDEST_CODE_BYTES, TextFile
 
 _SURVEY = pa.schema(
     {
@@ -38,6 +38,7 @@ _SURVEY = pa.schema(
         "header_text": pa.string(),
         "ends_inside": pa.list_(pa.bool_()),
         "lines_closed": pa.list_(pa.int64()),
+        "lines_intact": pa.int64(),
     }
 )
 _RECORDS = pa.list_(pa.struct({"row_no": pa.int64(), "line_text": pa.string()}))
@@ -58,7 +59,8 @@ class RecordScan:
         """Each block of whole lines: its ``file``, ``start`` in bytes, ``first_line`` and number of ``lines``.
 
         It also has its file's ``header_text``, whether it ``starts_inside`` a quoted field, and the line from which
-        its file is ``unclosed``, if a quote there is never closed.
+        its file is ``unclosed``, if a quote there is never closed. If it has bytes that the encoding does not know,
+        ``garbled`` is the first line that shows it.
         """
         # Compressed files, and encodings that switch between character sets, can be read only from their start.
         switches = codecs.lookup(self._dialect.encoding).name.startswith("iso2022")
@@ -116,7 +118,8 @@ def _composed(surveyed: DataFrame) -> DataFrame:
         .withColumn("starts_inside", F.ifnull(last_set, F.lit(False)) != flipped)
         .withColumn("unclosed", F.when(after_last_record <= F.sum("lines").over(in_file), after_last_record))
         .withColumn("header_text", F.max("header_text").over(in_file))
-        .drop("ends_inside", "lines_closed", "flipped")
+        .withColumn("garbled", F.col("first_line") + F.col("lines_intact"))
+        .drop("ends_inside", "lines_closed", "lines_intact", "flipped")
     )
 
 
@@ -130,14 +133,16 @@ def _survey_range(dialect: Dialect, file: str, start: int, end: int | None) -> t
     """What the lines that start in a range do to either state, and how many of them then make whole records."""
     text = TextFile(file, dialect.encoding)
     start, end = text.line_start(start), text.line_start(end) if end else sys.maxsize
-    count, header, states, closed = 0, None, [False, True], np.zeros(2, int)
+    count, header, states, closed, intact = 0, None, [False, True], np.zeros(2, int), None
     for lines in text.lines(start, end):
         inside = inside_after(lines, dialect).take(states, axis=0)
         if start == count == 0:
             header = "".join(lines[: inside[0].argmin() + 1].to_pylist()).rstrip("\r\n")
+        if text.is_garbled and intact is None and len(marked := np.flatnonzero(pc.match_substring(lines, REPLACEMENT))):
+            intact = count + int(marked[0])
         closed = np.where(inside.all(axis=1), closed, count + len(lines) - inside[:, ::-1].argmin(axis=1))
         count, states = count + len(lines), inside[:, -1].tolist()
-    return (file, start, count, header, states, closed) if count else None
+    return (file, start, count, header, states, closed, intact) if count else None
 
 
 def _read(dialect: Dialect, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from heedwise.errors import InputError
 from heedwise.sources import stores
 
 BYTE_ORDER_MARK = "\ufeff"
+REPLACEMENT = "\ufffd"
 CHUNK_BYTES = 1 << 20
 WIDEST_CODE_BYTES = 4
 
@@ -25,11 +26,15 @@ _COMPRESSED_FOR_HADOOP = (".deflate", ".lz4", ".snappy")
 
 
 class TextFile:
-    """Lines end at a line feed, a carriage return, or both. Bytes that the encoding does not know become U+FFFD."""
+    """Lines end at a line feed, a carriage return, or both.
+
+    Bytes that the encoding does not know become U+FFFD, and once any have been read the file ``is_garbled``.
+    """
 
     def __init__(self, uri: str, encoding: str) -> None:
         if uri.endswith(_COMPRESSED_FOR_HADOOP):
             raise InputError(f"{uri} can be read only line by line; set dialect.multiline to false")
+        self.is_garbled = False
         self._store, self._path = stores.locate(uri)
         self._codec = codecs.lookup(encoding).name.removesuffix("-sig")
         if self._codec in ("utf-16", "utf-32"):
@@ -53,11 +58,11 @@ class TextFile:
 
     def lines(self, start: int = 0, end: int = sys.maxsize) -> Iterator[pa.Array]:
         """The lines between two line starts, in chunks. Each keeps its ending."""
-        decoder, unfinished, data = codecs.getincrementaldecoder(self._codec)("replace"), b"", None
+        decoder, unfinished, data = codecs.getincrementaldecoder(self._codec)(), b"", None
         with self._open(start) as stream:
             while data != b"":
                 data = stream.read(min(CHUNK_BYTES, end - start))
-                decoded = decoder.decode(data, final=not data)
+                decoded = self._decode(decoder, data)
                 text = unfinished + decoded.removeprefix("" if start else BYTE_ORDER_MARK).encode(errors="replace")
                 codes = np.frombuffer(text, np.uint8)
                 is_last = codes == ord("\n")
@@ -68,6 +73,16 @@ class TextFile:
                 if len(bounds) > 1:
                     yield pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(text))
 
+    def _decode(self, decoder: codecs.IncrementalDecoder, data: bytes) -> str:
+        """Decode strictly until that fails, so that a U+FFFD which the file really holds is no fault."""
+        before = decoder.getstate()
+        try:
+            return decoder.decode(data, final=not data)
+        except UnicodeDecodeError:
+            self.is_garbled, decoder.errors = True, "replace"
+            decoder.setstate(before)
+            return decoder.decode(data, final=not data)
+
     def _open(self, offset: int) -> pa.NativeFile:
         """A compressed file is unpacked on the way, and so can be opened only at its start."""
         if not offset:

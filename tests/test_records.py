@@ -122,3 +122,32 @@ def test_an_export_to_text_keeps_the_origin_of_its_rows(spark, tmp_path):
         ("kept", 2025, "NA", 10),
         ("new", None, "b.txt", 2),
     ]
+
+
+@examples(max_examples=300, deadline=None, database=None)
+@given(st.binary(max_size=30), st.sampled_from(["utf-8", "utf-16-le", "shift_jis", "gb18030", "cp1252"]))
+def test_a_file_is_garbled_exactly_if_strict_decoding_fails(tmp_path_factory, noise, encoding):
+    path, data = tmp_path_factory.getbasetemp() / "noise.txt", "a".encode(encoding) + noise
+    path.write_bytes(data)
+    file = text_files.TextFile(path.as_uri(), encoding)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(text_files, "CHUNK_BYTES", 5)
+        found = "".join(line for lines in file.lines() for line in lines.to_pylist())
+    assert found == data.decode(encoding, "replace")
+    assert file.is_garbled == (found != data.decode(encoding, "ignore"))
+
+
+@pytest.mark.parametrize(("encoding", "multiline"), [("utf-8", False), ("cp1252", False), ("shift_jis", True)])
+def test_bytes_of_another_encoding_are_reported_and_lose_no_record(spark, tmp_path, caplog, encoding, multiline):
+    (tmp_path / "a.txt").write_bytes("guid\nalready replaced: \ufffd\n".encode(encoding, "ignore"))
+    (tmp_path / "b.txt").write_bytes(b"guid\n" + (b"fine\n" * 30 + b"caf\x81 \n") * 2)
+    with caplog.at_level(logging.WARNING):
+        found = in_order(read(spark, tmp_path, Dialect(encoding=encoding, multiline=multiline), 100), "guid")
+    assert found[1:] == ([("fine",)] * 30 + [("caf\ufffd ",)]) * 2
+    assert f"1 files have bytes that are not {encoding}, the first in line 32 of b.txt" in caplog.text
+
+
+def test_a_strict_dialect_refuses_bytes_of_another_encoding(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes("guid\ncafé\n".encode("latin-1"))
+    with pytest.raises(InputError, match="not utf-8, the first in line 2 of a.txt"):
+        read(spark, tmp_path, Dialect(encoding="utf-8", on_bad_lines="error"))
