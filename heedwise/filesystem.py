@@ -59,8 +59,8 @@ class Location:
         return self.file_system.makeQualified(self.hadoop_path).toString()
 
     def uri(self) -> str:
-        """The :meth:`qualified` path with percent escapes."""
-        return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
+        """The :meth:`qualified` path with percent escapes. An empty host is left out, as in Spark's scans."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toString().replace(":///", ":/", 1)
 
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme and host."""

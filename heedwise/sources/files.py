@@ -27,10 +27,12 @@ def read_files(spark: SparkSession, source: Source, dialect: Dialect = Dialect()
         extracts.report_bad_lines()
         tables.append(extracts.records(dialect.columns, with_folder=source.recursive))
     if has_parquet:
-        # Only a pattern that matches both kinds makes it necessary to name the files one by one.
-        paths = parquet.paths_of(files.where(is_parquet)) if has_text else [source.path]
         folder = {"source_folder": folder_of("_metadata.file_path")} if source.recursive else {}
-        tables.append(parquet.read_extracts(spark, paths, source.pattern, source.recursive, **folder))
+        # Only a pattern that matches both kinds makes it necessary to go by the listing.
+        if has_text:
+            tables.append(parquet.read_listed(files.where(is_parquet), **folder))
+        else:
+            tables.append(parquet.read_extracts(spark, [source.path], source.pattern, source.recursive, **folder))
     if not tables:
         raise NoFilesError(f"No file in {source.path} matches {source.pattern}")
     return parquet.union_by_name(tables)

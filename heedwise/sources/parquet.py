@@ -1,7 +1,7 @@
 """Parquet tables and extracts, and putting tables of different layouts together."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -13,13 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heedwise.errors import InputError, NoFilesError
-from heedwise.filesystem import Location, input_files, literal_path
+from heedwise.filesystem import Location, count_input_files, input_files, literal_path
 from heedwise.functions.dates import utc_clock
 from heedwise.functions.text import column, decode_uri
 from heedwise.sources import stores
+from heedwise.sources.conformed import read_conformed
+from heedwise.workspace import spill
 
 SUFFIX = ".parquet"
 
+# So many files may be named one by one to Spark's own scan. More stay in a table, from which tasks read them.
+MAX_NAMED_FILES = 50_000
+MAX_LAYOUTS = 1_000
+
+Options = Mapping[str, str | bool]
+
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
     """Read files or folders as they are, failing clearly if there is nothing to read."""
@@ -36,8 +44,8 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], **options: str | boo
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of snapshots, with the columns of all its files, and with each row's origin."""
     partitioned = {"basePath": path} if Location(spark, path).is_folder() else {}
-    origin, scans = {"source_file", "row_no"}, scan_layouts(spark, [path], **partitioned)
-    return union_by_name([rows if origin <= set(rows.columns) else with_origin(rows) for rows in scans])
+    rows = _merged(spark, [path], partitioned) or _read_drifted(spark, [path], partitioned, {})
+    return rows if {"source_file", "row_no"} <= set(rows.columns) else with_origin(rows)
 
 
 def read_extracts(
@@ -48,28 +56,75 @@ def read_extracts(
     Columns are matched by name and keep their types; those that a file lacks are null. A column whose type
     differs between files becomes text.
     """
-    scans = scan_layouts(spark, paths, recursiveFileLookup=recursive, pathGlobFilter=pattern)
-    return union_by_name([with_origin(rows, **origin) for rows in scans])
+    options = {"recursiveFileLookup": recursive, "pathGlobFilter": pattern}
+    rows = _merged(spark, paths, options)
+    return with_origin(rows, **origin) if rows else _read_drifted(spark, paths, options, origin)
+
+
+def read_listed(files: DataFrame, **origin: Column) -> DataFrame:
+    """Like :func:`read_extracts`, for a listing of any length with ``uri`` and ``size_bytes``."""
+    named = files.select("uri").take(MAX_NAMED_FILES + 1)
+    if len(named) > MAX_NAMED_FILES:
+        return _read_in_tasks(files, origin)
+    return read_extracts(files.sparkSession, [unquote(uri) for (uri,) in named], **origin)
 
 
-def scan_layouts(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> list[DataFrame]:
-    """One scan with the columns of all files, or, if their types disagree, one for the files of each layout."""
+def _merged(spark: SparkSession, paths: Sequence[str], options: Options) -> DataFrame | None:
+    """One scan with the columns of all files, unless their types disagree."""
     try:
-        return [read_parquet(spark, paths, mergeSchema=True, **options)]
+        return read_parquet(spark, paths, mergeSchema=True, **options)
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-    files = input_files(spark.read.options(**options).text(list(map(literal_path, paths))))
-    return [read_parquet(spark, alike, **options) for alike in _by_layout(files)]
+    return None
 
 
-def paths_of(files: DataFrame) -> list[str]:
-    """The path of each ``uri``. Spark plans a Parquet scan from a list of all its files in any case."""
-    return [unquote(file.uri) for file in files.select("uri").toLocalIterator()]
+def _read_drifted(spark: SparkSession, paths: Sequence[str], options: Options, origin: dict[str, Column]) -> DataFrame:
+    """Read the files of each layout in their own types, and stack them."""
+    index = spark.read.options(**options).load(list(map(literal_path, paths)), "binaryFile")
+    if count_input_files(index) <= MAX_NAMED_FILES:
+        scans = (read_parquet(spark, alike, **options) for alike in _by_layout(input_files(index)))
+        return union_by_name([with_origin(rows, **origin) for rows in scans])
+    partitions = {name: column(name) for name in index.columns[index.columns.index("content") + 1 :]}
+    files = index.select(F.expr("_metadata.file_path AS uri"), F.expr("length AS size_bytes"), *partitions.values())
+    return _read_in_tasks(files, partitions | origin)
 
 
 def _by_layout(files: DataFrame) -> Iterable[list[str]]:
-    """Executors read the footers. Spark then reads one of each kind, and any on a store that Arrow cannot open."""
+    """The paths of up to ``MAX_NAMED_FILES`` files, in groups to which Spark gives the same schema."""
+    by_layout, by_schema = defaultdict(list), defaultdict(list)
+    for layout, uri in files.select(_layout(), "uri").collect():
+        by_layout[layout].append(unquote(uri))
+    for _, paths in sorted(by_layout.items()):
+        by_schema[read_parquet(files.sparkSession, paths[:1]).schema] += paths
+    return by_schema.values()
+
+
+def _read_in_tasks(files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    """The rows that Spark's own scans would give. Only one name for each layout leaves the executors."""
+    described = spill(files.withColumn("_layout", _layout()))
+    examples = described.groupBy("_layout").agg(F.min("uri")).take(MAX_LAYOUTS + 1)
+    if len(examples) > MAX_LAYOUTS:
+        raise InputError(
+            f"The Parquet files have over {MAX_LAYOUTS} layouts, or lie on a store that Arrow cannot reach. "
+            f"Divide them into sources of one layout each, or of up to {MAX_NAMED_FILES} files"
+        )
+    by_types = defaultdict(list)
+    for layout, uri in sorted(examples):
+        by_types[tuple(read_parquet(files.sparkSession, [unquote(uri)]).dtypes)].append(layout)
+
+    described = described.withColumn("_metadata", F.struct(F.col("uri").alias("file_path")))
+    origin = dict(described.select(*(value.alias(name) for name, value in per_file.items())).dtypes)
+    origin |= {"source_file": "string", "row_no": "bigint"}
+    tables = []
+    for types, layouts in by_types.items():
+        content = {name: data_type for name, data_type in types if name not in origin}
+        tables.append(read_conformed(described.where(F.col("_layout").isin(layouts)), content | origin, **per_file))
+    return union_by_name(tables)
+
+
+def _layout() -> Column:
+    """A digest of the columns and types in the footer of each ``uri``. A file that Arrow cannot open has its own."""
 
     def layout(uri: str) -> str:
         try:
@@ -82,12 +137,7 @@ def _by_layout(files: DataFrame) -> Iterable[list[str]]:
     def layouts(uris: pa.Array) -> pa.Array:
         return pa.array(map(layout, uris.to_pylist()), pa.string())
 
-    by_layout, by_schema = defaultdict(list), defaultdict(list)
-    for kind, uri in files.select(F.md5(layouts("uri")), "uri").collect():
-        by_layout[kind].append(unquote(uri))
-    for _, paths in sorted(by_layout.items()):
-        by_schema[read_parquet(files.sparkSession, paths[:1]).schema] += paths
-    return by_schema.values()
+    return F.md5(layouts("uri"))
 
 
 def with_origin(scan: DataFrame, **origin: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from heedwise.config import Config, Dialect, Paths, Period, Source
 from heedwise.errors import ConfigError, InputError, NoFilesError
 from heedwise.plans import lake
 from heedwise.plans.ingest import clean_rows
-from heedwise.sources import stores
+from heedwise.sources import parquet, stores
 from heedwise.sources.delimited import NULL_TOKENS
 from heedwise.sources.files import read_files
 from heedwise.sources.inputs import Inputs
@@ -179,6 +179,14 @@ def test_archives_are_read_only_on_request_and_in_folder_order(spark, tmp_path):
         assert tuples(clean_rows(Inputs(spark, config)), "rep_id") == [(winner,)]
 
 
+def test_folder_order_holds_across_formats(spark, tmp_path):
+    write_parquet(tmp_path / "2024/a.parquet", "guid string, rep_id string", [("same", "2024")])
+    (tmp_path / "2025").mkdir()
+    (tmp_path / "2025/a.txt").write_text("guid|rep_id\nsame|2025\n")
+    config = Config(sources={"landing": Source("files", str(tmp_path), "*", recursive=True)})
+    assert tuples(clean_rows(Inputs(spark, config)), "rep_id") == [("2025",)]
+
+
 def test_parquet_columns_are_matched_by_name_and_keep_their_types(spark, tmp_path):
     write_parquet(tmp_path / "old.parquet", "guid string, seen date", [("", date(2025, 1, 1))])
     write_parquet(tmp_path / "new.parquet", "row_no bigint, layout int, guid string", [(9, 2, None)])
@@ -220,6 +228,41 @@ def test_a_table_keeps_a_column_that_only_a_later_file_has(spark, tmp_path, key_
     assert tuples(rows, "guid", "week", "actioned_vod__c") == [("1", 1, None), ("2", 2, "1")]
 
 
+@pytest.mark.parametrize("kind", ["lake", "table", "mixed folder"])
+def test_files_too_many_to_name_give_the_same_rows_from_tasks(spark, tmp_path, monkeypatch, kind):
+    moment = datetime(2025, 3, 9, 2, 30, 0, 123_456)
+    layouts = {
+        "guid string, seen timestamp, flag boolean, `note.1` array<int>": [("a", moment, True, [1]), (None,) * 4],
+        "seen timestamp_ntz, flag double, guid int, row_no int": [(moment, 1.0, 7, 40), (moment, 1e10, 8, None)],
+    }
+    for day in ("2025-01-06", "2025-01-13"):
+        for number, (schema, rows) in enumerate(layouts.items()):
+            write_parquet(tmp_path / f"generated_date={day}/100% é{number}.parquet", schema, rows)
+    if kind == "mixed folder":
+        (tmp_path / "a.txt").write_text("guid|flag\ntext|1\n")
+
+    def read():
+        if kind == "mixed folder":
+            return read_folder(spark, tmp_path, recursive=True)
+        return {"lake": read_lake, "table": read_table}[kind](spark, str(tmp_path))
+
+    named = read()
+    monkeypatch.setattr(parquet, "MAX_NAMED_FILES", 3)
+    from_tasks = read()
+    assert not any(tmp_path.name in uri for uri in from_tasks.inputFiles())
+    assert from_tasks.dtypes == named.dtypes
+    assert_same_rows(from_tasks, named)
+
+
+def test_too_many_layouts_are_refused(spark, tmp_path, monkeypatch):
+    write_parquet(tmp_path / "a.parquet", "guid string", [("1",)])
+    write_parquet(tmp_path / "b.parquet", "guid int", [(2,)])
+    for bound in ("MAX_NAMED_FILES", "MAX_LAYOUTS"):
+        monkeypatch.setattr(parquet, bound, 1)
+    with pytest.raises(InputError, match="over 1 layouts"):
+        read_extracts(spark, [str(tmp_path)])
+
+
 def test_the_lake_gives_only_the_data_files_of_the_period(spark, lake_dir):
     assert tuples(read_lake(spark, lake_dir, JANUARY)) == [
         (None, date(2025, 1, 1), "a.parquet", 2),
