@@ -80,17 +80,22 @@ def pack(
 def sequences(pieces: DataFrame, packing: Packing) -> DataFrame:
     """What a trainer reads: each ``sequence_id`` of :func:`pack` with its ``token_ids``, ``padding`` included.
 
-    ``doc_ids`` and ``lengths`` describe its pieces in order, from which an attention mask can be made.
+    ``doc_ids``, ``starts`` and ``lengths`` describe its pieces in order, so that every token can be traced to its place
+    in a document. ``position_ids`` count from 0 in each piece and in the padding, which tells an attention kernel
+    where one ends. An empty table gives no sequences.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "token_ids")))
     joined = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("filled"))
     stays = F.lit(packing.keep_powers_of_two) & (F.bit_count("filled") == 1)
     padding = F.when(stays, 0).otherwise(packing.window - F.col("filled")).cast("int")
+    runs = F.array_remove(F.array_append(F.col("pieces.length").cast("array<int>"), padding), 0)
     return joined.select(
         "sequence_id",
         F.concat(F.flatten("pieces.token_ids"), F.array_repeat(F.lit(packing.pad), padding)).alias("token_ids"),
+        F.flatten(F.transform(runs, lambda run: F.sequence(F.lit(0), run - 1))).alias("position_ids"),
         padding.alias("padding"),
         F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.start").alias("starts"),
         F.col("pieces.length").alias("lengths"),
     )
 

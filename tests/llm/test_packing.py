@@ -106,6 +106,21 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, own, ids_of):
         assert list(token_ids) == [token for doc in doc_ids for token in (*ids_of(texts[doc]), 1)] + [7] * padding
 
 
+def test_the_sequences_alone_give_every_document_back(spark, own, ids_of):
+    texts = [None, " a" * 49, *(prose(number % 45, number) for number in range(90))]
+    pieces = pack(documents(spark, texts), own, SMALL)
+    restored = defaultdict(dict)
+    for sequence in sequences(pieces, SMALL).collect():
+        runs = [*sequence.lengths, sequence.padding]
+        assert sequence.position_ids == [position for run in runs for position in range(run)]
+        tokens = iter(sequence.token_ids)
+        for doc_id, start, length in zip(sequence.doc_ids, sequence.starts, sequence.lengths, strict=True):
+            restored[doc_id].update(zip(range(start, start + length), tokens))
+        assert list(tokens) == [SMALL.pad] * sequence.padding
+    assert restored == {doc_id: dict(enumerate([*ids_of(text), 1])) for doc_id, text in enumerate(texts)}
+    assert sequences(pieces.limit(0), SMALL).isEmpty()
+
+
 def test_a_very_long_text_is_cut_into_full_windows(spark, own, ids_of):
     passage, repeats = f" {prose(1000, 'long')}", 1500
     pieces = pack(documents(spark, [passage * repeats]), own, queries.PACKING)
