@@ -82,8 +82,8 @@ def source_divergences(
     - ``term``: the source's own terms whose share most exceeds that in the whole language, by that excess.
 
     ``rank`` counts from 1, and ties go to the item that is first in UTF-8. Nulls are read as empty texts, a source
-    without terms is compared like any other, and repeated rows count each time. A very long text needs about
-    twenty times its size in memory. Other columns are ignored, and an empty table gives no rows.
+    without terms is compared like any other, and repeated rows count each time. Very long prose needs about
+    six times its size in memory. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(*map(whole_text, (lang, source, text))).toDF("lang", "source", "text")
     kept = spill(term_counts(texts, audit))
