@@ -1,16 +1,18 @@
 """Classes of exact and near copies, found with Order MinHash and verified by banded alignment.
 
 Exact copies collapse to their smallest id first. Texts that then share a bucket are candidates, but one bucket may
-hold a third of the corpus, so they are compared in two passes, both of linear cost:
+hold a third of the corpus, so they are compared in three passes. The first two are of linear cost:
 
 1. Each text is aligned with one other, the first of the most of its buckets. That ties even a huge group of copies
    together, and whatever is in one class afterwards is never compared again.
 2. In a bucket of at most ``block_size`` texts, all those of different classes meet. A more crowded bucket is split by
    further minima, as often as it takes, and its parts are treated alike. It is also cut into random blocks, in which
    the closest texts of different classes meet; that finds groups whose members are all about equally far apart.
+3. In a crowded bucket that still holds several classes, all texts of different classes are compared, by
+   :mod:`heedwise.llm.crowded_buckets`. So near copies that share a bucket of any size always end up in one class.
 
-Texts meet as small bitmaps, which give a lower bound on their edit distance. Only the pairs that this leaves open
-fetch their words.
+In the second pass, texts meet as small bitmaps, which give a lower bound on their edit distance. Only the pairs that
+this leaves open fetch their words.
 """
 
 from collections.abc import Iterator
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heedwise.llm.batches import per_batch, per_partition, per_value, whole_text
+from heedwise.llm.crowded_buckets import crowded_links
 from heedwise.llm.order_minhash import PROFILE, SKETCH, OrderMinHash, Outline
 from heedwise.operators.components import smallest_connected
 from heedwise.operators.groups import top_rows
@@ -65,6 +68,8 @@ def duplicate_classes(
     leaders = smallest_connected(spill(_verified(first_pairs, profiles, method)))
     open_pairs = _open_pairs(profiles, leaders, method, block_size)
     leaders = smallest_connected(spill(_verified(open_pairs, profiles, method).union(leaders)))
+    if unsettled := _unsettled(profiles, leaders):
+        leaders = smallest_connected(spill(crowded_links(unsettled, profiles, method).union(leaders)))
 
     copies, leaders = originals.select("doc_id", "original"), leaders.toDF("original", "leader")
     led = salted_join(copies, leaders, ["original"], "doc_id", "left")
@@ -95,7 +100,8 @@ def _instead_of_text(rows: DataFrame, described: Column) -> DataFrame:
 def _candidates(sketches: DataFrame, method: OrderMinHash, block_size: int) -> DataFrame:
     """The documents that share any bucket, each with its likely ``parent``.
 
-    They also have their small ``buckets``, and for the others their ``blocks`` and the ``crowded`` sketches' numbers.
+    They also have their small ``buckets`` and their ``crowded_buckets``, and for the latter their ``blocks`` and the
+    ``crowded`` sketches' numbers.
     """
     members = sketches.select("doc_id", F.posexplode("buckets").alias("sketch", "bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
@@ -107,6 +113,7 @@ def _candidates(sketches: DataFrame, method: OrderMinHash, block_size: int) -> D
         .groupBy("doc_id")
         .agg(
             F.collect_set(F.when(~is_crowded, F.col("bucket"))).alias("buckets"),
+            F.collect_set(F.when(is_crowded, F.col("bucket"))).alias("crowded_buckets"),
             F.collect_set(F.when(is_crowded, F.xxhash64("bucket", block))).alias("blocks"),
             F.collect_set(F.when(is_crowded, F.col("sketch"))).alias("crowded"),
             F.collect_list(earlier).alias("firsts"),
@@ -124,19 +131,34 @@ def _profiles(texts: DataFrame, candidates: DataFrame, method: OrderMinHash) ->
     return spill(_instead_of_text(described, per_batch(method.profile_all, PROFILE, "text", "crowded")))
 
 
+def _with_classes(profiles: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = profiles.join(as_lookup(leaders.toDF("doc_id", "leader")), "doc_id", "left")
+    return led.withColumn("class_id", F.coalesce("leader", "doc_id"))
+
+
+def _unsettled(profiles: DataFrame, leaders: DataFrame) -> DataFrame | None:
+    """The members of the crowded buckets that hold more than one class, if there are any."""
+    classed = _with_classes(profiles, leaders)
+    members = classed.select("doc_id", "class_id", F.explode("crowded_buckets").alias("bucket"))
+    divided = _divided(members, "bucket")
+    return None if divided.isEmpty() else salted_join(members, divided, ["bucket"], "doc_id", size="size")
+
+
+def _divided(members: DataFrame, group: str) -> DataFrame:
+    """The groups with members of different classes, each with its ``size``."""
+    is_divided = F.expr("min(class_id) < max(class_id) AS is_divided")
+    return spill(members.groupBy(group).agg(F.count("*").alias("size"), is_divided).where("is_divided"))
+
+
 def _open_pairs(profiles: DataFrame, leaders: DataFrame, method: OrderMinHash, block_size: int) -> DataFrame:
     """The pairs that the second pass has to align, the larger id as ``child``. A tile is a bucket or a block."""
-    classed = profiles.join(as_lookup(leaders.toDF("doc_id", "leader")), "doc_id", "left")
-    members = classed.selectExpr(
+    members = _with_classes(profiles, leaders).selectExpr(
         "doc_id",
-        "coalesce(leader, doc_id) AS class_id",
+        "class_id",
         "stack(2, true, blocks, false, concat(buckets, finer_buckets)) AS (is_block, tiles)",
     ).selectExpr("doc_id", "class_id", "is_block", "explode(tiles) AS tile")
-    divided = members.groupBy("tile").agg(
-        F.count("*").alias("size"), F.expr("min(class_id) < max(class_id) AS is_divided")
-    )
     tiles = (
-        salted_join(members, spill(divided.where("is_divided")), ["tile"], "doc_id", size="size")
+        salted_join(members, _divided(members, "tile"), ["tile"], "doc_id", size="size")
         .where(f"is_block OR size <= {block_size}")
         .groupBy("doc_id", "class_id")
         .agg(F.collect_set(F.struct("tile", "is_block")).alias("tiles"))

@@ -86,7 +86,7 @@ class OrderMinHash:
         columns = [
             pa.array((row.tobytes() for row in words.rows()), pa.binary()),
             pa.array(words.lengths, pa.int64()),
-            pa.array(map(_parity, _labelled(Ragged(words.values * GOLDEN, words.bounds)).rows()), pa.binary()),
+            pa.array(map(_parity, labelled_words(words).rows()), pa.binary()),
             pa.array(finer, pa.list_(pa.int64())),
         ]
         return pa.StructArray.from_arrays(columns, ["words", "length", "parity", "finer_buckets"])
@@ -145,6 +145,11 @@ class OrderMinHash:
         return np.column_stack(list(map(sketch, self._multipliers)))
 
 
+def labelled_words(words: Ragged) -> Ragged:
+    """Each row's words as hashes that also tell the repeats of a word apart."""
+    return _labelled(Ragged(words.values * GOLDEN, words.bounds))
+
+
 def _labelled(plain: Ragged) -> Ragged:
     """Hash each value together with how often its row has had it before. The given values are overwritten."""
     in_row = plain.values + plain.owners().astype(np.uint64)

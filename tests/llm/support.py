@@ -59,3 +59,12 @@ def sample_rows(data_dir: Path, name: str) -> list[dict]:
 def library_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
     """The same vocabulary in the tiktoken library."""
     return tiktoken.Encoding("same", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+
+
+def twins_in_a_crowd(pairs: int) -> list[list[str]]:
+    """Pairs of near copies, side by side, whose only common shingles lie in a passage that all the texts have."""
+    passage = [f"passage{place}" for place in range(76)]
+    return [
+        passage + [f"pair{number // 2}x{place}" if place % 3 == 1 else f"own{number}x{place}" for place in range(24)]
+        for number in range(2 * pairs)
+    ]

@@ -8,11 +8,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from heedwise.llm import near_duplicates, queries
+from heedwise.llm import crowded_buckets, near_duplicates, queries
 from heedwise.llm.alignment import banded_distance
 from heedwise.llm.near_duplicates import BLOCK_SIZE, duplicate_classes, keep_one_per_class
 from heedwise.llm.order_minhash import OrderMinHash, Outline
-from tests.llm.support import documents, keyed_documents, prose, replaced, sample_rows, with_extra_columns, words
+from tests.llm.support import (
+    documents,
+    keyed_documents,
+    prose,
+    replaced,
+    sample_rows,
+    twins_in_a_crowd,
+    with_extra_columns,
+    words,
+)
 from tests.support import tuples
 
 SYMBOLS = st.lists(st.integers(0, 2), max_size=25)
@@ -153,6 +162,28 @@ def test_a_shared_passage_does_not_make_copies(spark):
     assert classes_of(spark, *(passage + words(20, seed) for seed in range(700))) == list(range(700))
 
 
+@pytest.mark.parametrize("words_per_section", [3000, crowded_buckets.WORDS_PER_SECTION])
+def test_no_link_within_a_crowded_bucket_is_lost(spark, monkeypatch, words_per_section):
+    monkeypatch.setattr(crowded_buckets, "WORDS_PER_SECTION", words_per_section)
+    assert classes_of(spark, *twins_in_a_crowd(100)) == [number - number % 2 for number in range(200)]
+
+
+def test_sections_align_exactly_the_pairs_that_have_enough_words_in_common(monkeypatch):
+    method, choose, aligned = OrderMinHash(similarity=0.1), random.Random(5), []
+    monkeypatch.setattr(method, "are_near_copies", lambda *pair: aligned.append(frozenset(pair)))
+    texts = [choose.choices(range(900), k=choose.randrange(1, 200)) for _ in range(60)]
+    packed = [np.array(text, np.uint32).tobytes() for text in texts]
+    rows = [(*sides, n % 2, n, n, packed[n]) for sides in [(0, 0), (0, 1), (1, 1)] for n in range(60) if n % 2 in sides]
+    assert not list(crowded_buckets._meet(method, iter(rows)))
+
+    def is_possible(one, other):
+        longer = max(len(one), len(other))
+        return longer - (Counter(one) & Counter(other)).total() <= method.most_edits(longer)
+
+    pairs = [(one, other) for one, other in combinations(range(60), 2) if is_possible(texts[one], texts[other])]
+    assert pairs and Counter(aligned) == Counter(frozenset((packed[one], packed[other])) for one, other in pairs)
+
+
 def test_odd_rows(spark):
     text = prose(50, "text")
     rows = [(None, text), (None, text), (1, None), (2, ""), (3, " \n"), (4, text), (4, text), (5, text.upper())]
