@@ -151,7 +151,10 @@ def _divided(members: DataFrame, group: str) -> DataFrame:
 
 
 def _open_pairs(profiles: DataFrame, leaders: DataFrame, method: OrderMinHash, block_size: int) -> DataFrame:
-    """The pairs that the second pass has to align, the larger id as ``child``. A tile is a bucket or a block."""
+    """The pairs that the second pass has to align, the larger id as ``child``. A tile is a bucket or a block.
+
+    A finer bucket that is still too large lies within a crowded one, so the third pass compares its texts.
+    """
     members = _with_classes(profiles, leaders).selectExpr(
         "doc_id",
         "class_id",

@@ -2,7 +2,16 @@ import pytest
 
 import corpus_pipeline
 from heedwise.workspace import spill
-from tests.llm.support import DOCUMENTS, prose, replaced, sample_rows, with_extra_columns, words
+from tests.llm.support import (
+    DOCUMENTS,
+    documents,
+    prose,
+    replaced,
+    sample_rows,
+    twins_in_a_crowd,
+    with_extra_columns,
+    words,
+)
 from tests.support import table, tuples, write_parquet
 
 ITEM = prose(25, "item")
@@ -60,3 +69,9 @@ def test_most_sample_documents_come_through(spark, data_dir):
     doc_ids, round_trips = zip(*tuples(corpus_pipeline.run(spark, str(data_dir)), "doc_id", "round_trips"))
     assert 0.7 < len(doc_ids) / len(sample_rows(data_dir, "documents")) < 1
     assert len(set(doc_ids)) == len(doc_ids) and all(round_trips)
+
+
+def test_near_copies_are_dropped_among_many_texts_with_the_same_passage(spark):
+    docs = documents(spark, map(" ".join, twins_in_a_crowd(150)))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert tuples(kept, "doc_id") == [(number,) for number in range(0, 300, 2)]
