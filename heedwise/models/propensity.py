@@ -54,8 +54,9 @@ def fit(training: DataFrame, output: Output) -> None:
     else:
         share = accepted / total if total else 0.5
         stages = [SQLTransformer(statement=f"SELECT *, double({share}) AS appeal FROM __THIS__")]
-    regression = Pipeline(stages=stages).fit(kinds)
-    regression.write().overwrite().save(output.path(f"{MODEL}/regression"))
+    Pipeline(stages=stages).fit(kinds).write().overwrite().save(output.path(f"{MODEL}/regression"))
+    # A freshly fitted model holds its session, which cannot be sent to tasks once it has observed any metrics.
+    regression = PipelineModel.load(output.path(f"{MODEL}/regression"))
 
     newton_step = F.expr("sum(is_accepted - appeal)") / (F.expr("sum(appeal * (1 - appeal))") + SHRINKAGE)
     per_rep = _with_appeal(rows.where("rep_id IS NOT NULL"), regression).groupBy("rep_id")

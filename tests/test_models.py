@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from heedwise.config import Themes
@@ -65,6 +66,15 @@ def test_propensity_beats_the_base_rate_on_later_suggestions(spark, data_dir, cl
     assert tuple(reported) == pytest.approx((len(scored), area, log_loss(scored.probability)), abs=1e-12)
 
 
+def test_propensity_is_fitted_in_a_session_that_has_observed_metrics(spark, output):
+    observation = Observation()
+    spark.range(1).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 1}
+    training = [snapshot(str(n), rep_id="1", **(ACCEPTED if n % 2 else {})) for n in range(4)]
+    clean = cleaned(spark, *training, snapshot("new", sugg_posted_date="2025-11-01", rep_id="1"))
+    assert tuples(propensity.backtest(clean, output, OCTOBER)) == [("new", 0, pytest.approx(0.5, abs=1e-3))]
+
+
 def test_the_area_under_the_curve_tells_the_closest_scores_apart(spark):
     scored = table(spark, "is_accepted int, probability double", [(0, 0.5), (1, 0.5), (1, 0.5 + 1e-12), (0, 0.1)])
     assert tuples(propensity.evaluate(scored), "area_under_roc") == [(3.5 / 4,)]
