@@ -6,7 +6,7 @@ replayed batch finds the state as it was before and gives the same changes again
 
 A call into Python costs as much as unpacking a few thousand winners. Keys are therefore hashed into cells, each one
 entry of the state, and a batch opens only the cells of its own keys. Before the shuffle every task cuts its rows to
-one per key, so a key with a third of the stream overloads no task.
+one per key, a few megabytes at a time, so a key with a third of the stream overloads no task.
 """
 
 import json
@@ -21,7 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from heedwise.errors import InputError
 from heedwise.functions.text import never_null
 
-ROWS_PER_CUT = 500_000
+# Cutting rows to one per key takes several times their size in memory.
+BYTES_PER_CUT = 8 * 1024 * 1024
 
 # An entry is its rank and then its values. Each column of a rank ends in a sign that sorts before all digits.
 _END_OF_COLUMN, _END_OF_RANK = ",", " "
@@ -78,10 +79,10 @@ def _sortable(name: str, data_type: str) -> Column:
 
 def _best_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for first in batches:
-        held, size = [first], len(first)
-        while size < ROWS_PER_CUT and (batch := next(batches, None)) is not None:
+        held, size = [first], first.nbytes
+        while size < BYTES_PER_CUT and (batch := next(batches, None)) is not None:
             held.append(batch)
-            size += len(batch)
+            size += batch.nbytes
         best = pa.Table.from_batches(held).group_by(["cell", "key"], use_threads=False).aggregate([("entry", "max")])
         yield from best.rename_columns({"entry_max": "entry"}).select(first.schema.names).to_batches()
 

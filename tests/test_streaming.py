@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +15,7 @@ from heedwise.schemas import REPLIES, SNAPSHOTS, typed_columns
 from heedwise.sources.inputs import Inputs
 from heedwise.streaming.extracts import follow_landed_extracts
 from heedwise.streaming.replies import follow_reply_health
-from heedwise.streaming.retractions import winner_changes
+from heedwise.streaming.retractions import _best_per_task, winner_changes
 from heedwise.streaming.snapshots import follow_alerts, follow_clean_table, follow_monthly_kpis
 from heedwise.streaming.watch import Watch
 from tests.support import ACCEPTED, assert_same_rows, settings, snapshot, tuples, type_map, write_parquet
@@ -126,6 +127,15 @@ def test_each_batch_takes_back_exactly_the_winners_that_it_replaces(spark, arriv
     assert found == expected and not found[-1]
 
 
+def test_a_task_holds_only_a_few_megabytes_of_its_rows_at_a_time():
+    entries = [f"{place:04}".ljust(1000) for place in range(1000)]
+    megabyte = pa.record_batch({"cell": [0] * 1000, "key": ["a", "b"] * 500, "entry": entries})
+    arriving = iter([megabyte] * 100)
+    cuts = _best_per_task(arriving)
+    assert sorted(next(cuts)["entry"].to_pylist()) == entries[-2:]
+    assert len(list(arriving)) >= 90
+
+
 def test_alerts_are_raised_kept_and_cleared(spark, arrivals, output):
     write_parquet(
         arrivals / "1.parquet", SNAPSHOTS, [snapshot(code, prod_name=code, row_no=1) for code in ("GB", "FR")]
