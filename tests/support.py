@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -160,3 +161,16 @@ def _is_close(one: Any, other: Any) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-11)
     return one == other
+
+
+@contextmanager
+def stages_per_job(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the list has the number of stages of each job that the block ran. Any shuffle makes it exceed 1."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages.extend(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(tag))
