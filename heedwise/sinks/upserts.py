@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import Location, literal_path
 from heedwise.functions.text import column, never_null
-from heedwise.operators.groups import greatest_rows
+from heedwise.operators.groups import KeyedRows, greatest_rows
 from heedwise.operators.kpis import summed
 from heedwise.session import shuffle_partitions
 from heedwise.sinks.bucketed import BucketedFolders
@@ -85,9 +85,9 @@ class UpsertTable:
     """For each key, the row with the greatest ``precedence`` among all that were ever merged.
 
     It is a bucketed table, so Spark brings a batch to the stored rows and never moves those. The number of ``buckets``
-    is fixed by the first merge, by default at the session's shuffle partitions. A merge adds one piece with only the
-    rows that it ``inserted`` or ``updated``, marked in the column ``change``. With ``log_superseded`` it also writes
-    the rows ``superseded`` by them.
+    is fixed by the first merge, by default at the session's shuffle partitions, or more if its rows need that. A merge
+    adds one piece with only the rows that it ``inserted`` or ``updated``, marked in the column ``change``. With
+    ``log_superseded`` it also writes the rows ``superseded`` by them.
 
     Once there are ``max_pieces``, the small recent ones are folded together. An older piece is left alone until as
     many rows have come after it, so a row is rewritten only a logarithmic number of times.
@@ -107,7 +107,7 @@ class UpsertTable:
         self.key = key
         self.precedence = precedence
         self.log_superseded = log_superseded
-        self.buckets = buckets or max(shuffle_partitions(spark), MIN_BUCKETS)
+        self.buckets = buckets
         self.max_pieces = max_pieces
         self._changes = VersionedTable(spark, f"{root}/changes")
 
@@ -119,7 +119,8 @@ class UpsertTable:
     def merge(self, rows: DataFrame, known_to_win: bool = False) -> None:
         """Take in the rows that beat the stored ones. A tie keeps the stored row, so repeats do nothing.
 
-        ``rows`` is read once. Rows that are ``known_to_win``, one per key, are ``put`` without any lookup.
+        ``rows`` must be the same each time that it is read: its keys are counted first, and then it is shuffled once.
+        Rows that are ``known_to_win``, one per key, are ``put`` without any lookup.
         """
         version = self.version + 1
         contents, folder = self._contents(version - 1), self._changes.folder(version)
@@ -127,12 +128,17 @@ class UpsertTable:
         batch = rows.withColumn(BUCKET_KEY, never_null(self.key))
 
         with scratch_folder(self.spark, "merge") as work_folder:
+            sizes = spill(batch.groupBy(BUCKET_KEY).count(), work_folder)
+            keyed = KeyedRows.of(batch, BUCKET_KEY, sizes=sizes)
+            if version == 1 and not self.buckets:
+                contents = contents._replace(buckets=max(contents.buckets, keyed.tasks))
+            best = keyed.greatest(self._ranked_by(batch), contents.buckets)
             if known_to_win:
                 changes = batch.withColumn("change", F.lit("put"))
             elif contents.pieces:
-                changes = self.changes_by(spill(self._best(batch), work_folder))
+                changes = self.changes_by(best, sizes)
             else:
-                changes = self._best(batch).withColumn("change", F.lit("inserted"))
+                changes = best.withColumn("change", F.lit("inserted"))
             folded = self._outgrown(contents.pieces)
             written = self._best(self._live(contents, folded)) if folded else self._read(contents, [])
             written = written.unionByName(changes.withColumn("changed_in", F.lit(version)), allowMissingColumns=True)
@@ -145,23 +151,25 @@ class UpsertTable:
         self._contents_file(version).write_text(json.dumps(saved))
         self._changes.mark_complete(version)
 
-    def changes_by(self, batch: DataFrame) -> DataFrame:
-        """What merging a stored batch of one row per key would write.
+    def changes_by(self, batch: DataFrame, bucket_keys: DataFrame | None = None) -> DataFrame:
+        """What merging a batch of one row per key would write. It is read once if its ``bucket_keys`` are given.
 
         A batch with few keys names them, so that Spark opens only their buckets. Unless superseded rows are logged,
         only the stored keys and precedences are read.
         """
         contents = self._contents(self.version)
-        batch = batch.withColumn(BUCKET_KEY, never_null(self.key))
+        if BUCKET_KEY not in batch.columns:
+            batch = batch.withColumn(BUCKET_KEY, never_null(self.key))
+        bucket_keys = (bucket_keys or batch).select(BUCKET_KEY)
         few = KEYS_NAMED_PER_BUCKET * contents.buckets
-        keys = [key for (key,) in batch.select(BUCKET_KEY).take(few + 1)]
+        keys = [key for (key,) in bucket_keys.take(few + 1)]
         batch = self._read(contents, []).unionByName(batch, allowMissingColumns=True)
         stored = self._live(contents._replace(schema=batch.schema), contents.pieces)
         batch = batch.repartition(contents.buckets, BUCKET_KEY)
         if len(keys) <= few:
             rivals = stored.where(F.col(BUCKET_KEY).isin(keys))
         else:
-            rivals = stored.join(batch, BUCKET_KEY, "semi")
+            rivals = stored.join(bucket_keys.repartition(contents.buckets, BUCKET_KEY), BUCKET_KEY, "semi")
 
         row, rank = F.struct(*map(column, batch.drop(BUCKET_KEY).columns)), F.struct(*self._ranked_by(batch))
         arriving = batch.select(BUCKET_KEY, row.alias("row"), rank.alias("rank"))
@@ -220,7 +228,7 @@ class UpsertTable:
 
     def _contents(self, version: int) -> _Contents:
         if not version:
-            return _Contents(StructType(), self.buckets, {})
+            return _Contents(StructType(), self.buckets or max(shuffle_partitions(self.spark), MIN_BUCKETS), {})
         saved = json.loads(self._contents_file(version).read_text())
         return _Contents(StructType.fromJson(saved["schema"]), saved["buckets"], dict(saved["pieces"]))
 

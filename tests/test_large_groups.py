@@ -12,6 +12,7 @@ from heedwise.operators import components, groups, history, joins, workload
 from heedwise.queries.field_force import rep_coverage_groups
 from heedwise.queries.folder import DataFolder
 from heedwise.queries.history import reissue_clusters
+from heedwise.sinks import upserts
 from heedwise.workspace import spill
 from tests.support import (
     ACCEPTED,
@@ -37,6 +38,16 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(groups, "MAX_ROWS_PER_WINDOW", 50)
+
+
+def largest_share(rows, part):
+    return max(tuples(rows.groupBy(part).count(), "count"))[0]
+
+
 def flooded_groups(pairs):
     """What ``linked_groups`` must return, by flooding outwards from each member."""
     links_of, members_of = defaultdict(list), defaultdict(set)
@@ -128,3 +139,16 @@ def test_a_salted_join_spreads_a_key_that_holds_half_the_rows(spark, monkeypatch
         joined = joins.salted_join(rows, lookup, ["key"], "id", how, size)
         assert tuples(joined) == tuples(rows.join(lookup, "key", how))
         assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (1000,)
+
+
+def test_a_large_first_merge_gets_more_buckets_and_crowded_keys_keep_their_winners(
+    spark, tmp_path, monkeypatch, small_tasks
+):
+    monkeypatch.setattr(upserts, "MIN_BUCKETS", 1)
+    stored = upserts.UpsertTable(spark, str(tmp_path), "key", ["id"])
+    rows = spark.range(2400).selectExpr("if(id % 4 = 0, NULL, id % 2200) AS key", "id")
+    stored.merge(rows.where("id < 2000"))
+    assert largest_share(spark.read.parquet(str(tmp_path / "changes/version=1")), F.input_file_name()) < 120
+    stored.merge(rows.where("id >= 2000"))
+    assert_same_rows(stored.current(), rows.groupBy("key").agg(F.max("id")))
+    assert tuples(stored.changes_after(1).groupBy("change").count()) == [("inserted", 150), ("updated", 151)]
