@@ -6,7 +6,7 @@ rewritten in place. One writer at a time is assumed.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,15 +116,15 @@ class UpsertTable:
         """The number of completed merges."""
         return self._changes.version
 
-    def merge(self, rows: DataFrame, known_to_win: bool = False) -> None:
+    def merge(self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda best: best) -> None:
         """Take in the rows that beat the stored ones. A tie keeps the stored row, so repeats do nothing.
 
         ``rows`` must be the same each time that it is read: its keys are counted first, and then it is shuffled once.
-        Rows that are ``known_to_win``, one per key, are ``put`` without any lookup.
+        ``finish`` may add or change columns of each key's best row, other than the key and the precedence.
         """
         version = self.version + 1
         contents, folder = self._contents(version - 1), self._changes.folder(version)
-        _require_fit(rows, contents.schema)
+        _require_free_names(rows)
         batch = rows.withColumn(BUCKET_KEY, never_null(self.key))
 
         with scratch_folder(self.spark, "merge") as work_folder:
@@ -132,10 +132,9 @@ class UpsertTable:
             keyed = KeyedRows.of(batch, BUCKET_KEY, sizes=sizes)
             if version == 1 and not self.buckets:
                 contents = contents._replace(buckets=max(contents.buckets, keyed.tasks))
-            best = keyed.greatest(self._ranked_by(batch), contents.buckets)
-            if known_to_win:
-                changes = batch.withColumn("change", F.lit("put"))
-            elif contents.pieces:
+            best = finish(keyed.greatest(self._ranked_by(batch), contents.buckets))
+            _require_same_types(best, contents.schema)
+            if contents.pieces:
                 changes = self.changes_by(best, sizes)
             else:
                 changes = best.withColumn("change", F.lit("inserted"))
@@ -233,9 +232,12 @@ class UpsertTable:
         return _Contents(StructType.fromJson(saved["schema"]), saved["buckets"], dict(saved["pieces"]))
 
 
-def _require_fit(rows: DataFrame, stored: StructType) -> None:
+def _require_free_names(rows: DataFrame) -> None:
     if reserved := sorted({"version", BUCKET_KEY, "change", "changed_in"}.intersection(rows.columns)):
         raise InputError(f"The stored table uses the column names {reserved} itself")
+
+
+def _require_same_types(rows: DataFrame, stored: StructType) -> None:
     types = {field.name: field.dataType.simpleString() for field in stored}
     if retyped := [name for name, data_type in rows.dtypes if types.get(name, data_type) != data_type]:
         raise InputError(f"The columns {retyped} have another type than in the stored table")

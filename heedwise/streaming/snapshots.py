@@ -31,20 +31,18 @@ def follow_clean_table(
 ) -> DataFrame:
     """Upsert each batch's cleaned snapshots, and return the clean table as it then stands.
 
-    Spark's state holds each suggestion's winner, so a batch only writes to the table and never reads it. A winner
-    that is not actionable stays stored but hidden, and a loser that arrives later cannot bring it back.
+    The table is the only state. A batch is compared with the stored keys and precedences, so replaying one changes
+    nothing. A winner that is not actionable stays stored but hidden, and a loser that arrives later cannot bring it
+    back.
     """
     cleaning, root = config.cleaning, output.path(LIVE_SUGGESTIONS)
     table = winners_table(output.spark, root, cleaning)
     columns = [*EXTRACT_COLUMNS, *cleaning.counted, *cleaning.stripped, *config.stream_columns]
-    dated = with_parsed_dates(_arriving(output.spark, watch, config, columns), cleaning)
-    best = F.max_by(F.struct("*"), F.struct(*precedence(dated, cleaning)))
-    winners = dated.groupBy(cleaning.key).agg(best.alias("winner")).select("winner.*")
 
     def upsert(batch: DataFrame, _: int) -> None:
-        table.merge(describe(batch, type_map, cleaning), known_to_win=True)
+        table.merge(with_parsed_dates(batch, cleaning), lambda winners: describe(winners, type_map, cleaning))
 
-    watch.run(winners, f"{root}/progress", upsert, output_mode="update")
+    watch.run(_arriving(output.spark, watch, config, columns), f"{root}/files_read", upsert)
     return live_clean_table(output, config)
 
 

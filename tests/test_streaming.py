@@ -18,7 +18,7 @@ from heedwise.streaming.replies import follow_reply_health
 from heedwise.streaming.retractions import _best_per_task, winner_changes
 from heedwise.streaming.snapshots import follow_alerts, follow_clean_table, follow_monthly_kpis
 from heedwise.streaming.watch import Watch
-from tests.support import ACCEPTED, assert_same_rows, settings, snapshot, tuples, type_map, write_parquet
+from tests.support import ACCEPTED, assert_same_rows, files_under, settings, snapshot, tuples, type_map, write_parquet
 
 
 class StopsBeforeSavingProgress(Watch):
@@ -63,6 +63,14 @@ def test_a_removed_suggestion_is_not_brought_back_by_a_late_loser(spark, arrival
         assert tuples(follow_clean_table(Watch(str(arrivals)), type_map(spark), output), "row_no") == expected
 
 
+def test_the_clean_stream_keeps_its_winners_once_and_stores_no_loser(spark, arrivals, output):
+    for number, row_no in enumerate([2, 1]):
+        write_parquet(arrivals / f"{number}.parquet", SNAPSHOTS, [snapshot("a", row_no=row_no)])
+        assert tuples(follow_clean_table(Watch(str(arrivals)), type_map(spark), output), "row_no") == [(2,)]
+    assert not any("state" in path.parts for path in files_under(output.folder))
+    assert tuples(spark.read.parquet(output.path("live_suggestions/changes")), "row_no") == [(2,)]
+
+
 def test_a_lake_is_watched_without_its_backups(spark, arrivals, output):
     folders = {"generated_date=2025-01-06": ["first", "last"], "backup/generated_date=2025-02-03": ["copy"]}
     for folder, reps in folders.items():
