@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from heedwise.operators import components, groups, history, joins, workload
+from heedwise.operators import components, dedup, groups, history, joins, workload
 from heedwise.queries.field_force import rep_coverage_groups
 from heedwise.queries.folder import DataFolder
 from heedwise.queries.history import reissue_clusters
@@ -44,6 +44,16 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(groups, "MAX_ROWS_PER_WINDOW", 50)
 
 
+@pytest.fixture
+def sightings(spark):
+    """Many small suggestions and two crowded ones, with some rows delivered twice."""
+    choose = random.Random(7)
+    guids = [None, ""] * 100 + [str(choose.randrange(2000)) for _ in range(3000)]
+    rows = [snapshot(guid, sugg_posted_date=choose.choice([None, "2025-01-05", "2/1/2025"])) for guid in guids]
+    delivered = snapshots(spark, *rows)
+    return spill(delivered.union(delivered.where("row_no % 10 = 0")).coalesce(1))
+
+
 def largest_share(rows, part):
     return max(tuples(rows.groupBy(part).count(), "count"))[0]
 
@@ -152,3 +162,9 @@ def test_a_large_first_merge_gets_more_buckets_and_crowded_keys_keep_their_winne
     stored.merge(rows.where("id >= 2000"))
     assert_same_rows(stored.current(), rows.groupBy("key").agg(F.max("id")))
     assert tuples(stored.changes_after(1).groupBy("change").count()) == [("inserted", 150), ("updated", 151)]
+
+
+def test_latest_snapshots_are_sorted_in_shares_of_bounded_size(sightings, small_tasks):
+    latest = dedup.latest_snapshots(sightings)
+    assert_same_rows(latest, dedup.winners(dedup.with_last_status(sightings)))
+    assert largest_share(latest, F.spark_partition_id()) < 100
