@@ -168,3 +168,16 @@ def test_latest_snapshots_are_sorted_in_shares_of_bounded_size(sightings, small_
     latest = dedup.latest_snapshots(sightings)
     assert_same_rows(latest, dedup.winners(dedup.with_last_status(sightings)))
     assert largest_share(latest, F.spark_partition_id()) < 100
+
+
+def test_last_seen_shuffles_ordinary_suggestions_once(sightings, capsys):
+    dedup.last_seen(sightings).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_last_seen_of_crowded_and_ordinary_keys_equals_a_recount(sightings, small_tasks):
+    histories = defaultdict(dict)
+    for guid, row_no, status in tuples(dedup.with_last_status(sightings), "guid", "row_no", dedup.LAST_STATUS):
+        histories[guid][row_no] = (status is not None, status, row_no)
+    expected = [(guid, max(seen), len(seen), max(seen, key=seen.get) != max(seen)) for guid, seen in histories.items()]
+    assert_same_rows(dedup.last_seen(sightings).select("guid", "row_no", "snapshots", "differs_from_latest"), expected)
