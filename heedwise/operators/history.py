@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from heedwise.config import Cleaning
 from heedwise.operators.cleaning import with_outcomes
 from heedwise.operators.dedup import input_order
-from heedwise.operators.groups import with_row_number
-from heedwise.operators.joins import as_lookup
-from heedwise.workspace import checkpoint, spill
-
-# A key with more rows than this, such as a placeholder id, is too large for one task to sort.
-MAX_ROWS_PER_WINDOW = 100_000
+from heedwise.operators.groups import MAX_ROWS_PER_WINDOW, KeyedRows, with_row_number
+from heedwise.workspace import checkpoint
 
 _STATE = (
     "CASE WHEN is_executed = 1 THEN 'executed' WHEN is_accepted = 1 THEN 'accepted' "
@@ -24,19 +20,16 @@ def status_history(
 ) -> DataFrame:
     """One row for each unbroken run of equal state in a suggestion's snapshots, in input order.
 
-    Ordinary suggestions take one shuffle and a window. Crowded keys get the same result from a
-    distributed sort, spread over as many tasks as their size needs.
+    Ordinary suggestions take one shuffle, into shares of bounded size, and a window. Crowded keys get the same
+    result from a distributed sort, spread over as many tasks as their size needs.
     """
     key, order = cleaning.key, input_order(snapshots, cleaning)
     identified = with_outcomes(snapshots.dropna(subset=[key]), cleaning)
     states = identified.selectExpr(key, *order, f"{_STATE} AS state")
-    crowded = spill(states.groupBy(key).count().where(F.col("count") > max_rows_per_window).select(key))
-    if crowded.isEmpty():
-        runs = _runs_by_window(states, key, order)
-    else:
-        crowded = as_lookup(crowded)
-        ordinary_runs = _runs_by_window(states.join(crowded, key, "left_anti"), key, order)
-        runs = ordinary_runs.unionByName(_runs_by_sort(states.join(crowded, key, "left_semi"), key, order))
+    keyed = KeyedRows.of(states, key, max_rows_per_window)
+    runs = _runs_by_window(keyed.spread(), key, order)
+    if keyed.crowded:
+        runs = runs.unionByName(_runs_by_sort(keyed.crowded, key, order))
     return runs.selectExpr(
         key,
         "int(version) AS version",
@@ -62,7 +55,7 @@ def _runs_by_window(states: DataFrame, key: str, order: list[str]) -> DataFrame:
         "valid_to": F.lead("generated_date").over(in_order),
         "next_step": F.coalesce(F.lead("step").over(in_order), F.col("steps") + 1),
     }
-    starts = states.repartition(key).distinct().withColumns(steps).where("NOT state <=> previous_state")
+    starts = states.distinct().withColumns(steps).where("NOT state <=> previous_state")
     return starts.withColumns(runs).drop("steps")
 
 

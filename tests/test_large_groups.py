@@ -181,3 +181,7 @@ def test_last_seen_of_crowded_and_ordinary_keys_equals_a_recount(sightings, smal
         histories[guid][row_no] = (status is not None, status, row_no)
     expected = [(guid, max(seen), len(seen), max(seen, key=seen.get) != max(seen)) for guid, seen in histories.items()]
     assert_same_rows(dedup.last_seen(sightings).select("guid", "row_no", "snapshots", "differs_from_latest"), expected)
+
+
+def test_histories_are_built_in_shares_of_bounded_size(sightings, small_tasks):
+    assert largest_share(history.status_history(sightings), F.spark_partition_id()) < 100
