@@ -40,7 +40,8 @@ class BucketedFolders:
         pattern = f"{literal_path(Location(self.spark, self.root).qualified())}/{{{','.join(folders)}}}"
         location = pattern.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+            "OPTIONS (recursiveFileLookup true, compression 'zstd') "
             f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
         try:

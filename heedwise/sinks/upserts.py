@@ -28,6 +28,9 @@ MAX_PIECES = 16
 # With more keys than this for each bucket, a batch opens nearly all buckets anyway.
 KEYS_NAMED_PER_BUCKET = 3
 
+# A batch's keys are worth listing only if the table has this many times its rows, so that they rule out most of it.
+STORED_ROWS_PER_LISTED_ROW = 10
+
 # The key in a form that is never null. A null-safe join could not make use of the buckets.
 BUCKET_KEY = "bucket_key"
 
@@ -119,25 +122,26 @@ class UpsertTable:
     def merge(self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda best: best) -> None:
         """Take in the rows that beat the stored ones. A tie keeps the stored row, so repeats do nothing.
 
-        ``rows`` must be the same each time that it is read: its keys are counted first, and then it is shuffled once.
+        ``rows`` must be the same each time that it is read: it is counted first, and then shuffled once.
         ``finish`` may add or change columns of each key's best row, other than the key and the precedence.
         """
         version = self.version + 1
         contents, folder = self._contents(version - 1), self._changes.folder(version)
         _require_free_names(rows)
         batch = rows.withColumn(BUCKET_KEY, never_null(self.key))
+        keyed = KeyedRows.by_cells(batch, BUCKET_KEY)
+        if version == 1 and not self.buckets:
+            contents = contents._replace(buckets=max(contents.buckets, keyed.tasks))
+        best = finish(keyed.greatest(self._ranked_by(batch), contents.buckets))
+        _require_same_types(best, contents.schema)
 
         with scratch_folder(self.spark, "merge") as work_folder:
-            sizes = spill(batch.groupBy(BUCKET_KEY).count(), work_folder)
-            keyed = KeyedRows.of(batch, BUCKET_KEY, sizes=sizes)
-            if version == 1 and not self.buckets:
-                contents = contents._replace(buckets=max(contents.buckets, keyed.tasks))
-            best = finish(keyed.greatest(self._ranked_by(batch), contents.buckets))
-            _require_same_types(best, contents.schema)
-            if contents.pieces:
-                changes = self.changes_by(best, sizes)
-            else:
+            if not contents.pieces:
                 changes = best.withColumn("change", F.lit("inserted"))
+            elif keyed.total * STORED_ROWS_PER_LISTED_ROW <= sum(contents.pieces.values()):
+                changes = self.changes_by(best, spill(batch.select(BUCKET_KEY).distinct(), work_folder))
+            else:
+                changes = self.changes_by(best)
             folded = self._outgrown(contents.pieces)
             written = self._best(self._live(contents, folded)) if folded else self._read(contents, [])
             written = written.unionByName(changes.withColumn("changed_in", F.lit(version)), allowMissingColumns=True)
@@ -151,29 +155,23 @@ class UpsertTable:
         self._changes.mark_complete(version)
 
     def changes_by(self, batch: DataFrame, bucket_keys: DataFrame | None = None) -> DataFrame:
-        """What merging a batch of one row per key would write. It is read once if its ``bucket_keys`` are given.
+        """What merging a batch of one row per key would write. The batch is read once.
 
-        A batch with few keys names them, so that Spark opens only their buckets. Unless superseded rows are logged,
-        only the stored keys and precedences are read.
+        If its ``bucket_keys`` are given, only their stored rows are ranked. Unless superseded rows are logged, only
+        the stored keys and precedences are read.
         """
         contents = self._contents(self.version)
         if BUCKET_KEY not in batch.columns:
             batch = batch.withColumn(BUCKET_KEY, never_null(self.key))
-        bucket_keys = (bucket_keys or batch).select(BUCKET_KEY)
-        few = KEYS_NAMED_PER_BUCKET * contents.buckets
-        keys = [key for (key,) in bucket_keys.take(few + 1)]
         batch = self._read(contents, []).unionByName(batch, allowMissingColumns=True)
         stored = self._live(contents._replace(schema=batch.schema), contents.pieces)
         batch = batch.repartition(contents.buckets, BUCKET_KEY)
-        if len(keys) <= few:
-            rivals = stored.where(F.col(BUCKET_KEY).isin(keys))
-        else:
-            rivals = stored.join(bucket_keys.repartition(contents.buckets, BUCKET_KEY), BUCKET_KEY, "semi")
+        rivals = _with_keys(stored, bucket_keys.select(BUCKET_KEY), contents.buckets) if bucket_keys else stored
 
         row, rank = F.struct(*map(column, batch.drop(BUCKET_KEY).columns)), F.struct(*self._ranked_by(batch))
         arriving = batch.select(BUCKET_KEY, row.alias("row"), rank.alias("rank"))
         held = self._best(rivals).select(BUCKET_KEY, row.alias("held_row"), rank.alias("held_rank"))
-        winning = arriving.join(held, BUCKET_KEY, "left").where("held_rank IS NULL OR rank > held_rank")
+        winning = arriving.join(held.hint("merge"), BUCKET_KEY, "left").where("held_rank IS NULL OR rank > held_rank")
         logged = [F.col("row").withField("change", F.expr("if(held_rank IS NULL, 'inserted', 'updated')"))]
         if self.log_superseded:
             logged.append(F.col("held_row").withField("change", F.lit("superseded")))
@@ -232,6 +230,15 @@ class UpsertTable:
         return _Contents(StructType.fromJson(saved["schema"]), saved["buckets"], dict(saved["pieces"]))
 
 
+def _with_keys(stored: DataFrame, bucket_keys: DataFrame, buckets: int) -> DataFrame:
+    """The stored rows that have these keys. If there are few they are named, so that Spark opens only their buckets."""
+    few = KEYS_NAMED_PER_BUCKET * buckets
+    keys = [key for (key,) in bucket_keys.take(few + 1)]
+    if len(keys) <= few:
+        return stored.where(F.col(BUCKET_KEY).isin(keys))
+    return stored.join(bucket_keys.repartition(buckets, BUCKET_KEY), BUCKET_KEY, "semi")
+
+
 def _require_free_names(rows: DataFrame) -> None:
     if reserved := sorted({"version", BUCKET_KEY, "change", "changed_in"}.intersection(rows.columns)):
         raise InputError(f"The stored table uses the column names {reserved} itself")

@@ -164,6 +164,21 @@ def test_a_large_first_merge_gets_more_buckets_and_crowded_keys_keep_their_winne
     assert tuples(stored.changes_after(1).groupBy("change").count()) == [("inserted", 150), ("updated", 151)]
 
 
+@pytest.mark.parametrize("crowded_key", [None, -1])
+def test_counting_by_cells_finds_a_crowded_key_although_every_cell_is_large(spark, monkeypatch, crowded_key):
+    monkeypatch.setattr(groups, "KEY_CELLS", 16)
+    monkeypatch.setattr(groups, "MAX_ROWS_PER_WINDOW", 200)
+    even = spark.range(8000).toDF("key")
+    assert groups.KeyedRows.by_cells(even, "key").crowded is None
+
+    rows = even.union(table(spark, "key bigint", [(crowded_key,)] * 300))
+    keyed = groups.KeyedRows.by_cells(rows, "key")
+    crowded = tuples(keyed.crowded)
+    assert keyed.total == 8300
+    assert crowded.count((crowded_key,)) == 300 and len(crowded) < 1000
+    assert_same_rows(keyed.ordinary.union(keyed.crowded), rows)
+
+
 def test_latest_snapshots_are_sorted_in_shares_of_bounded_size(sightings, small_tasks):
     latest = dedup.latest_snapshots(sightings)
     assert_same_rows(latest, dedup.winners(dedup.with_last_status(sightings)))

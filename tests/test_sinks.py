@@ -3,11 +3,14 @@ import re
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from heedwise.errors import InputError, NoFilesError
 from heedwise.filesystem import Location
+from heedwise.sinks import upserts
 from heedwise.sinks.markets import MarketFolders, MarketOutput
 from heedwise.sinks.upserts import RunningTotals, UpsertTable
 from heedwise.workspace import spill
@@ -105,6 +108,29 @@ def test_a_batch_with_keys_in_every_bucket_shuffles_no_stored_row(spark, tmp_pat
     assert not spark.catalog.listTables()
 
 
+@pytest.mark.parametrize(("size", "key_lists"), [(1000, 0), (100, 1), (4, 1)])
+def test_only_a_batch_far_smaller_than_the_table_has_its_keys_listed(spark, tmp_path, monkeypatch, size, key_lists):
+    monkeypatch.setattr(upserts, "spill", Mock(wraps=spill))
+    rows = UpsertTable(spark, str(tmp_path), "id", ["rank"], buckets=2)
+    stored = [(key or None, 1, "stored", 1) for key in range(1000)]
+    batch = [(key or None, (key + 2) % 3, "arrived", 1) for key in range(-size // 2, size // 2)]
+    for entries in (stored, batch):
+        rows.merge(table(spark, "id int, rank int, team string, people bigint", entries))
+    best = {entry[0]: entry for entry in sorted(batch + stored, key=lambda entry: entry[1])}
+    assert_same_rows(rows.current(), best.values())
+    assert upserts.spill.call_count == key_lists
+
+
+def test_stored_rows_are_compressed_with_zstd_and_never_broadcast(spark, tmp_path, capsys):
+    rows = UpsertTable(spark, str(tmp_path), "id", ["rank"], buckets=1)
+    entries = spark.range(100).selectExpr("id", "1 AS rank")
+    rows.merge(entries)
+    (path,) = tmp_path.glob("changes/version=1/part-*")
+    assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+    rows.changes_by(entries).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_folding_small_pieces_rewrites_no_untouched_key(spark, tmp_path):
     rows = UpsertTable(spark, str(tmp_path), "id", ["rank"], buckets=1, max_pieces=2)
     rows.merge(spark.range(1000).selectExpr("id", "0 AS rank"))
